@@ -1,0 +1,99 @@
+"""A Parquet table that takes upserts and deletes by key.
+
+A merge writes only its changes, and a read lays them over the last full snapshot with an anti-join. After a few merges
+the result is written as a new snapshot, which keeps reads short. Each write is one atomic commit.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastegrid.errors import InputError
+from tastegrid.sources.commits import Commit, CommitLog
+
+MERGES_PER_SNAPSHOT = 16
+
+
+class KeyedTable:
+    """A key may own several rows, such as a user's list; a merge replaces them together."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark, self.key = spark, list(key)
+        self.log = CommitLog(spark, path)
+
+    def exists(self) -> bool:
+        return self.log.latest() is not None
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch was merged already, before a stop made the stream deliver it again."""
+        merged = (commit.note["batch_id"] for commit in self.log.newest_first())
+        return next((last >= batch_id for last in merged if last is not None), False)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._overlay([self._load(commit) for commit in self._live_commits()])
+
+    def read_initial(self) -> DataFrame:
+        """The rows that the table was created with."""
+        return self._load(self.log.earliest())
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and the stored rows that have one of their keys, ready to be combined and merged."""
+        keys = rows.select(*self.key).distinct()
+        return rows.unionByName(self.read().join(keys, self.key, "left_semi")) if self.exists() else rows
+
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table."""
+        return rows.join(self.read(), self.key, "left_anti") if self.exists() else rows
+
+    def create(self, rows: DataFrame) -> None:
+        self._write(rows, snapshot=True, batch_id=None)
+
+    def merge(self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with their keys, and drop the stored rows of the keys in ``clear``.
+
+        The first merge creates the table. A ``batch_id`` that has been merged before is skipped.
+        """
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        if not self.exists():
+            self._write(rows, snapshot=True, batch_id=batch_id)
+            return
+        changes = rows.withColumn("_cleared", F.lit(False))
+        if clear is not None:
+            changes = changes.unionByName(clear.select(*self.key, F.lit(True).alias("_cleared")), True)
+        live = self._live_commits()
+        if len(live) > MERGES_PER_SNAPSHOT:
+            self._write(self._overlay([*map(self._load, live), changes]), snapshot=True, batch_id=batch_id)
+        else:
+            self._write(changes, snapshot=False, batch_id=batch_id)
+
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        snapshot, *merges = layers
+        if not merges:
+            return snapshot
+        changes = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(merges)))
+        untouched = snapshot.join(changes, self.key, "left_anti").select(*snapshot.columns)
+        if len(merges) > 1:
+            youngest = F.min("_age").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_youngest", youngest).where("_age = _youngest")
+        return untouched.unionByName(changes.where("not _cleared").select(*snapshot.columns))
+
+    def _live_commits(self) -> list[Commit]:
+        """The last snapshot and the merges after it, oldest first."""
+        live = []
+        for commit in self.log.newest_first():
+            live.append(commit)
+            if commit.note["snapshot"]:
+                return live[::-1]
+        raise InputError(f"there is no table at {self.log.path}")
+
+    def _load(self, commit: Commit) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(commit.note["schema"])).parquet(commit.path)
+
+    def _write(self, rows: DataFrame, snapshot: bool, batch_id: int | None) -> None:
+        with self.log.commit({"snapshot": snapshot, "batch_id": batch_id, "schema": rows.schema.jsonValue()}) as folder:
+            rows.write.parquet(folder)
