@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tastegrid.kernels.arrays import slices
+
 # Added inside the logarithm of the pairwise loss, which caps one triple's loss near 18.42.
 PAIRWISE_EPSILON = 1e-8
 # Adam's decay rates and the term that guards its division (Kingma and Ba, 2015).
@@ -11,6 +13,7 @@ ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-8
 
 # Rows of a weight matrix that holds one flattened tower each.
 ITEM, USER = 0, 1
+EMBED_ROWS = 256
 
 
 class Tower(NamedTuple):
@@ -31,7 +34,11 @@ class Tower(NamedTuple):
         return hidden, embeddings
 
     def embed(self, inputs: np.ndarray) -> np.ndarray:
-        return self.forward(inputs)[1]
+        """The embeddings alone, a few rows at a time so that the hidden layer stays in the processor's cache."""
+        embeddings = np.empty((len(inputs), len(self.output_bias)), np.result_type(inputs, self.output_bias))
+        for rows in slices(len(inputs), EMBED_ROWS):
+            embeddings[rows] = self.forward(inputs[rows])[1]
+        return embeddings
 
     def backward(self, inputs: np.ndarray, hidden: np.ndarray, slopes: np.ndarray, gradient: "Tower") -> None:
         """Fill ``gradient``, given the slopes of the loss with respect to the embeddings."""

@@ -13,7 +13,7 @@ from tastegrid.kernels.arrays import slices
 
 # Scores are compared at six decimals.
 TICKS_PER_UNIT = 1e6
-PATCH_ROWS, PATCH_COLUMNS = 256, 4096
+PATCH_ROWS, PATCH_COLUMNS = 240, 2048
 
 Mask = Callable[[np.ndarray, slice, slice], None]
 

@@ -120,7 +120,8 @@ def _scan_tiles(
     arrow_schema = to_arrow_schema(schema)
     if exclusions:
         block_key = [name for name in tile_key if name != "left_block"]
-        placed = exclusions.pairs.join(candidates.where("left_block = 0").select(candidate_id, *block_key), candidate_id)
+        blocks = candidates.where("left_block = 0").select(candidate_id, *block_key)
+        placed = exclusions.pairs.join(blocks, candidate_id)
         queries = _attach_lists(queries, Exclusions(placed, [*exclusions.owner, *block_key]), candidate_id)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -157,7 +158,8 @@ def _unpack(table: pa.Table, candidate_ids: pa.ChunkedArray) -> tuple[Block, lis
     owners = np.arange(len(table))
     if "members" in table.column_names:
         owners, members = _flatten(table["members"])
-        queries = pa.table([*queries.take(owners).columns, *members.columns], queries.column_names + members.column_names)
+        names = queries.column_names + members.column_names
+        queries = pa.table(queries.take(owners).columns + members.columns, names)
     if "hidden" not in table.column_names:
         return Block.of(queries), []
     entry_owners, entries = _flatten(table["hidden"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.errors import InputError, require_columns
 from tastegrid.functions.parsing import quoted, to_number
+from tastegrid.sources.tables import spread_if_small
 from tastegrid.sources.workspace import Sized, store
 
 # A column is a feature if more than this share of all rows hold a number in it.
@@ -37,9 +38,8 @@ class Catalog:
     @classmethod
     def select(cls, item_table: DataFrame, features: Sequence[str]) -> "Catalog":
         """Take the features of a saved model, by name. Raises if one is missing."""
-        require_columns(item_table, ["business_id", *features], "item_features")
-        raw = F.transform(_cells(features), lambda cell: F.coalesce(to_number(cell), F.lit(0.0)))
-        return cls(tuple(features), store(item_table.select(_item_id(), raw.alias("raw"))))
+        raw = "transform(numbers, number -> coalesce(number, 0D)) as raw"
+        return cls(tuple(features), store(parse_cells(item_table, features).selectExpr("business_id", raw)))
 
     @classmethod
     def detect(cls, item_table: DataFrame, exclude: Sequence[str] = ()) -> "Catalog":
@@ -66,8 +66,8 @@ def candidate_columns(item_table: DataFrame) -> list[str]:
 
 def parse_cells(item_table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``business_id`` and ``numbers``, the values of ``columns`` with null for each non-number."""
-    require_columns(item_table, columns, "item_features")
-    return item_table.select(_item_id(), F.transform(_cells(columns), to_number).alias("numbers"))
+    require_columns(item_table, ["business_id", *columns], "item_features")
+    return spread_if_small(item_table).select(_item_id(), F.transform(_cells(columns), to_number).alias("numbers"))
 
 
 def column_census(item_table: DataFrame) -> ColumnCensus:

@@ -57,5 +57,6 @@ def with_site_action(after: DataFrame, before: DataFrame) -> DataFrame:
     """Add ``action`` to sites: 'inserted' if not among those ``before``, 'moved' if elsewhere now, else 'kept'."""
     earlier = before.selectExpr("business_id", "latitude as old_latitude", "longitude as old_longitude")
     action = """case when old_latitude is null then 'inserted'
-                     when latitude = old_latitude and longitude = old_longitude then 'kept' else 'moved' end as action"""
+                     when latitude = old_latitude and longitude = old_longitude then 'kept'
+                     else 'moved' end as action"""
     return after.join(earlier, "business_id", "left").selectExpr("business_id", action, *after.columns[1:])

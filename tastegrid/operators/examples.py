@@ -15,6 +15,7 @@ from tastegrid.operators.sampling import NegativeSampler, index_items
 from tastegrid.operators.scaling import fit_weighted_scaler
 from tastegrid.operators.shards import Placement, Shards
 from tastegrid.operators.splits import TimeSplit
+from tastegrid.session import concurrently
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.workspace import Sized, store
 
@@ -53,8 +54,9 @@ class TrainingData:
         return joined.select(*examples.columns, "user_vector", *item_columns.values())
 
     def triples(self, settings: TrainingSettings, side: str = "train", with_profiles: bool = True) -> "Triples":
-        users = self.users if with_profiles else None
-        return Triples(self.split.positives(side), self.sampler, users, self.inputs.items, settings)
+        steps = (lambda: self.sampler, lambda: self.users if with_profiles else None)
+        sampler, users = concurrently(self.split.rows.sparkSession, *steps)
+        return Triples(self.split.positives(side), sampler, users, self.inputs.items, settings)
 
 
 class Examples(Protocol):

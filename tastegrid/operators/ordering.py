@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tastegrid.session import block_rows
 from tastegrid.sources.workspace import materialize
 
+ROWS_PER_BUCKET = 2048
+MOST_BUCKET_BITS = 20
+
 
 def running_sums(
     frame: DataFrame, sums: Mapping[str, str], keys: Sequence[str], bucket: str, order: Sequence[str]
@@ -21,7 +24,7 @@ def running_sums(
     ``bucket`` is a SQL expression that never falls along ``order``. Keys must not be null. ``frame`` is read twice.
     """
     rows = frame.selectExpr("*", f"{bucket} as _bucket")
-    group = [*keys, "_bucket"]
+    group = ["_bucket", *keys]
     across = f"partition by {', '.join(keys)}" if keys else ""
     earlier = f"over ({across} order by _bucket rows between unbounded preceding and 1 preceding)"
     so_far = f"over (partition by {', '.join(group)} order by {', '.join(order)} rows unbounded preceding)"
@@ -60,10 +63,12 @@ def with_draw(frame: DataFrame, seed: int) -> DataFrame:
     return copies.selectExpr(*frame.columns, f"xxhash64({seed}L, {', '.join(frame.columns)}, _copy) as draw")
 
 
-def shuffled_positions(drawn: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Replace ``draw`` by ``position``, the row's place from 0 in a random order of the rows with its ``keys``."""
-    partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    leading_bits = (8 * partitions).bit_length()
+def shuffled_positions(drawn: DataFrame, rows: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Replace ``draw`` by ``position``, the row's place from 0 in a random order of the rows with its ``keys``.
+
+    ``rows``, the size of the largest group, sets the number of buckets and has no effect on the result.
+    """
+    leading_bits = min((rows // ROWS_PER_BUCKET + 1).bit_length(), MOST_BUCKET_BITS)
     others = [name for name in drawn.columns if name != "draw"]
     order = ["draw", *(name for name in others if name not in keys)]
     counted = running_sums(drawn, {"_count": "1"}, keys, f"shiftright(draw, {64 - leading_bits})", order)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.ordering import shuffled_positions, sorted_positions
+from tastegrid.operators.ordering import shuffled_positions, sorted_positions, with_draw
 from tastegrid.session import block_rows
 from tastegrid.sources.workspace import Sized, store
 
@@ -59,12 +59,12 @@ class NegativeSampler:
         )
 
 
-def shuffle_into_batches(drawn: DataFrame, epochs: range, batch_size: int) -> DataFrame:
+def shuffle_into_batches(rows: DataFrame, epochs: range, batch_size: int, seed: int) -> DataFrame:
     """Each row once per epoch, at ``batch_no`` and ``slot_no`` of a fresh order. Only a last batch can be short."""
-    kept = [name for name in drawn.columns if name != "draw"]
-    repeated = drawn.selectExpr("*", _each_epoch(epochs)).selectExpr("epoch", *kept, "xxhash64(epoch, draw) as draw")
+    drawn = store(with_draw(rows, seed))
+    repeated = drawn.frame.selectExpr("*", _each_epoch(epochs)).withColumn("draw", F.xxhash64("epoch", "draw"))
     place = (f"int(position div {batch_size}) as batch_no", f"int(position % {batch_size}) as slot_no")
-    return shuffled_positions(repeated, ["epoch"]).selectExpr("epoch", *place, *kept)
+    return shuffled_positions(repeated, drawn.rows, ["epoch"]).selectExpr("epoch", *place, *rows.columns)
 
 
 def _each_epoch(epochs: range) -> str:

@@ -94,8 +94,10 @@ class Placement:
             raise InputError("there are no examples to train on or to validate with")
         layout = Layout.plan(stored.rows, settings)
         hot = hot_groups(stored.frame, ["user_id"], math.ceil(LARGEST_USER_SHARE * stored.rows / layout.shards))
-        shard = f"int(pmod(xxhash64({settings.seed}L, user_id, piece), {layout.shards})) as shard"
-        return cls(assign_pieces(stored.frame, hot, spread_by).selectExpr(*examples.columns, shard), layout)
+        home = f"pmod(xxhash64({settings.seed}L, user_id), {layout.shards})"
+        shard = f"int(({home} + piece) % {layout.shards}) as shard"
+        placed = assign_pieces(stored.frame, hot, spread_by).selectExpr(*examples.columns, shard)
+        return cls(placed.repartitionById(layout.shards, "shard"), layout)
 
     def pack(
         self,
@@ -128,14 +130,15 @@ class Placement:
             ]
             # A shuffle delivers rows in any order. Sorting them makes a run repeatable.
             order = np.lexsort([*reversed(columns), *([rows["epoch"].to_numpy()] if epochs else [])])
-            tables = np.stack(np.split(np.column_stack(columns)[order], len(epochs) if epochs else 1))
+            table = np.column_stack([column[order] for column in columns])
+            tables = np.stack(np.split(table, len(epochs) if epochs else 1))
             arrays = [to_matrix(own_users["vector"], dtype), to_matrix(own_items["vector"], dtype), tables]
             user_ids = pa.ListArray.from_arrays([0, len(own_users)], own_users["user_id"].combine_chunks())
             return pa.table({"shard": named["shard"][:1], "user_ids": user_ids, "arrays": [to_bytes(arrays)]})
 
         spark, folder = examples.sparkSession, new_folder(examples.sparkSession, "shards")
-        sides = (side.repartitionById(self.layout.shards, "shard") for side in (examples, vectors))
-        packed = apply_to_cogroups(*sides, ["shard"], pack_one, SHARD_SCHEMA)
+        vectors = vectors.repartitionById(self.layout.shards, "shard")
+        packed = apply_to_cogroups(examples, vectors, ["shard"], pack_one, SHARD_SCHEMA)
         waved = packed.selectExpr("*", f"int(shard div {self.layout.shards_per_wave}) as wave")
         waved.write.options(maxRecordsPerFile=1, compression="none").parquet(folder, partitionBy="wave")
         return Shards(spark.read.schema(waved.schema).parquet(folder), self.layout, epochs)

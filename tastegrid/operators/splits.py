@@ -121,7 +121,7 @@ def split_by_label(examples: DataFrame, test_share: float, seed: int) -> DataFra
     counts = drawn.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     negatives, positives = _largest_remainder([count * Fraction(str(test_share)) for count in counts])
     side = f"if(position < if(label = 1, {positives}L, {negatives}L), 'test', 'train') as side"
-    return shuffled_positions(drawn, ["label"]).selectExpr(*examples.columns, side)
+    return shuffled_positions(drawn, max(counts), ["label"]).selectExpr(*examples.columns, side)
 
 
 def _largest_remainder(shares: Sequence[Fraction]) -> list[int]:

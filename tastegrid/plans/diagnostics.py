@@ -44,7 +44,7 @@ def bce_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None)
 def bpr_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Measure the mean pairwise loss of each period's positives, each against one negative drawn as in training."""
     inputs = Inputs(spark, data)
-    recommender, split = inputs.recommender(model_dir), inputs.split()
+    recommender, split = inputs.under_test(model_dir)
     sampler = NegativeSampler.build(split.train, store(index_items(inputs.items)))
     positives = split.rows.where("label = 1").select("split", "user_id", "business_id")
     scoring = (store(recommender.inputs.users(split.train)), recommender.inputs.items, recommender.model)
@@ -57,8 +57,7 @@ def bpr_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None,
 
 def approx_monthly_auc(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
     """Track the AUC month by month from quantile sketches of the scores, to within 0.003."""
-    inputs = Inputs(spark, data)
-    recommender, split = inputs.recommender(model_dir), inputs.split()
+    recommender, split = Inputs(spark, data).under_test(model_dir)
     month = F.date_format(utc_date(F.col("review_date")), "yyyy-MM").alias("review_month")
     scored = recommender.score(split.rows.select("user_id", "business_id", "label", month), split.train)
     return sketched_auc(scored, ["review_month"])
@@ -69,8 +68,7 @@ def layer_ablation(spark: SparkSession, data: Tables, *, model_dir: str | None =
 
     The layer 'none' is the model as it is. All variants share one join and one pass.
     """
-    inputs = Inputs(spark, data)
-    recommender, split = inputs.recommender(model_dir), inputs.split()
+    recommender, split = Inputs(spark, data).under_test(model_dir)
     layers: dict[str, list[str]] = {"none": []}
     for feature in recommender.model.features:
         layers.setdefault(feature.partition("_")[0], []).append(feature)
@@ -103,8 +101,7 @@ def early_stopping_epoch(spark: SparkSession, data: Tables, *, patience: int = P
 
 def _scored_periods(spark: SparkSession, data: Tables, model_dir: str | None) -> DataFrame:
     """Each reviewed pair, scored once, with its numbers of positive and other reviews in each ``split``."""
-    inputs = Inputs(spark, data)
-    recommender, split = inputs.recommender(model_dir), inputs.split()
+    recommender, split = Inputs(spark, data).under_test(model_dir)
     sides = ", ".join(f"'{side}', {side}_positives, {side}_reviews - {side}_positives" for side in PERIODS)
     return (
         recommender.score(split.pairs, split.train)

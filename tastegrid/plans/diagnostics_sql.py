@@ -40,7 +40,9 @@ PERIOD_AUC = statement(
 )
 
 MONTHLY_AUC = statement(
-    _SCORED, _aucs("review_month", "(select *, strftime(review_date, '%Y-%m') as review_month from scored)"), " from aucs"
+    _SCORED,
+    _aucs("review_month", "(select *, strftime(review_date, '%Y-%m') as review_month from scored)"),
+    " from aucs",
 )
 
 PERIOD_CROSS_ENTROPY = statement(

@@ -10,6 +10,7 @@ from tastegrid.operators.examples import TrainingData
 from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, to_interactions, with_label
 from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.splits import TimeSplit, split_by_time
+from tastegrid.session import concurrently
 from tastegrid.settings import POSITIVE_THRESHOLD, TRAIN_SHARE
 from tastegrid.sources.artifacts import load_model
 from tastegrid.sources.tables import Tables, has_table, read_table
@@ -67,16 +68,24 @@ class Inputs:
         check_joinable(self.item_table, catalog.features, self.reviews.columns)
         return catalog
 
-    def training_data(self, review_ids: bool = False) -> TrainingData:
-        return TrainingData.prepare(self.split(review_ids=review_ids), self.detected_catalog())
+    def training_data(
+        self, period: tuple[float, float] = (TRAIN_SHARE, 1.0), review_ids: bool = False, exclude: Sequence[str] = ()
+    ) -> TrainingData:
+        """The split at the (train share, end share) of ``period``, with features detected and a scaler fitted."""
+        steps = (lambda: self.split(*period, review_ids), lambda: self.detected_catalog(exclude))
+        return TrainingData.prepare(*concurrently(self.spark, *steps))
 
     def recommender(self, model_dir: Tables | None = None) -> Recommender:
         """The saved model over the current catalogue. Item embeddings exported with the model are used as they are."""
         source = model_dir or self.data
-        model = load_model(self.spark, source)
+        model, item_table = concurrently(self.spark, lambda: load_model(self.spark, source), lambda: self.item_table)
         exported = has_table(self.spark, source, "item_embeddings")
         embeddings = read_table(self.spark, source, "item_embeddings") if exported else None
-        return Recommender(model, Catalog.select(self.item_table, model.features), embeddings)
+        return Recommender(model, Catalog.select(item_table, model.features), embeddings)
+
+    def under_test(self, model_dir: Tables | None, train_share: float = TRAIN_SHARE) -> tuple[Recommender, TimeSplit]:
+        """The saved model and the time split that it is to be judged on."""
+        return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), lambda: self.split(train_share)))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:

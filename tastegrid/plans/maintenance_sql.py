@@ -33,7 +33,8 @@ MERGED_RESTAURANTS = statement(
                 or a.categories != b.categories then 'updated'
             else 'unchanged' end as action,
         b.latitude, b.longitude, b.categories
-    from (from businesses where {IS_RESTAURANT}) a full join (from merged where {IS_RESTAURANT}) b using (business_id)""",
+    from (from businesses where {IS_RESTAURANT}) a
+        full join (from merged where {IS_RESTAURANT}) b using (business_id)""",
 )
 
 MERGED_INTERACTIONS = statement(

@@ -21,7 +21,7 @@ from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import SEED, TrainingSettings
 from tastegrid.sources.artifacts import save_feature_names, save_scaler
 from tastegrid.sources.tables import Tables, local_table, write_table
-from tastegrid.sources.workspace import materialize, store
+from tastegrid.sources.workspace import store
 
 DATE_SKETCH_ACCURACY = 10_000
 
@@ -190,8 +190,8 @@ def sample_training_triples(
 def shuffle_batches(spark: SparkSession, data: Tables, *, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Put the positive train rows into a fresh random order for every epoch and cut them into batches."""
     split = Inputs(spark, data, settings.positive_threshold).split(settings.train_share, review_ids=True)
-    drawn = materialize(with_draw(split.positives().select("review_id"), settings.seed))
-    return shuffle_into_batches(drawn, range(1, settings.epochs + 1), settings.batch_size)
+    rows = split.positives().select("review_id")
+    return shuffle_into_batches(rows, range(1, settings.epochs + 1), settings.batch_size, settings.seed)
 
 
 def _split_sizes(split: TimeSplit) -> DataFrame:

@@ -125,8 +125,7 @@ def content_baseline_top_k(spark: SparkSession, data: Tables, *, k: int = K) ->
 
 def score_pairs(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
     """Score every reviewed pair of both periods against its user's train profile, and give it a probability."""
-    inputs = Inputs(spark, data)
-    recommender, split = inputs.recommender(model_dir), inputs.split()
+    recommender, split = Inputs(spark, data).under_test(model_dir)
     scored = recommender.score(split.pairs.select("user_id", "business_id"), split.train)
     return scored.withColumn("probability", sigmoid(F.col("score")))
 

@@ -103,7 +103,8 @@ census as (
     from cells join (select column_name as feature, row_number() over () as place from (describe item_features))
         using (feature)
     group by all),
-features as (select feature, (row_number() over (order by place) - 1)::int as feature_no from census where is_feature)"""
+features as (
+    select feature, (row_number() over (order by place) - 1)::int as feature_no from census where is_feature)"""
 
 FITTED_SCALER = """
 scaler as (

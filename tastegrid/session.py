@@ -1,5 +1,9 @@
 """The Spark session and the session settings that bound what one task or one broadcast may hold."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
@@ -22,6 +26,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that the Spark jobs of one fill the cores that another leaves idle.
+
+    Returns their results in order. The steps keep the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is broadcast. Larger tables are shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))

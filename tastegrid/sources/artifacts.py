@@ -19,6 +19,7 @@ from tastegrid.errors import InputError
 from tastegrid.kernels.arrays import to_matrix, to_vectors
 from tastegrid.kernels.network import TowerShape
 from tastegrid.model import Model, Scaler
+from tastegrid.session import concurrently
 from tastegrid.sources.tables import SCHEMAS, Tables, local_table, read_table, write_table
 
 # In the order of the rows of ``Model.weights``.
@@ -58,9 +59,12 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         layers.append(_layer_rows(name, 1, tower.hidden_weights, tower.hidden_bias))
         layers.append(_layer_rows(name, 2, tower.output_weights, tower.output_bias))
     weights = spark.createDataFrame(pa.concat_tables(layers), SCHEMAS["model_weights"])
-    write_table(weights.coalesce(1), folder, "model_weights")
-    save_scaler(spark, model.scaler, folder)
-    save_feature_names(spark, model.features, folder)
+    concurrently(
+        spark,
+        lambda: write_table(weights.coalesce(1), folder, "model_weights"),
+        lambda: save_scaler(spark, model.scaler, folder),
+        lambda: save_feature_names(spark, model.features, folder),
+    )
 
 
 def load_model(spark: SparkSession, source: Tables) -> Model:

@@ -1,6 +1,7 @@
 """Listings and small marker files, on whatever file system the cluster's Hadoop settings reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file named as ``DataFrame.inputFiles`` names it."""
+    system, location = _resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
     system, pattern = _resolve(spark, f"{parent}/*/{marker}")

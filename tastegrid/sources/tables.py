@@ -33,9 +33,12 @@ SCHEMAS = {
     "model_weights": "tower string, layer_no int, unit_no int, bias double, weights array<double>",
     "item_embeddings": "business_id string, vector array<double>",
 }
+TABLE_NAMES = (*SCHEMAS, "item_features", "embeddings")
 # Reviews come raw or prepared, with text or typed columns, so a Parquet file's own schema decides.
 SELF_DESCRIBING = {"reviews"}
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A table is worth spreading from this many bytes in all up to this many bytes per core.
+SPREAD_BYTES = (1 << 20, 32 << 20)
 
 
 def table_path(data: Tables, name: str) -> str:
@@ -74,6 +77,19 @@ def read_stream(spark: SparkSession, data: Tables, name: str, files_per_batch: i
     return reader.load(path)
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table of a few small files out to all cores, for work that costs far more per row than reading it.
+
+    Spark sizes tasks by bytes and would give such a table one or two. A larger table is left as it is.
+    """
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(paths) < cores:
+        return scan
+    size = sum(files.file_size(spark, path) for path in paths)
+    return scan.repartition(cores, *keys) if SPREAD_BYTES[0] < size < cores * SPREAD_BYTES[1] else scan
+
+
 def strip_column_names(frame: DataFrame) -> DataFrame:
     names = [name.strip() for name in frame.columns]
     clashes = [name for name, count in Counter(names).items() if count > 1]

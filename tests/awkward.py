@@ -137,7 +137,8 @@ def _map_features(random: Random) -> list[dict]:
     shapes += [("natural", [ring(TOWNS[0], 3.0)]), ("landuse", [ring(TOWNS[1], 0.3), ring(TOWNS[1], 0.05)])]
     shapes += [("railways", [[origin, far]]), ("pois", [[origin]]), ("pois", [[origin]]), ("power", [[origin]])]
     shapes += [("roads", paths) for paths in (None, [], [None], [[]], [[origin]], [[origin, None]])]
-    shapes += [("pois", [[{"lon": None, "lat": 0.0}]]), ("pois", [[origin], [origin]]), ("water", [path(TOWNS[0], 5, 1)])]
+    shapes += [("pois", [[{"lon": None, "lat": 0.0}]]), ("pois", [[origin], [origin]])]
+    shapes += [("water", [path(TOWNS[0], 5, 1)]), ("water", [[origin, far, origin]])]
     rows = [
         {"feature_id": number, "layer": layer, "fclass": random.choice(["a", "A", "unknown", None]), "paths": paths}
         for number, (layer, paths) in enumerate(shapes)

@@ -31,6 +31,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    zoneless = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    plain = list(zip(table.column_names, zoneless))
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(plain)).sort_by([(name, "ascending") for name, _ in exact_first])

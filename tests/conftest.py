@@ -2,16 +2,18 @@ import os
 
 import pytest
 
-from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, build_session
+from tastegrid.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, FAR_FROM_UTC, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -35,12 +37,11 @@ def awkward_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is broadcast and blocks are tiny, so small tables take the paths meant for very large ones."""
-    with session_settings(spark, {BROADCAST_BYTES: 0, BLOCK_ROWS: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield
