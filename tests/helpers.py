@@ -3,12 +3,14 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES
+from tastegrid.sources import files
 
 # Nothing is broadcast and blocks are tiny, so small tables take the paths meant for very large ones.
 AS_IF_LARGE = {BROADCAST_BYTES: 0, BLOCK_ROWS: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -30,6 +32,25 @@ def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at_commit(path_part: str, sealed: bool = False) -> Iterator[None]:
+    """Stop the job at the first commit whose path holds ``path_part``: with its data written, and sealed or not."""
+    write_text = files.write_text
+
+    def interrupted(spark: SparkSession, path: str, text: str) -> None:
+        if sealed or path_part not in path:
+            write_text(spark, path, text)
+        if path_part in path:
+            raise Stopped(path)
+
+    with patch.object(files, "write_text", interrupted):
+        yield
+
+
 def read_input(folder: str, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 

@@ -1,6 +1,7 @@
 """Approximate and sampled results stay within their stated distance of the exact ones."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ def test_monthly_auc_is_near_the_exact_one(spark, request, far_from_utc, data):
 
 def test_sketched_auc_keeps_its_bound_with_heavy_ties_and_outliers(spark):
     rows = spark.range(200_000, numPartitions=8).selectExpr("id", "0 as month", "int(id % 10 > 0) as label")
-    scored = rows.selectExpr("*", "case when id % 3 = 0 then 0D when id = 1 then 1e12 else sin(id) + label end as score")
+    scored = rows.selectExpr("*", "if(id % 3 = 0, 0D, if(id = 1, 1e12, sin(id) + label)) as score")
     exact = exact_auc(scored.selectExpr("*", "label as positives", "1 - label as negatives"), ["month"])
     assert_same_rows(sketched_auc(scored, ["month"]), exact, 0.003)
 
@@ -69,7 +70,7 @@ def test_approximate_lists_are_full_truly_scored_and_mostly_right(spark, sample_
     truth = run_sql(serving_sql.ALL_SCORES, sample_data).to_pandas()
     joined = lists.merge(truth, on=["user_id", "business_id"], suffixes=("", "_true"), validate="1:1")
 
-    assert sorted(zip(joined.user_id, joined["rank"])) == sorted(truth.query("rank <= 10").iloc[:, :2].itertuples(False))
+    assert sorted(zip(joined.user_id, joined["rank"])) == list(product(sorted(set(truth.user_id)), range(1, 11)))
     np.testing.assert_allclose(joined.score, joined.score_true, atol=1e-9)
     assert joined.sort_values("rank").groupby("user_id").rank_true.is_monotonic_increasing.all()
     assert 0.93 <= (joined.rank_true <= 10).mean() < 1

@@ -29,7 +29,8 @@ def test_only_finite_decimal_numerals_are_numbers(spark):
 
 
 def test_dates_must_be_whole_and_exist_and_are_read_as_utc(spark, far_from_utc):
-    others = [None, "2021-06-05", "2019-02-30 12:00:00", "2021-6-5 1:02:03", "2021-06-05T01:02:03", "2021-06-05 24:00:00"]
+    others = [None, "2021-06-05", "2019-02-30 12:00:00", "2021-6-5 1:02:03", "2021-06-05T01:02:03"]
+    others += ["2021-06-05 24:00:00", "2021-06-05 23:59:60", "0000-01-01 00:00:00", "2021-06-05 01:02:03\n"]
     seconds = apply(spark, lambda text: F.unix_seconds(to_instant(text)), ["1970-01-02 00:00:01", *others])
     assert seconds == [86_401, *[None] * len(others)]
     days = apply(spark, lambda text: utc_date(to_instant(text)), ["1969-12-31 23:59:59", "2024-01-01 00:00:00"])

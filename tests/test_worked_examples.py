@@ -94,6 +94,7 @@ def test_metrics_at_three(spark):
 
 
 def test_auc_counts_ties_half_and_is_null_with_one_class(spark):
-    rows = [("both", 1e30, 1, 0), ("both", 0.5, 1, 0), ("both", 0.5000001, 0, 1), ("both", -0.1, 0, 1), ("one", 1.0, 3, 0)]
+    rows = [("both", 1e30, 1, 0), ("both", 0.5, 1, 0), ("both", 0.5000001, 0, 1), ("both", -0.1, 0, 1)]
+    rows += [("one", 1.0, 3, 0)]
     scored = spark.createDataFrame(rows, "name string, score double, positives bigint, negatives bigint")
     assert rows_of(exact_auc(scored, ["name"])) == [("both", 2, 2, 0.875), ("one", 3, 0, None)]
