@@ -8,7 +8,7 @@ Both tables hold ``vector``. The first column of the candidates is their id.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +21,8 @@ from pyspark.sql.types import StructType
 
 from tastegrid.kernels.arrays import positions, to_matrix
 from tastegrid.kernels.ranking import Mask, list_mask
-from tastegrid.operators.tiling import (
-    TILE,
-    apply_to_cogroups,
-    assign_pieces,
-    hot_groups,
-    repeat_for_pieces,
-    tile,
-    tile_cells,
-)
+from tastegrid.operators.skew import assign_pieces, hot_groups, repeat_for_pieces
+from tastegrid.operators.tiling import TILE, apply_to_cogroups, tile, tile_cells
 from tastegrid.session import block_rows
 from tastegrid.sources.workspace import Sized, materialize, store
 
@@ -148,8 +141,9 @@ def _bundle(queries: DataFrame, exclusions: Exclusions | None) -> tuple[DataFram
     queries, owner = materialize(queries), [*exclusions.owner, "piece"]
     hot = hot_groups(queries, exclusions.owner, math.ceil(block_rows(queries.sparkSession) / BUNDLES_PER_BLOCK))
     members = F.collect_list(F.struct(*queries.drop(*owner).columns)).alias("members")
-    bundles = assign_pieces(queries, hot, _key(queries)).groupBy(*owner).agg(members)
-    return bundles, replace(exclusions, pairs=repeat_for_pieces(exclusions.pairs, hot), owner=owner)
+    bundles = assign_pieces(queries, hot, _key(queries)).repartition(*owner).groupBy(*owner).agg(members)
+    pairs = repeat_for_pieces(exclusions.pairs, hot).repartition(*owner)
+    return bundles, Exclusions(pairs, owner)
 
 
 def _unpack(table: pa.Table, candidate_ids: pa.ChunkedArray) -> tuple[Block, list[Mask]]:

@@ -18,6 +18,7 @@ from tastegrid.kernels.arrays import positions, to_matrix
 from tastegrid.kernels.ranking import Mask, Matches, top_matches
 from tastegrid.operators.block_scan import Block
 from tastegrid.operators.clustering import Clusters, assign_clusters, sample_centres
+from tastegrid.operators.ordering import small_sample
 from tastegrid.operators.retrieval import top_k, top_k_in_cells
 from tastegrid.sources.workspace import Sized, materialize
 
@@ -74,8 +75,7 @@ def approximate_top_k(queries: DataFrame, candidates: Sized, k: int, seed: int,
 
 def _calibrate(router: Router, queries: DataFrame, placed: Sized, recall: float, seed: int) -> Router:
     key = queries.columns[0]
-    sample = queries.selectExpr("*", f"xxhash64({seed}L, {key}) as draw").orderBy("draw", key)
-    sample = materialize(sample.limit(CALIBRATION_QUERIES).drop("draw"))
+    sample = materialize(small_sample(queries, key, CALIBRATION_QUERIES, seed))
     asked, truth = sample.toArrow(), top_k(sample, placed, router.k).toArrow()
     if not len(truth):
         return router

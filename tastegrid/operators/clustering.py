@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from tastegrid.errors import InputError
 from tastegrid.kernels.arrays import sum_rows, to_matrix
 from tastegrid.model import share
+from tastegrid.operators.ordering import small_sample
 from tastegrid.operators.summing import PART_SCHEMA, add_up, part_row
 
 SAMPLE_PER_CLUSTER = 32
@@ -88,8 +89,7 @@ def _pass(vectors: DataFrame, partitions: int, centres: np.ndarray, previous: np
 
 def _distinct_sample(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
     """Copies count once, so a vector that fills most of the table cannot crowd out the others."""
-    drawn = vectors.selectExpr("vector", f"xxhash64({seed}L, cast(vector as array<float>)) as draw")
-    sample = drawn.dropDuplicates(["draw"]).orderBy("draw").limit(k * SAMPLE_PER_CLUSTER).toArrow()
+    sample = small_sample(vectors, "cast(vector as array<float>)", k * SAMPLE_PER_CLUSTER, seed).toArrow()
     if not len(sample):
         raise InputError("there are no vectors to cluster")
     return to_matrix(sample["vector"])

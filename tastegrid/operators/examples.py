@@ -35,7 +35,7 @@ class TrainingData:
     @classmethod
     def prepare(cls, split: TimeSplit, catalog: Catalog) -> "TrainingData":
         require_positives(split)
-        scaler, rows = fit_weighted_scaler(split.train_of(split.users), catalog)
+        scaler, rows = fit_weighted_scaler(split.of_profiled_users(split.train), catalog)
         return cls(split, FeatureSpace(catalog, scaler), rows)
 
     @cached_property
@@ -112,5 +112,5 @@ class LabelledRows:
 
 
 def require_positives(split: TimeSplit) -> None:
-    if split.train.where("positives > 0").isEmpty():
+    if not split.users.rows:
         raise InputError("there is no positive train row; check the ratings and the positive threshold")

@@ -38,7 +38,7 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
         for side in ("train", "test")
         for term in (f"{side}_positives", f"{side}_reviews - {side}_positives as {side}_negatives")
     ]
-    pairs = split.of_users(split.pairs, split.users).selectExpr("user_id", "business_id", *counts)
+    pairs = split.of_profiled_users(split.pairs).selectExpr("user_id", "business_id", *counts)
     placement, users = Placement.of(pairs, ["business_id"], settings), store(start.inputs.users(split.train))
     shards = placement.pack(placement.examples, ["business_id"], users, start.inputs.items, dtype=np.float64)
     progress = Progress.of(start.model, np.float64)

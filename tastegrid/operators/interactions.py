@@ -43,9 +43,9 @@ def of_known_items(interactions: DataFrame, items: DataFrame) -> DataFrame:
     return known.select(*interactions.columns)
 
 
-def to_history(labelled: DataFrame) -> DataFrame:
-    """Count reviews and positives per user and item. Repeats collapse before the shuffle, whatever their number."""
-    return labelled.groupBy("user_id", "business_id").agg(
+def to_history(labelled: DataFrame, *by: str) -> DataFrame:
+    """Count reviews and positives per user, item and ``by``. Repeats collapse before the shuffle."""
+    return labelled.groupBy("user_id", "business_id", *by).agg(
         F.expr("count(*) as reviews"), F.expr("sum(label) as positives")
     )
 
@@ -56,6 +56,12 @@ def positive_rows(interactions: DataFrame, threshold: float = POSITIVE_THRESHOLD
     return liked.selectExpr("user_id", "business_id", "1L as positives")
 
 
+def dated_likes(interactions: DataFrame) -> DataFrame:
+    """The ids and date of the positive reviews that have a user, a business and a date."""
+    needed = ["user_id", "business_id", "review_date"]
+    return interactions.where(is_positive()).dropna(subset=needed).select("review_id", *needed)
+
+
 def _number(frame: DataFrame, name: str) -> Column:
     if dict(frame.dtypes)[name] == "string":
         return to_number(F.col(name))

@@ -14,6 +14,7 @@ from tastegrid.sources.workspace import materialize
 
 ROWS_PER_BUCKET = 2048
 MOST_BUCKET_BITS = 20
+SAMPLE_MARGIN = 4
 
 
 def running_sums(
@@ -73,3 +74,14 @@ def shuffled_positions(drawn: DataFrame, rows: int, keys: Sequence[str] = ()) ->
     order = ["draw", *(name for name in others if name not in keys)]
     counted = running_sums(drawn, {"_count": "1"}, keys, f"shiftright(draw, {64 - leading_bits})", order)
     return counted.selectExpr(*others, "_count - 1 as position")
+
+
+def small_sample(frame: DataFrame, identity: str, size: int, seed: int) -> DataFrame:
+    """One row each for ``size`` random values of the SQL term ``identity``, or for all if there are fewer.
+
+    A threshold on the hash keeps a few times ``size`` values, so the final sort does not grow with the table.
+    """
+    drawn = frame.selectExpr("*", f"shiftrightunsigned(xxhash64({seed}L, {identity}), 1) as _draw")
+    (values,) = drawn.selectExpr("approx_count_distinct(_draw)").first()
+    threshold = min(2**63 - 1, 2**63 * SAMPLE_MARGIN * size // max(values, 1))
+    return drawn.where(f"_draw <= {threshold}L").dropDuplicates(["_draw"]).orderBy("_draw").limit(size).drop("_draw")

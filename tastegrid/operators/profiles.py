@@ -26,14 +26,14 @@ def mean_profiles(history: DataFrame, catalog: Catalog, by: Sequence[str] = ("us
     return totals.selectExpr(*by, "positives", "transform(sums, total -> total / positives) as raw")
 
 
-def profiles_as_of(moments: DataFrame, labelled: DataFrame, catalog: Catalog) -> DataFrame:
+def profiles_as_of(moments: DataFrame, dated_history: DataFrame, catalog: Catalog) -> DataFrame:
     """For each distinct (``user_id``, ``as_of``), the ``raw`` profile from the positives dated strictly earlier.
 
     Moments and reviews are merged into one timeline per user and summed along it, a day per bucket. The work is linear
     in both, where a join on user and time would pair every moment with every review of its user.
     """
-    liked = labelled.where("label = 1 and review_date is not null").join(moments, "user_id", "left_semi")
-    reviews = attach_features(liked, catalog).selectExpr("user_id", "review_date as as_of", "1 as positives", "raw")
+    liked = attach_features(dated_history.where("positives > 0"), catalog)
+    reviews = liked.selectExpr("user_id", "review_date as as_of", "positives", "raw")
     events = reviews.unionByName(moments.selectExpr("user_id", "as_of", "0 as positives"), allowMissingColumns=True)
     timeline = materialize(
         events.groupBy("user_id", "as_of", F.expr("positives > 0 as is_review")).agg(

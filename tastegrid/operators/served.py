@@ -7,7 +7,6 @@ operators here merge both into a timeline and read the answers off running count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.interactions import is_positive
 from tastegrid.operators.metrics import with_hit_ranks
 from tastegrid.operators.ordering import running_sums
 from tastegrid.sources.workspace import materialize
@@ -32,12 +31,6 @@ def list_entries(lists: DataFrame, k: int | None = None) -> DataFrame:
     )
 
 
-def dated_likes(interactions: DataFrame) -> DataFrame:
-    """The positive reviews that have a user, a business and a date."""
-    likes = interactions.where(is_positive()).dropna(subset=[*PAIR, "review_date"])
-    return likes.select("review_id", *PAIR, "review_date")
-
-
 def follow_up(lists: DataFrame, likes: DataFrame, k: int, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """``list_id``, ``relevant`` and ``hit_ranks`` for each list whose user liked something in the next ``days``."""
     window = days * DAY_MICROS

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from tastegrid.errors import InputError
 from tastegrid.kernels.arrays import from_bytes, positions, to_bytes, to_matrix
-from tastegrid.operators.tiling import apply_to_cogroups, assign_pieces, hot_groups
+from tastegrid.operators.skew import assign_pieces, hot_groups
+from tastegrid.operators.tiling import apply_to_cogroups
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.workspace import Sized, new_folder, store
 

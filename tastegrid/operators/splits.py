@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tastegrid.operators.ordering import shuffled_positions, with_draw
 from tastegrid.operators.quantiles import time_quantiles
 from tastegrid.operators.reshape import stack
+from tastegrid.operators.skew import salted_join
 from tastegrid.settings import TRAIN_SHARE
-from tastegrid.sources.workspace import materialize
+from tastegrid.sources.workspace import Sized, materialize, store
 
 _RELEVANT = "test_positives > 0 and train_reviews = 0"
 
@@ -55,34 +56,33 @@ class TimeSplit:
         return self.pairs.where(_RELEVANT).select(*self.keys, "business_id")
 
     @cached_property
-    def users(self) -> DataFrame:
+    def users(self) -> Sized:
         """The users with a train positive, and so a profile, counting those and their seen and relevant items."""
         totals = self.pairs.groupBy(*self.keys).agg(
             F.expr("sum(train_positives) as positives"),
             F.expr("count_if(train_reviews > 0) as seen"),
             F.expr(f"count_if({_RELEVANT}) as relevant"),
         )
-        return materialize(totals.where("positives > 0"))
+        return store(totals.where("positives > 0"))
 
     @property
     def evaluated_users(self) -> DataFrame:
-        return self.users.where("relevant > 0")
+        return self.users.frame.where("relevant > 0")
 
     @property
     def training_rows(self) -> DataFrame:
         """The ids and label of every train row whose user has a profile."""
-        return self.of_users(self.rows.where("split = 'train'").drop("review_date", "split"), self.users)
+        return self.of_profiled_users(self.side("train"))
 
-    def positives(self, side: str = "train") -> DataFrame:
-        """The ids of every positive row of one side, repeats included."""
-        return self.rows.where(f"split = '{side}' and label = 1").drop("review_date", "label", "split")
+    def side(self, name: str) -> DataFrame:
+        """The ids and label of every row of one side, repeats included."""
+        return self.rows.where(f"split = '{name}'").drop("review_date", "split")
 
-    def train_of(self, users: DataFrame) -> DataFrame:
-        """The train history of some users."""
-        return self.of_users(self.train, users)
+    def positives(self, side: str = "train") -> DataFrame:
+        return self.side(side).where("label = 1").drop("label")
 
-    def of_users(self, frame: DataFrame, users: DataFrame) -> DataFrame:
-        return frame.join(users, list(self.keys), "left_semi").select(*frame.columns)
+    def of_profiled_users(self, frame: DataFrame) -> DataFrame:
+        return salted_join(frame, self.users, self.keys, "left_semi").select(*frame.columns)
 
     def _history(self, side: str) -> DataFrame:
         counts = (f"{side}_reviews as reviews", f"{side}_positives as positives")

@@ -1,4 +1,4 @@
-"""Cuts work that pairs two sets of rows, or that falls on one hot key, into pieces of bounded size."""
+"""Cuts work that pairs two sets of rows into tiles of bounded size."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.sources.workspace import Sized, store
+from tastegrid.sources.workspace import store
 
 TILE = ("left_block", "right_block")
 
@@ -54,26 +54,6 @@ def apply_to_cogroups(
     return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys)).applyInArrow(function, schema)
 
 
-def hot_groups(frame: DataFrame, keys: Sequence[str], rows: int) -> Sized:
-    """The groups with more than ``rows`` rows, and the number of ``pieces`` that brings each down to that."""
-    counted = frame.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows})) as pieces"))
-    return store(counted.where("pieces > 1"))
-
-
-def assign_pieces(frame: DataFrame, hot: Sized, by: Sequence[str]) -> DataFrame:
-    """Add ``piece``: 0 in an ordinary group, and a hash of the columns ``by`` in a hot one."""
-    return _with_pieces(frame, hot, f"int(pmod(xxhash64({', '.join(by)}), coalesce(pieces, 1)))")
-
-
-def repeat_for_pieces(frame: DataFrame, hot: Sized) -> DataFrame:
-    """Repeat each row for every ``piece`` of its group."""
-    return _with_pieces(frame, hot, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-
-
-def _with_pieces(frame: DataFrame, hot: Sized, piece: str) -> DataFrame:
-    return frame.join(hot.lookup, hot.frame.columns[:-1], "left").selectExpr(*frame.columns, f"{piece} as piece")
-
-
 def _cut(frame: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
     return frame.selectExpr(
         "* except (left_blocks, right_blocks)",

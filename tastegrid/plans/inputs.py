@@ -51,7 +51,8 @@ class Inputs:
     @cached_property
     def history(self) -> DataFrame:
         """The history of all time."""
-        return materialize(to_history(self.labelled))
+        counted = to_history(with_label(self.interactions, self.positive_threshold))
+        return materialize(of_known_items(counted, self.items))
 
     @cached_property
     def positives(self) -> DataFrame:
@@ -83,6 +84,10 @@ class Inputs:
         embeddings = read_table(self.spark, source, "item_embeddings") if exported else None
         return Recommender(model, Catalog.select(item_table, model.features), embeddings)
 
+    def in_service(self, model_dir: Tables | None) -> tuple[Recommender, DataFrame]:
+        """The saved model and the history of all time."""
+        return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), lambda: self.history))
+
     def under_test(self, model_dir: Tables | None, train_share: float = TRAIN_SHARE) -> tuple[Recommender, TimeSplit]:
         """The saved model and the time split that it is to be judged on."""
         return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), lambda: self.split(train_share)))

@@ -155,7 +155,7 @@ def training_matrix(spark: SparkSession, data: Tables, *, output_dir: str | None
     Returns the rows with the vectors' lengths and inner product. Raises if there is no such row.
     """
     folder, prepared = output_folder(spark, output_dir, "examples"), Inputs(spark, data).training_data(review_ids=True)
-    examples = prepared.with_vectors(prepared.split.training_rows, {"business_id": "item_vector"})
+    examples = prepared.with_vectors(prepared.split.side("train"), {"business_id": "item_vector"})
     measures = {
         "user_norm": norm("user_vector"),
         "item_norm": norm("item_vector"),

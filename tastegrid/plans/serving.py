@@ -87,8 +87,8 @@ def recommend_one_user(
 
 def recommend_unseen(spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K) -> DataFrame:
     """Find the ``k`` best restaurants that each user has never reviewed."""
-    inputs = Inputs(spark, data)
-    return inputs.recommender(model_dir).recommend(inputs.history, k, unseen=True)
+    recommender, history = Inputs(spark, data).in_service(model_dir)
+    return recommender.recommend(history, k, unseen=True)
 
 
 def recommend_nearby(
@@ -96,11 +96,12 @@ def recommend_nearby(
 ) -> DataFrame:
     """Find the best unreviewed restaurants within walking distance of the one that each user liked last."""
     inputs = Inputs(spark, data)
-    recommender = inputs.recommender(model_dir)
-    places = located(inputs.table("businesses")).select("business_id", "latitude", "longitude")
-    anchored = last_liked_places(inputs.labelled, places).join(recommender.inputs.users(inputs.history), "user_id")
-    items = recommender.item_embeddings.frame.join(places, "business_id")
-    lists = top_k_nearby(embed(anchored, recommender.model.user_tower), items, reach_m, k, seen_in(inputs.history))
+    listed = located(inputs.table("businesses")).join(inputs.items, "business_id", "left_semi")
+    places = store(listed.select("business_id", "latitude", "longitude"))
+    recommender, history = inputs.in_service(model_dir)
+    anchored = last_liked_places(inputs.interactions, places).join(recommender.inputs.users(history), "user_id")
+    items = recommender.item_embeddings.frame.join(places.lookup, "business_id")
+    lists = top_k_nearby(embed(anchored, recommender.model.user_tower), items, reach_m, k, seen_in(history))
     return lists.select("user_id", "rank", "business_id", "anchor_id", "distance_m", "score")
 
 

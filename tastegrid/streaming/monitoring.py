@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tastegrid.functions.parsing import utc_date
 from tastegrid.functions.scores import cross_entropy, sigmoid
 from tastegrid.operators.embedding import score_with_model
-from tastegrid.operators.interactions import to_interactions, with_label
+from tastegrid.operators.interactions import dated_likes, to_interactions, with_label
 from tastegrid.operators.run_history import distinct_batches, epoch_losses
-from tastegrid.operators.served import PAIR, dated_likes, list_entries, match_entries
+from tastegrid.operators.served import PAIR, list_entries, match_entries
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K
 from tastegrid.sources.feeds import parse_review_lines

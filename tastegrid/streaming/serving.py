@@ -15,6 +15,7 @@ from tastegrid.operators.profiles import profiles_as_of
 from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.retrieval import top_k
 from tastegrid.operators.sampling import NegativeSampler, index_items
+from tastegrid.operators.skew import salted_join
 from tastegrid.operators.training import train_epochs
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.plans.serving import publish
@@ -49,8 +50,8 @@ def stream_recommend_requests(
     def take_batch(lists: DataFrame, batch_id: int) -> None:
         asked = lists.where("user_id is not null").selectExpr("list_id", "user_id", "served_at as as_of").distinct()
         requests = materialize(table.without_stored(asked))
-        theirs = inputs.labelled.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-        reviews = materialize(theirs.select("user_id", "business_id", "review_date", "label")).dropna()
+        theirs = salted_join(inputs.labelled, store(requests.select("user_id").distinct()), ["user_id"], "left_semi")
+        reviews = materialize(to_history(theirs, "review_date")).dropna()
         profiles = profiles_as_of(requests.select("user_id", "as_of"), reviews, recommender.catalog)
         users = materialize(embed(model.scaler.transform(profiles), model.user_tower))
         seen = reviews.groupBy("user_id", "business_id").agg(F.min("review_date").alias("since"))
@@ -89,7 +90,7 @@ def stream_model_updates(
         if latest and latest.note["batch_id"] >= batch_id:
             return
         positives = materialize(of_known_items(positive_rows(news, settings.positive_threshold), inputs.items))
-        theirs = current.join(positives.select("user_id").distinct(), "user_id", "left_semi")
+        theirs = salted_join(current, store(positives.select("user_id").distinct()), ["user_id"], "left_semi")
         history = materialize(to_history(with_label(theirs, settings.positive_threshold)))
         sampler = NegativeSampler.build(history, index)
         if not sampler.gaps.rows:

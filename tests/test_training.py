@@ -178,7 +178,7 @@ def test_learned_user_vectors_beat_chance_on_later_reviews(spark, sample_data, c
     split = Inputs(spark, sample_data).split()
     assert summarize(judge_lists(lists, split, 10)).first().recall > 2 * chance_recall
     assert lists.join(split.train, ["user_id", "business_id"]).isEmpty()
-    assert len(read_input(tmp_path, "user_embeddings")) == split.users.count()
+    assert len(read_input(tmp_path, "user_embeddings")) == split.users.rows
     assert len(load_model(spark, tmp_path).weights) == 1
 
 
