@@ -4,7 +4,7 @@ Candidates are in id order, so the lower column wins a tie. A mask rules pairs o
 patch of scores before anything is chosen from it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,12 @@ from tastegrid.kernels.arrays import slices
 # Scores are compared at six decimals.
 TICKS_PER_UNIT = 1e6
 PATCH_ROWS, PATCH_COLUMNS = 240, 2048
+# A sketch keeps the directions that hold this share of the vectors' energy. Its slack covers single-precision error,
+# and it is given up for a patch in which too many pairs pass, or for vectors that single precision cannot hold.
+SKETCH_ENERGY = 0.97
+SKETCH_SLACK = 2.0**-22
+MOST_PASSING_SHARE = 0.02
+LARGEST_SKETCHED_VALUE = 1e15
 
 Mask = Callable[[np.ndarray, slice, slice], None]
 
@@ -44,24 +50,56 @@ class Matches(NamedTuple):
         return ordered.take(ordered.ranks() <= k)
 
 
+class _Leaders:
+    """The best pairs so far for some queries, and for each query a ``floor`` below which a later pair cannot count."""
+
+    def __init__(self, queries: int, k: int):
+        self.floor = np.full(queries, np.finfo(np.float64).min)
+        self._k, self._best, self._waiting = k, Matches.concat([]), []
+
+    def screen(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of a patch of scores that may count."""
+        if len(self._best.rows) < self._k * len(self.floor):
+            np.maximum(self.floor, _reached_k_times(scores, self._k) - 2 / TICKS_PER_UNIT, out=self.floor)
+        return np.divmod(np.flatnonzero(scores >= self.floor[:, None]), scores.shape[1])
+
+    def offer(self, pairs: Matches) -> None:
+        self._waiting.append(pairs.take(pairs.scores >= self.floor[pairs.rows]))
+        if 2 * sum(len(part.rows) for part in self._waiting) > self._k * len(self.floor):
+            self.settle()
+
+    def settle(self) -> Matches:
+        if self._waiting:
+            self._best, self._waiting = Matches.concat([self._best, *self._waiting]).best(self._k), []
+            last = self._best.take(self._best.ranks() == self._k)
+            # Later columns lose ties, so they have to reach the next tick.
+            self.floor[last.rows] = (to_ticks(last.scores) + 0.499) / TICKS_PER_UNIT
+        return self._best
+
+
 def to_ticks(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * TICKS_PER_UNIT)
 
 
 def top_matches(queries: np.ndarray, candidates: np.ndarray, k: int, masks: Sequence[Mask] = ()) -> Matches:
-    """The ``k`` best candidates of each query. Only scores above a rising floor are ever sorted."""
+    """The ``k`` best candidates of each query, exactly. Only scores above a rising floor are ever sorted.
+
+    In a large block, cheap upper bounds rule out nearly all pairs after the first patch, and only the rest are scored.
+    """
+    sketches = _bounding_sketches(queries, candidates) if len(candidates) > 2 * PATCH_COLUMNS else None
     parts = []
     for rows in slices(len(queries), PATCH_ROWS):
-        best = Matches.concat([])
-        floor = np.full(rows.stop - rows.start, np.finfo(np.float64).min)
-        for columns, scores in _patches(queries, candidates, rows, masks):
-            if len(best.rows) < k * len(floor):
-                np.maximum(floor, _reached_k_times(scores, k) - 2 / TICKS_PER_UNIT, out=floor)
-            row, column = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
-            best = Matches.concat([best, Matches(row, column + columns.start, scores[row, column])]).best(k)
-            last = best.take(best.ranks() == k)
-            # Later columns lose ties, so they have to reach the next tick.
-            floor[last.rows] = (to_ticks(last.scores) + 0.499) / TICKS_PER_UNIT
+        leaders = _Leaders(rows.stop - rows.start, k)
+        for columns in slices(len(candidates), PATCH_COLUMNS):
+            bounded = sketches and columns.start
+            if bounded and (pairs := _few_reaching(_patch(*sketches, rows, columns, masks), leaders.floor)):
+                scores = np.einsum("ij,ij->i", queries[rows][pairs[0]], candidates[columns][pairs[1]])
+            else:
+                patch = _patch(queries, candidates, rows, columns, masks)
+                pairs = leaders.screen(patch)
+                scores = patch[pairs]
+            leaders.offer(Matches(pairs[0], pairs[1] + columns.start, scores))
+        best = leaders.settle()
         parts.append(best._replace(rows=best.rows + rows.start))
     return Matches.concat(parts)
 
@@ -72,7 +110,8 @@ def count_ahead(
     """How many candidates beat each query's target, which has a score and a place in the candidates' id order."""
     ahead = np.zeros(len(queries), np.int64)
     for rows in slices(len(queries), PATCH_ROWS):
-        for columns, patch in _patches(queries, candidates, rows, masks):
+        for columns in slices(len(candidates), PATCH_COLUMNS):
+            patch = _patch(queries, candidates, rows, columns, masks)
             patch *= TICKS_PER_UNIT
             np.rint(patch, out=patch)
             patch += np.arange(columns.start, columns.stop) < places[rows, None]
@@ -108,14 +147,39 @@ def list_mask(
     return mask
 
 
-def _patches(
-    queries: np.ndarray, candidates: np.ndarray, rows: slice, masks: Sequence[Mask]
-) -> Iterator[tuple[slice, np.ndarray]]:
-    for columns in slices(len(candidates), PATCH_COLUMNS):
-        scores = queries[rows] @ candidates[columns].T
-        for mask in masks:
-            mask(scores, rows, columns)
-        yield columns, scores
+def _patch(
+    queries: np.ndarray, candidates: np.ndarray, rows: slice, columns: slice, masks: Sequence[Mask]
+) -> np.ndarray:
+    scores = queries[rows] @ candidates[columns].T
+    for mask in masks:
+        mask(scores, rows, columns)
+    return scores
+
+
+def _bounding_sketches(queries: np.ndarray, candidates: np.ndarray) -> list[np.ndarray] | None:
+    """Short single-precision vectors whose inner products are never below the true ones (after Li et al., 2017).
+
+    A sketch is a vector's main principal components and the length of its remainder. By Cauchy-Schwarz, the product of
+    two such lengths bounds what the remainders add.
+    """
+    squares = [np.einsum("ij,ij->i", side, side) for side in (queries, candidates)]
+    if not all(0 < square.max(initial=0) < LARGEST_SKETCHED_VALUE**2 for square in squares):
+        return None
+    grams = [side[:PATCH_COLUMNS].T @ side[:PATCH_COLUMNS] for side in (queries, candidates)]
+    energy, directions = np.linalg.eigh(sum(gram / (np.trace(gram) or 1) for gram in grams))
+    basis = directions[:, np.cumsum(energy) > (1 - SKETCH_ENERGY) * energy.sum()]
+    sketches = []
+    for side, square in zip((queries, candidates), squares):
+        head = side @ basis
+        remainder = (1 + SKETCH_SLACK * (basis.shape[1] + 1)) * square - np.einsum("ij,ij->i", head, head)
+        sketches.append(np.column_stack([head, np.sqrt(np.maximum(remainder, 0))]).astype(np.float32))
+    return sketches
+
+
+def _few_reaching(bounds: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """The rows and columns whose bounds reach the floor, or None if they are too many to score one by one."""
+    passing = np.flatnonzero(bounds >= np.maximum(floor, np.finfo(np.float32).min).astype(np.float32)[:, None])
+    return np.divmod(passing, bounds.shape[1]) if len(passing) <= MOST_PASSING_SHARE * bounds.size else None
 
 
 def _reached_k_times(scores: np.ndarray, k: int) -> np.ndarray:

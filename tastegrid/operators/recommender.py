@@ -11,7 +11,7 @@ from tastegrid.operators.block_scan import Exclusions
 from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.embedding import embed, embed_sized, score_with_model
 from tastegrid.operators.profiles import mean_profiles
-from tastegrid.operators.retrieval import top_k
+from tastegrid.operators.retrieval import search_through, top_k
 from tastegrid.settings import K
 from tastegrid.sources.workspace import Sized, measure, store
 
@@ -69,8 +69,12 @@ class Recommender:
         only: DataFrame | None = None,
     ) -> DataFrame:
         """The ``k`` best items for everyone with a profile; with ``unseen``, among those outside their history."""
-        exclusions = seen_in(history, by) if unseen else None
-        return top_k(self.user_embeddings(history, by, only), self.item_embeddings, k, exclusions)
+        return self.top_k(self.inputs.users(history, by, only), k, seen_in(history, by) if unseen else None)
+
+    def top_k(self, user_inputs: DataFrame, k: int, exclusions: Exclusions | None) -> DataFrame:
+        """The ``k`` best items for each row of inputs to the user tower."""
+        search = search_through(user_inputs.sparkSession, self.model.user_tower)
+        return top_k(user_inputs, self.item_embeddings, k, exclusions, search)
 
     def score(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """Add ``score`` to the pairs whose user has a profile in ``history`` and whose item is in the catalogue."""

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -17,7 +17,9 @@ from tastegrid.errors import InputError
 from tastegrid.functions.scores import ticks
 from tastegrid.functions.vectors import dot, vector_literal
 from tastegrid.kernels.arrays import positions
+from tastegrid.kernels.network import Tower
 from tastegrid.kernels.ranking import Mask, Matches, count_ahead, list_mask, top_matches
+from tastegrid.model import share
 from tastegrid.operators.block_scan import Block, Exclusions, Kernel, scan_all, scan_cells
 from tastegrid.settings import K
 from tastegrid.sources.workspace import Sized, materialize
@@ -30,6 +32,19 @@ def exact_search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -
     return top_matches(queries.matrix, candidates.matrix, k, masks)
 
 
+def search_through(spark: SparkSession, tower: Tower) -> Search:
+    """Exact search for queries that are still a tower's inputs.
+
+    Embedding them where they are ranked saves a pass through Python, and inputs are narrower to shuffle.
+    """
+    layers = share(spark, *tower)
+
+    def search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -> Matches:
+        return top_matches(Tower(*layers.value).embed(queries.matrix), candidates.matrix, k, masks)
+
+    return search
+
+
 def top_k(
     queries: DataFrame,
     candidates: Sized,

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tastegrid.model import Progress
 from tastegrid.operators.block_scan import Exclusions
 from tastegrid.operators.changes import REVIEW_COLUMNS, starting_reviews, superseding, with_replaced
-from tastegrid.operators.embedding import embed
 from tastegrid.operators.examples import Triples
 from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, to_interactions, with_label
 from tastegrid.operators.profiles import profiles_as_of
 from tastegrid.operators.recommender import Recommender
-from tastegrid.operators.retrieval import top_k
 from tastegrid.operators.sampling import NegativeSampler, index_items
 from tastegrid.operators.skew import salted_join
 from tastegrid.operators.training import train_epochs
@@ -45,7 +43,6 @@ def stream_recommend_requests(
     """
     folder, inputs = output_folder(spark, output_dir, "answers"), Inputs(spark, data)
     recommender, table = inputs.recommender(model_dir), KeyedTable(spark, f"{folder}/answers", ["list_id"])
-    model = recommender.model
 
     def take_batch(lists: DataFrame, batch_id: int) -> None:
         asked = lists.where("user_id is not null").selectExpr("list_id", "user_id", "served_at as as_of").distinct()
@@ -53,10 +50,9 @@ def stream_recommend_requests(
         theirs = salted_join(inputs.labelled, store(requests.select("user_id").distinct()), ["user_id"], "left_semi")
         reviews = materialize(to_history(theirs, "review_date")).dropna()
         profiles = profiles_as_of(requests.select("user_id", "as_of"), reviews, recommender.catalog)
-        users = materialize(embed(model.scaler.transform(profiles), model.user_tower))
         seen = reviews.groupBy("user_id", "business_id").agg(F.min("review_date").alias("since"))
-        queries = requests.join(users, ["user_id", "as_of"])
-        answers = top_k(queries, recommender.item_embeddings, k, Exclusions(seen, shared=True))
+        queries = requests.join(materialize(recommender.model.scaler.transform(profiles)), ["user_id", "as_of"])
+        answers = recommender.top_k(queries, k, Exclusions(seen, shared=True))
         table.merge(answers.select("list_id", "rank", "user_id", "business_id", "score"), batch_id=batch_id)
 
     drain(read_stream(spark, data, "served_lists", files_per_batch), folder, take_batch)

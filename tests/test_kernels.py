@@ -42,6 +42,17 @@ def test_top_matches_equal_a_full_sort(k, **case):
     np.testing.assert_allclose(found.scores, scores[found.rows, found.columns], atol=1e-12)
 
 
+@pytest.mark.parametrize("scale", [0.0, 1e-3, 1.0, 1e3, 1e30])
+def test_bounds_never_hide_a_match_that_only_minor_directions_or_the_last_digits_decide(scale):
+    random, spread = np.random.default_rng(3), 0.8 ** np.arange(32)
+    asking = random.normal(size=(50, 32)) * spread * scale
+    offered = random.normal(size=(5 * ranking.PATCH_COLUMNS, 32)) * spread
+    asking[:5, :20] = 0
+    offered[-ranking.PATCH_COLUMNS :] = offered[: ranking.PATCH_COLUMNS] * (1 + 1e-8)
+    expected = np.argsort(-ranking.to_ticks(asking @ offered.T), axis=1, kind="stable")[:, :10]
+    assert top_matches(asking, offered, 10).columns.tolist() == expected.ravel().tolist()
+
+
 @settings(max_examples=30, deadline=None, derandomize=True, database=None)
 @ranking_cases
 def test_count_ahead_equals_the_place_in_a_full_sort(**case):
