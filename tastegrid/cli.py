@@ -3,14 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, is_dataclass
 
 from pyspark.sql import DataFrame
 
 from tastegrid.errors import InputError
 from tastegrid.plans import diagnostics, evaluation, geography, ingestion, maintenance, preparation, serving, training
 from tastegrid.session import build_session
-from tastegrid.settings import TrainingSettings
 from tastegrid.sources.tables import TABLE_NAMES, Tables, table_path
 from tastegrid.streaming import ingestion as live_ingestion
 from tastegrid.streaming import monitoring as live_monitoring
@@ -60,7 +59,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command.add_argument("--show", type=int, default=30, metavar="ROWS", help="otherwise print this many rows")
     for name, default in _defaults(job).items():
-        for option, value in (asdict(default) if isinstance(default, TrainingSettings) else {name: default}).items():
+        for option, value in (asdict(default) if is_dataclass(default) else {name: default}).items():
             flag = f"--{option.replace('_', '-')}"
             if value is inspect.Parameter.empty or value is None:
                 command.add_argument(flag, required=value is not None)
@@ -81,8 +80,8 @@ def _keywords(job: Callable, arguments: argparse.Namespace) -> dict[str, object]
     given = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(arguments).items()}
     keywords = {}
     for name, default in _defaults(job).items():
-        if isinstance(default, TrainingSettings):
-            keywords[name] = TrainingSettings(**{field: given[field] for field in asdict(default)})
+        if is_dataclass(default):
+            keywords[name] = type(default)(**{field: given[field] for field in asdict(default)})
         else:
             keywords[name] = given[name]
     return keywords

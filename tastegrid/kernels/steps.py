@@ -10,7 +10,9 @@ from typing import NamedTuple
 import numpy as np
 
 from tastegrid.kernels.arrays import sum_rows
-from tastegrid.kernels.network import ITEM, USER, Tower, cross_entropy, pairwise_loss
+from tastegrid.kernels.network import ITEM, USER, Tower, adam_step, cross_entropy, pairwise_loss
+
+USER_VECTOR_SPREAD = 0.01
 
 
 class Objective(NamedTuple):
@@ -56,3 +58,27 @@ class BatchPass:
         for side, (tower, gradient) in enumerate(zip(self._towers, gradients)):
             tower.backward(self._inputs[side], self._hidden[side], at_embeddings[side], gradient)
         return at_embeddings[USER]
+
+
+class UserVectors(NamedTuple):
+    """A shard's freely learnt user vectors stacked on their two moments, and how often each was updated."""
+
+    state: np.ndarray
+    updates: np.ndarray
+
+    @classmethod
+    def near_zero(cls, users: int, width: int, random: np.random.Generator) -> "UserVectors":
+        state = np.zeros((3, users, width), np.float32)
+        state[0] = random.normal(0, USER_VECTOR_SPREAD, (users, width))
+        return cls(state, np.zeros((users, 1), np.float32))
+
+    @property
+    def vectors(self) -> np.ndarray:
+        return self.state[0]
+
+    def step(self, rows: np.ndarray, slopes: np.ndarray, rate: float, decay: float) -> None:
+        """Sparse Adam: only the batch's users move."""
+        self.updates[rows] += 1
+        touched = self.state[:, rows]
+        adam_step(touched, slopes, self.updates[rows], rate, decay)
+        self.state[:, rows] = touched

@@ -63,17 +63,13 @@ class Model:
 
 @dataclass(frozen=True, eq=False)
 class Progress:
-    """Where a training run stands. ``state`` stacks the weights and Adam's two moments.
-
-    A run with the item tower alone learns a vector per user; ``user_state`` keeps those, one row per shard.
-    """
+    """Where a training run stands. ``state`` stacks the weights and Adam's two moments."""
 
     scaler: Scaler
     shape: TowerShape
     state: np.ndarray
     epoch: int = 0
     step: int = 0
-    user_state: DataFrame | None = None
 
     @classmethod
     def random(cls, scaler: Scaler, settings: TrainingSettings, user_tower: bool = True) -> "Progress":

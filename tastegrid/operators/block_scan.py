@@ -23,7 +23,7 @@ from tastegrid.kernels.arrays import positions, to_matrix
 from tastegrid.kernels.ranking import Mask, list_mask
 from tastegrid.operators.skew import assign_pieces, hot_groups, repeat_for_pieces
 from tastegrid.operators.tiling import TILE, apply_to_cogroups, tile, tile_cells
-from tastegrid.session import block_rows
+from tastegrid.session import block_rows, tile_rows
 from tastegrid.sources.workspace import Sized, materialize, store
 
 BUNDLES_PER_BLOCK = 32
@@ -66,22 +66,28 @@ def scan_all(
         return spark.createDataFrame([], schema)
     if candidates.fits_broadcast:
         return _scan_broadcast(*_bundle(queries, exclusions), candidates.frame, kernel, schema)
-    asking = store(queries)
-    counts = {"left_blocks": asking.rows, "right_blocks": candidates.rows}
-    blocks = {name: F.lit(max(1, math.ceil(rows / block_rows(spark)))) for name, rows in counts.items()}
+    asking, offered, cores = store(queries), materialize(candidates.frame), spark.sparkContext.defaultParallelism
+    across = math.ceil(candidates.rows / tile_rows(spark))
+    down = max(math.ceil(asking.rows / tile_rows(spark)), math.ceil(cores / across))
+    blocks = {"left_blocks": F.lit(down), "right_blocks": F.lit(across)}
     queries, exclusions = _bundle(asking.frame, exclusions)
-    offered = materialize(candidates.frame)
     left, right = tile(queries.withColumns(blocks), offered.withColumns(blocks), _key(queries), offered.columns[:1])
-    return _scan_tiles(left, right, TILE, offered.columns[0], exclusions, kernel, schema)
+    # These tiles all cost the same, so they are dealt out in turn; hashing would give some tasks twice the work.
+    tasks = min(down * across, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    numbered = (f"left_block * {across}L + right_block as tile", f"int(tile % {tasks}) as task")
+    sides = (_attach_tile_lists(left, right, TILE, offered.columns[0], exclusions), right)
+    left, right = (side.selectExpr("*", *numbered).drop(*TILE).repartitionById(tasks, "task") for side in sides)
+    return _scan_tiles(left, right, ("task", "tile"), offered.columns[0], kernel, schema)
 
 
 def scan_cells(
     queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: StructType, exclusions: Exclusions | None = None
 ) -> DataFrame:
     """Run ``kernel`` so that every query meets the candidates with its ``cell``. Crowded cells are tiled."""
-    rows, candidate_id = block_rows(queries.sparkSession), candidates.columns[0]
+    rows, candidate_id, tile_key = tile_rows(queries.sparkSession), candidates.columns[0], ("cell", *TILE)
     left, right = tile_cells(materialize(queries), materialize(candidates), _key(queries), [candidate_id], rows, rows)
-    return _scan_tiles(left, right, ("cell", *TILE), candidate_id, exclusions, kernel, schema)
+    left = _attach_tile_lists(left, right, tile_key, candidate_id, exclusions)
+    return _scan_tiles(left, right, tile_key, candidate_id, kernel, schema)
 
 
 def _scan_broadcast(
@@ -106,16 +112,10 @@ def _scan_tiles(
     candidates: DataFrame,
     tile_key: Sequence[str],
     candidate_id: str,
-    exclusions: Exclusions | None,
     kernel: Kernel,
     schema: StructType,
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
-    if exclusions:
-        block_key = [name for name in tile_key if name != "left_block"]
-        blocks = candidates.where("left_block = 0").select(candidate_id, *block_key)
-        placed = exclusions.pairs.join(blocks, candidate_id)
-        queries = _attach_lists(queries, Exclusions(placed, [*exclusions.owner, *block_key]), candidate_id)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
@@ -127,6 +127,17 @@ def _scan_tiles(
     return apply_to_cogroups(queries, candidates, tile_key, run, schema)
 
 
+def _attach_tile_lists(
+    queries: DataFrame, candidates: DataFrame, tile_key: Sequence[str], candidate_id: str, exclusions: Exclusions | None
+) -> DataFrame:
+    """Give each copy of a tiled query the exclusions that lie in its own tile."""
+    if not exclusions:
+        return queries
+    block_key = [name for name in tile_key if name != "left_block"]
+    placed = exclusions.pairs.join(candidates.where("left_block = 0").select(candidate_id, *block_key), candidate_id)
+    return _attach_lists(queries, Exclusions(placed, [*exclusions.owner, *block_key]), candidate_id)
+
+
 def _attach_lists(queries: DataFrame, exclusions: Exclusions, candidate_id: str) -> DataFrame:
     """Add ``hidden``, each owner's excluded ids. A list is no longer than the candidate block it is meant for."""
     since = ", since" if "since" in exclusions.pairs.columns else ""

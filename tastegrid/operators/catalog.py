@@ -97,7 +97,8 @@ def _count_numbers(parsed: DataFrame, columns: Sequence[str]) -> ColumnCensus:
 
 
 def _item_id() -> Column:
-    return F.expr("string(business_id) as business_id")
+    """CSV readers give null for an empty id."""
+    return F.expr("coalesce(string(business_id), '') as business_id")
 
 
 def _cells(columns: Sequence[str]) -> Column:

@@ -2,6 +2,9 @@
 
 How many cells that takes depends on the embeddings, so it is measured: a sample of the queries is ranked exactly, and
 the number of probes is the least that finds ``recall`` of those true results.
+
+Candidates too many to broadcast are shuffled by *region*, a task-sized group of neighbouring cells, and a query is sent
+once to each region in which it probes.
 """
 
 import math
@@ -12,19 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tastegrid.kernels.arrays import positions, to_matrix
+from tastegrid.kernels.arrays import positions, slices, to_matrix
 from tastegrid.kernels.ranking import Mask, Matches, top_matches
 from tastegrid.operators.block_scan import Block
-from tastegrid.operators.clustering import Clusters, assign_clusters, sample_centres
+from tastegrid.operators.clustering import Clusters, assign_clusters, group_centres, sample_centres
 from tastegrid.operators.ordering import small_sample
 from tastegrid.operators.retrieval import top_k, top_k_in_cells
+from tastegrid.session import tile_rows
 from tastegrid.sources.workspace import Sized, materialize
 
 RECALL = 0.96
 MAX_CELLS = 2048
 CALIBRATION_QUERIES = 512
+ROUTED_ROWS = 8192
 
 
 class Router(NamedTuple):
@@ -46,14 +52,18 @@ class Router(NamedTuple):
         return rows, order[rows, places]
 
     def search(self, queries: Block, candidates: Block, k: int, _: list[Mask]) -> Matches:
-        """Search a block that holds all cells."""
-        routed_rows, routed_cells = self.route(queries.matrix)
-        cells, parts = candidates.rows["cell"].to_numpy(), []
-        for cell in np.unique(routed_cells):
-            rows, columns = routed_rows[routed_cells == cell], np.flatnonzero(cells == cell)
-            found = top_matches(queries.matrix[rows], candidates.matrix[columns], k)
-            parts.append(Matches(rows[found.rows], columns[found.columns], found.scores))
-        return Matches.concat(parts).best(k)
+        """Search those cells of a block that each query probes."""
+        cells = candidates.rows["cluster_no"].to_numpy()
+        members = {cell: np.flatnonzero(cells == cell) for cell in np.unique(cells)}
+        lists = []
+        for some in slices(len(queries.matrix), ROUTED_ROWS):
+            (routed_rows, routed_cells), parts = self.route(queries.matrix[some]), []
+            for cell, columns in members.items():
+                rows = routed_rows[routed_cells == cell] + some.start
+                found = top_matches(queries.matrix[rows], candidates.matrix[columns], k)
+                parts.append(Matches(rows[found.rows], columns[found.columns], found.scores))
+            lists.append(Matches.concat(parts).best(k))
+        return Matches.concat(lists)
 
 
 def approximate_top_k(queries: DataFrame, candidates: Sized, k: int, seed: int, recall: float = RECALL) -> DataFrame:
@@ -62,15 +72,17 @@ def approximate_top_k(queries: DataFrame, candidates: Sized, k: int, seed: int,
         return top_k(queries, candidates, k)
     queries, vectors = materialize(queries), materialize(candidates.frame)
     centres = sample_centres(vectors, min(MAX_CELLS, math.ceil(math.sqrt(candidates.rows) / 2)), seed)
-    assigned = assign_clusters(vectors, Clusters(centres, centres)).selectExpr(*vectors.columns, "cluster_no as cell")
+    assigned = assign_clusters(vectors, Clusters(centres, centres)).drop("squared_distance")
     placed = replace(candidates, frame=materialize(assigned))
     sizes = np.zeros(len(centres), np.int64)
-    for cell, size in placed.frame.groupBy("cell").count().collect():
+    for cell, size in placed.frame.groupBy("cluster_no").count().collect():
         sizes[cell] = size
     router = _calibrate(Router(centres, sizes, 1, k), queries, placed, recall, seed)
     if placed.fits_broadcast:
-        return top_k(queries, placed, k, search=router.search).drop("cell")
-    return top_k_in_cells(_with_cells(queries, router), placed.frame, k)
+        return top_k(queries, placed, k, search=router.search).drop("cluster_no")
+    regions = group_centres(centres, math.ceil(candidates.rows / tile_rows(queries.sparkSession)), seed)
+    in_regions = placed.frame.withColumn("cell", F.expr(f"array({', '.join(map(str, regions))})[cluster_no]"))
+    return top_k_in_cells(_send(queries, router, regions), in_regions, k, search=router.search).drop("cluster_no")
 
 
 def _calibrate(router: Router, queries: DataFrame, placed: Sized, recall: float, seed: int) -> Router:
@@ -80,18 +92,19 @@ def _calibrate(router: Router, queries: DataFrame, placed: Sized, recall: float,
     if not len(truth):
         return router
     places = np.argsort(router.preference(to_matrix(asked["vector"])), axis=1)
-    needed = places[positions(truth[key], asked[key]), truth["cell"].to_numpy()]
+    needed = places[positions(truth[key], asked[key]), truth["cluster_no"].to_numpy()]
     return router._replace(probes=int(np.quantile(needed, recall, method="higher")) + 1)
 
 
-def _with_cells(queries: DataFrame, router: Router) -> DataFrame:
-    """Each query once per ``cell`` that it probes."""
+def _send(queries: DataFrame, router: Router, regions: np.ndarray) -> DataFrame:
+    """Each query once per region that it probes, with that region as its ``cell``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, cells = router.route(to_matrix(batch["vector"]))
+            rows, visited = np.divmod(np.unique(rows * len(regions) + regions[cells]), len(regions))
             offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.astype(np.int32)))
+            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, visited.astype(np.int32)))
 
     routed = queries.mapInArrow(run, StructType([*queries.schema, StructField("cells", ArrayType(IntegerType()))]))
     return routed.selectExpr(*queries.columns, "explode(cells) as cell")

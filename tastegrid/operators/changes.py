@@ -1,9 +1,15 @@
 """Works out what a feed of whole records changes in a stored table."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.businesses import RESTAURANT_COLUMNS
+from tastegrid.operators.interactions import to_interactions
+from tastegrid.operators.skew import salted_join
+from tastegrid.sources.workspace import Sized, store
 
 REVIEW_COLUMNS = ("review_id", "line_id", "user_id", "business_id", "centered_rating", "review_date")
 
@@ -24,22 +30,48 @@ def starting_reviews(interactions: DataFrame) -> DataFrame:
     return interactions.withColumn("line_id", F.lit(None).cast("bigint")).select(*REVIEW_COLUMNS).distinct()
 
 
+def review_versions(accepted_lines: DataFrame) -> DataFrame:
+    """Parsed feed lines in the shape of a table of current reviews."""
+    return to_interactions(accepted_lines, "line_id").select(*REVIEW_COLUMNS)
+
+
 def superseding(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The newest of the ``arrived`` records, where the ``stored`` table has none as new."""
-    known = stored.where("line_id is not null").selectExpr(key, "line_id as stored_line_id")
-    compared = newest(arrived, key).join(known, key, "left")
+    latest = store(newest(arrived, key))
+    known = stored.where("line_id is not null").join(latest.lookup.select(key), key, "left_semi")
+    compared = latest.frame.join(known.selectExpr(key, "line_id as stored_line_id"), key, "left")
     return compared.where("stored_line_id is null or line_id > stored_line_id").select(*arrived.columns)
 
 
-def with_replaced(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows with ``changes`` in place of those that have the same key."""
-    return stored.join(changes, key, "left_anti").unionByName(changes)
+@dataclass(frozen=True)
+class ReviewChanges:
+    """New versions of reviews, beside the ``stored`` table that they have yet to be merged into.
+
+    While the changes are small they are broadcast, so the stored table is scanned but never shuffled.
+    """
+
+    stored: DataFrame
+    changed: Sized
+
+    @classmethod
+    def find(cls, arrived: DataFrame, stored: DataFrame) -> "ReviewChanges":
+        return cls(stored, store(superseding(arrived, stored, "review_id")))
+
+    @property
+    def replaced(self) -> DataFrame:
+        """The stored versions that go."""
+        return self.stored.join(self.changed.lookup.select("review_id"), "review_id", "left_semi")
 
+    @cached_property
+    def users(self) -> Sized:
+        """The users named by a changed review or by the version that it replaces."""
+        return store(self.changed.frame.select("user_id").union(self.replaced.select("user_id")).dropna().distinct())
 
-def affected_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The users named by changed reviews or by the stored versions that those replace."""
-    replaced = stored.join(changes, "review_id", "left_semi")
-    return changes.select("user_id").union(replaced.select("user_id")).dropna().distinct()
+    @property
+    def current(self) -> DataFrame:
+        """All reviews of those users, with the changes applied."""
+        untouched = self.stored.join(self.changed.lookup.select("review_id"), "review_id", "left_anti")
+        return salted_join(untouched, self.users, ["user_id"], "left_semi").unionByName(self.changed.frame)
 
 
 def compare_restaurants(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -66,9 +67,12 @@ class Examples(Protocol):
 
     def shards(self, epoch: int) -> Shards: ...
 
+    def close(self) -> None:
+        """Remove the written shards."""
+
 
 class Triples:
-    """Each positive row with a fresh negative for every epoch."""
+    """Each positive row with a fresh negative for every epoch. Several runs may share one at the same time."""
 
     objective = PAIRWISE
 
@@ -87,14 +91,20 @@ class Triples:
         small_catalog = items.rows <= ITEMS_PER_EXAMPLE * settings.shard_rows
         self._span = MOST_PACKED_EPOCHS if small_catalog else ITEMS_PER_EXAMPLE - 1
         self._packed: dict[int, Shards] = {}
+        self._packing = Lock()
 
     def shards(self, epoch: int) -> Shards:
-        if epoch not in self._packed:
-            epochs = range(epoch, min(epoch + self._span, self._last_epoch + 1))
-            drawn = self._sampler.sample_indexes(self._placement.examples, epochs)
-            packed = self._placement.pack(drawn, ["item_index", "negative_index"], self._users, self._items, epochs)
-            self._packed |= dict.fromkeys(epochs, packed)
-        return self._packed[epoch]
+        with self._packing:
+            if epoch not in self._packed:
+                epochs = range(epoch, min(epoch + self._span, self._last_epoch + 1))
+                drawn = self._sampler.sample_indexes(self._placement.examples, epochs)
+                packed = self._placement.pack(drawn, ["item_index", "negative_index"], self._users, self._items, epochs)
+                self._packed |= dict.fromkeys(epochs, packed)
+            return self._packed[epoch]
+
+    def close(self) -> None:
+        for packed in set(self._packed.values()):
+            packed.table.close()
 
 
 class LabelledRows:
@@ -110,6 +120,9 @@ class LabelledRows:
     def shards(self, epoch: int) -> Shards:
         return self._shards
 
+    def close(self) -> None:
+        self._shards.table.close()
+
 
 def require_positives(split: TimeSplit) -> None:
     if not split.users.rows:

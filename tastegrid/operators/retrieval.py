@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -22,7 +23,7 @@ from tastegrid.kernels.ranking import Mask, Matches, count_ahead, list_mask, top
 from tastegrid.model import share
 from tastegrid.operators.block_scan import Block, Exclusions, Kernel, scan_all, scan_cells
 from tastegrid.settings import K
-from tastegrid.sources.workspace import Sized, materialize
+from tastegrid.sources.workspace import Sized
 
 # Chooses at most k candidates per query from two blocks, in ranking order.
 Search = Callable[[Block, Block, int, list[Mask]], Matches]
@@ -76,10 +77,13 @@ def top_k_in_cells(
 
 def top_k_among_others(vectors: Sized, match_column: str, k: int = K) -> DataFrame:
     """For each row of an (id, ``vector``) table, its ``k`` best other rows, whose id is called ``match_column``."""
-    rows = materialize(vectors.frame)
-    key = rows.columns[0]
-    itself = Exclusions(rows.selectExpr(key, f"{key} as {match_column}"), [key])
-    return top_k(rows, replace(vectors, frame=rows.withColumnRenamed(key, match_column)), k, itself)
+    key = vectors.frame.columns[0]
+
+    def search_others(queries: Block, candidates: Block, limit: int, _: list[Mask]) -> Matches:
+        return exact_search(queries, candidates, limit, [_hide_own(queries.rows[key], candidates.rows[match_column])])
+
+    others = replace(vectors, frame=vectors.frame.withColumnRenamed(key, match_column))
+    return top_k(vectors.frame, others, k, search=search_others)
 
 
 def top_k_for_vector(query: Sequence[float], candidates: DataFrame, k: int = K) -> DataFrame:
@@ -114,9 +118,8 @@ def rank_targets(targets: DataFrame, candidates: Sized, exclusions: Exclusions |
     names = carried.columns
 
     def kernel(asking: Block, offered: Block, masks: list[Mask]) -> list:
-        wanted, ids, each = asking.rows[key], offered.rows[key], np.arange(len(asking.rows))
-        places = np.searchsorted(ids.to_numpy(), wanted.to_numpy())
-        itself = list_mask(each, each, positions(wanted, ids))
+        wanted, ids = asking.rows[key], offered.rows[key]
+        places, itself = np.searchsorted(ids.to_numpy(), wanted.to_numpy()), _hide_own(wanted, ids)
         ahead = count_ahead(asking.matrix, offered.matrix, asking.rows["score"].to_numpy(), places, [*masks, itself])
         return [*asking.rows.select(names).columns, ahead]
 
@@ -143,6 +146,12 @@ def _listing(asking: DataFrame, offered: DataFrame, k: int, search: Search) -> t
     return kernel, StructType([*asking.schema, rank, *offered.schema, score])
 
 
+def _hide_own(own_ids: pa.ChunkedArray, candidate_ids: pa.ChunkedArray) -> Mask:
+    """Hides from each query the one candidate that it names."""
+    each = np.arange(len(own_ids))
+    return list_mask(each, each, positions(own_ids, candidate_ids))
+
+
 def _check_k(k: int) -> None:
     if k < 1:
         raise InputError(f"k must be at least 1, not {k}")

@@ -16,13 +16,19 @@ DAY_MICROS = 86_400_000_000
 PAIR = ["user_id", "business_id"]
 
 
-def list_entries(lists: DataFrame, k: int | None = None) -> DataFrame:
-    """One row per first occurrence of an id in ``business_ids``, up to ``k`` per list.
+def distinct_entries(lists: DataFrame) -> DataFrame:
+    """One row per list and id in its ``business_ids``, with ``original_rank``, the id's first place from 1."""
+    entries = lists.selectExpr("*", "posexplode(business_ids) as (place, business_id)").where("business_id is not null")
+    keys = lists.drop("business_ids").columns
+    return entries.groupBy(*keys, "business_id").agg(F.expr("min(place) + 1 as original_rank"))
+
+
+def list_entries(lists: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` distinct ids in each row's ``business_ids``, one per row. Works on streams.
 
     ``rank`` has no gaps; ``original_rank`` also counts nulls and repeats.
     """
-    cleaned = "array_distinct(array_compact(business_ids))"
-    kept = cleaned if k is None else f"slice({cleaned}, 1, {k})"
+    kept = f"slice(array_distinct(array_compact(business_ids)), 1, {k})"
     return lists.selectExpr("*", f"posexplode({kept}) as (place, business_id)").selectExpr(
         *lists.drop("business_ids").columns,
         "place + 1 as rank",

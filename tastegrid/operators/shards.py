@@ -20,7 +20,7 @@ from tastegrid.kernels.arrays import from_bytes, positions, to_bytes, to_matrix
 from tastegrid.operators.skew import assign_pieces, hot_groups
 from tastegrid.operators.tiling import apply_to_cogroups
 from tastegrid.settings import TrainingSettings
-from tastegrid.sources.workspace import Sized, new_folder, store
+from tastegrid.sources.workspace import ScratchTable, Sized, store
 
 SHARD_SCHEMA = "shard int, user_ids array<string>, arrays binary"
 # How many shards share the rows of one batch, and the share of a shard above which one user's examples are spread.
@@ -69,10 +69,14 @@ class Shard(NamedTuple):
 class Shards:
     """Written shards. ``epochs`` are those they hold examples for, or None if every epoch has the same."""
 
-    frame: DataFrame
+    table: ScratchTable
     layout: Layout
     epochs: range | None
 
+    @property
+    def frame(self) -> DataFrame:
+        return self.table.frame
+
     def wave(self, shards: range) -> DataFrame:
         return self.frame.where(f"wave = {shards.start // self.layout.shards_per_wave}").select("shard", "arrays")
 
@@ -137,9 +141,7 @@ class Placement:
             user_ids = pa.ListArray.from_arrays([0, len(own_users)], own_users["user_id"].combine_chunks())
             return pa.table({"shard": named["shard"][:1], "user_ids": user_ids, "arrays": [to_bytes(arrays)]})
 
-        spark, folder = examples.sparkSession, new_folder(examples.sparkSession, "shards")
         vectors = vectors.repartitionById(self.layout.shards, "shard")
         packed = apply_to_cogroups(examples, vectors, ["shard"], pack_one, SHARD_SCHEMA)
         waved = packed.selectExpr("*", f"int(shard div {self.layout.shards_per_wave}) as wave")
-        waved.write.options(maxRecordsPerFile=1, compression="none").parquet(folder, partitionBy="wave")
-        return Shards(spark.read.schema(waved.schema).parquet(folder), self.layout, epochs)
+        return Shards(ScratchTable(waved, "shards", partition_by="wave"), self.layout, epochs)

@@ -12,8 +12,8 @@ from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.splits import TimeSplit, split_by_time
 from tastegrid.session import concurrently
 from tastegrid.settings import POSITIVE_THRESHOLD, TRAIN_SHARE
-from tastegrid.sources.artifacts import load_model
-from tastegrid.sources.tables import Tables, has_table, read_table
+from tastegrid.sources.artifacts import load_item_embeddings, load_model
+from tastegrid.sources.tables import Tables, read_table
 from tastegrid.sources.workspace import materialize, new_folder
 
 
@@ -43,6 +43,10 @@ class Inputs:
     def interactions(self) -> DataFrame:
         return to_interactions(self.reviews)
 
+    @property
+    def review_columns(self) -> list[str]:
+        return self.reviews.columns + self.interactions.columns
+
     @cached_property
     def labelled(self) -> DataFrame:
         """The labelled interactions that have a user and a catalogue item, whatever their date."""
@@ -66,7 +70,7 @@ class Inputs:
     def detected_catalog(self, exclude: Sequence[str] = ()) -> Catalog:
         """The catalogue with every numeric column as a feature, checked to be safe for training."""
         catalog = Catalog.detect(self.item_table, exclude)
-        check_joinable(self.item_table, catalog.features, self.reviews.columns)
+        check_joinable(self.item_table, catalog.features, self.review_columns)
         return catalog
 
     def training_data(
@@ -76,12 +80,11 @@ class Inputs:
         steps = (lambda: self.split(*period, review_ids), lambda: self.detected_catalog(exclude))
         return TrainingData.prepare(*concurrently(self.spark, *steps))
 
-    def recommender(self, model_dir: Tables | None = None) -> Recommender:
-        """The saved model over the current catalogue. Item embeddings exported with the model are used as they are."""
+    def recommender(self, model_dir: Tables | None, reuse_embeddings: bool = True) -> Recommender:
+        """The saved model over the current catalogue, by default with the item embeddings exported beside it."""
         source = model_dir or self.data
         model, item_table = concurrently(self.spark, lambda: load_model(self.spark, source), lambda: self.item_table)
-        exported = has_table(self.spark, source, "item_embeddings")
-        embeddings = read_table(self.spark, source, "item_embeddings") if exported else None
+        embeddings = load_item_embeddings(self.spark, source, model) if reuse_embeddings else None
         return Recommender(model, Catalog.select(item_table, model.features), embeddings)
 
     def in_service(self, model_dir: Tables | None) -> tuple[Recommender, DataFrame]:

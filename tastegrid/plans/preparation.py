@@ -92,7 +92,7 @@ def validate_training_inputs(spark: SparkSession, data: Tables) -> DataFrame:
     inputs = Inputs(spark, data)
     flagged = inputs.interactions.join(inputs.items.withColumn("listed", F.lit(True)), "business_id", "left")
     features = column_census(inputs.item_table).features
-    check_joinable(inputs.item_table, features, inputs.reviews.columns)
+    check_joinable(inputs.item_table, features, inputs.review_columns)
     dropped = flagged.selectExpr(
         "count(*) as review_rows",
         "count_if(user_id is null or business_id is null) as null_id_rows",

@@ -19,12 +19,12 @@ from tastegrid.operators.nearby import last_liked_places, top_k_nearby
 from tastegrid.operators.recommender import Recommender, seen_in
 from tastegrid.operators.reshape import one_row_per_dimension
 from tastegrid.operators.retrieval import keep_best, top_k, top_k_among_others, top_k_for_vector
-from tastegrid.operators.served import list_entries
+from tastegrid.operators.served import distinct_entries, list_entries
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import SEED, K
-from tastegrid.sources.artifacts import save_model
-from tastegrid.sources.tables import Tables, local_table, read_table, write_table
-from tastegrid.sources.workspace import materialize, measure, store
+from tastegrid.sources.artifacts import save_item_embeddings, save_model
+from tastegrid.sources.tables import Tables, local_table, read_table, spread_if_small, write_table
+from tastegrid.sources.workspace import materialize, store
 
 WALKING_DISTANCE_M = 500.0
 
@@ -33,16 +33,15 @@ def export_item_embeddings(
     spark: SparkSession, data: Tables, *, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Embed the whole catalogue and publish it with the model as an artifact folder that serving can load."""
-    loaded = Inputs(spark, data).recommender(model_dir)
-    folder = output_folder(spark, output_dir, "model")
-    return one_row_per_dimension(publish(Recommender(loaded.model, loaded.catalog), folder))
+    recommender = Inputs(spark, data).recommender(model_dir, reuse_embeddings=False)
+    return one_row_per_dimension(publish(recommender, output_folder(spark, output_dir, "model")))
 
 
 def publish(recommender: Recommender, folder: str) -> DataFrame:
     """Write a whole artifact folder, and return its item embeddings as stored."""
     embeddings = recommender.item_embeddings.frame
     save_model(embeddings.sparkSession, recommender.model, folder)
-    return write_table(embeddings, folder, "item_embeddings")
+    return save_item_embeddings(embeddings, recommender.model, folder)
 
 
 def embed_users(
@@ -134,7 +133,7 @@ def score_pairs(spark: SparkSession, data: Tables, *, model_dir: str | None = No
 def rerank_served_lists(spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K) -> DataFrame:
     """Reorder other rankers' lists by the model's score, considering every catalogue item in them."""
     inputs = Inputs(spark, data)
-    entries = list_entries(inputs.table("served_lists").select("list_id", "user_id", "business_ids").distinct())
+    entries = distinct_entries(inputs.table("served_lists").select("list_id", "user_id", "business_ids"))
     scored = inputs.recommender(model_dir).score(entries, inputs.positives)
     best = keep_best(scored, ["list_id"], "business_id", k)
     return best.select("list_id", "rank", "business_id", "original_rank", "score")
@@ -166,11 +165,11 @@ def vector_top_k(spark: SparkSession, data: Tables, *, width: int = 64, k: int =
 
     Only vectors of ``width`` finite elements take part.
     """
-    vectors = read_table(spark, data, "embeddings").selectExpr(
+    vectors = spread_if_small(read_table(spark, data, "embeddings")).selectExpr(
         "vec_id as query_id", "cast(embedding as array<double>) as vector"
     )
     usable = (F.size("vector") == width) & F.forall("vector", is_finite)
-    return top_k_among_others(measure(vectors.where(usable)), "match_id", k)
+    return top_k_among_others(store(vectors.where(usable)), "match_id", k)
 
 
 def cluster_item_embeddings(

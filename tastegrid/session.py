@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 BLOCK_ROWS = "spark.tastegrid.blockRows"
+TILE_ROWS = "spark.tastegrid.tileRows"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,3 +45,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def block_rows(spark: SparkSession) -> int:
     """How many rows make one block when a large table or a hot key is cut up."""
     return int(spark.conf.get(BLOCK_ROWS, "32768"))
+
+
+def tile_rows(spark: SparkSession) -> int:
+    """How many vectors of each side one task multiplies. Larger tiles take more memory and shuffle less."""
+    return int(spark.conf.get(TILE_ROWS, "131072"))

@@ -8,7 +8,8 @@
 =========================== ==========================================================
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from tastegrid.kernels.arrays import to_matrix, to_vectors
 from tastegrid.kernels.network import TowerShape
 from tastegrid.model import Model, Scaler
 from tastegrid.session import concurrently
-from tastegrid.sources.tables import SCHEMAS, Tables, local_table, read_table, write_table
+from tastegrid.sources import files
+from tastegrid.sources.tables import SCHEMAS, Tables, local_table, read_table, table_path, write_table
 
 # In the order of the rows of ``Model.weights``.
 TOWER_NAMES = ("item", "user")
@@ -80,6 +82,30 @@ def load_model(spark: SparkSession, source: Tables) -> Model:
     return Model(scaler, shape, np.stack([np.concatenate(layers, axis=None) for layers in towers]))
 
 
+def save_item_embeddings(embeddings: DataFrame, model: Model, folder: str) -> DataFrame:
+    """Write the embeddings, marked with the model that made them, and return them as stored."""
+    stored = write_table(embeddings, folder, "item_embeddings")
+    files.write_text(embeddings.sparkSession, _mark(folder), _fingerprint(model))
+    return stored
+
+
+def load_item_embeddings(spark: SparkSession, source: Tables, model: Model) -> DataFrame | None:
+    """The embeddings exported with ``model``, if there are complete ones. Raises if they are another model's."""
+    if (isinstance(source, Mapping) and "item_embeddings" not in source) or not files.exists(spark, _mark(source)):
+        return None
+    if files.read_text(spark, _mark(source)) != _fingerprint(model):
+        raise InputError("item_embeddings were made by another model than the one beside them; export the model again")
+    return read_table(spark, source, "item_embeddings")
+
+
+def _mark(source: Tables) -> str:
+    return f"{table_path(source, 'item_embeddings')}/_MODEL"
+
+
+def _fingerprint(model: Model) -> str:
+    return hashlib.sha256(repr(model.scaler).encode() + model.weights.astype(np.float64).tobytes()).hexdigest()
+
+
 def _layer_rows(tower: str, layer_no: int, weights: np.ndarray, bias: np.ndarray) -> pa.Table:
     return pa.table(
         {

@@ -51,6 +51,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class OwnFolder:
+    """A folder with a fresh name. It is the only kind of path that this package removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.errors import InputError
 from tastegrid.sources.commits import Commit, CommitLog
+from tastegrid.sources.workspace import store
 
 MERGES_PER_SNAPSHOT = 16
 
@@ -42,12 +43,11 @@ class KeyedTable:
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` and the stored rows that have one of their keys, ready to be combined and merged."""
-        keys = rows.select(*self.key).distinct()
-        return rows.unionByName(self.read().join(keys, self.key, "left_semi")) if self.exists() else rows
+        return rows.unionByName(self._stored_for(rows)) if self.exists() else rows
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
-        return rows.join(self.read(), self.key, "left_anti") if self.exists() else rows
+        return rows.join(self._stored_for(rows), self.key, "left_anti") if self.exists() else rows
 
     def create(self, rows: DataFrame) -> None:
         self._write(rows, snapshot=True, batch_id=None)
@@ -71,6 +71,9 @@ class KeyedTable:
         else:
             self._write(changes, snapshot=False, batch_id=batch_id)
 
+    def _stored_for(self, rows: DataFrame) -> DataFrame:
+        return self.read().join(store(rows.select(*self.key).distinct()).lookup, self.key, "left_semi")
+
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         snapshot, *merges = layers
         if not merges:

@@ -34,7 +34,7 @@ SCHEMAS = {
     "item_embeddings": "business_id string, vector array<double>",
 }
 TABLE_NAMES = (*SCHEMAS, "item_features", "embeddings")
-# Reviews come raw or prepared, with text or typed columns, so a Parquet file's own schema decides.
+# Reviews come raw or prepared, with text or typed columns, so a Parquet or CSV file's own columns decide.
 SELF_DESCRIBING = {"reviews"}
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A table is worth spreading from this many bytes in all up to this many bytes per core.
@@ -49,23 +49,20 @@ def table_path(data: Tables, name: str) -> str:
     return str(data[name])
 
 
-def has_table(spark: SparkSession, data: Tables, name: str) -> bool:
-    return (not isinstance(data, Mapping) or name in data) and files.exists(spark, table_path(data, name))
-
-
 def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
-    """One input table, with spaces trimmed from its column names. CSV cells stay text."""
+    """One input table, with spaces trimmed from its column names."""
     path, schema = table_path(data, name), SCHEMAS.get(name)
     kind = _format(path)
     reader = spark.read.format(kind)
     if kind == "csv":
-        return strip_column_names(reader.options(**CSV_OPTIONS, enforceSchema=False).load(path))
+        texts = strip_column_names(reader.options(**CSV_OPTIONS, enforceSchema=False).load(path))
+        return texts if schema is None or name in SELF_DESCRIBING else _typed(texts, schema)
     if schema is None or (kind == "parquet" and name in SELF_DESCRIBING):
         return strip_column_names(reader.load(path))
     return reader.schema(schema).load(path)
 
 
-def read_stream(spark: SparkSession, data: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data: Tables, name: str, files_per_batch: int = 0) -> DataFrame:
     """The files that arrive in a table's folder, as a stream with the table's declared schema."""
     path = table_path(data, name)
     reader = spark.readStream.format(_format(path)).schema(SCHEMAS[name])
@@ -113,10 +110,15 @@ def write_table(frame: DataFrame, folder: str, name: str, partition_by: str | No
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``<folder>/<name>.csv`` with a header in every part, and return the rows as stored."""
+    """Write ``<folder>/<name>.csv`` with a header in every part, and return the rows as stored. No text is null."""
     path = f"{folder}/{name}.csv"
     frame.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return frame.sparkSession.read.schema(frame.schema).options(**CSV_OPTIONS, multiLine=True).csv(path).fillna("")
+
+
+def _typed(texts: DataFrame, schema: str) -> DataFrame:
+    fields = (field for field in StructType.fromDDL(schema) if field.name in texts.columns)
+    return texts.select(*(texts[field.name].try_cast(field.dataType).alias(field.name) for field in fields))
 
 
 def _format(path: str) -> str:

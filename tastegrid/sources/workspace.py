@@ -2,7 +2,6 @@
 
 import math
 import tempfile
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 from tastegrid.errors import InputError
 from tastegrid.functions.parsing import quoted
 from tastegrid.session import block_rows, broadcast_bytes
+from tastegrid.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 FEWEST_ROWS_PER_TASK = 1024
@@ -32,7 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, shared_folder(spark), purpose).path
+
+
+class ScratchTable:
+    """A table of a few very large rows, one per file, that takes up space in the shared folder until it is closed."""
+
+    def __init__(self, rows: DataFrame, purpose: str, partition_by: str | None = None):
+        spark = rows.sparkSession
+        self._folder = OwnFolder(spark, shared_folder(spark), purpose)
+        rows.write.options(maxRecordsPerFile=1, compression="none").parquet(self._folder.path, partitionBy=partition_by)
+        self.frame = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def close(self) -> None:
+        self._folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

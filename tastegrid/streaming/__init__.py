@@ -1,6 +1,6 @@
 """Streaming jobs.
 
-Each reads the files that have arrived in a table's folder since its last run, keeps a result table under ``output_dir``
-current, and returns that table. Run it again with the same ``output_dir`` to go on: after new files, or after a stop at
-any point, nothing is lost or counted twice. No row is ever too late.
+Each reads the files that arrive in a table's folder, keeps a result table under an ``output_dir`` of its own current,
+and returns that table when it ends. Run it again with the same ``output_dir`` to go on: after new files, or after a
+stop at any point, nothing is lost or counted twice. No row is ever too late. ``runner`` sets the pace.
 """

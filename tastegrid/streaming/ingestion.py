@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.businesses import restaurant_sites
 from tastegrid.operators.catalog import Catalog
-from tastegrid.operators.changes import (
-    REVIEW_COLUMNS,
-    affected_users,
-    newest,
-    starting_reviews,
-    superseding,
-    with_replaced,
-)
-from tastegrid.operators.interactions import positive_rows, to_interactions
+from tastegrid.operators.changes import ReviewChanges, newest, review_versions, starting_reviews
+from tastegrid.operators.interactions import positive_rows
 from tastegrid.operators.map_layers import sound_features
 from tastegrid.operators.profiles import mean_profiles
 from tastegrid.operators.reshape import one_row_per_feature
@@ -20,13 +13,13 @@ from tastegrid.operators.spatial import measures_by_layer
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.sources.feeds import parse_business_lines, parse_review_lines
 from tastegrid.sources.keyed_table import KeyedTable
-from tastegrid.sources.tables import Tables, read_stream, read_table
+from tastegrid.sources.tables import Tables, read_table
 from tastegrid.sources.workspace import materialize
-from tastegrid.streaming.runner import drain
+from tastegrid.streaming.runner import Runner
 
 
 def stream_interactions(
-    spark: SparkSession, data: Tables, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, runner: Runner = Runner()
 ) -> DataFrame:
     """Keep ``interactions`` at the newest version of each review in the feed, counting its deliveries.
 
@@ -39,15 +32,15 @@ def stream_interactions(
     def take_batch(lines: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse_review_lines(lines, require_review_id=True)
         set_aside.merge(rejected, batch_id=batch_id)
-        arrived = to_interactions(accepted, "line_id").selectExpr(*REVIEW_COLUMNS, "1L as deliveries")
+        arrived = review_versions(accepted).selectExpr("*", "1L as deliveries")
         table.merge(newest(table.with_stored(arrived), "review_id", total="deliveries"), batch_id=batch_id)
 
-    drain(read_stream(spark, data, "review_feed", files_per_batch), folder, take_batch)
+    runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
     return table.read()
 
 
 def stream_user_profiles(
-    spark: SparkSession, data: Tables, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, runner: Runner = Runner()
 ) -> DataFrame:
     """Keep ``profiles`` current while reviews arrive and are edited, starting from the dump.
 
@@ -64,22 +57,19 @@ def stream_user_profiles(
         profiles.create(mean_profiles(positive_rows(reviews.read()), catalog))
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        accepted, stored = parse_review_lines(lines, require_review_id=True).accepted, reviews.read()
-        arrived = to_interactions(accepted, "line_id").select(*REVIEW_COLUMNS)
-        changes = materialize(superseding(arrived, stored, "review_id"))
-        users = materialize(affected_users(stored, changes))
-        liked = positive_rows(with_replaced(stored, changes, "review_id")).join(users, "user_id", "left_semi")
+        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted)
+        changes = ReviewChanges.find(arrived, reviews.read())
         # Profiles go first: until the reviews are merged, a repeated batch still finds the same affected users.
-        profiles.merge(mean_profiles(liked, catalog), clear=users, batch_id=batch_id)
-        reviews.merge(changes, batch_id=batch_id)
+        profiles.merge(mean_profiles(positive_rows(changes.current), catalog), changes.users.frame, batch_id)
+        reviews.merge(changes.changed.frame, batch_id=batch_id)
 
-    drain(read_stream(spark, data, "review_feed", files_per_batch), folder, take_batch)
+    runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
     cells = one_row_per_feature(profiles.read(), "raw", catalog.features)
     return cells.select("user_id", "feature", "positives", "value")
 
 
 def stream_geo_features(
-    spark: SparkSession, data: Tables, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, runner: Runner = Runner()
 ) -> DataFrame:
     """Measure the surroundings of each arriving restaurant record on the map, and add them to ``geo_features``."""
     folder = output_folder(spark, output_dir, "geo-features")
@@ -91,5 +81,5 @@ def stream_geo_features(
         columns = ("line_id", "layer", "radius_m", "business_id", "feature_count", "extent")
         table.merge(measures_by_layer(sites, features).select(*columns), batch_id=batch_id)
 
-    drain(read_stream(spark, data, "business_feed", files_per_batch), folder, take_batch)
+    runner.run(runner.read(spark, data, "business_feed"), folder, take_batch)
     return table.read()

@@ -9,13 +9,14 @@ from tastegrid.operators.embedding import score_with_model
 from tastegrid.operators.interactions import dated_likes, to_interactions, with_label
 from tastegrid.operators.run_history import distinct_batches, epoch_losses
 from tastegrid.operators.served import PAIR, list_entries, match_entries
+from tastegrid.operators.skew import salted_join
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K
 from tastegrid.sources.feeds import parse_review_lines
 from tastegrid.sources.keyed_table import KeyedTable
-from tastegrid.sources.tables import Tables, read_stream
+from tastegrid.sources.tables import Tables
 from tastegrid.sources.workspace import materialize, store
-from tastegrid.streaming.runner import drain
+from tastegrid.streaming.runner import Runner
 
 DAILY_SUMS = ("lines", "scored", "positives", "probability_sum", "loss_sum")
 
@@ -26,7 +27,7 @@ def stream_model_monitor(
     *,
     model_dir: str | None = None,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    runner: Runner = Runner(),
 ) -> DataFrame:
     """Score arriving reviews against the dump's profiles, and track calibration and loss by day of arrival.
 
@@ -51,13 +52,13 @@ def stream_model_monitor(
         terms = arrived.selectExpr("received_day", "1 as lines").unionByName(scored, allowMissingColumns=True)
         table.merge(_daily_sums(table.with_stored(materialize(_daily_sums(terms)))), batch_id=batch_id)
 
-    drain(read_stream(spark, data, "review_feed", files_per_batch), folder, take_batch)
+    runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
     means = ("try_divide(probability_sum, scored) as mean_probability", "try_divide(loss_sum, scored) as loss")
     return table.read().selectExpr("received_day", "lines", "scored", "positives", *means)
 
 
 def stream_list_hits(
-    spark: SparkSession, data: Tables, *, output_dir: str | None = None, k: int = K, files_per_batch: int | None = None
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, k: int = K, runner: Runner = Runner()
 ) -> DataFrame:
     """Keep ``hits`` current: the served entries whose restaurant the user went on to like within 30 days.
 
@@ -68,27 +69,24 @@ def stream_list_hits(
     entries = KeyedTable(spark, f"{folder}/entries", ["list_id", "rank"])
     likes = KeyedTable(spark, f"{folder}/likes", ["review_id"])
     hits = KeyedTable(spark, f"{folder}/hits", ["list_id", "rank"])
-    lists = read_stream(spark, data, "served_lists", files_per_batch).where("user_id is not null")
+    lists = runner.read(spark, data, "served_lists").where("user_id is not null")
     served = list_entries(lists, k).select("list_id", "rank", *PAIR, "served_at")
-    liked = dated_likes(to_interactions(read_stream(spark, data, "reviews", files_per_batch)))
+    liked = dated_likes(to_interactions(runner.read(spark, data, "reviews")))
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
         arrived = materialize(events.distinct())
         entries.merge(arrived.where("list_id is not null").select(*served.columns), batch_id=batch_id)
         likes.merge(arrived.where("list_id is null").select(*liked.columns), batch_id=batch_id)
-        touched = arrived.select(*PAIR).distinct()
-        for side in (entries, likes):
-            touched = touched.join(side.read().select(*PAIR).distinct(), PAIR)
-        touched = materialize(touched)
-        known = (side.read().join(touched, PAIR, "left_semi") for side in (entries, likes))
-        hits.merge(match_entries(*known), batch_id=batch_id)
-
-    drain(served.unionByName(liked, allowMissingColumns=True), folder, take_batch)
+        touched = salted_join(entries.read(), store(arrived.select(*PAIR).distinct()), PAIR, "left_semi")
+        their_likes = salted_join(likes.read(), store(touched.select(*PAIR).distinct()), PAIR, "left_semi")
+        hits.merge(match_entries(touched, their_likes), batch_id=batch_id)
+
+    runner.run(served.unionByName(liked, allowMissingColumns=True), folder, take_batch)
     return hits.read()
 
 
 def stream_epoch_loss(
-    spark: SparkSession, data: Tables, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, runner: Runner = Runner()
 ) -> DataFrame:
     """Keep ``epoch_losses`` current for many runs at once: each epoch's weighted loss, and whether it diverged.
 
@@ -96,13 +94,13 @@ def stream_epoch_loss(
     """
     folder = output_folder(spark, output_dir, "epoch-losses")
     table = KeyedTable(spark, f"{folder}/epoch_losses", ["run_id", "epoch", "phase"])
-    losses = epoch_losses(distinct_batches(read_stream(spark, data, "batch_losses", files_per_batch)))
+    losses = epoch_losses(distinct_batches(runner.read(spark, data, "batch_losses")))
 
     def take_batch(changed: DataFrame, batch_id: int) -> None:
         # The state advances only when a batch is computed, so that must happen even if the table has it already.
         table.merge(materialize(changed), batch_id=batch_id)
 
-    drain(losses, folder, take_batch, mode="update")
+    runner.run(losses, folder, take_batch, mode="update")
     return table.read()
 
 

@@ -5,11 +5,29 @@ tables remember the last batch that they took, so taking it again has no effect.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.sources.tables import Tables, read_stream
 
-def drain(stream: DataFrame, folder: str, take_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Hand every micro-batch that is available now to ``take_batch``, with its id."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.foreachBatch(take_batch).trigger(availableNow=True).start().awaitTermination()
+
+@dataclass(frozen=True)
+class Runner:
+    """How a stream is paced.
+
+    With ``poll_seconds`` it keeps looking for new files at that interval until it is stopped; without, it ends when
+    the files that are there now are done. ``files_per_batch`` limits the size of a micro-batch; 0 means no limit.
+    """
+
+    files_per_batch: int = 0
+    poll_seconds: int = 0
+
+    def read(self, spark: SparkSession, data: Tables, name: str) -> DataFrame:
+        return read_stream(spark, data, name, self.files_per_batch)
+
+    def run(self, stream: DataFrame, folder: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+        """Hand every micro-batch to ``take``, with its id."""
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
+        writer.foreachBatch(take).trigger(**trigger).start().awaitTermination()

@@ -1,5 +1,6 @@
 """Streams that answer requests and that go on training the model."""
 
+from contextlib import closing
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.model import Progress
 from tastegrid.operators.block_scan import Exclusions
-from tastegrid.operators.changes import REVIEW_COLUMNS, starting_reviews, superseding, with_replaced
+from tastegrid.operators.changes import ReviewChanges, review_versions, starting_reviews
 from tastegrid.operators.examples import Triples
-from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, to_interactions, with_label
+from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, with_label
 from tastegrid.operators.profiles import profiles_as_of
 from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.sampling import NegativeSampler, index_items
@@ -22,10 +23,10 @@ from tastegrid.sources.commits import CommitLog
 from tastegrid.sources.feeds import parse_review_lines
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.progress import describe, read_progress, write_state
-from tastegrid.sources.run_log import RunLog
-from tastegrid.sources.tables import Tables, local_table, read_stream
+from tastegrid.sources.run_log import RunLog, new_run_id
+from tastegrid.sources.tables import Tables, local_table
 from tastegrid.sources.workspace import materialize, store
-from tastegrid.streaming.runner import drain
+from tastegrid.streaming.runner import Runner
 
 
 def stream_recommend_requests(
@@ -35,7 +36,7 @@ def stream_recommend_requests(
     model_dir: str | None = None,
     output_dir: str | None = None,
     k: int = K,
-    files_per_batch: int | None = None,
+    runner: Runner = Runner(),
 ) -> DataFrame:
     """Answer each request in ``served_lists`` with ``k`` unseen restaurants, and add it to ``answers`` once.
 
@@ -55,7 +56,7 @@ def stream_recommend_requests(
         answers = recommender.top_k(queries, k, Exclusions(seen, shared=True))
         table.merge(answers.select("list_id", "rank", "user_id", "business_id", "score"), batch_id=batch_id)
 
-    drain(read_stream(spark, data, "served_lists", files_per_batch), folder, take_batch)
+    runner.run(runner.read(spark, data, "served_lists"), folder, take_batch)
     return table.read()
 
 
@@ -66,7 +67,7 @@ def stream_model_updates(
     model_dir: str | None = None,
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(learning_rate=1e-4, batch_size=256, epochs=3),
-    files_per_batch: int | None = None,
+    runner: Runner = Runner(),
 ) -> DataFrame:
     """Go on training a saved model on arriving reviews, and publish a version after each batch with news.
 
@@ -77,16 +78,18 @@ def stream_model_updates(
     folder = output_folder(spark, output_dir, "model-updates")
     inputs = Inputs(spark, data, settings.positive_threshold)
     start, index = inputs.recommender(model_dir), store(index_items(inputs.items))
-    versions, feed = CommitLog(spark, f"{folder}/versions"), KeyedTable(spark, f"{folder}/reviews", ["review_id"])
-    if not feed.exists():
-        feed.create(starting_reviews(inputs.interactions))
+    versions, reviews = CommitLog(spark, f"{folder}/versions"), KeyedTable(spark, f"{folder}/reviews", ["review_id"])
+    if not reviews.exists():
+        reviews.create(starting_reviews(inputs.interactions))
 
-    def learn(news: DataFrame, current: DataFrame, batch_id: int) -> None:
+    def learn(changes: ReviewChanges, batch_id: int) -> None:
         latest = versions.latest()
         if latest and latest.note["batch_id"] >= batch_id:
             return
+        substance = ["review_id", "user_id", "business_id", "centered_rating"]
+        news = changes.changed.frame.join(changes.replaced, substance, "left_anti")
         positives = materialize(of_known_items(positive_rows(news, settings.positive_threshold), inputs.items))
-        theirs = salted_join(current, store(positives.select("user_id").distinct()), ["user_id"], "left_semi")
+        theirs = salted_join(changes.current, store(positives.select("user_id").distinct()), ["user_id"], "left_semi")
         history = materialize(to_history(with_label(theirs, settings.positive_threshold)))
         sampler = NegativeSampler.build(history, index)
         if not sampler.gaps.rows:
@@ -94,7 +97,7 @@ def stream_model_updates(
         progress = read_progress(spark, latest) if latest else Progress.of(start.model)
         passes = replace(settings, epochs=progress.epoch + settings.epochs)
         triples = Triples(positives, sampler, store(start.inputs.users(history)), start.inputs.items, passes)
-        with RunLog(spark, folder, "updates") as log:
+        with closing(triples), RunLog(spark, folder, new_run_id(f"batch-{batch_id}")) as log:
             epochs = list(train_epochs(triples, progress, passes, log))
         first, last = epochs[0], epochs[-1]
         facts = {"batch_id": batch_id, "triples": last.examples, "first_loss": first.loss, "last_loss": last.loss}
@@ -103,14 +106,12 @@ def stream_model_updates(
             publish(Recommender(last.progress.model, start.catalog), version)
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        accepted, stored = parse_review_lines(lines, require_review_id=True).accepted, feed.read()
-        arrived = to_interactions(accepted, "line_id").select(*REVIEW_COLUMNS)
-        changes = materialize(superseding(arrived, stored, "review_id"))
-        news = changes.join(stored, ["review_id", "user_id", "business_id", "centered_rating"], "left_anti")
-        learn(news, with_replaced(stored, changes, "review_id"), batch_id)
-        feed.merge(changes, batch_id=batch_id)
+        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted)
+        changes = ReviewChanges.find(arrived, reviews.read())
+        learn(changes, batch_id)
+        reviews.merge(changes.changed.frame, batch_id=batch_id)
 
-    drain(read_stream(spark, data, "review_feed", files_per_batch), folder, take_batch)
+    runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
     rows = sorted(
         (version.number, *(version.note[name] for name in ("triples", "step", "first_loss", "last_loss")))
         for version in versions.newest_first()

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES
+from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, TILE_ROWS
 from tastegrid.sources import files
 
 # Nothing is broadcast and blocks are tiny, so small tables take the paths meant for very large ones.
-AS_IF_LARGE = {BROADCAST_BYTES: 0, BLOCK_ROWS: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = {BROADCAST_BYTES: 0, BLOCK_ROWS: 8, TILE_ROWS: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
 FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 

@@ -20,7 +20,7 @@ from tastegrid.plans import (
     serving,
     serving_sql,
 )
-from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES
+from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import read_input, rows_of, session_settings
 
@@ -63,7 +63,7 @@ def test_a_tenth_of_the_users_estimate_the_ranking_quality(spark, sample_data):
         assert abs(estimate[name] - exact[name]) <= 3 * math.sqrt(exact[name] * (1 - exact[name]) / estimate[1])
 
 
-@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0, BLOCK_ROWS: 32}], ids=["broadcast", "tiled"])
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0, TILE_ROWS: 100}], ids=["broadcast", "tiled"])
 def test_approximate_lists_are_full_truly_scored_and_mostly_right(spark, sample_data, settings):
     with session_settings(spark, settings):
         lists = serving.approx_top_k(spark, sample_data).toArrow().to_pandas()

@@ -6,7 +6,7 @@ from tastegrid.plans import maintenance, maintenance_sql
 from tastegrid.sources import keyed_table
 from tastegrid.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import Stopped, read_input, rows_of, stop_at_commit
+from tests.helpers import Stopped, read_input, rows_of, stop_at_commit, with_tables
 
 # job: (its definition, the table that it keeps, that table's key)
 MERGES = {
@@ -56,6 +56,18 @@ def test_a_stop_keeps_the_old_rows_and_reruns_change_nothing_further(spark, awkw
     assert as_text(table.read()) == merged
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [(maintenance.upsert_restaurants, "business_feed"), (maintenance.refresh_recommendations, "review_feed")],
+)
+def test_a_feed_in_two_parts_with_the_older_last_gives_the_same_table(spark, awkward_data, tmp_path, job, feed):
+    (_, name, key), lines = MERGES[job], read_input(awkward_data, feed).sort_by("line_id")
+    for number, part in enumerate([lines[len(lines) // 2 :], lines[: len(lines) // 2]]):
+        job(spark, with_tables(awkward_data, tmp_path / str(number), **{feed: part}), output_dir=tmp_path / "parts")
+    job(spark, awkward_data, output_dir=tmp_path / "whole")
+    assert_same_rows(*(KeyedTable(spark, f"{tmp_path}/{run}/{name}", [key]).read() for run in ("parts", "whole")))
+
+
 def test_a_refresh_deletes_emptied_lists_and_leaves_other_users_alone(spark, awkward_data, tmp_path):
     refreshed = maintenance.refresh_recommendations(spark, awkward_data, output_dir=tmp_path)
     table = KeyedTable(spark, f"{tmp_path}/recommendations", ["user_id"])

@@ -4,9 +4,11 @@ import csv
 
 import numpy as np
 import pyarrow.compute as pc
+import pytest
 
+from tastegrid.errors import InputError
 from tastegrid.plans import diagnostics, diagnostics_sql, geography, ingestion, preparation, serving, serving_sql
-from tastegrid.sources.artifacts import load_feature_names, load_model
+from tastegrid.sources.artifacts import load_feature_names, load_model, save_model
 from tests.awkward import BUSY_USER, FEATURES
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import read_input, with_tables
@@ -70,6 +72,15 @@ def test_an_exported_folder_reloads_without_loss_and_serves_the_same(spark, awkw
     assert_same_rows(one, expected.filter(pc.field("user_id") == BUSY_USER))
 
 
+def test_an_export_that_stopped_midway_is_refused_until_it_is_repeated(spark, awkward_data, tmp_path):
+    serving.export_item_embeddings(spark, awkward_data, output_dir=tmp_path)
+    save_model(spark, load_model(spark, tmp_path).blind_to(FEATURES[:1]), tmp_path)
+    with pytest.raises(InputError, match="another model"):
+        serving.similar_restaurants(spark, awkward_data, model_dir=tmp_path)
+    serving.export_item_embeddings(spark, awkward_data, model_dir=tmp_path, output_dir=tmp_path)
+    assert not serving.similar_restaurants(spark, awkward_data, model_dir=tmp_path).isEmpty()
+
+
 def test_logging_a_run_again_repeats_nothing_and_keeps_the_others(spark, awkward_data, tmp_path):
     one_run = read_input(awkward_data, "batch_losses").filter(pc.field("run_id") == "plateau")
     diagnostics.training_log(spark, awkward_data, output_dir=tmp_path)

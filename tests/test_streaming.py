@@ -1,5 +1,7 @@
 """Streams end at their defined result however their input is cut, and across a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,7 @@ from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.streaming import results_sql
 from tastegrid.streaming.ingestion import stream_geo_features, stream_interactions, stream_user_profiles
 from tastegrid.streaming.monitoring import stream_epoch_loss, stream_list_hits, stream_model_monitor
+from tastegrid.streaming.runner import Runner
 from tastegrid.streaming.serving import stream_model_updates, stream_recommend_requests
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import read_input, rows_of, stop_at_commit, with_column, with_tables
@@ -32,7 +35,9 @@ each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name
 
 
 def deliver(folder: str, name: str, number: int, rows) -> None:
-    pq.write_table(rows, Path(folder) / f"{name}.parquet" / f"part-{number}.parquet")
+    """Make a file appear whole, as a file stream requires."""
+    pq.write_table(rows, Path(folder) / "incoming")
+    (Path(folder) / "incoming").rename(Path(folder) / f"{name}.parquet" / f"part-{number}.parquet")
 
 
 @each_stream
@@ -66,12 +71,29 @@ def test_every_streamed_line_is_counted_or_set_aside(spark, awkward_data, tmp_pa
     data = with_tables(awkward_data, tmp_path / "data", review_feed=lines[0::3])
     for number in (1, 2):
         deliver(data, "review_feed", number, lines[number::3])
-    kept = stream_interactions(spark, data, output_dir=tmp_path, files_per_batch=1).collect()
+    kept = stream_interactions(spark, data, output_dir=tmp_path, runner=Runner(files_per_batch=1)).collect()
     set_aside = KeyedTable(spark, f"{tmp_path}/rejected_review_lines", ["line_id"])
     assert set_aside.log.latest().number == 3
     assert sum(row.deliveries for row in kept) + set_aside.read().count() == len(lines)
 
 
+def test_a_polling_stream_takes_files_as_they_arrive_until_it_is_stopped(spark, awkward_data, tmp_path):
+    records = read_input(awkward_data, "batch_losses")
+    data = with_tables(awkward_data, tmp_path / "data", batch_losses=records[0::2])
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(stream_epoch_loss, spark, data, runner=Runner(poll_seconds=1))
+        while not spark.streams.active and not result.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(data, "batch_losses", 1, records[1::2])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(result.result(), run_sql(results_sql.EPOCH_LOSSES, awkward_data))
+
+
 def test_model_updates_publish_servable_versions_and_ignore_resent_lines(spark, awkward_data, tmp_path):
     lines, output = read_input(awkward_data, "review_feed").sort_by("line_id"), tmp_path / "output"
     data = with_tables(awkward_data, tmp_path / "data", review_feed=lines[:60])

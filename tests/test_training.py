@@ -13,9 +13,11 @@ from tastegrid.model import Progress
 from tastegrid.operators.metrics import judge_lists, summarize
 from tastegrid.operators.shards import Shard
 from tastegrid.operators.training import train_epochs
+from tastegrid.operators.user_table import UserTable
 from tastegrid.plans import diagnostics_sql, evaluation, evaluation_sql, preparation, preparation_sql, training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.settings import TrainingSettings
+from tastegrid.sources import workspace
 from tastegrid.sources.artifacts import load_feature_names, load_model
 from tastegrid.sources.run_log import EPOCH_LOSS, MONITOR_AUC, STEP_LOSS, VALIDATION_LOSS, RunLog, read_series
 from tests.compare import run_sql
@@ -82,9 +84,9 @@ def test_one_shard_is_sequential_training_on_the_sampled_triples(spark, awkward_
 def test_many_small_shards_in_several_waves_train_on_everything(spark, prepared, tmp_path, user_tower):
     settings = replace(TINY, epochs=4, shard_rows=7, shards_per_sync=16, batch_size=16)
     triples, positives = prepared.triples(settings, with_profiles=user_tower), prepared.split.positives().count()
-    start = Progress.random(prepared.inputs.scaler, settings, user_tower)
+    start, users = Progress.random(prepared.inputs.scaler, settings, user_tower), None if user_tower else UserTable()
 
-    epochs = list(train_epochs(triples, start, settings, RunLog(spark, tmp_path, "run")))
+    epochs = list(train_epochs(triples, start, settings, RunLog(spark, tmp_path, "run"), users))
 
     assert [epoch.examples for epoch in epochs] == [positives] * 4
     assert epochs[-1].loss < epochs[0].loss
@@ -162,7 +164,7 @@ def test_tuning_logs_every_trial_and_exports_the_best(spark, sample_data, chance
     assert sorted(trial.setting for trial in trials) == ["large_fast", "large_slow", "small_fast", "small_slow"]
     assert chosen.recall == max(trial.recall for trial in trials) > 3 * chance_recall
     assert load_model(spark, tmp_path).shape[1:] == (chosen.hidden_dim, chosen.embed_dim)
-    assert read_series(spark, tmp_path).select("run_id").distinct().count() == 4
+    assert [len(logged(spark, tmp_path / "trials" / trial.setting, EPOCH_LOSS)) for trial in trials] == [10] * 4
 
 
 def test_cross_entropy_training_predicts_liking_in_both_periods(spark, sample_data):
@@ -182,6 +184,14 @@ def test_learned_user_vectors_beat_chance_on_later_reviews(spark, sample_data, c
     assert len(load_model(spark, tmp_path).weights) == 1
 
 
+def test_training_removes_its_own_scratch_tables_and_nothing_else(spark, awkward_data, tmp_path, monkeypatch):
+    (tmp_path / "shards-of-another-run").mkdir()
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    training.train_user_id_tower(spark, awkward_data, output_dir=tmp_path / "model", settings=TINY)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["model", "shards-of-another-run"]
+
+
 def test_raw_data_leads_to_lists_that_beat_chance(spark, sample_data, chance_recall, tmp_path):
     lists = training.raw_data_to_recommendations(spark, sample_data, output_dir=tmp_path)
     (report,) = read_input(tmp_path, "evaluation").to_pylist()
