@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from tastegrid.errors import InputError
 from tastegrid.plans import diagnostics, evaluation, geography, ingestion, maintenance, preparation, serving, training
 from tastegrid.session import build_session
-from tastegrid.sources.tables import TABLE_NAMES, Tables, table_path
+from tastegrid.sources.dataset import Dataset, ReviewRules
 from tastegrid.streaming import ingestion as live_ingestion
 from tastegrid.streaming import monitoring as live_monitoring
 from tastegrid.streaming import serving as live_serving
@@ -42,8 +43,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not arguments.data and not arguments.table:
         parser.error("name the inputs with --data or --table")
     job = jobs[arguments.job]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tastegrid").setLevel(logging.INFO)
     try:
-        result = job(build_session(arguments.master), _tables(arguments), **_keywords(job, arguments))
+        keywords = _keywords(job, arguments)
+        data = Dataset(arguments.data, dict(arguments.table or ()), keywords.pop("rules"))
+        result = job(build_session(arguments.master), data, **keywords)
     except InputError as error:
         parser.exit(1, f"{arguments.job}: {error}\n")
     if arguments.save:
@@ -73,7 +78,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def _defaults(job: Callable) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+    own = {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+    return own | {"rules": ReviewRules()}
 
 
 def _keywords(job: Callable, arguments: argparse.Namespace) -> dict[str, object]:
@@ -85,10 +91,3 @@ def _keywords(job: Callable, arguments: argparse.Namespace) -> dict[str, object]
         else:
             keywords[name] = given[name]
     return keywords
-
-
-def _tables(arguments: argparse.Namespace) -> Tables:
-    if not arguments.table:
-        return arguments.data
-    in_folder = {name: table_path(arguments.data, name) for name in TABLE_NAMES} if arguments.data else {}
-    return in_folder | dict(arguments.table)

@@ -25,8 +25,10 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN) & is_finite(value), value)
 
 
-def to_instant(text: Column) -> Column:
-    """An existing ``yyyy-MM-dd HH:mm:ss`` time, read as UTC whatever the session's zone."""
+def to_instant(text: Column, pattern: str | None = None) -> Column:
+    """An existing time, read as UTC whatever the session's zone. It is ``yyyy-MM-dd HH:mm:ss`` without a pattern."""
+    if pattern:
+        return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.when(text.rlike(DATE_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 

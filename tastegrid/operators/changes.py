@@ -30,9 +30,9 @@ def starting_reviews(interactions: DataFrame) -> DataFrame:
     return interactions.withColumn("line_id", F.lit(None).cast("bigint")).select(*REVIEW_COLUMNS).distinct()
 
 
-def review_versions(accepted_lines: DataFrame) -> DataFrame:
+def review_versions(accepted_lines: DataFrame, date_format: str | None) -> DataFrame:
     """Parsed feed lines in the shape of a table of current reviews."""
-    return to_interactions(accepted_lines, "line_id").select(*REVIEW_COLUMNS)
+    return to_interactions(accepted_lines, "line_id", date_format=date_format).select(*REVIEW_COLUMNS)
 
 
 def superseding(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:

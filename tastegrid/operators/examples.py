@@ -1,6 +1,6 @@
 """What training reads: the prepared split and vectors, and the two kinds of examples made from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from threading import Lock
 from typing import Protocol
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tastegrid.errors import InputError
 from tastegrid.kernels.steps import CROSS_ENTROPY, PAIRWISE, Objective
+from tastegrid.model import Scaler
 from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.ordering import with_draw
 from tastegrid.operators.recommender import FeatureSpace
@@ -39,6 +40,12 @@ class TrainingData:
         scaler, rows = fit_weighted_scaler(split.of_profiled_users(split.train), catalog)
         return cls(split, FeatureSpace(catalog, scaler), rows)
 
+    def scaled_by(self, scaler: Scaler) -> "TrainingData":
+        """The same data under the scaler of an earlier run. Raises if that run had other features."""
+        if scaler.features != self.inputs.scaler.features:
+            raise InputError(f"the saved run has other features: {', '.join(scaler.features)}")
+        return replace(self, inputs=replace(self.inputs, scaler=scaler))
+
     @cached_property
     def users(self) -> Sized:
         return store(self.inputs.users(self.split.train))

@@ -1,6 +1,7 @@
 """Full-batch training in double precision: each step uses the exact gradient over all train rows."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
@@ -42,11 +43,13 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
     placement, users = Placement.of(pairs, ["business_id"], settings), store(start.inputs.users(split.train))
     shards = placement.pack(placement.examples, ["business_id"], users, start.inputs.items, dtype=np.float64)
     progress = Progress.of(start.model, np.float64)
-    for number in range(steps + 1):
-        model = progress.model
-        gradient, (train_loss, train_rows, test_loss, test_rows) = _scan(shards, model)
-        yield Step(number, float(train_loss / train_rows), float(test_loss / test_rows) if test_rows else None, model)
-        adam_step(progress.state, gradient / train_rows, number + 1, settings.learning_rate, settings.weight_decay)
+    with closing(shards.table):
+        for number in range(steps + 1):
+            model = progress.model
+            gradient, totals = _scan(shards, model)
+            train_loss, train_rows, test_loss, test_rows = totals.tolist()
+            yield Step(number, train_loss / train_rows, test_loss / test_rows if test_rows else None, model)
+            adam_step(progress.state, gradient / train_rows, number + 1, settings.learning_rate, settings.weight_decay)
 
 
 def _scan(shards: Shards, model: Model) -> list[np.ndarray]:

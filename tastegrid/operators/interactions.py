@@ -6,10 +6,10 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tastegrid.errors import require_columns
 from tastegrid.functions.parsing import to_instant, to_number
-from tastegrid.settings import POSITIVE_THRESHOLD, RATING_OFFSET
+from tastegrid.settings import RATING_OFFSET
 
 
-def to_interactions(reviews: DataFrame, *keep: str) -> DataFrame:
+def to_interactions(reviews: DataFrame, *keep: str, date_format: str | None = None) -> DataFrame:
     """Text ids, a rating and a centred rating (null for NaN), and the date as an instant (null if invalid).
 
     Takes raw reviews with ``rating`` as well as prepared ones that have only ``centered_rating``. No row is dropped.
@@ -24,16 +24,16 @@ def to_interactions(reviews: DataFrame, *keep: str) -> DataFrame:
         *(F.expr(f"string({text}) as {name}") for text, name in zip(ids, ("review_id", "user_id", "business_id"))),
         rating.alias("rating"),
         centered.alias("centered_rating"),
-        _instant(reviews, "review_date").alias("review_date"),
+        _instant(reviews, "review_date", date_format).alias("review_date"),
     )
 
 
-def is_positive(threshold: float = POSITIVE_THRESHOLD) -> Column:
+def is_positive(threshold: float) -> Column:
     """Whether an interaction's centred rating is strictly above ``threshold``. A missing rating is not."""
     return F.expr(f"coalesce(centered_rating > {float(threshold)!r}D, false)")
 
 
-def with_label(interactions: DataFrame, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
+def with_label(interactions: DataFrame, threshold: float) -> DataFrame:
     return interactions.withColumn("label", is_positive(threshold).cast("int"))
 
 
@@ -50,16 +50,16 @@ def to_history(labelled: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def positive_rows(interactions: DataFrame, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
+def positive_rows(interactions: DataFrame, threshold: float) -> DataFrame:
     """Each positive review with a user as a row of one ``positives``. Profiles can do without the history's shuffle."""
     liked = interactions.where(is_positive(threshold)).where("user_id is not null")
     return liked.selectExpr("user_id", "business_id", "1L as positives")
 
 
-def dated_likes(interactions: DataFrame) -> DataFrame:
+def dated_likes(interactions: DataFrame, threshold: float) -> DataFrame:
     """The ids and date of the positive reviews that have a user, a business and a date."""
     needed = ["user_id", "business_id", "review_date"]
-    return interactions.where(is_positive()).dropna(subset=needed).select("review_id", *needed)
+    return interactions.where(is_positive(threshold)).dropna(subset=needed).select("review_id", *needed)
 
 
 def _number(frame: DataFrame, name: str) -> Column:
@@ -68,10 +68,10 @@ def _number(frame: DataFrame, name: str) -> Column:
     return F.expr(f"nanvl(double({name}), null)")
 
 
-def _instant(frame: DataFrame, name: str) -> Column:
+def _instant(frame: DataFrame, name: str, date_format: str | None) -> Column:
     kind = frame.schema[name].dataType
     if isinstance(kind, TimestampType):
         return F.col(name)
     if isinstance(kind, TimestampNTZType | DateType):
         return F.expr(f"timestamp(concat(string(cast({name} as timestamp_ntz)), 'Z'))")
-    return to_instant(F.col(name))
+    return to_instant(F.col(name), date_format)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tastegrid.functions.geometry import METRES_PER_DEGREE, distance_m, latitude_reach, longitude_reach
 from tastegrid.kernels.ranking import Mask, Matches
 from tastegrid.operators.block_scan import Block, Exclusions
-from tastegrid.operators.interactions import dated_likes
 from tastegrid.operators.retrieval import exact_search, top_k_in_cells
 from tastegrid.operators.spatial import cell_id
 from tastegrid.sources.workspace import Sized
@@ -15,9 +14,9 @@ from tastegrid.sources.workspace import Sized
 REACHES_PER_CELL = 6
 
 
-def last_liked_places(interactions: DataFrame, places: Sized) -> DataFrame:
-    """Per user, ``anchor_id`` and coordinates of the latest dated positive among ``places``; ties take the lower id."""
-    liked = dated_likes(interactions).join(places.lookup, "business_id")
+def last_liked_places(likes: DataFrame, places: Sized) -> DataFrame:
+    """Per user, ``anchor_id`` and coordinates of their latest like among ``places``; ties take the lower id."""
+    liked = likes.join(places.lookup, "business_id")
     latest = F.expr("min(struct(-unix_micros(review_date) as age, business_id, latitude, longitude)) as last")
     anchor = ("last.business_id as anchor_id", "last.latitude as anchor_lat", "last.longitude as anchor_lon")
     return liked.groupBy("user_id").agg(latest).selectExpr("user_id", *anchor)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 BIN_MICROS = (86_400_000_000, 1_000_000, 1_000, 1)
 
+# A float stands for the decimal that it prints as, so 0.8 is exactly four fifths.
+Share = float | Fraction
+
 
 class _Search(NamedTuple):
     """A wanted value is the one at ``rank``, from 0, among the values from ``low`` to ``high``."""
@@ -24,7 +27,7 @@ class _Search(NamedTuple):
     rank: int
 
 
-def time_quantiles(frame: DataFrame, column: str, shares: Sequence[float | Fraction]) -> list[Fraction | None]:
+def time_quantiles(frame: DataFrame, column: str, shares: Sequence[Share]) -> list[Fraction | None]:
     """Linearly interpolated quantiles, as exact microseconds since 1970. They are None without rows."""
     micros = frame.selectExpr(f"unix_micros({column}) as micros").where("micros is not null")
     bins = _histogram(micros, BIN_MICROS[0])

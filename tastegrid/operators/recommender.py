@@ -13,6 +13,7 @@ from tastegrid.operators.embedding import embed, embed_sized, score_with_model
 from tastegrid.operators.profiles import mean_profiles
 from tastegrid.operators.retrieval import search_through, top_k
 from tastegrid.settings import K
+from tastegrid.sources.artifacts import export_artifacts
 from tastegrid.sources.workspace import Sized, measure, store
 
 USER = ("user_id",)
@@ -76,6 +77,10 @@ class Recommender:
         search = search_through(user_inputs.sparkSession, self.model.user_tower)
         return top_k(user_inputs, self.item_embeddings, k, exclusions, search)
 
+    def export(self, folder: str) -> "Recommender":
+        """Write the artifact folder, and return a recommender that uses its stored embeddings."""
+        return replace(self, saved_embeddings=export_artifacts(self.model, self.item_embeddings.frame, folder))
+
     def score(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """Add ``score`` to the pairs whose user has a profile in ``history`` and whose item is in the catalogue."""
         return score_with_model(pairs, store(self.inputs.users(history)), self.inputs.items, self.model)

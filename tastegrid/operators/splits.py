@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.ordering import shuffled_positions, with_draw
-from tastegrid.operators.quantiles import time_quantiles
+from tastegrid.operators.quantiles import Share, time_quantiles
 from tastegrid.operators.reshape import stack
 from tastegrid.operators.skew import salted_join
-from tastegrid.settings import TRAIN_SHARE
 from tastegrid.sources.workspace import Sized, materialize, store
 
 _RELEVANT = "test_positives > 0 and train_reviews = 0"
@@ -89,19 +88,19 @@ class TimeSplit:
         return self.pairs.where(f"{side}_reviews > 0").selectExpr(*self.keys, "business_id", *counts)
 
 
-def split_by_time(labelled: DataFrame, train_share: float = TRAIN_SHARE, end_share: float = 1.0) -> TimeSplit:
+def split_by_time(labelled: DataFrame, train_share: Share, end_share: Share = 1) -> TimeSplit:
     """Split at the exact ``train_share`` quantile of the dates. Undated rows and those after ``end_share`` go."""
     return successive_splits(labelled, [(train_share, end_share)])[0]
 
 
-def successive_splits(labelled: DataFrame, periods: Sequence[tuple[float, float]]) -> list[TimeSplit]:
+def successive_splits(labelled: DataFrame, periods: Sequence[tuple[Share, Share]]) -> list[TimeSplit]:
     """One split per (train share, end share), with all quantiles found in the same passes."""
     kept = [name for name in labelled.columns if name not in ("rating", "centered_rating")]
     dated = materialize(labelled.select(*kept)).where("review_date is not null")
     shares = sorted({share for period in periods for share in period})
     quantile = dict(zip(shares, time_quantiles(dated, "review_date", shares)))
 
-    def up_to(share: float) -> str:
+    def up_to(share: Share) -> str:
         return f"unix_micros(review_date) <= {math.floor(quantile[share] or 0)}L"
 
     return [

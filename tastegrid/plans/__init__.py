@@ -1,6 +1,6 @@
 """Batch jobs.
 
-Every job takes ``spark`` and ``data`` (see ``tastegrid.sources.tables``) and returns its result as a DataFrame. A job
+Every job takes ``spark`` and ``data`` (see ``tastegrid.sources.dataset``) and returns its result as a DataFrame. A job
 that writes tables puts them under ``output_dir``, by default a new folder in the cluster's shared one. A job that needs
 a fitted model reads it from ``model_dir``, by default from ``data``.
 """

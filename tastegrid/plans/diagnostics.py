@@ -16,8 +16,9 @@ from tastegrid.operators.run_history import PATIENCE, distinct_batches, metric_s
 from tastegrid.operators.sampling import NegativeSampler, index_items
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import SEED
+from tastegrid.sources.dataset import Tables
 from tastegrid.sources.run_log import read_series, replace_runs
-from tastegrid.sources.tables import Tables, read_table
+from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize, store
 
 PERIODS = ("train", "test")

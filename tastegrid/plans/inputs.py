@@ -1,27 +1,37 @@
 """The first steps that most jobs share: reading, labelling and splitting reviews, and loading the model."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.errors import InputError
 from tastegrid.operators.catalog import Catalog, check_joinable, item_ids
 from tastegrid.operators.examples import TrainingData
-from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, to_interactions, with_label
+from tastegrid.operators.interactions import (
+    dated_likes,
+    of_known_items,
+    positive_rows,
+    to_history,
+    to_interactions,
+    with_label,
+)
 from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.splits import TimeSplit, split_by_time
 from tastegrid.session import concurrently
-from tastegrid.settings import POSITIVE_THRESHOLD, TRAIN_SHARE
 from tastegrid.sources.artifacts import load_item_embeddings, load_model
-from tastegrid.sources.tables import Tables, read_table
+from tastegrid.sources.dataset import Dataset, Tables
+from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize, new_folder
 
 
 class Inputs:
     """A job's input tables. Each is opened once, when first needed."""
 
-    def __init__(self, spark: SparkSession, data: Tables, positive_threshold: float = POSITIVE_THRESHOLD):
-        self.spark, self.data, self.positive_threshold = spark, data, positive_threshold
+    def __init__(self, spark: SparkSession, data: Tables):
+        self.spark, self.data = spark, Dataset.of(data)
+        self.rules = self.data.rules
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data, name)
@@ -41,7 +51,7 @@ class Inputs:
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return to_interactions(self.reviews)
+        return to_interactions(self.reviews, date_format=self.rules.date_format)
 
     @property
     def review_columns(self) -> list[str]:
@@ -50,22 +60,35 @@ class Inputs:
     @cached_property
     def labelled(self) -> DataFrame:
         """The labelled interactions that have a user and a catalogue item, whatever their date."""
-        return of_known_items(with_label(self.interactions, self.positive_threshold), self.items)
+        return of_known_items(with_label(self.interactions, self.rules.positive_threshold), self.items)
 
     @cached_property
     def history(self) -> DataFrame:
         """The history of all time."""
-        counted = to_history(with_label(self.interactions, self.positive_threshold))
+        counted = to_history(with_label(self.interactions, self.rules.positive_threshold))
         return materialize(of_known_items(counted, self.items))
 
     @cached_property
     def positives(self) -> DataFrame:
         """The positive reviews of all time, for jobs that need profiles but not what was seen."""
-        return positive_rows(self.interactions, self.positive_threshold)
+        return positive_rows(self.interactions, self.rules.positive_threshold)
 
-    def split(self, train_share: float = TRAIN_SHARE, end_share: float = 1.0, review_ids: bool = False) -> TimeSplit:
-        """The time split. Its rows carry ``review_id`` only on request, as most jobs need nothing but counts."""
-        return split_by_time(self.labelled if review_ids else self.labelled.drop("review_id"), train_share, end_share)
+    @cached_property
+    def likes(self) -> DataFrame:
+        """The positive reviews that have a date, of any business."""
+        return dated_likes(self.interactions, self.rules.positive_threshold)
+
+    def split(self, review_ids: bool = False, validation_share: Fraction | None = None) -> TimeSplit:
+        """The time split. Its rows carry ``review_id`` only on request, as most jobs need nothing but counts.
+
+        With ``validation_share``, the test side is that share of all reviews, taken off the end of the train period,
+        and the real test period is left out.
+        """
+        share = Fraction(str(self.rules.train_share))
+        if validation_share and validation_share >= share:
+            raise InputError("the train period is too short to take a validation period from")
+        period = (share - validation_share, share) if validation_share else (share, 1)
+        return split_by_time(self.labelled if review_ids else self.labelled.drop("review_id"), *period)
 
     def detected_catalog(self, exclude: Sequence[str] = ()) -> Catalog:
         """The catalogue with every numeric column as a feature, checked to be safe for training."""
@@ -74,10 +97,10 @@ class Inputs:
         return catalog
 
     def training_data(
-        self, period: tuple[float, float] = (TRAIN_SHARE, 1.0), review_ids: bool = False, exclude: Sequence[str] = ()
+        self, review_ids: bool = False, validation_share: Fraction | None = None, exclude: Sequence[str] = ()
     ) -> TrainingData:
-        """The split at the (train share, end share) of ``period``, with features detected and a scaler fitted."""
-        steps = (lambda: self.split(*period, review_ids), lambda: self.detected_catalog(exclude))
+        """The split, with features detected and a scaler fitted."""
+        steps = (lambda: self.split(review_ids, validation_share), lambda: self.detected_catalog(exclude))
         return TrainingData.prepare(*concurrently(self.spark, *steps))
 
     def recommender(self, model_dir: Tables | None, reuse_embeddings: bool = True) -> Recommender:
@@ -91,9 +114,9 @@ class Inputs:
         """The saved model and the history of all time."""
         return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), lambda: self.history))
 
-    def under_test(self, model_dir: Tables | None, train_share: float = TRAIN_SHARE) -> tuple[Recommender, TimeSplit]:
+    def under_test(self, model_dir: Tables | None) -> tuple[Recommender, TimeSplit]:
         """The saved model and the time split that it is to be judged on."""
-        return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), lambda: self.split(train_share)))
+        return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), self.split))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:

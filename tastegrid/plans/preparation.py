@@ -20,7 +20,8 @@ from tastegrid.operators.splits import TimeSplit, split_by_label
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import SEED, TrainingSettings
 from tastegrid.sources.artifacts import save_feature_names, save_scaler
-from tastegrid.sources.tables import Tables, local_table, write_table
+from tastegrid.sources.dataset import Tables
+from tastegrid.sources.tables import local_table, write_table
 from tastegrid.sources.workspace import store
 
 DATE_SKETCH_ACCURACY = 10_000
@@ -176,8 +177,8 @@ def sample_training_triples(
 
     These are the triples that training sees. ``with_vectors`` adds the scaled vectors of all three members.
     """
-    inputs = Inputs(spark, data, settings.positive_threshold)
-    split = inputs.split(settings.train_share, review_ids=True)
+    inputs = Inputs(spark, data)
+    split = inputs.split(review_ids=True)
     sampler = NegativeSampler.build(split.train, store(index_items(inputs.items)))
     triples = sampler.sample(with_draw(split.positives(), settings.seed), range(1, settings.epochs + 1))
     triples = triples.selectExpr("epoch", "review_id", "user_id", "business_id as positive_id", "negative_id")
@@ -189,7 +190,7 @@ def sample_training_triples(
 
 def shuffle_batches(spark: SparkSession, data: Tables, *, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Put the positive train rows into a fresh random order for every epoch and cut them into batches."""
-    split = Inputs(spark, data, settings.positive_threshold).split(settings.train_share, review_ids=True)
+    split = Inputs(spark, data).split(review_ids=True)
     rows = split.positives().select("review_id")
     return shuffle_into_batches(rows, range(1, settings.epochs + 1), settings.batch_size, settings.seed)
 

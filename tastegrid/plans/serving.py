@@ -16,14 +16,14 @@ from tastegrid.operators.cell_index import RECALL, approximate_top_k
 from tastegrid.operators.clustering import assign_clusters, k_means
 from tastegrid.operators.embedding import embed, embed_sized
 from tastegrid.operators.nearby import last_liked_places, top_k_nearby
-from tastegrid.operators.recommender import Recommender, seen_in
+from tastegrid.operators.recommender import seen_in
 from tastegrid.operators.reshape import one_row_per_dimension
 from tastegrid.operators.retrieval import keep_best, top_k, top_k_among_others, top_k_for_vector
 from tastegrid.operators.served import distinct_entries, list_entries
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import SEED, K
-from tastegrid.sources.artifacts import save_item_embeddings, save_model
-from tastegrid.sources.tables import Tables, local_table, read_table, spread_if_small, write_table
+from tastegrid.sources.dataset import Tables
+from tastegrid.sources.tables import local_table, read_table, spread_if_small, write_table
 from tastegrid.sources.workspace import materialize, store
 
 WALKING_DISTANCE_M = 500.0
@@ -34,14 +34,7 @@ def export_item_embeddings(
 ) -> DataFrame:
     """Embed the whole catalogue and publish it with the model as an artifact folder that serving can load."""
     recommender = Inputs(spark, data).recommender(model_dir, reuse_embeddings=False)
-    return one_row_per_dimension(publish(recommender, output_folder(spark, output_dir, "model")))
-
-
-def publish(recommender: Recommender, folder: str) -> DataFrame:
-    """Write a whole artifact folder, and return its item embeddings as stored."""
-    embeddings = recommender.item_embeddings.frame
-    save_model(embeddings.sparkSession, recommender.model, folder)
-    return save_item_embeddings(embeddings, recommender.model, folder)
+    return one_row_per_dimension(recommender.export(output_folder(spark, output_dir, "model")).saved_embeddings)
 
 
 def embed_users(
@@ -98,7 +91,7 @@ def recommend_nearby(
     listed = located(inputs.table("businesses")).join(inputs.items, "business_id", "left_semi")
     places = store(listed.select("business_id", "latitude", "longitude"))
     recommender, history = inputs.in_service(model_dir)
-    anchored = last_liked_places(inputs.interactions, places).join(recommender.inputs.users(history), "user_id")
+    anchored = last_liked_places(inputs.likes, places).join(recommender.inputs.users(history), "user_id")
     items = recommender.item_embeddings.frame.join(places.lookup, "business_id")
     lists = top_k_nearby(embed(anchored, recommender.model.user_tower), items, reach_m, k, seen_in(history))
     return lists.select("user_id", "rank", "business_id", "anchor_id", "distance_m", "score")

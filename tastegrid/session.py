@@ -32,9 +32,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. The steps keep the caller's job group and scheduler pool.
     """
+    *others, last = steps
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        result = last()
+        return [*(future.result() for future in futures), result]
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -15,7 +15,7 @@ SEED = 42
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Everything that decides the outcome of a run. The size of the cluster is not among it.
+    """With the data, these decide the outcome of a run. The size of the cluster does not.
 
     ``monitor_share`` of the training rows are scored for the AUC after each epoch. ``shard_rows`` examples make one
     task, and the weights of ``shards_per_sync`` tasks are averaged at a time.
@@ -27,8 +27,6 @@ class TrainingSettings:
     weight_decay: float = 1e-5
     epochs: int = 30
     batch_size: int = 2048
-    positive_threshold: float = POSITIVE_THRESHOLD
-    train_share: float = TRAIN_SHARE
     monitor_share: float = 0.2
     seed: int = SEED
     excluded_columns: tuple[str, ...] = ()
@@ -40,6 +38,5 @@ class TrainingSettings:
         for name in sizes:
             if getattr(self, name) <= 0:
                 raise InputError(f"{name} must be above 0")
-        for name in ("train_share", "monitor_share"):
-            if not 0 < getattr(self, name) <= 1:
-                raise InputError(f"{name} must be above 0 and at most 1")
+        if not 0 < self.monitor_share <= 1:
+            raise InputError("monitor_share must be above 0 and at most 1")

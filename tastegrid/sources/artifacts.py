@@ -9,7 +9,7 @@
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,13 @@ from tastegrid.kernels.network import TowerShape
 from tastegrid.model import Model, Scaler
 from tastegrid.session import concurrently
 from tastegrid.sources import files
-from tastegrid.sources.tables import SCHEMAS, Tables, local_table, read_table, table_path, write_table
+from tastegrid.sources.dataset import Dataset, Tables, table_path
+from tastegrid.sources.tables import SCHEMAS, local_table, read_table, write_table
 
 # In the order of the rows of ``Model.weights``.
 TOWER_NAMES = ("item", "user")
 MAX_MODEL_ROWS = 100_000
+MODEL_MARK = "_MODEL"
 FEATURE_NAMES_SCHEMA = "feature_no int, feature string"
 
 
@@ -82,24 +84,33 @@ def load_model(spark: SparkSession, source: Tables) -> Model:
     return Model(scaler, shape, np.stack([np.concatenate(layers, axis=None) for layers in towers]))
 
 
-def save_item_embeddings(embeddings: DataFrame, model: Model, folder: str) -> DataFrame:
-    """Write the embeddings, marked with the model that made them, and return them as stored."""
-    stored = write_table(embeddings, folder, "item_embeddings")
-    files.write_text(embeddings.sparkSession, _mark(folder), _fingerprint(model))
+def export_artifacts(model: Model, item_embeddings: DataFrame, folder: str) -> DataFrame:
+    """Write a whole artifact folder, and return its embeddings as stored. They are marked with their model."""
+    spark = item_embeddings.sparkSession
+    save_model(spark, model, folder)
+    stored = write_table(item_embeddings, folder, "item_embeddings")
+    files.write_text(spark, f"{table_path(folder, 'item_embeddings')}/{MODEL_MARK}", _fingerprint(model))
     return stored
 
 
 def load_item_embeddings(spark: SparkSession, source: Tables, model: Model) -> DataFrame | None:
     """The embeddings exported with ``model``, if there are complete ones. Raises if they are another model's."""
-    if (isinstance(source, Mapping) and "item_embeddings" not in source) or not files.exists(spark, _mark(source)):
+    if _mark(spark, source) is None:
         return None
-    if files.read_text(spark, _mark(source)) != _fingerprint(model):
+    if not is_exported(spark, source, model):
         raise InputError("item_embeddings were made by another model than the one beside them; export the model again")
     return read_table(spark, source, "item_embeddings")
 
 
-def _mark(source: Tables) -> str:
-    return f"{table_path(source, 'item_embeddings')}/_MODEL"
+def is_exported(spark: SparkSession, source: Tables, model: Model) -> bool:
+    """Whether an export of this very model has been completed there."""
+    return _mark(spark, source) == _fingerprint(model)
+
+
+def _mark(spark: SparkSession, source: Tables) -> str | None:
+    folder = Dataset.of(source).path("item_embeddings")
+    marked = folder and files.exists(spark, f"{folder}/{MODEL_MARK}")
+    return files.read_text(spark, f"{folder}/{MODEL_MARK}") if marked else None
 
 
 def _fingerprint(model: Model) -> str:

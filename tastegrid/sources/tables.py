@@ -1,11 +1,10 @@
-"""The input tables, found by name, and the plain output tables.
+"""Reads the input tables by name, and writes plain output tables.
 
-Every job takes its inputs as ``data``: either a folder that holds ``<table>.parquet`` for each table, or a mapping
-from table names to paths. A path that ends in ``.csv``, ``.json`` or ``.jsonl`` is read as such, any other as Parquet.
+A path that ends in ``.csv``, ``.json`` or ``.jsonl`` is read as such, any other as Parquet.
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.errors import InputError
 from tastegrid.sources import files
-
-Tables = str | Mapping[str, str]
+from tastegrid.sources.dataset import Dataset, Tables, table_path
 
 # Timestamps are declared as instants, which reads stored times without a zone as UTC in any session.
 SCHEMAS = {
@@ -33,7 +31,6 @@ SCHEMAS = {
     "model_weights": "tower string, layer_no int, unit_no int, bias double, weights array<double>",
     "item_embeddings": "business_id string, vector array<double>",
 }
-TABLE_NAMES = (*SCHEMAS, "item_features", "embeddings")
 # Reviews come raw or prepared, with text or typed columns, so a Parquet or CSV file's own columns decide.
 SELF_DESCRIBING = {"reviews"}
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,37 +38,33 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 SPREAD_BYTES = (1 << 20, 32 << 20)
 
 
-def table_path(data: Tables, name: str) -> str:
-    if not isinstance(data, Mapping):
-        return f"{data}/{name}.parquet"
-    if name not in data:
-        raise InputError(f"no path was given for the table {name}")
-    return str(data[name])
-
-
 def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
     """One input table, with spaces trimmed from its column names."""
-    path, schema = table_path(data, name), SCHEMAS.get(name)
-    kind = _format(path)
+    source, schema = _locate(data, name), SCHEMAS.get(name)
+    if isinstance(source, DataFrame):
+        return strip_column_names(source)
+    kind = _format(source)
     reader = spark.read.format(kind)
     if kind == "csv":
-        texts = strip_column_names(reader.options(**CSV_OPTIONS, enforceSchema=False).load(path))
+        texts = strip_column_names(reader.options(**CSV_OPTIONS, enforceSchema=False).load(source))
         return texts if schema is None or name in SELF_DESCRIBING else _typed(texts, schema)
     if schema is None or (kind == "parquet" and name in SELF_DESCRIBING):
-        return strip_column_names(reader.load(path))
-    return reader.schema(schema).load(path)
+        return strip_column_names(reader.load(source))
+    return reader.schema(schema).load(source)
 
 
 def read_stream(spark: SparkSession, data: Tables, name: str, files_per_batch: int = 0) -> DataFrame:
-    """The files that arrive in a table's folder, as a stream with the table's declared schema."""
-    path = table_path(data, name)
-    reader = spark.readStream.format(_format(path)).schema(SCHEMAS[name])
+    """The files that arrive in a table's folder, with its declared schema, or the stream that was given for it."""
+    source = _locate(data, name)
+    if isinstance(source, DataFrame):
+        return source
+    reader = spark.readStream.format(_format(source)).schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
+    if files.is_file(spark, source):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.load(path)
+        source = f"{source[:-1]}[{source[-1]}]"
+    return reader.load(source)
 
 
 def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
@@ -116,6 +109,13 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).options(**CSV_OPTIONS, multiLine=True).csv(path).fillna("")
 
 
+def _locate(data: Tables, name: str) -> str | DataFrame:
+    dataset = Dataset.of(data)
+    if not dataset.folder and name not in dataset.tables:
+        raise InputError(f"the table {name} was not given")
+    return dataset.path(name) or dataset.tables[name]
+
+
 def _typed(texts: DataFrame, schema: str) -> DataFrame:
     fields = (field for field in StructType.fromDDL(schema) if field.name in texts.columns)
     return texts.select(*(texts[field.name].try_cast(field.dataType).alias(field.name) for field in fields))

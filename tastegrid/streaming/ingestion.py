@@ -11,9 +11,10 @@ from tastegrid.operators.profiles import mean_profiles
 from tastegrid.operators.reshape import one_row_per_feature
 from tastegrid.operators.spatial import measures_by_layer
 from tastegrid.plans.inputs import Inputs, output_folder
+from tastegrid.sources.dataset import Dataset, Tables
 from tastegrid.sources.feeds import parse_business_lines, parse_review_lines
 from tastegrid.sources.keyed_table import KeyedTable
-from tastegrid.sources.tables import Tables, read_table
+from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize
 from tastegrid.streaming.runner import Runner
 
@@ -32,7 +33,7 @@ def stream_interactions(
     def take_batch(lines: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse_review_lines(lines, require_review_id=True)
         set_aside.merge(rejected, batch_id=batch_id)
-        arrived = review_versions(accepted).selectExpr("*", "1L as deliveries")
+        arrived = review_versions(accepted, Dataset.of(data).rules.date_format).selectExpr("*", "1L as deliveries")
         table.merge(newest(table.with_stored(arrived), "review_id", total="deliveries"), batch_id=batch_id)
 
     runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
@@ -48,19 +49,19 @@ def stream_user_profiles(
     what the review had added, and a user who loses their last positive is deleted.
     """
     folder, inputs = output_folder(spark, output_dir, "profiles"), Inputs(spark, data)
-    catalog = Catalog.detect(inputs.item_table)
+    catalog, threshold = Catalog.detect(inputs.item_table), inputs.rules.positive_threshold
     reviews = KeyedTable(spark, f"{folder}/reviews", ["review_id"])
     profiles = KeyedTable(spark, f"{folder}/profiles", ["user_id"])
     if not reviews.exists():
         reviews.create(starting_reviews(inputs.interactions))
     if not profiles.exists():
-        profiles.create(mean_profiles(positive_rows(reviews.read()), catalog))
+        profiles.create(mean_profiles(positive_rows(reviews.read(), threshold), catalog))
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted)
+        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted, inputs.rules.date_format)
         changes = ReviewChanges.find(arrived, reviews.read())
         # Profiles go first: until the reviews are merged, a repeated batch still finds the same affected users.
-        profiles.merge(mean_profiles(positive_rows(changes.current), catalog), changes.users.frame, batch_id)
+        profiles.merge(mean_profiles(positive_rows(changes.current, threshold), catalog), changes.users.frame, batch_id)
         reviews.merge(changes.changed.frame, batch_id=batch_id)
 
     runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)

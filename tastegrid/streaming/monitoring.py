@@ -12,9 +12,9 @@ from tastegrid.operators.served import PAIR, list_entries, match_entries
 from tastegrid.operators.skew import salted_join
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K
+from tastegrid.sources.dataset import Dataset, Tables
 from tastegrid.sources.feeds import parse_review_lines
 from tastegrid.sources.keyed_table import KeyedTable
-from tastegrid.sources.tables import Tables
 from tastegrid.sources.workspace import materialize, store
 from tastegrid.streaming.runner import Runner
 
@@ -39,7 +39,8 @@ def stream_model_monitor(
     score, label = F.col("score"), F.col("label")
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        labelled = with_label(to_interactions(parse_review_lines(lines).accepted, "received_at"))
+        typed = to_interactions(parse_review_lines(lines).accepted, "received_at", date_format=inputs.rules.date_format)
+        labelled = with_label(typed, inputs.rules.positive_threshold)
         day = utc_date(F.col("received_at")).alias("received_day")
         arrived = materialize(labelled.select(day, "user_id", "business_id", "label"))
         scored = score_with_model(arrived, users, recommender.inputs.items, recommender.model).select(
@@ -65,13 +66,14 @@ def stream_list_hits(
     Either side may come first and arbitrarily late, so both are kept as tables. A batch re-matches only the
     (user, restaurant) pairs that it touches.
     """
-    folder = output_folder(spark, output_dir, "list-hits")
+    folder, rules = output_folder(spark, output_dir, "list-hits"), Dataset.of(data).rules
     entries = KeyedTable(spark, f"{folder}/entries", ["list_id", "rank"])
     likes = KeyedTable(spark, f"{folder}/likes", ["review_id"])
     hits = KeyedTable(spark, f"{folder}/hits", ["list_id", "rank"])
     lists = runner.read(spark, data, "served_lists").where("user_id is not null")
     served = list_entries(lists, k).select("list_id", "rank", *PAIR, "served_at")
-    liked = dated_likes(to_interactions(runner.read(spark, data, "reviews")))
+    reviews = to_interactions(runner.read(spark, data, "reviews"), date_format=rules.date_format)
+    liked = dated_likes(reviews, rules.positive_threshold)
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
         arrived = materialize(events.distinct())

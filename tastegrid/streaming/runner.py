@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.sources.tables import Tables, read_stream
+from tastegrid.sources.dataset import Tables
+from tastegrid.sources.tables import read_stream
 
 
 @dataclass(frozen=True)

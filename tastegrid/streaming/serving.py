@@ -17,14 +17,13 @@ from tastegrid.operators.sampling import NegativeSampler, index_items
 from tastegrid.operators.skew import salted_join
 from tastegrid.operators.training import train_epochs
 from tastegrid.plans.inputs import Inputs, output_folder
-from tastegrid.plans.serving import publish
 from tastegrid.settings import K, TrainingSettings
-from tastegrid.sources.commits import CommitLog
+from tastegrid.sources.dataset import Tables
 from tastegrid.sources.feeds import parse_review_lines
 from tastegrid.sources.keyed_table import KeyedTable
-from tastegrid.sources.progress import describe, read_progress, write_state
+from tastegrid.sources.progress import SavedRun
 from tastegrid.sources.run_log import RunLog, new_run_id
-from tastegrid.sources.tables import Tables, local_table
+from tastegrid.sources.tables import local_table
 from tastegrid.sources.workspace import materialize, store
 from tastegrid.streaming.runner import Runner
 
@@ -75,45 +74,41 @@ def stream_model_updates(
     and outdated lines are not learnt from again. Every folder in ``versions`` is a whole artifact folder with the
     optimiser's state. Returns one row per version, with the losses of its first and last pass.
     """
-    folder = output_folder(spark, output_dir, "model-updates")
-    inputs = Inputs(spark, data, settings.positive_threshold)
+    folder, inputs = output_folder(spark, output_dir, "model-updates"), Inputs(spark, data)
     start, index = inputs.recommender(model_dir), store(index_items(inputs.items))
-    versions, reviews = CommitLog(spark, f"{folder}/versions"), KeyedTable(spark, f"{folder}/reviews", ["review_id"])
+    versions, reviews = SavedRun(spark, f"{folder}/versions"), KeyedTable(spark, f"{folder}/reviews", ["review_id"])
     if not reviews.exists():
         reviews.create(starting_reviews(inputs.interactions))
 
     def learn(changes: ReviewChanges, batch_id: int) -> None:
         latest = versions.latest()
-        if latest and latest.note["batch_id"] >= batch_id:
+        if latest and latest.facts["batch_id"] >= batch_id:
             return
         substance = ["review_id", "user_id", "business_id", "centered_rating"]
         news = changes.changed.frame.join(changes.replaced, substance, "left_anti")
-        positives = materialize(of_known_items(positive_rows(news, settings.positive_threshold), inputs.items))
+        positives = materialize(of_known_items(positive_rows(news, inputs.rules.positive_threshold), inputs.items))
         theirs = salted_join(changes.current, store(positives.select("user_id").distinct()), ["user_id"], "left_semi")
-        history = materialize(to_history(with_label(theirs, settings.positive_threshold)))
+        history = materialize(to_history(with_label(theirs, inputs.rules.positive_threshold)))
         sampler = NegativeSampler.build(history, index)
         if not sampler.gaps.rows:
             return
-        progress = read_progress(spark, latest) if latest else Progress.of(start.model)
+        progress = latest.progress if latest else Progress.of(start.model)
         passes = replace(settings, epochs=progress.epoch + settings.epochs)
         triples = Triples(positives, sampler, store(start.inputs.users(history)), start.inputs.items, passes)
         with closing(triples), RunLog(spark, folder, new_run_id(f"batch-{batch_id}")) as log:
             epochs = list(train_epochs(triples, progress, passes, log))
         first, last = epochs[0], epochs[-1]
         facts = {"batch_id": batch_id, "triples": last.examples, "first_loss": first.loss, "last_loss": last.loss}
-        with versions.commit(describe(last.progress) | facts) as version:
-            write_state(spark, last.progress.state, version)
-            publish(Recommender(last.progress.model, start.catalog), version)
+        with versions.saving(last.progress, **facts) as version:
+            Recommender(last.progress.model, start.catalog).export(version)
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted)
+        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted, inputs.rules.date_format)
         changes = ReviewChanges.find(arrived, reviews.read())
         learn(changes, batch_id)
         reviews.merge(changes.changed.frame, batch_id=batch_id)
 
     runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
-    rows = sorted(
-        (version.number, *(version.note[name] for name in ("triples", "step", "first_loss", "last_loss")))
-        for version in versions.newest_first()
-    )
+    history = versions.history(["triples", "step", "first_loss", "last_loss"])
+    rows = [(number, *facts) for number, facts in enumerate(history, 1)]
     return local_table(spark, rows, "version int, triples bigint, steps bigint, first_loss double, last_loss double")

@@ -72,7 +72,7 @@ def test_one_number_in_ten_thousand_rows_is_too_few_for_a_feature(spark):
 @pytest.mark.parametrize("date", ["'2020-01-02 00:00:00'", "timestamp_ntz'2020-01-02 00:00:00'", "date'2020-01-02'"])
 def test_prepared_reviews_are_taken_like_raw_ones(spark, far_from_utc, date):
     prepared = spark.sql(f"select 5 as user_id, 6 as business_id, 1 as centered_rating, {date} as review_date")
-    typed = with_label(to_interactions(prepared)).withColumn("review_date", F.unix_seconds("review_date"))
+    typed = with_label(to_interactions(prepared), 0).withColumn("review_date", F.unix_seconds("review_date"))
     assert rows_of(typed) == [(None, "5", "6", 3.0, 1.0, 1_577_923_200, 1)]
 
 

@@ -124,8 +124,8 @@ def test_test_ratings_row_order_and_partitioning_influence_nothing(spark, awkwar
 
 
 def test_a_stopped_run_goes_on_as_if_it_had_not_stopped(spark, awkward_data, tiny_run, tmp_path):
-    def resume(**options):
-        return rows_of(training.train_resumably(spark, awkward_data, output_dir=tmp_path, **options))
+    def resume(data=awkward_data, **options):
+        return rows_of(training.train_resumably(spark, data, output_dir=tmp_path, **options))
 
     resume(settings=TINY, epoch_budget=1)
     assert not (tmp_path / "model_weights.parquet").exists()
@@ -134,6 +134,9 @@ def test_a_stopped_run_goes_on_as_if_it_had_not_stopped(spark, awkward_data, tin
     (tmp_path / "epochs" / "0000000002-unsealed" / "optimizer_state.parquet").write_text("cut off")
     with pytest.raises(InputError, match="other settings"):
         resume(settings=replace(TINY, learning_rate=0.02))
+    fewer_features = read_input(awkward_data, "item_features").drop_columns("floor.no")
+    with pytest.raises(InputError, match="other features"):
+        resume(with_tables(awkward_data, tmp_path / "changed", item_features=fewer_features), settings=TINY)
 
     epochs = rows_of(training.train_resume(spark, awkward_data, output_dir=tmp_path, settings=TINY, stop_after=1))
 

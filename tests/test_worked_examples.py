@@ -4,11 +4,14 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.operators.auc import exact_auc
 from tastegrid.operators.metrics import with_metrics
 from tastegrid.operators.profiles import mean_profiles
 from tastegrid.plans.inputs import Inputs
+from tastegrid.plans.preparation import split_summary
+from tastegrid.sources.dataset import Dataset, ReviewRules
 from tests.helpers import rows_of
 
 ITEMS = """business_id , pois_100_count,roads_100_len,water_100_area,name
@@ -81,6 +84,15 @@ def test_only_unseen_test_positives_are_relevant(prepared):
     assert rows_of(prepared.split.evaluated_users, "user_id", "relevant") == [("u1", 1)]
 
 
+def test_the_rules_of_a_dataset_apply_to_tables_given_as_dataframes(spark, inputs, far_from_utc):
+    reviews = inputs.reviews.withColumn("review_date", F.expr("substr(review_date, 9, 2) || '/01/2020'"))
+    rules = ReviewRules(positive_threshold=2, train_share=0.5, date_format="dd/MM/yyyy")
+    data = Dataset(tables={"reviews": reviews, "item_features": inputs.item_table}, rules=rules)
+    summary = split_summary(spark, data).withColumn("cutoff", F.unix_seconds("cutoff")).first()
+    assert summary.cutoff == datetime(2020, 1, 5, 12, tzinfo=UTC).timestamp()
+    assert (summary.train_rows, summary.train_positives, summary.test_positives) == (5, 1, 3)
+
+
 def test_metrics_at_three(spark):
     # (hit ranks, relevant items): capped recall, full recall, precision, hit rate, NDCG and full NDCG
     cases = [
