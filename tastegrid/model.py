@@ -47,10 +47,14 @@ class Model:
     def item_tower(self) -> Tower:
         return self.shape.tower(self.weights[ITEM])
 
+    @property
+    def has_user_tower(self) -> bool:
+        return len(self.weights) > USER
+
     @property
     def user_tower(self) -> Tower:
-        if len(self.weights) <= USER:
-            raise InputError("this model has no user tower; use its saved user embeddings")
+        if not self.has_user_tower:
+            raise InputError("this job embeds profiles, but the model has vectors per user id and no user tower")
         return self.shape.tower(self.weights[USER])
 
     def blind_to(self, features: Collection[str]) -> "Model":

@@ -42,11 +42,15 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class Recommender:
-    """``saved_embeddings``, if given, are used for retrieval in place of embedding the catalogue again."""
+    """``saved_embeddings``, if given, are used for retrieval in place of embedding the catalogue again.
+
+    A model without a user tower recommends to the users in ``learnt_users``, by their stored vectors.
+    """
 
     model: Model
     catalog: Catalog
     saved_embeddings: DataFrame | None = None
+    learnt_users: DataFrame | None = None
 
     @cached_property
     def inputs(self) -> FeatureSpace:
@@ -70,7 +74,11 @@ class Recommender:
         only: DataFrame | None = None,
     ) -> DataFrame:
         """The ``k`` best items for everyone with a profile; with ``unseen``, among those outside their history."""
-        return self.top_k(self.inputs.users(history, by, only), k, seen_in(history, by) if unseen else None)
+        exclusions = seen_in(history, by) if unseen else None
+        if self.learnt_users is None:
+            return self.top_k(self.inputs.users(history, by, only), k, exclusions)
+        users = self.learnt_users if only is None else only.select(*by).join(self.learnt_users, "user_id")
+        return top_k(users, self.item_embeddings, k, exclusions)
 
     def top_k(self, user_inputs: DataFrame, k: int, exclusions: Exclusions | None) -> DataFrame:
         """The ``k`` best items for each row of inputs to the user tower."""

@@ -43,9 +43,7 @@ def follow_up(lists: DataFrame, likes: DataFrame, k: int, days: int = FOLLOW_UP_
     spans = materialize(_relevance_spans(likes, window))
     moments = lists.where("user_id is not null").selectExpr("*", "unix_micros(served_at) as moment")
     changes = spans.selectExpr("user_id", "stack(2, opens, 1, closes, -1) as (moment, change)")
-    timeline = changes.unionByName(moments.selectExpr("user_id", "moment", "0 as change", "list_id"), True)
-    order = ["moment", "list_id nulls first"]
-    counted = running_sums(timeline, {"relevant": "change"}, ["user_id"], f"moment div {DAY_MICROS}", order)
+    counted = _running_count(changes, moments, ["user_id"]).selectExpr("user_id", "moment", "total as relevant")
 
     periods = f"explode(sequence({_period('opens', window)}, {_period('closes', window)})) as period"
     hits = (
@@ -54,36 +52,39 @@ def follow_up(lists: DataFrame, likes: DataFrame, k: int, days: int = FOLLOW_UP_
         .join(spans.selectExpr("*", periods), [*PAIR, "period"])
         .where("opens <= moment and moment < closes")
     )
-    evaluated = counted.where("list_id is not null and relevant > 0").select("list_id", "relevant")
+    evaluated = moments.join(counted, ["user_id", "moment"]).where("relevant > 0").select("list_id", "relevant")
     return with_hit_ranks(evaluated, hits, ["list_id"])
 
 
 def match_entries(entries: DataFrame, likes: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """The entries that their user liked within ``days`` of ``served_at``, with ``first_liked_at`` and ``matches``.
 
-    Likes are numbered along each pair's timeline. An entry reads that number at both ends of its window: the
+    Likes are counted along each pair's timeline. An entry reads that count at both ends of its window: the
     difference is its matches, and the like after the first reading is its earliest.
     """
-    ends = f"stack(2, 'opens', 0L, 'closes', {days * DAY_MICROS}L) as (mark, delay)"
-    marks = entries.selectExpr("*", ends).selectExpr(
-        *PAIR, "unix_micros(served_at) + delay as moment", "mark", "list_id", "rank"
-    )
-    timeline = materialize(marks.unionByName(likes.selectExpr(*PAIR, "unix_micros(review_date) as moment"), True))
-    bucket, order = f"moment div {DAY_MICROS}", ["moment", "mark nulls first"]
-    counted = materialize(running_sums(timeline, {"likes": "int(mark is null)"}, PAIR, bucket, order))
+    ends = f"explode(array(unix_micros(served_at), unix_micros(served_at) + {days * DAY_MICROS}L)) as moment"
+    readings = entries.selectExpr("list_id", "rank", *PAIR, ends)
+    counted = _running_count(likes.selectExpr("*", "unix_micros(review_date) as moment", "1 as change"), readings, PAIR)
     matched = (
-        counted.where("mark is not null")
+        readings.join(counted, [*PAIR, "moment"])
         .groupBy("list_id", "rank", *PAIR)
-        .agg(F.expr("min(likes) + 1 as like_no"), F.expr("max(likes) - min(likes) as matches"))
+        .agg(F.expr("min(total) as earlier"), F.expr("max(total) - min(total) as matches"))
         .where("matches > 0")
     )
-    numbered = counted.where("mark is null").selectExpr(
-        *PAIR, "likes as like_no", "timestamp_micros(moment) as first_liked_at"
+    following = counted.where("change > 0").selectExpr(
+        *PAIR, "total - change as earlier", "timestamp_micros(moment) as first_liked_at"
     )
-    hits = materialize(matched).join(numbered, [*PAIR, "like_no"])
+    hits = materialize(matched).join(following, [*PAIR, "earlier"])
     return hits.select("list_id", "rank", *PAIR, "first_liked_at", "matches")
 
 
+def _running_count(changes: DataFrame, readings: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and ``moment`` of either table: the summed ``change`` then, and its ``total`` up to then."""
+    events = changes.select(*keys, "moment", "change").union(readings.selectExpr(*keys, "moment", "0"))
+    timeline = materialize(events.groupBy(*keys, "moment").agg(F.expr("sum(change) as change")))
+    return materialize(running_sums(timeline, {"total": "change"}, keys, f"moment div {DAY_MICROS}", ["moment"]))
+
+
 def _relevance_spans(likes: DataFrame, window: int) -> DataFrame:
     """Per pair, disjoint spans [``opens``, ``closes``) of the moments that a like follows within ``window``.
 

@@ -55,7 +55,7 @@ class Inputs:
 
     @property
     def review_columns(self) -> list[str]:
-        return self.reviews.columns + self.interactions.columns
+        return [*self.reviews.columns, *self.interactions.columns, "label"]
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -108,7 +108,8 @@ class Inputs:
         source = model_dir or self.data
         model, item_table = concurrently(self.spark, lambda: load_model(self.spark, source), lambda: self.item_table)
         embeddings = load_item_embeddings(self.spark, source, model) if reuse_embeddings else None
-        return Recommender(model, Catalog.select(item_table, model.features), embeddings)
+        users = None if model.has_user_tower else read_table(self.spark, source, "user_embeddings")
+        return Recommender(model, Catalog.select(item_table, model.features), embeddings, users)
 
     def in_service(self, model_dir: Tables | None) -> tuple[Recommender, DataFrame]:
         """The saved model and the history of all time."""

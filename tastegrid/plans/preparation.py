@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions.parsing import quoted
 from tastegrid.functions.vectors import dot, norm
 from tastegrid.operators.catalog import Catalog, check_joinable, column_census
 from tastegrid.operators.examples import TrainingData, require_positives
+from tastegrid.operators.interactions import with_label
 from tastegrid.operators.ordering import with_draw
-from tastegrid.operators.profiles import mean_profiles
+from tastegrid.operators.profiles import attach_features, mean_profiles
 from tastegrid.operators.quantiles import as_timestamp
 from tastegrid.operators.reshape import one_row_per_feature, with_every_group
 from tastegrid.operators.sampling import NegativeSampler, index_items, shuffle_into_batches
 from tastegrid.operators.splits import TimeSplit, split_by_label
 from tastegrid.plans.inputs import Inputs, output_folder
-from tastegrid.settings import SEED, TrainingSettings
+from tastegrid.settings import BATCH_SIZE, EPOCHS, MONITOR_SHARE, SEED
 from tastegrid.sources.artifacts import save_feature_names, save_scaler
 from tastegrid.sources.dataset import Tables
 from tastegrid.sources.tables import local_table, write_table
@@ -32,6 +34,17 @@ def temporal_split(spark: SparkSession, data: Tables) -> DataFrame:
     return Inputs(spark, data).split(review_ids=True).rows
 
 
+def attach_item_features(spark: SparkSession, data: Tables) -> DataFrame:
+    """Give every review of a catalogue item its label and one column per raw feature, whatever its date.
+
+    This flat table is for exploration and for other kinds of model. The towers' own training never builds it.
+    """
+    inputs = Inputs(spark, data)
+    catalog, labelled = inputs.detected_catalog(), with_label(inputs.interactions, inputs.rules.positive_threshold)
+    cells = (f"raw[{place}] as {quoted(name)}" for place, name in enumerate(catalog.features))
+    return attach_features(labelled.where("user_id is not null"), catalog).selectExpr(*labelled.columns, *cells)
+
+
 def split_summary(spark: SparkSession, data: Tables) -> DataFrame:
     """Report the cutoff and the size of everything that training and evaluation will see, in one row."""
     inputs = Inputs(spark, data)
@@ -107,7 +120,9 @@ def validate_training_inputs(spark: SparkSession, data: Tables) -> DataFrame:
     return local_table(spark, rows, "check_name string, amount bigint, passed boolean")
 
 
-def stratified_split(spark: SparkSession, data: Tables, *, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data: Tables, *, test_share: float = MONITOR_SHARE, seed: int = SEED
+) -> DataFrame:
     """Split the train rows of users with a profile at random, with exact sizes and the label shares kept."""
     return split_by_label(Inputs(spark, data).split(review_ids=True).training_rows, test_share, seed)
 
@@ -171,7 +186,7 @@ def index_catalog(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def sample_training_triples(
-    spark: SparkSession, data: Tables, *, settings: TrainingSettings = TrainingSettings(), with_vectors: bool = False
+    spark: SparkSession, data: Tables, *, epochs: int = EPOCHS, seed: int = SEED, with_vectors: bool = False
 ) -> DataFrame:
     """Draw, for every epoch and positive train row, a negative item among those its user has not liked.
 
@@ -180,19 +195,35 @@ def sample_training_triples(
     inputs = Inputs(spark, data)
     split = inputs.split(review_ids=True)
     sampler = NegativeSampler.build(split.train, store(index_items(inputs.items)))
-    triples = sampler.sample(with_draw(split.positives(), settings.seed), range(1, settings.epochs + 1))
+    triples = sampler.sample(with_draw(split.positives(), seed), range(1, epochs + 1))
     triples = triples.selectExpr("epoch", "review_id", "user_id", "business_id as positive_id", "negative_id")
     if not with_vectors:
         return triples
-    prepared = TrainingData.prepare(split, inputs.detected_catalog(settings.excluded_columns))
+    prepared = TrainingData.prepare(split, inputs.detected_catalog())
     return prepared.with_vectors(triples, {"positive_id": "positive_vector", "negative_id": "negative_vector"})
 
 
-def shuffle_batches(spark: SparkSession, data: Tables, *, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def export_training_triples(
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, epochs: int = 1, seed: int = SEED
+) -> DataFrame:
+    """Write ``training_triples``, with all three vectors and one folder per epoch, for a trainer outside Spark.
+
+    Returns the triples with their ``margin`` under plain feature matching. Where it is negative, a triple is hard.
+    """
+    triples = sample_training_triples(spark, data, epochs=epochs, seed=seed, with_vectors=True)
+    margin = dot("user_vector", "positive_vector") - dot("user_vector", "negative_vector")
+    folder = output_folder(spark, output_dir, "triples")
+    stored = write_table(triples.withColumn("margin", margin), folder, "training_triples", partition_by="epoch")
+    return stored.drop("user_vector", "positive_vector", "negative_vector")
+
+
+def shuffle_batches(
+    spark: SparkSession, data: Tables, *, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
+) -> DataFrame:
     """Put the positive train rows into a fresh random order for every epoch and cut them into batches."""
     split = Inputs(spark, data).split(review_ids=True)
     rows = split.positives().select("review_id")
-    return shuffle_into_batches(rows, range(1, settings.epochs + 1), settings.batch_size, settings.seed)
+    return shuffle_into_batches(rows, range(1, epochs + 1), batch_size, seed)
 
 
 def _split_sizes(split: TimeSplit) -> DataFrame:

@@ -7,6 +7,16 @@ _SCALED = "(ln(1 + greatest(value, 0)) - mean) / scale as value"
 
 TEMPORAL_SPLIT = statement(SPLIT, " select review_id, user_id, business_id, review_date, label, split from split_rows")
 
+REVIEWS_WITH_FEATURES = statement(
+    USED,
+    FEATURES,
+    f"""
+    select * from used join (
+        pivot (select business_id, feature, value from cells semi join features using (feature))
+        on feature in ({statement(FEATURES, " select feature from features order by feature_no")})
+        using first(value)) using (business_id)""",
+)
+
 TRAINING_ROWS = statement(SPLIT, " select review_id, user_id, business_id, label from training_rows")
 
 SPLIT_SUMMARY = statement(

@@ -10,6 +10,10 @@ POSITIVE_THRESHOLD = 0.0
 # The share of reviews, in time order, that is trained on, and the length of a recommendation list.
 TRAIN_SHARE = 0.8
 K = 10
+# Defaults of training that the sampling jobs share.
+EPOCHS = 30
+BATCH_SIZE = 2048
+MONITOR_SHARE = 0.2
 SEED = 42
 
 
@@ -25,9 +29,9 @@ class TrainingSettings:
     embed_dim: int = 128
     learning_rate: float = 1e-3
     weight_decay: float = 1e-5
-    epochs: int = 30
-    batch_size: int = 2048
-    monitor_share: float = 0.2
+    epochs: int = EPOCHS
+    batch_size: int = BATCH_SIZE
+    monitor_share: float = MONITOR_SHARE
     seed: int = SEED
     excluded_columns: tuple[str, ...] = ()
     shard_rows: int = 32_768

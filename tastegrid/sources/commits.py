@@ -1,7 +1,7 @@
 """Numbered folders that count only once they are complete.
 
-A writer fills a fresh folder and then seals it with a small note. Readers see sealed folders only, so a job that stops
-midway changes nothing for them. Nothing is overwritten or removed. There is one writer at a time.
+A writer fills a fresh folder and then seals it with a small note that names it. Readers see sealed folders only, so a
+job that stops midway changes nothing for them. Nothing is overwritten or removed. There is one writer at a time.
 """
 
 import json
@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 
 from tastegrid.sources import files
 
-NOTE_FILE = "_COMMIT.json"
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -26,37 +24,42 @@ class Commit:
     note: dict
 
 
-@dataclass(frozen=True)
 class CommitLog:
-    spark: SparkSession
-    path: str
+    """The commits under one path. Notes are numbered from 1 without gaps, so they are found without a listing."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._known = 0
+
+    def count(self) -> int:
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._note_path(self._known + stride)):
+                self._known, stride = self._known + stride, stride * 2
+            else:
+                stride //= 2
+        return self._known
 
     def newest_first(self) -> Iterator[Commit]:
-        """The sealed folders. Notes are read only as far as the caller goes."""
-        return map(self._open, reversed(self._names()))
+        """The commits, each read only when the caller gets to it."""
+        return map(self.get, range(self.count(), 0, -1))
 
     def latest(self) -> Commit | None:
         return next(self.newest_first(), None)
 
-    def earliest(self) -> Commit | None:
-        return next(map(self._open, self._names()), None)
+    def get(self, number: int) -> Commit:
+        sealed = json.loads(files.read_text(self.spark, self._note_path(number)))
+        return Commit(number, f"{self.path}/{sealed['folder']}", sealed["note"])
 
     @contextmanager
     def commit(self, note: dict) -> Iterator[str]:
         """Yield a fresh folder, and seal it with ``note`` if the block finishes."""
-        names = self._names()
-        number = _number(names[-1]) + 1 if names else 1
-        folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        files.write_text(self.spark, f"{folder}/{NOTE_FILE}", json.dumps(note))
-
-    def _names(self) -> list[str]:
-        return files.folders_holding(self.spark, self.path, NOTE_FILE)
-
-    def _open(self, name: str) -> Commit:
-        folder = f"{self.path}/{name}"
-        return Commit(_number(name), folder, json.loads(files.read_text(self.spark, f"{folder}/{NOTE_FILE}")))
-
-
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+        number = self.count() + 1
+        folder = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{folder}"
+        if self.count() >= number:
+            raise OSError(f"another job has written to {self.path} in the meantime")
+        files.write_text(self.spark, self._note_path(number), json.dumps({"folder": folder, "note": note}))
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/{number:010d}.json"

@@ -1,4 +1,4 @@
-"""Listings and small marker files, on whatever file system the cluster's Hadoop settings reach."""
+"""Small marker files and folders, on whatever file system the cluster's Hadoop settings reach."""
 
 import uuid
 from urllib.parse import unquote
@@ -22,12 +22,6 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
-    system, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all."""
     system, location = _resolve(spark, path)

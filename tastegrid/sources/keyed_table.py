@@ -26,7 +26,7 @@ class KeyedTable:
         self.log = CommitLog(spark, path)
 
     def exists(self) -> bool:
-        return self.log.latest() is not None
+        return self.log.count() > 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch was merged already, before a stop made the stream deliver it again."""
@@ -39,7 +39,7 @@ class KeyedTable:
 
     def read_initial(self) -> DataFrame:
         """The rows that the table was created with."""
-        return self._load(self.log.earliest())
+        return self._load(self.log.get(1))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` and the stored rows that have one of their keys, ready to be combined and merged."""

@@ -79,8 +79,8 @@ def stream_list_hits(
         arrived = materialize(events.distinct())
         entries.merge(arrived.where("list_id is not null").select(*served.columns), batch_id=batch_id)
         likes.merge(arrived.where("list_id is null").select(*liked.columns), batch_id=batch_id)
-        touched = salted_join(entries.read(), store(arrived.select(*PAIR).distinct()), PAIR, "left_semi")
-        their_likes = salted_join(likes.read(), store(touched.select(*PAIR).distinct()), PAIR, "left_semi")
+        touched = _of_pairs(entries.read(), arrived)
+        their_likes = _of_pairs(likes.read(), touched)
         hits.merge(match_entries(touched, their_likes), batch_id=batch_id)
 
     runner.run(served.unionByName(liked, allowMissingColumns=True), folder, take_batch)
@@ -106,5 +106,10 @@ def stream_epoch_loss(
     return table.read()
 
 
+def _of_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose user and restaurant also occur together among ``others``."""
+    return materialize(salted_join(rows, store(others.select(*PAIR).distinct()), PAIR, "left_semi"))
+
+
 def _daily_sums(terms: DataFrame) -> DataFrame:
     return terms.groupBy("received_day").agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in DAILY_SUMS))

@@ -35,6 +35,11 @@ def awkward_data(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):

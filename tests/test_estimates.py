@@ -25,19 +25,18 @@ from tests.compare import assert_same_rows, run_sql
 from tests.helpers import read_input, rows_of, session_settings
 
 
-def test_sketched_cutoffs_are_near_their_ranks(spark, sample_data):
-    dates = run_sql(preparation_sql.TEMPORAL_SPLIT, sample_data)["review_date"].to_numpy()
-    estimates = preparation.approx_time_cutoff(spark, sample_data).toArrow()
+def test_sketched_cutoffs_are_near_their_ranks(spark, any_data):
+    dates = run_sql(preparation_sql.TEMPORAL_SPLIT, any_data)["review_date"].to_numpy()
+    estimates = preparation.approx_time_cutoff(spark, any_data).toArrow()
     assert estimates["train_percent"].to_pylist() == [50, 60, 70, 80, 90]
     assert set(estimates["row_count"].to_pylist()) == {len(dates)}
     for percent, cutoff in zip(estimates["train_percent"].to_numpy(), estimates["cutoff"].to_numpy()):
         assert (dates < cutoff).mean() - 0.001 <= percent / 100 <= (dates <= cutoff).mean() + 0.001
 
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-def test_monthly_auc_is_near_the_exact_one(spark, request, far_from_utc, data):
-    folder = request.getfixturevalue(data)
-    assert_same_rows(diagnostics.approx_monthly_auc(spark, folder), run_sql(diagnostics_sql.MONTHLY_AUC, folder), 0.003)
+def test_monthly_auc_is_near_the_exact_one(spark, any_data, far_from_utc):
+    exact = run_sql(diagnostics_sql.MONTHLY_AUC, any_data)
+    assert_same_rows(diagnostics.approx_monthly_auc(spark, any_data), exact, 0.003)
 
 
 def test_sketched_auc_keeps_its_bound_with_heavy_ties_and_outliers(spark):
@@ -47,17 +46,17 @@ def test_sketched_auc_keeps_its_bound_with_heavy_ties_and_outliers(spark):
     assert_same_rows(sketched_auc(scored, ["month"]), exact, 0.003)
 
 
-def test_the_sampled_pairwise_loss_is_near_its_expectation(spark, sample_data):
-    expected = run_sql(diagnostics_sql.EXPECTED_PAIRWISE_LOSS, sample_data).sort_by("split").to_pylist()
-    assert rows_of(diagnostics.bpr_loss(spark, sample_data)) == [
+def test_the_sampled_pairwise_loss_is_near_its_expectation(spark, any_data):
+    expected = run_sql(diagnostics_sql.EXPECTED_PAIRWISE_LOSS, any_data).sort_by("split").to_pylist()
+    assert rows_of(diagnostics.bpr_loss(spark, any_data)) == [
         (row["split"], row["triples"], pytest.approx(row["loss"], abs=1.5 / math.sqrt(row["triples"])))
         for row in expected
     ]
 
 
-def test_a_tenth_of_the_users_estimate_the_ranking_quality(spark, sample_data):
-    (exact,) = run_sql(evaluation_sql.RANKING_QUALITY, sample_data).to_pylist()
-    estimate = evaluation.estimate_ranking_quality(spark, sample_data).first()
+def test_a_tenth_of_the_users_estimate_the_ranking_quality(spark, any_data):
+    (exact,) = run_sql(evaluation_sql.RANKING_QUALITY, any_data).to_pylist()
+    estimate = evaluation.estimate_ranking_quality(spark, any_data).first()
     assert (estimate.users, estimate.sampled_users) == (exact["users"], math.ceil(exact["users"] / 10))
     for name in ("recall", "ndcg"):
         assert abs(estimate[name] - exact[name]) <= 3 * math.sqrt(exact[name] * (1 - exact[name]) / estimate[1])
@@ -76,9 +75,9 @@ def test_approximate_lists_are_full_truly_scored_and_mostly_right(spark, sample_
     assert 0.93 <= (joined.rank_true <= 10).mean() < 1
 
 
-def test_clusters_are_tight_and_centred_on_their_members(spark, sample_data, tmp_path):
-    assigned = serving.cluster_item_embeddings(spark, sample_data, output_dir=tmp_path).toArrow().sort_by("business_id")
-    values = run_sql(serving_sql.ITEM_EMBEDDINGS, sample_data).to_pandas()
+def test_clusters_are_tight_and_centred_on_their_members(spark, any_data, tmp_path):
+    assigned = serving.cluster_item_embeddings(spark, any_data, output_dir=tmp_path).toArrow().sort_by("business_id")
+    values = run_sql(serving_sql.ITEM_EMBEDDINGS, any_data).to_pandas()
     points = values.pivot(index="business_id", columns="dim", values="value").to_numpy()
     cluster = assigned["cluster_no"].to_numpy()
 

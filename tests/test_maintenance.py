@@ -4,6 +4,7 @@ import pytest
 
 from tastegrid.plans import maintenance, maintenance_sql
 from tastegrid.sources import keyed_table
+from tastegrid.sources.commits import CommitLog
 from tastegrid.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import Stopped, read_input, rows_of, stop_at_commit, with_tables
@@ -23,6 +24,17 @@ def as_text(rows) -> list[str]:
     return sorted(map(repr, rows.collect()))
 
 
+def test_commits_are_found_by_a_new_reader_and_a_second_writer_is_refused(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(1, 12):
+        with log.commit({"value": number}):
+            assert CommitLog(spark, str(tmp_path)).count() == number - 1
+    with pytest.raises(OSError, match="another job"), log.commit({"value": "slow"}):
+        with CommitLog(spark, str(tmp_path)).commit({"value": "quick"}):
+            pass
+    assert [commit.note["value"] for commit in log.newest_first()] == ["quick", *range(11, 0, -1)]
+
+
 def test_merges_replace_and_clear_whole_keys_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGES_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), ["key"])

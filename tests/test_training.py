@@ -14,7 +14,15 @@ from tastegrid.operators.metrics import judge_lists, summarize
 from tastegrid.operators.shards import Shard
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.user_table import UserTable
-from tastegrid.plans import diagnostics_sql, evaluation, evaluation_sql, preparation, preparation_sql, training
+from tastegrid.plans import (
+    diagnostics_sql,
+    evaluation,
+    evaluation_sql,
+    preparation,
+    preparation_sql,
+    serving_sql,
+    training,
+)
 from tastegrid.plans.inputs import Inputs
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources import workspace
@@ -68,7 +76,7 @@ def test_one_shard_is_sequential_training_on_the_sampled_triples(spark, awkward_
     epochs = list(train_epochs(prepared.triples(settings), start, settings, RunLog(spark, tmp_path, "run")))
 
     (user_ids, users), (item_ids, items) = as_matrix(prepared.users.frame), as_matrix(prepared.inputs.items.frame)
-    triples = preparation.sample_training_triples(spark, awkward_data, settings=settings).collect()
+    triples = preparation.sample_training_triples(spark, awkward_data, epochs=settings.epochs).collect()
     plain = Progress.of(start.model, np.float64)
     for epoch in epochs:
         batch = [
@@ -113,6 +121,15 @@ def test_default_training_learns_and_exports_what_evaluation_loads(spark, sample
     assert evaluation.evaluate_ranking(spark, sample_data, model_dir=tmp_path).first().recall > 3 * chance_recall
 
 
+def test_the_monitored_auc_is_the_exported_models_on_the_random_test_side(spark, awkward_data, tiny_run, tmp_path):
+    folder, epochs = tiny_run
+    model = {name: read_input(folder, name) for name in ("model_features", "model_weights")}
+    scores = run_sql(serving_sql.PAIR_SCORES, with_tables(awkward_data, tmp_path, **model)).to_pandas()
+    rows = preparation.stratified_split(spark, awkward_data).where("side = 'test'").toArrow().to_pandas().merge(scores)
+    other, liked = (group.round(6).to_numpy() for _, group in rows.groupby("label").score)
+    assert epochs[-1][3] == pytest.approx((np.sign(liked[:, None] - other).mean() + 1) / 2, abs=1e-9)
+
+
 def test_test_ratings_row_order_and_partitioning_influence_nothing(spark, awkward_data, tiny_run, tmp_path):
     split = run_sql(preparation_sql.TEMPORAL_SPLIT, awkward_data).to_pandas()
     later, reviews = set(split.query("split == 'test'").review_id), read_input(awkward_data, "reviews")[::-1]
@@ -181,7 +198,9 @@ def test_cross_entropy_training_predicts_liking_in_both_periods(spark, sample_da
 def test_learned_user_vectors_beat_chance_on_later_reviews(spark, sample_data, chance_recall, tmp_path):
     lists = training.train_user_id_tower(spark, sample_data, output_dir=tmp_path)
     split = Inputs(spark, sample_data).split()
-    assert summarize(judge_lists(lists, split, 10)).first().recall > 2 * chance_recall
+    recall = summarize(judge_lists(lists, split, 10)).first().recall
+    assert recall > 2 * chance_recall
+    assert evaluation.evaluate_ranking(spark, sample_data, model_dir=tmp_path).first().recall == pytest.approx(recall)
     assert lists.join(split.train, ["user_id", "business_id"]).isEmpty()
     assert len(read_input(tmp_path, "user_embeddings")) == split.users.rows
     assert len(load_model(spark, tmp_path).weights) == 1
