@@ -9,6 +9,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from tastegrid.errors import InputError
+from tastegrid.session import build_session
+from tastegrid.settings import TrainingSettings
+from tastegrid.sources.dataset import Dataset, ReviewRules
+
+__all__ = ["Dataset", "InputError", "ReviewRules", "TrainingSettings", "build_session"]
 __version__ = "0.1.0"
 
 # Task closures carry the code they need, so executors need NumPy and PyArrow but no copy of this package.

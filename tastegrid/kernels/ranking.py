@@ -13,6 +13,7 @@ from tastegrid.kernels.arrays import slices
 
 # Scores are compared at six decimals.
 TICKS_PER_UNIT = 1e6
+NO_FLOOR = np.finfo(np.float64).min
 PATCH_ROWS, PATCH_COLUMNS = 240, 2048
 # A sketch keeps the directions that hold this share of the vectors' energy. Its slack covers single-precision error,
 # and it is given up for a patch in which too many pairs pass, or for vectors that single precision cannot hold.
@@ -53,13 +54,13 @@ class Matches(NamedTuple):
 class _Leaders:
     """The best pairs so far for some queries, and for each query a ``floor`` below which a later pair cannot count."""
 
-    def __init__(self, queries: int, k: int):
-        self.floor = np.full(queries, np.finfo(np.float64).min)
+    def __init__(self, floor: np.ndarray, k: int):
+        self.floor = floor.copy()
         self._k, self._best, self._waiting = k, Matches.concat([]), []
 
     def screen(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of a patch of scores that may count."""
-        if len(self._best.rows) < self._k * len(self.floor):
+        if self.floor.min() == NO_FLOOR:
             np.maximum(self.floor, _reached_k_times(scores, self._k) - 2 / TICKS_PER_UNIT, out=self.floor)
         return np.divmod(np.flatnonzero(scores >= self.floor[:, None]), scores.shape[1])
 
@@ -81,15 +82,17 @@ def to_ticks(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * TICKS_PER_UNIT)
 
 
-def top_matches(queries: np.ndarray, candidates: np.ndarray, k: int, masks: Sequence[Mask] = ()) -> Matches:
-    """The ``k`` best candidates of each query, exactly. Only scores above a rising floor are ever sorted.
+def top_matches(
+    queries: np.ndarray, candidates: np.ndarray, k: int, masks: Sequence[Mask] = (), floor: np.ndarray | None = None
+) -> Matches:
+    """The ``k`` best candidates of each query, exactly. Only scores above a rising ``floor`` are ever sorted.
 
     In a large block, cheap upper bounds rule out nearly all pairs after the first patch, and only the rest are scored.
     """
     sketches = _bounding_sketches(queries, candidates) if len(candidates) > 2 * PATCH_COLUMNS else None
-    parts = []
+    floor, parts = np.full(len(queries), NO_FLOOR) if floor is None else floor, []
     for rows in slices(len(queries), PATCH_ROWS):
-        leaders = _Leaders(rows.stop - rows.start, k)
+        leaders = _Leaders(floor[rows], k)
         for columns in slices(len(candidates), PATCH_COLUMNS):
             bounded = sketches and columns.start
             if bounded and (pairs := _few_reaching(_patch(*sketches, rows, columns, masks), leaders.floor)):

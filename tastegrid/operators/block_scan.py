@@ -65,7 +65,7 @@ def scan_all(
     if not candidates.rows:
         return spark.createDataFrame([], schema)
     if candidates.fits_broadcast:
-        return _scan_broadcast(*_bundle(queries, exclusions), candidates.frame, kernel, schema)
+        return _scan_broadcast(*_bundle(queries, exclusions), candidates, kernel, schema)
     asking, offered, cores = store(queries), materialize(candidates.frame), spark.sparkContext.defaultParallelism
     across = math.ceil(candidates.rows / tile_rows(spark))
     down = max(math.ceil(asking.rows / tile_rows(spark)), math.ceil(cores / across))
@@ -91,15 +91,14 @@ def scan_cells(
 
 
 def _scan_broadcast(
-    queries: DataFrame, exclusions: Exclusions | None, candidates: DataFrame, kernel: Kernel, schema: StructType
+    queries: DataFrame, exclusions: Exclusions | None, candidates: Sized, kernel: Kernel, schema: StructType
 ) -> DataFrame:
-    candidate_id, arrow_schema = candidates.columns[0], to_arrow_schema(schema)
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(Block.of(candidates.toArrow().sort_by(candidate_id))))
+    shared, candidate_id, arrow_schema = candidates.shared, candidates.frame.columns[0], to_arrow_schema(schema)
     if exclusions:
         queries = _attach_lists(queries, exclusions, candidate_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offered = Block(*shared.value)
+        offered = Block.of(shared.value)
         for batch in batches:
             asking, masks = _unpack(pa.Table.from_batches([batch]), offered.rows[candidate_id])
             yield from pa.table(kernel(asking, offered, masks), arrow_schema).to_batches()

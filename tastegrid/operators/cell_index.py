@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tastegrid.kernels.arrays import positions, slices, to_matrix
-from tastegrid.kernels.ranking import Mask, Matches, top_matches
+from tastegrid.kernels.ranking import NO_FLOOR, Mask, Matches, top_matches
 from tastegrid.operators.block_scan import Block
 from tastegrid.operators.clustering import Clusters, assign_clusters, group_centres, sample_centres
 from tastegrid.operators.ordering import small_sample
@@ -52,17 +52,24 @@ class Router(NamedTuple):
         return rows, order[rows, places]
 
     def search(self, queries: Block, candidates: Block, k: int, _: list[Mask]) -> Matches:
-        """Search those cells of a block that each query probes."""
-        cells = candidates.rows["cluster_no"].to_numpy()
-        members = {cell: np.flatnonzero(cells == cell) for cell in np.unique(cells)}
-        lists = []
+        """Search those cells of a block that each query probes. Its best cell sets the floor for the others."""
+        cells, lists = candidates.rows["cluster_no"].to_numpy(), []
+        members, floor = _group(np.arange(len(cells)), cells), np.full(len(queries.matrix), NO_FLOOR)
         for some in slices(len(queries.matrix), ROUTED_ROWS):
-            (routed_rows, routed_cells), parts = self.route(queries.matrix[some]), []
-            for cell, columns in members.items():
-                rows = routed_rows[routed_cells == cell] + some.start
-                found = top_matches(queries.matrix[rows], candidates.matrix[columns], k)
-                parts.append(Matches(rows[found.rows], columns[found.columns], found.scores))
-            lists.append(Matches.concat(parts).best(k))
+            rows, probed = self.route(queries.matrix[some])
+            present = np.isin(probed, list(members))
+            rows, probed, best = rows[present] + some.start, probed[present], Matches.concat([])
+            first = np.diff(rows, prepend=-1) > 0
+            for visits in (first, ~first):
+                parts = [best]
+                for cell, asking in _group(rows[visits], probed[visits]).items():
+                    columns = members[cell]
+                    found = top_matches(queries.matrix[asking], candidates.matrix[columns], k, floor=floor[asking])
+                    parts.append(Matches(asking[found.rows], columns[found.columns], found.scores))
+                best = Matches.concat(parts).best(k)
+                last = best.take(best.ranks() == k)
+                floor[last.rows] = last.scores
+            lists.append(best)
         return Matches.concat(lists)
 
 
@@ -108,3 +115,9 @@ def _send(queries: DataFrame, router: Router, regions: np.ndarray) -> DataFrame:
 
     routed = queries.mapInArrow(run, StructType([*queries.schema, StructField("cells", ArrayType(IntegerType()))]))
     return routed.selectExpr(*queries.columns, "explode(cells) as cell")
+
+
+def _group(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct, np.split(values[order], starts[1:])))

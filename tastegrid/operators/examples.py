@@ -62,9 +62,14 @@ class TrainingData:
         return joined.select(*examples.columns, "user_vector", *item_columns.values())
 
     def triples(self, settings: TrainingSettings, side: str = "train", with_profiles: bool = True) -> "Triples":
-        steps = (lambda: self.sampler, lambda: self.users if with_profiles else None)
-        sampler, users = concurrently(self.split.rows.sparkSession, *steps)
-        return Triples(self.split.positives(side), sampler, users, self.inputs.items, settings)
+        """The triples for one side's positives. Without profiles, their users have no input vectors."""
+        placement, sampler, users = concurrently(
+            self.split.rows.sparkSession,
+            lambda: place_rows(self.split.positives(side), settings),
+            lambda: self.sampler,
+            lambda: self.users if with_profiles else None,
+        )
+        return Triples(placement, sampler, users, self.inputs.items, settings)
 
 
 class Examples(Protocol):
@@ -85,15 +90,16 @@ class Triples:
 
     def __init__(
         self,
-        positives: DataFrame,
+        positives: Placement,
         sampler: NegativeSampler,
         users: Sized | None,
         items: Sized,
         settings: TrainingSettings,
     ):
-        indexed = with_draw(positives, settings.seed).join(sampler.index.lookup, "business_id")
-        self._placement = Placement.of(indexed.select("user_id", "item_index", "draw"), ["draw"], settings)
-        self._items = store(items.frame.join(sampler.index.lookup, "business_id").select("item_index", "vector"))
+        indexed = positives.examples.join(sampler.index.lookup, "business_id")
+        self._placement, self._positives = positives, indexed.select("shard", "user_id", "item_index", "draw")
+        by_index = items.frame.join(sampler.index.lookup, "business_id").select("item_index", "vector")
+        self._items = replace(items, frame=by_index)
         self._sampler, self._users, self._last_epoch = sampler, users, settings.epochs
         small_catalog = items.rows <= ITEMS_PER_EXAMPLE * settings.shard_rows
         self._span = MOST_PACKED_EPOCHS if small_catalog else ITEMS_PER_EXAMPLE - 1
@@ -104,7 +110,7 @@ class Triples:
         with self._packing:
             if epoch not in self._packed:
                 epochs = range(epoch, min(epoch + self._span, self._last_epoch + 1))
-                drawn = self._sampler.sample_indexes(self._placement.examples, epochs)
+                drawn = self._sampler.sample_indexes(self._positives, epochs)
                 packed = self._placement.pack(drawn, ["item_index", "negative_index"], self._users, self._items, epochs)
                 self._packed |= dict.fromkeys(epochs, packed)
             return self._packed[epoch]
@@ -120,7 +126,7 @@ class LabelledRows:
     objective = CROSS_ENTROPY
 
     def __init__(self, data: TrainingData, settings: TrainingSettings):
-        placement = Placement.of(with_draw(data.split.training_rows, settings.seed), ["draw"], settings)
+        placement = place_rows(data.split.training_rows, settings)
         rows = placement.examples.selectExpr("shard", "user_id", "business_id", "label", "1 - label as other_label")
         self._shards = placement.pack(rows, ["business_id"], data.users, data.inputs.items)
 
@@ -131,6 +137,11 @@ class LabelledRows:
         self._shards.table.close()
 
 
+def place_rows(rows: DataFrame, settings: TrainingSettings) -> Placement:
+    """Give review rows, which may repeat, a ``draw`` and a shard."""
+    return Placement.of(with_draw(rows, settings.seed), ["draw"], settings)
+
+
 def require_positives(split: TimeSplit) -> None:
     if not split.users.rows:
         raise InputError("there is no positive train row; check the ratings and the positive threshold")

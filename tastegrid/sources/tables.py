@@ -1,6 +1,7 @@
 """Reads the input tables by name, and writes plain output tables.
 
-A path that ends in ``.csv``, ``.json`` or ``.jsonl`` is read as such, any other as Parquet.
+A path that ends in ``.csv``, ``.json`` or ``.jsonl`` is read as such, any other as Parquet. A quoted CSV cell may hold
+line breaks, so each CSV file is read by one task and a large export should come as a folder of parts.
 """
 
 from collections import Counter
@@ -46,7 +47,7 @@ def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
     kind = _format(source)
     reader = spark.read.format(kind)
     if kind == "csv":
-        texts = strip_column_names(reader.options(**CSV_OPTIONS, enforceSchema=False).load(source))
+        texts = strip_column_names(reader.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).load(source))
         return texts if schema is None or name in SELF_DESCRIBING else _typed(texts, schema)
     if schema is None or (kind == "parquet" and name in SELF_DESCRIBING):
         return strip_column_names(reader.load(source))

@@ -3,7 +3,9 @@
 import math
 import tempfile
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
@@ -75,6 +77,13 @@ class Sized:
         """The table as the right side of a join: broadcast while small, else merged with its hot keys split."""
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
 
+    @cached_property
+    def shared(self) -> Broadcast:
+        """The table for Python tasks, as Arrow data in the order of its first column. It is sent only once."""
+        if not self.fits_broadcast:
+            raise ValueError(f"a table of {self.bytes} bytes is too large to broadcast")
+        return self.frame.sparkSession.sparkContext.broadcast(self.frame.toArrow().sort_by(self.frame.columns[0]))
+
     def spread(self) -> DataFrame:
         """The table in enough partitions for compute-heavy work. A large table has them already."""
         spark = self.frame.sparkSession

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastegrid.model import Progress
 from tastegrid.operators.block_scan import Exclusions
 from tastegrid.operators.changes import ReviewChanges, review_versions, starting_reviews
-from tastegrid.operators.examples import Triples
+from tastegrid.operators.examples import Triples, place_rows
 from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, with_label
 from tastegrid.operators.profiles import profiles_as_of
 from tastegrid.operators.recommender import Recommender
@@ -94,7 +94,8 @@ def stream_model_updates(
             return
         progress = latest.progress if latest else Progress.of(start.model)
         passes = replace(settings, epochs=progress.epoch + settings.epochs)
-        triples = Triples(positives, sampler, store(start.inputs.users(history)), start.inputs.items, passes)
+        users = store(start.inputs.users(history))
+        triples = Triples(place_rows(positives, passes), sampler, users, start.inputs.items, passes)
         with closing(triples), RunLog(spark, folder, new_run_id(f"batch-{batch_id}")) as log:
             epochs = list(train_epochs(triples, progress, passes, log))
         first, last = epochs[0], epochs[-1]

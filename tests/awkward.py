@@ -27,8 +27,8 @@ PATHS = pa.list_(pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64()
 INT_COLUMNS = {"line_no", "epoch", "step", "batch_rows", "feature_no", "layer_no", "unit_no"}
 
 
-def write_awkward_tables(folder: Path) -> str:
-    random = Random(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> str:
+    random = Random(seed)
     reviews, businesses = _reviews(random), _businesses(random)
     tables = {
         "reviews": reviews,
