@@ -34,7 +34,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser, jobs = argparse.ArgumentParser(prog="tastegrid", description=__doc__), find_jobs()
+    parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
+    jobs = find_jobs()
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         summary = job.__doc__.partition("\n")[0].replace("%", "%%")

@@ -56,7 +56,9 @@ class _Leaders:
 
     def __init__(self, floor: np.ndarray, k: int):
         self.floor = floor.copy()
-        self._k, self._best, self._waiting = k, Matches.concat([]), []
+        self._k = k
+        self._best = Matches.concat([])
+        self._waiting = []
 
     def screen(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of a patch of scores that may count."""
@@ -71,7 +73,8 @@ class _Leaders:
 
     def settle(self) -> Matches:
         if self._waiting:
-            self._best, self._waiting = Matches.concat([self._best, *self._waiting]).best(self._k), []
+            self._best = Matches.concat([self._best, *self._waiting]).best(self._k)
+            self._waiting = []
             last = self._best.take(self._best.ranks() == self._k)
             # Later columns lose ties, so they have to reach the next tick.
             self.floor[last.rows] = (to_ticks(last.scores) + 0.499) / TICKS_PER_UNIT
@@ -90,7 +93,8 @@ def top_matches(
     In a large block, cheap upper bounds rule out nearly all pairs after the first patch, and only the rest are scored.
     """
     sketches = _bounding_sketches(queries, candidates) if len(candidates) > 2 * PATCH_COLUMNS else None
-    floor, parts = np.full(len(queries), NO_FLOOR) if floor is None else floor, []
+    floor = np.full(len(queries), NO_FLOOR) if floor is None else floor
+    parts = []
     for rows in slices(len(queries), PATCH_ROWS):
         leaders = _Leaders(floor[rows], k)
         for columns in slices(len(candidates), PATCH_COLUMNS):
@@ -132,7 +136,8 @@ def list_mask(
 
     ``applies(query, entry)`` can limit an entry to some of its owner's queries.
     """
-    first_query, end_query = np.searchsorted(owners, entry_owners), np.searchsorted(owners, entry_owners, "right")
+    first_query = np.searchsorted(owners, entry_owners)
+    end_query = np.searchsorted(owners, entry_owners, "right")
 
     def mask(scores: np.ndarray, rows: slice, columns: slice) -> None:
         start, stop = np.searchsorted(entry_owners, [owners[rows.start], owners[rows.stop - 1] + 1])

@@ -26,7 +26,8 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace ``raw`` feature values by ``vector``, a tower's inputs."""
-        mean, scale = vector_literal(self.mean), vector_literal(self.scale)
+        mean = vector_literal(self.mean)
+        scale = vector_literal(self.scale)
         vector = F.transform("raw", lambda value, place: (log_compress(value) - mean[place]) / scale[place])
         return frame.withColumn("vector", vector).drop("raw")
 

@@ -66,7 +66,9 @@ def scan_all(
         return spark.createDataFrame([], schema)
     if candidates.fits_broadcast:
         return _scan_broadcast(*_bundle(queries, exclusions), candidates, kernel, schema)
-    asking, offered, cores = store(queries), materialize(candidates.frame), spark.sparkContext.defaultParallelism
+    asking = store(queries)
+    offered = materialize(candidates.frame)
+    cores = spark.sparkContext.defaultParallelism
     across = math.ceil(candidates.rows / tile_rows(spark))
     down = max(math.ceil(asking.rows / tile_rows(spark)), math.ceil(cores / across))
     blocks = {"left_blocks": F.lit(down), "right_blocks": F.lit(across)}
@@ -84,7 +86,9 @@ def scan_cells(
     queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: StructType, exclusions: Exclusions | None = None
 ) -> DataFrame:
     """Run ``kernel`` so that every query meets the candidates with its ``cell``. Crowded cells are tiled."""
-    rows, candidate_id, tile_key = tile_rows(queries.sparkSession), candidates.columns[0], ("cell", *TILE)
+    rows = tile_rows(queries.sparkSession)
+    candidate_id = candidates.columns[0]
+    tile_key = ("cell", *TILE)
     left, right = tile_cells(materialize(queries), materialize(candidates), _key(queries), [candidate_id], rows, rows)
     left = _attach_tile_lists(left, right, tile_key, candidate_id, exclusions)
     return _scan_tiles(left, right, tile_key, candidate_id, kernel, schema)
@@ -93,7 +97,9 @@ def scan_cells(
 def _scan_broadcast(
     queries: DataFrame, exclusions: Exclusions | None, candidates: Sized, kernel: Kernel, schema: StructType
 ) -> DataFrame:
-    shared, candidate_id, arrow_schema = candidates.shared, candidates.frame.columns[0], to_arrow_schema(schema)
+    shared = candidates.shared
+    candidate_id = candidates.frame.columns[0]
+    arrow_schema = to_arrow_schema(schema)
     if exclusions:
         queries = _attach_lists(queries, exclusions, candidate_id)
 
@@ -148,7 +154,8 @@ def _bundle(queries: DataFrame, exclusions: Exclusions | None) -> tuple[DataFram
     """Nest the queries of an owner as the ``members`` of a few bounded rows, if owners are shared."""
     if not exclusions or not exclusions.shared:
         return queries, exclusions
-    queries, owner = materialize(queries), [*exclusions.owner, "piece"]
+    queries = materialize(queries)
+    owner = [*exclusions.owner, "piece"]
     hot = hot_groups(queries, exclusions.owner, math.ceil(block_rows(queries.sparkSession) / BUNDLES_PER_BLOCK))
     members = F.collect_list(F.struct(*queries.drop(*owner).columns)).alias("members")
     bundles = assign_pieces(queries, hot, _key(queries)).repartition(*owner).groupBy(*owner).agg(members)
@@ -170,7 +177,8 @@ def _unpack(table: pa.Table, candidate_ids: pa.ChunkedArray) -> tuple[Block, lis
     columns = positions(entries["id"], candidate_ids)
     if "since" not in entries.column_names:
         return Block.of(queries), [list_mask(owners, entry_owners, columns)]
-    since, as_of = entries["since"].to_numpy(), queries["as_of"].to_numpy()
+    since = entries["since"].to_numpy()
+    as_of = queries["as_of"].to_numpy()
     return Block.of(queries), [list_mask(owners, entry_owners, columns, lambda row, entry: since[entry] < as_of[row])]
 
 

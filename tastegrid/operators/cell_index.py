@@ -53,12 +53,16 @@ class Router(NamedTuple):
 
     def search(self, queries: Block, candidates: Block, k: int, _: list[Mask]) -> Matches:
         """Search those cells of a block that each query probes. Its best cell sets the floor for the others."""
-        cells, lists = candidates.rows["cluster_no"].to_numpy(), []
-        members, floor = _group(np.arange(len(cells)), cells), np.full(len(queries.matrix), NO_FLOOR)
+        cells = candidates.rows["cluster_no"].to_numpy()
+        lists = []
+        members = _group(np.arange(len(cells)), cells)
+        floor = np.full(len(queries.matrix), NO_FLOOR)
         for some in slices(len(queries.matrix), ROUTED_ROWS):
             rows, probed = self.route(queries.matrix[some])
             present = np.isin(probed, list(members))
-            rows, probed, best = rows[present] + some.start, probed[present], Matches.concat([])
+            rows = rows[present] + some.start
+            probed = probed[present]
+            best = Matches.concat([])
             first = np.diff(rows, prepend=-1) > 0
             for visits in (first, ~first):
                 parts = [best]
@@ -77,7 +81,8 @@ def approximate_top_k(queries: DataFrame, candidates: Sized, k: int, seed: int,
     """As ``top_k`` for two (id, ``vector``) tables. Scores are exact, but some of the best candidates are missed."""
     if not candidates.rows:
         return top_k(queries, candidates, k)
-    queries, vectors = materialize(queries), materialize(candidates.frame)
+    queries = materialize(queries)
+    vectors = materialize(candidates.frame)
     centres = sample_centres(vectors, min(MAX_CELLS, math.ceil(math.sqrt(candidates.rows) / 2)), seed)
     assigned = assign_clusters(vectors, Clusters(centres, centres)).drop("squared_distance")
     placed = replace(candidates, frame=materialize(assigned))
@@ -95,7 +100,8 @@ def approximate_top_k(queries: DataFrame, candidates: Sized, k: int, seed: int,
 def _calibrate(router: Router, queries: DataFrame, placed: Sized, recall: float, seed: int) -> Router:
     key = queries.columns[0]
     sample = materialize(small_sample(queries, key, CALIBRATION_QUERIES, seed))
-    asked, truth = sample.toArrow(), top_k(sample, placed, router.k).toArrow()
+    asked = sample.toArrow()
+    truth = top_k(sample, placed, router.k).toArrow()
     if not len(truth):
         return router
     places = np.argsort(router.preference(to_matrix(asked["vector"])), axis=1)

@@ -49,7 +49,8 @@ def k_means(vectors: DataFrame, k: int, seed: int) -> Clusters:
     partitions = vectors.rdd.getNumPartitions()
     sums, counts, _ = _pass(vectors, partitions, anchors, anchors)
     for _ in range(MAX_PASSES):
-        centres, complete = _means(sums, counts, sample), counts.all()
+        centres = _means(sums, counts, sample)
+        complete = counts.all()
         sums, counts, moved = _pass(vectors, partitions, centres, anchors)
         if complete and moved <= SETTLED_SHARE * counts.sum():
             return Clusters(anchors, centres)
@@ -80,7 +81,9 @@ def _pass(vectors: DataFrame, partitions: int, centres: np.ndarray, previous: np
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-        sums, counts, moved = np.zeros_like(now), np.zeros(len(now), np.int64), 0
+        sums = np.zeros_like(now)
+        counts = np.zeros(len(now), np.int64)
+        moved = 0
         for batch in batches:
             points = to_matrix(batch["vector"])
             cluster = _nearest(points, now)
@@ -116,7 +119,8 @@ def _fit_sample(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
 
 def _means(sums: np.ndarray, counts: np.ndarray, sample: np.ndarray) -> np.ndarray:
     """Each cluster's mean. An empty cluster restarts from one of the sample points that are served worst."""
-    centres, empty = sums / np.maximum(counts, 1)[:, None], counts == 0
+    centres = sums / np.maximum(counts, 1)[:, None]
+    empty = counts == 0
     if empty.any():
         used = centres[~empty]
         gaps = ((sample - used[_nearest(sample, used)]) ** 2).sum(axis=1)

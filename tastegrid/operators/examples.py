@@ -97,7 +97,8 @@ class Triples:
         settings: TrainingSettings,
     ):
         indexed = positives.examples.join(sampler.index.lookup, "business_id")
-        self._placement, self._positives = positives, indexed.select("shard", "user_id", "item_index", "draw")
+        self._placement = positives
+        self._positives = indexed.select("shard", "user_id", "item_index", "draw")
         by_index = items.frame.join(sampler.index.lookup, "business_id").select("item_index", "vector")
         self._items = replace(items, frame=by_index)
         self._sampler, self._users, self._last_epoch = sampler, users, settings.epochs

@@ -40,7 +40,8 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
         for term in (f"{side}_positives", f"{side}_reviews - {side}_positives as {side}_negatives")
     ]
     pairs = split.of_profiled_users(split.pairs).selectExpr("user_id", "business_id", *counts)
-    placement, users = Placement.of(pairs, ["business_id"], settings), store(start.inputs.users(split.train))
+    placement = Placement.of(pairs, ["business_id"], settings)
+    users = store(start.inputs.users(split.train))
     shards = placement.pack(placement.examples, ["business_id"], users, start.inputs.items, dtype=np.float64)
     progress = Progress.of(start.model, np.float64)
     with closing(shards.table):
@@ -54,7 +55,8 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
 
 def _scan(shards: Shards, model: Model) -> list[np.ndarray]:
     """The summed train gradient, and the summed loss and row count of each period."""
-    shared, shape = share(shards.frame.sparkSession, model.weights), model.shape
+    shared = share(shards.frame.sparkSession, model.weights)
+    shape = model.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (weights,) = shared.value

@@ -28,7 +28,8 @@ def top_k_nearby(users: DataFrame, items: DataFrame, reach_m: float, k: int, exc
     ``users`` are ``last_liked_places`` with a ``vector``; ``items`` have an id, coordinates and a ``vector``. A user
     stays in the grid cell of their anchor and an item goes to every cell that it is in reach of.
     """
-    size, rise = REACHES_PER_CELL * latitude_reach(reach_m), latitude_reach(reach_m)
+    size = REACHES_PER_CELL * latitude_reach(reach_m)
+    rise = latitude_reach(reach_m)
 
     def index(degrees: str) -> str:
         return f"floor(({degrees}) / {size!r}D)"

@@ -45,7 +45,8 @@ def time_quantiles(frame: DataFrame, column: str, shares: Sequence[Share]) -> li
         searches |= {rank: _narrow(search, bins) for rank, search in unsettled.items()}
 
     def interpolate(place: Fraction) -> Fraction:
-        below, above = searches[math.floor(place)].low, searches[math.ceil(place)].low
+        below = searches[math.floor(place)].low
+        above = searches[math.ceil(place)].low
         return below + (place % 1) * (above - below)
 
     return [interpolate(place) for place in places]

@@ -14,6 +14,7 @@ from tastegrid.operators.profiles import mean_profiles
 from tastegrid.operators.retrieval import search_through, top_k
 from tastegrid.settings import K
 from tastegrid.sources.artifacts import export_artifacts
+from tastegrid.sources.tables import write_table
 from tastegrid.sources.workspace import Sized, measure, store
 
 USER = ("user_id",)
@@ -87,7 +88,9 @@ class Recommender:
 
     def export(self, folder: str) -> "Recommender":
         """Write the artifact folder, and return a recommender that uses its stored embeddings."""
-        return replace(self, saved_embeddings=export_artifacts(self.model, self.item_embeddings.frame, folder))
+        users = None if self.learnt_users is None else write_table(self.learnt_users, folder, "user_embeddings")
+        items = export_artifacts(self.model, self.item_embeddings.frame, folder)
+        return replace(self, saved_embeddings=items, learnt_users=users)
 
     def score(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """Add ``score`` to the pairs whose user has a profile in ``history`` and whose item is in the catalogue."""

@@ -54,7 +54,8 @@ def top_k(
     search: Search = exact_search,
 ) -> DataFrame:
     """The query's columns, ``rank``, the candidate's columns and ``score`` for each query's ``k`` best candidates."""
-    asking, offered = queries.drop("vector"), candidates.frame.drop("vector")
+    asking = queries.drop("vector")
+    offered = candidates.frame.drop("vector")
     found = scan_all(queries, candidates, *_listing(asking, offered, k, search), exclusions)
     return found if candidates.fits_broadcast else keep_best(found, asking.columns, offered.columns[0], k)
 
@@ -70,7 +71,8 @@ def top_k_in_cells(
 
     One of the two sides may list a row under several cells.
     """
-    asking, offered = queries.drop("vector", "cell"), candidates.drop("vector", "cell")
+    asking = queries.drop("vector", "cell")
+    offered = candidates.drop("vector", "cell")
     found = scan_cells(queries, candidates, *_listing(asking, offered, k, search), exclusions)
     return keep_best(found, asking.columns, offered.columns[0], k)
 
@@ -119,7 +121,8 @@ def rank_targets(targets: DataFrame, candidates: Sized, exclusions: Exclusions |
 
     def kernel(asking: Block, offered: Block, masks: list[Mask]) -> list:
         wanted, ids = asking.rows[key], offered.rows[key]
-        places, itself = np.searchsorted(ids.to_numpy(), wanted.to_numpy()), _hide_own(wanted, ids)
+        places = np.searchsorted(ids.to_numpy(), wanted.to_numpy())
+        itself = _hide_own(wanted, ids)
         ahead = count_ahead(asking.matrix, offered.matrix, asking.rows["score"].to_numpy(), places, [*masks, itself])
         return [*asking.rows.select(names).columns, ahead]
 
@@ -142,7 +145,8 @@ def _listing(asking: DataFrame, offered: DataFrame, k: int, search: Search) -> t
             found.scores,
         ]
 
-    rank, score = StructField("rank", IntegerType()), StructField("score", DoubleType())
+    rank = StructField("rank", IntegerType())
+    score = StructField("score", DoubleType())
     return kernel, StructType([*asking.schema, rank, *offered.schema, score])
 
 

@@ -37,7 +37,8 @@ def salted_join(facts: DataFrame, table: Sized, keys: Sequence[str], how: str =
     if table.fits_broadcast:
         return facts.join(table.lookup, list(keys), how)
     hot = hot_groups(facts, keys, block_rows(facts.sparkSession))
-    salted, repeated = assign_pieces(facts, hot, facts.columns), repeat_for_pieces(table.frame, hot)
+    salted = assign_pieces(facts, hot, facts.columns)
+    repeated = repeat_for_pieces(table.frame, hot)
     return salted.join(repeated.hint("merge"), [*keys, "piece"], how).drop("piece")
 
 

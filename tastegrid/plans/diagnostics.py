@@ -25,13 +25,19 @@ PERIODS = ("train", "test")
 
 
 def roc_auc(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
-    """Measure exactly how well the scores separate liked from other reviews, in each period."""
+    """Measure exactly how well the scores separate liked from other reviews, in each period.
+
+    Returns ``positives``, ``negatives`` and ``auc`` per ``split``. The AUC is null with only one class.
+    """
     report = exact_auc(_scored_periods(spark, data, model_dir), ["split"])
     return with_every_group(report, "split", PERIODS, counts=["positives", "negatives"])
 
 
 def bce_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
-    """Measure the mean binary cross-entropy of the reviews in each period."""
+    """Measure the mean binary cross-entropy of the reviews in each period.
+
+    Returns ``examples``, ``positives`` and ``loss`` per ``split``.
+    """
     total = F.sum(cross_entropy(F.col("score"), F.col("positives"), F.col("negatives")))
     examples = F.expr("sum(positives + negatives)")
     report = (
@@ -43,7 +49,10 @@ def bce_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None)
 
 
 def bpr_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Measure the mean pairwise loss of each period's positives, each against one negative drawn as in training."""
+    """Measure the mean pairwise loss of each period's positives, each against one negative drawn as in training.
+
+    Returns ``triples`` and ``loss`` per ``split``.
+    """
     inputs = Inputs(spark, data)
     recommender, split = inputs.under_test(model_dir)
     sampler = NegativeSampler.build(split.train, store(index_items(inputs.items)))
@@ -57,7 +66,10 @@ def bpr_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None,
 
 
 def approx_monthly_auc(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
-    """Track the AUC month by month from quantile sketches of the scores, to within 0.003."""
+    """Track the AUC month by month from quantile sketches of the scores, to within 0.003.
+
+    Returns the exact ``positives`` and ``negatives`` and the estimated ``auc`` per ``review_month``.
+    """
     recommender, split = Inputs(spark, data).under_test(model_dir)
     month = F.date_format(utc_date(F.col("review_date")), "yyyy-MM").alias("review_month")
     scored = recommender.score(split.rows.select("user_id", "business_id", "label", month), split.train)
@@ -67,7 +79,8 @@ def approx_monthly_auc(spark: SparkSession, data: Tables, *, model_dir: str | No
 def layer_ablation(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
     """Blind the model to each map layer in turn, and report its test AUC and how far its scores move.
 
-    The layer 'none' is the model as it is. All variants share one join and one pass.
+    The layer 'none' is the model as it is. All variants share one join and one pass. Returns ``auc`` and
+    ``score_shift``, the mean absolute change of a score, per ``layer``.
     """
     recommender, split = Inputs(spark, data).under_test(model_dir)
     layers: dict[str, list[str]] = {"none": []}
@@ -94,7 +107,11 @@ def training_log(spark: SparkSession, data: Tables, *, output_dir: str | None =
 
 
 def early_stopping_epoch(spark: SparkSession, data: Tables, *, patience: int = PATIENCE) -> DataFrame:
-    """Find where each recorded run's validation loss stopped improving, and which epoch's weights to keep."""
+    """Find where each recorded run's validation loss stopped improving, and which epoch's weights to keep.
+
+    A run stops after ``patience`` epochs without a new low. Returns one row per ``run_id``: ``stop_epoch``,
+    ``best_epoch``, ``best_loss``, and whether it ``converged`` before its records end.
+    """
     records = read_table(spark, data, "batch_losses")
     stops = stopping_points(distinct_batches(records), patience)
     return records.select("run_id").distinct().join(stops, "run_id", "left").fillna(False, ["converged"])

@@ -30,7 +30,10 @@ DATE_SKETCH_ACCURACY = 10_000
 
 
 def temporal_split(spark: SparkSession, data: Tables) -> DataFrame:
-    """Label the reviews and split them at the exact 0.8 quantile of their dates. Equal dates stay together."""
+    """Label the reviews and split them at the exact 0.8 quantile of their dates. Equal dates stay together.
+
+    Returns each review's ids, ``review_date``, ``label`` and ``split``, which is 'train' or 'test'.
+    """
     return Inputs(spark, data).split(review_ids=True).rows
 
 
@@ -40,15 +43,21 @@ def attach_item_features(spark: SparkSession, data: Tables) -> DataFrame:
     This flat table is for exploration and for other kinds of model. The towers' own training never builds it.
     """
     inputs = Inputs(spark, data)
-    catalog, labelled = inputs.detected_catalog(), with_label(inputs.interactions, inputs.rules.positive_threshold)
+    catalog = inputs.detected_catalog()
+    labelled = with_label(inputs.interactions, inputs.rules.positive_threshold)
     cells = (f"raw[{place}] as {quoted(name)}" for place, name in enumerate(catalog.features))
     return attach_features(labelled.where("user_id is not null"), catalog).selectExpr(*labelled.columns, *cells)
 
 
 def split_summary(spark: SparkSession, data: Tables) -> DataFrame:
-    """Report the cutoff and the size of everything that training and evaluation will see, in one row."""
+    """Report the cutoff and the size of everything that training and evaluation will see, in one row.
+
+    ``profile_users`` have a positive train row, ``training_rows`` are all their train rows, and ``label_classes`` says
+    whether those hold both labels.
+    """
     inputs = Inputs(spark, data)
-    split, census = inputs.split(), column_census(inputs.item_table)
+    split = inputs.split()
+    census = column_census(inputs.item_table)
     return _split_sizes(split).select(
         as_timestamp(split.cutoff).alias("cutoff"),
         "*",
@@ -61,7 +70,10 @@ def split_summary(spark: SparkSession, data: Tables) -> DataFrame:
 def approx_time_cutoff(
     spark: SparkSession, data: Tables, *, percents: Sequence[int] = (50, 60, 70, 80, 90)
 ) -> DataFrame:
-    """Estimate several cutoffs in one pass from a quantile sketch. Each is off by at most 0.01% of the rows."""
+    """Estimate several cutoffs in one pass from a quantile sketch. Each is off by at most 0.01% of the rows.
+
+    Returns ``row_count`` and ``cutoff`` per ``train_percent``.
+    """
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     sketch = Inputs(spark, data).labelled.selectExpr(
         "count(review_date) as row_count",
@@ -76,7 +88,8 @@ def label_threshold_sweep(
 ) -> DataFrame:
     """Show how many positives, users and liked items each threshold on the centred rating leaves, over all dates.
 
-    A user or item has a positive exactly if its best rating is one, so one aggregation serves all thresholds.
+    A user or item has a positive exactly if its best rating is one, so one aggregation serves all thresholds. Returns
+    one row per ``threshold``: ``positives``, ``negatives``, ``users``, ``liked_items`` and ``users_without_profile``.
     """
     rows = Inputs(spark, data).labelled.withColumn("value", F.col("centered_rating"))
     best = rows.groupingSets([["user_id"], ["business_id"], ["value"]], "user_id", "business_id", "value").agg(
@@ -101,7 +114,8 @@ def label_threshold_sweep(
 def validate_training_inputs(spark: SparkSession, data: Tables) -> DataFrame:
     """Count what training would drop, and flag what would stop it, before a run is paid for.
 
-    Raises if a needed review column is missing, a feature is named like a review column, or an item id repeats.
+    Raises if a needed review column is missing, a feature is named like a review column, or an item id repeats. Returns
+    one row per ``check_name`` with its ``amount``. ``passed`` is false where training needs something and has none.
     """
     inputs = Inputs(spark, data)
     flagged = inputs.interactions.join(inputs.items.withColumn("listed", F.lit(True)), "business_id", "left")
@@ -123,20 +137,30 @@ def validate_training_inputs(spark: SparkSession, data: Tables) -> DataFrame:
 def stratified_split(
     spark: SparkSession, data: Tables, *, test_share: float = MONITOR_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Split the train rows of users with a profile at random, with exact sizes and the label shares kept."""
+    """Split the train rows of users with a profile at random, with exact sizes and the label shares kept.
+
+    Returns each row's ids, ``label`` and ``side``. The 'test' side is what training monitors its AUC on.
+    """
     return split_by_label(Inputs(spark, data).split(review_ids=True).training_rows, test_share, seed)
 
 
 def user_item_sets(spark: SparkSession, data: Tables) -> DataFrame:
-    """Flag the items that each user has seen or liked in the train period, and liked in the test period."""
+    """Flag the items that each user has seen or liked in the train period, and liked in the test period.
+
+    Returns ``seen``, ``liked`` and ``truth`` for each user and item that is in one of those sets.
+    """
     flags = ("train_reviews > 0 as seen", "train_positives > 0 as liked", "test_positives > 0 as truth")
     return Inputs(spark, data).split().pairs.selectExpr("user_id", "business_id", *flags).where("seen or truth")
 
 
 def user_profiles(spark: SparkSession, data: Tables) -> DataFrame:
-    """Describe each user by the mean raw features of their positive train reviews. Raises if there are none."""
+    """Describe each user by the mean raw features of their positive train reviews. Raises if there are none.
+
+    Returns one row per ``user_id`` and ``feature``: the number of ``positives`` and their mean ``value``.
+    """
     inputs = Inputs(spark, data)
-    split, catalog = inputs.split(), Catalog.detect(inputs.item_table)
+    split = inputs.split()
+    catalog = Catalog.detect(inputs.item_table)
     require_positives(split)
     cells = one_row_per_feature(mean_profiles(split.train, catalog), "raw", catalog.features)
     return cells.select("user_id", "feature", "positives", "value")
@@ -145,22 +169,30 @@ def user_profiles(spark: SparkSession, data: Tables) -> DataFrame:
 def fit_scaler(spark: SparkSession, data: Tables, *, output_dir: str | None = None) -> DataFrame:
     """Fit each log-compressed feature's mean and scale over the train reviews of users with a profile.
 
-    Writes ``model_features`` and ``feature_names.json``.
+    Writes ``model_features`` and ``feature_names.json``. Returns the stored scaler: ``feature``, ``feature_no``,
+    ``row_count``, ``mean``, and ``scale``, the population deviation or 1 for a constant.
     """
-    folder, prepared = output_folder(spark, output_dir, "scaler"), Inputs(spark, data).training_data()
+    folder = output_folder(spark, output_dir, "scaler")
+    prepared = Inputs(spark, data).training_data()
     save_feature_names(spark, prepared.inputs.scaler.features, folder)
     stored = save_scaler(spark, prepared.inputs.scaler, folder)
     return stored.selectExpr("feature", "feature_no", f"{prepared.fitted_rows}L as row_count", "mean", "scale")
 
 
 def item_vectors(spark: SparkSession, data: Tables) -> DataFrame:
-    """Clean, log-compress and standardise the features of every catalogue item, reviewed or not."""
+    """Clean, log-compress and standardise the features of every catalogue item, reviewed or not.
+
+    Returns one ``value`` per ``business_id`` and ``feature``: the inputs of the item tower.
+    """
     space = Inputs(spark, data).training_data().inputs
     return one_row_per_feature(space.items.frame, "vector", space.scaler.features)
 
 
 def user_vectors(spark: SparkSession, data: Tables) -> DataFrame:
-    """Put the train profiles on the items' scale, as inputs of the user tower."""
+    """Put the train profiles on the items' scale, as inputs of the user tower.
+
+    Returns one ``value`` per ``user_id`` and ``feature``. Averaging comes before clipping and the logarithm.
+    """
     prepared = Inputs(spark, data).training_data()
     return one_row_per_feature(prepared.inputs.users(prepared.split.train), "vector", prepared.inputs.scaler.features)
 
@@ -170,7 +202,8 @@ def training_matrix(spark: SparkSession, data: Tables, *, output_dir: str | None
 
     Returns the rows with the vectors' lengths and inner product. Raises if there is no such row.
     """
-    folder, prepared = output_folder(spark, output_dir, "examples"), Inputs(spark, data).training_data(review_ids=True)
+    folder = output_folder(spark, output_dir, "examples")
+    prepared = Inputs(spark, data).training_data(review_ids=True)
     examples = prepared.with_vectors(prepared.split.side("train"), {"business_id": "item_vector"})
     measures = {
         "user_norm": norm("user_vector"),
@@ -181,7 +214,10 @@ def training_matrix(spark: SparkSession, data: Tables, *, output_dir: str | None
 
 
 def index_catalog(spark: SparkSession, data: Tables) -> DataFrame:
-    """Number the catalogue from 0 in id order, for sampling and matrix lookups."""
+    """Number the catalogue from 0 in id order, for sampling and matrix lookups.
+
+    Returns ``business_id`` and ``item_index``, without gaps.
+    """
     return index_items(Inputs(spark, data).items)
 
 
@@ -190,7 +226,8 @@ def sample_training_triples(
 ) -> DataFrame:
     """Draw, for every epoch and positive train row, a negative item among those its user has not liked.
 
-    These are the triples that training sees. ``with_vectors`` adds the scaled vectors of all three members.
+    These are the triples that training sees. ``with_vectors`` adds the scaled vectors of all three members. Returns
+    ``epoch``, ``review_id``, ``user_id``, ``positive_id`` and ``negative_id``. A user who liked every item has no rows.
     """
     inputs = Inputs(spark, data)
     split = inputs.split(review_ids=True)
@@ -220,7 +257,10 @@ def export_training_triples(
 def shuffle_batches(
     spark: SparkSession, data: Tables, *, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Put the positive train rows into a fresh random order for every epoch and cut them into batches."""
+    """Put the positive train rows into a fresh random order for every epoch and cut them into batches.
+
+    Returns each ``review_id`` with its ``epoch``, ``batch_no`` and ``slot_no``.
+    """
     split = Inputs(spark, data).split(review_ids=True)
     rows = split.positives().select("review_id")
     return shuffle_into_batches(rows, range(1, epochs + 1), batch_size, seed)

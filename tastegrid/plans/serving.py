@@ -32,7 +32,11 @@ WALKING_DISTANCE_M = 500.0
 def export_item_embeddings(
     spark: SparkSession, data: Tables, *, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Embed the whole catalogue and publish it with the model as an artifact folder that serving can load."""
+    """Embed the whole catalogue and publish it with the model as an artifact folder that serving can load.
+
+    Returns one ``value`` per ``business_id`` and ``dim``, as stored. Raises if the catalogue lacks one of the model's
+    features.
+    """
     recommender = Inputs(spark, data).recommender(model_dir, reuse_embeddings=False)
     return one_row_per_dimension(recommender.export(output_folder(spark, output_dir, "model")).saved_embeddings)
 
@@ -40,7 +44,10 @@ def export_item_embeddings(
 def embed_users(
     spark: SparkSession, data: Tables, *, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Embed every user's current profile. Writes ``user_embeddings``."""
+    """Embed every user's current profile. Writes ``user_embeddings``.
+
+    Returns one ``value`` per ``user_id`` and ``dim``, as stored.
+    """
     inputs = Inputs(spark, data)
     embeddings = inputs.recommender(model_dir).user_embeddings(inputs.positives)
     return one_row_per_dimension(write_table(embeddings, output_folder(spark, output_dir, "users"), "user_embeddings"))
@@ -51,7 +58,8 @@ def recommend_all_users(
 ) -> DataFrame:
     """Find the ``k`` best restaurants for every user with a profile, reviewed ones included.
 
-    Writes ``recommendations``.
+    Writes ``recommendations``. Returns ``user_id``, ``rank``, ``business_id`` and ``score``. Raises if the catalogue
+    lacks one of the model's features.
     """
     inputs = Inputs(spark, data)
     lists = inputs.recommender(model_dir).recommend(inputs.positives, k)
@@ -78,7 +86,11 @@ def recommend_one_user(
 
 
 def recommend_unseen(spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K) -> DataFrame:
-    """Find the ``k`` best restaurants that each user has never reviewed."""
+    """Find the ``k`` best restaurants that each user has never reviewed.
+
+    Reviewed restaurants are ruled out before the choice, whatever their rating. The columns are those of
+    ``recommend_all_users``.
+    """
     recommender, history = Inputs(spark, data).in_service(model_dir)
     return recommender.recommend(history, k, unseen=True)
 
@@ -86,7 +98,11 @@ def recommend_unseen(spark: SparkSession, data: Tables, *, model_dir: str | None
 def recommend_nearby(
     spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K, reach_m: float = WALKING_DISTANCE_M
 ) -> DataFrame:
-    """Find the best unreviewed restaurants within walking distance of the one that each user liked last."""
+    """Find the best unreviewed restaurants within walking distance of the one that each user liked last.
+
+    Each row also has that restaurant's ``anchor_id`` and the ``distance_m`` from it. A user needs a dated like of a
+    restaurant with usable coordinates.
+    """
     inputs = Inputs(spark, data)
     listed = located(inputs.table("businesses")).join(inputs.items, "business_id", "left_semi")
     places = store(listed.select("business_id", "latitude", "longitude"))
@@ -111,20 +127,30 @@ def approx_top_k(
 
 
 def content_baseline_top_k(spark: SparkSession, data: Tables, *, k: int = K) -> DataFrame:
-    """Recommend without a model: the unseen restaurants whose scaled features best match each train profile."""
+    """Recommend without a model: the unseen restaurants whose scaled features best match each train profile.
+
+    This is the bar that a trained model has to clear. The columns are those of ``recommend_all_users``.
+    """
     prepared = Inputs(spark, data).training_data()
     return prepared.inputs.recommend(prepared.split.train, k)
 
 
 def score_pairs(spark: SparkSession, data: Tables, *, model_dir: str | None = None) -> DataFrame:
-    """Score every reviewed pair of both periods against its user's train profile, and give it a probability."""
+    """Score every reviewed pair of both periods against its user's train profile, and give it a probability.
+
+    Returns ``user_id``, ``business_id``, ``score`` and ``probability``, the score's sigmoid.
+    """
     recommender, split = Inputs(spark, data).under_test(model_dir)
     scored = recommender.score(split.pairs.select("user_id", "business_id"), split.train)
     return scored.withColumn("probability", sigmoid(F.col("score")))
 
 
 def rerank_served_lists(spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K) -> DataFrame:
-    """Reorder other rankers' lists by the model's score, considering every catalogue item in them."""
+    """Reorder other rankers' lists by the model's score, considering every catalogue item in them.
+
+    Returns ``list_id``, ``rank``, ``business_id``, ``original_rank`` and ``score``. Lists whose user has no profile are
+    left out.
+    """
     inputs = Inputs(spark, data)
     entries = distinct_entries(inputs.table("served_lists").select("list_id", "user_id", "business_ids"))
     scored = inputs.recommender(model_dir).score(entries, inputs.positives)
@@ -133,19 +159,28 @@ def rerank_served_lists(spark: SparkSession, data: Tables, *, model_dir: str | N
 
 
 def dedupe_recommendations(spark: SparkSession, data: Tables, *, k: int = K) -> DataFrame:
-    """Clean other rankers' lists: drop nulls and repeats, keep the order, and cut to ``k``."""
+    """Clean other rankers' lists: drop nulls and repeats, keep the order, and cut to ``k``.
+
+    Returns ``list_id``, ``rank``, ``business_id``, and ``original_rank``, the entry's place as it was served.
+    """
     return list_entries(read_table(spark, data, "served_lists").select("list_id", "business_ids").distinct(), k)
 
 
 def similar_restaurants(spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K) -> DataFrame:
-    """List for every restaurant the ``k`` others whose embeddings have the largest inner product with its own."""
+    """List for every restaurant the ``k`` others whose embeddings have the largest inner product with its own.
+
+    Returns ``business_id``, ``rank``, ``similar_id`` and ``score``.
+    """
     return top_k_among_others(Inputs(spark, data).recommender(model_dir).item_embeddings, "similar_id", k)
 
 
 def audience_for_new_restaurants(
     spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K
 ) -> DataFrame:
-    """Find the ``k`` best users for every restaurant that nobody has reviewed, which content features make possible."""
+    """Find the ``k`` best users for every restaurant that nobody has reviewed, which content features make possible.
+
+    Returns ``business_id``, ``rank``, ``user_id`` and ``score``.
+    """
     inputs = Inputs(spark, data)
     recommender = inputs.recommender(model_dir)
     reviewed = inputs.interactions.where("user_id is not null").select("business_id").distinct()
@@ -156,7 +191,8 @@ def audience_for_new_restaurants(
 def vector_top_k(spark: SparkSession, data: Tables, *, width: int = 64, k: int = K) -> DataFrame:
     """Match ready-made embeddings from any model with each other, exactly.
 
-    Only vectors of ``width`` finite elements take part.
+    Only vectors of ``width`` finite elements take part. Returns ``query_id``, ``rank``, ``match_id`` and ``score``. No
+    vector is matched with itself.
     """
     vectors = spread_if_small(read_table(spark, data, "embeddings")).selectExpr(
         "vec_id as query_id", "cast(embedding as array<double>) as vector"
@@ -176,7 +212,8 @@ def cluster_item_embeddings(
 ) -> DataFrame:
     """Group the restaurants into neighbourhood types by k-means on their embeddings.
 
-    Writes ``cluster_centres`` and ``cluster_assignments``.
+    Writes ``cluster_centres`` and ``cluster_assignments``. Returns each ``business_id`` with its ``cluster_no`` and its
+    ``squared_distance`` to that cluster's mean.
     """
     folder = output_folder(spark, output_dir, "clusters")
     embeddings = materialize(Inputs(spark, data).recommender(model_dir).item_embeddings.frame)

@@ -33,8 +33,8 @@ FEATURE_NAMES_SCHEMA = "feature_no int, feature string"
 
 
 def save_feature_names(spark: SparkSession, features: Sequence[str], folder: str) -> None:
-    names = local_table(spark, list(enumerate(features)), FEATURE_NAMES_SCHEMA)
-    names.write.json(f"{folder}/feature_names.json", mode="overwrite")
+    with files.replacing(spark, f"{folder}/feature_names.json") as draft:
+        local_table(spark, list(enumerate(features)), FEATURE_NAMES_SCHEMA).write.json(draft)
 
 
 def load_feature_names(spark: SparkSession, folder: str) -> tuple[str, ...]:

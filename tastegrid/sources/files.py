@@ -1,10 +1,15 @@
 """Small marker files and folders, on whatever file system the cluster's Hadoop settings reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -24,15 +29,14 @@ def file_size(spark: SparkSession, uri: str) -> int:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all."""
-    system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    _move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,6 +60,38 @@ class OwnFolder:
         self._system.delete(self._location, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str, by_partition: bool = False) -> Iterator[str]:
+    """Yield a fresh folder that takes the place of ``path`` once the block has filled it.
+
+    What was at ``path`` stays readable until then and is kept afterwards, under ``_replaced`` beside it. With
+    ``by_partition``, only the partitions that the block wrote are replaced.
+    """
+    parent, _, name = path.rpartition("/")
+    draft = OwnFolder(spark, parent, f"_draft-{name}")
+    kept = f"{parent}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}/{name}"
+    try:
+        yield draft.path
+        for part in _subfolders(spark, draft.path) if by_partition and exists(spark, path) else [""]:
+            if exists(spark, f"{path}/{part}"):
+                _move(spark, f"{path}/{part}", f"{kept}/{part}")
+            _move(spark, f"{draft.path}/{part}", f"{path}/{part}")
+    finally:
+        draft.remove()
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    system, location = _resolve(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(location) if status.isDirectory()]
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

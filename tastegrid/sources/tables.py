@@ -99,14 +99,16 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``<folder>/<name>.parquet`` in place of an earlier run's, and return the rows as stored."""
     path = table_path(folder, name)
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with files.replacing(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>.csv`` with a header in every part, and return the rows as stored. No text is null."""
     path = f"{folder}/{name}.csv"
-    frame.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    with files.replacing(frame.sparkSession, path) as draft:
+        frame.write.options(**CSV_OPTIONS).csv(draft)
     return frame.sparkSession.read.schema(frame.schema).options(**CSV_OPTIONS, multiLine=True).csv(path).fillna("")
 
 

@@ -24,7 +24,8 @@ def stream_interactions(
 ) -> DataFrame:
     """Keep ``interactions`` at the newest version of each review in the feed, counting its deliveries.
 
-    Unreadable lines collect in ``rejected_review_lines``.
+    Unreadable lines collect in ``rejected_review_lines``. Returns one row per ``review_id``: its newest ``line_id``,
+    that line's values, and ``deliveries``.
     """
     folder = output_folder(spark, output_dir, "interactions")
     table = KeyedTable(spark, f"{folder}/interactions", ["review_id"])
@@ -46,10 +47,13 @@ def stream_user_profiles(
     """Keep ``profiles`` current while reviews arrive and are edited, starting from the dump.
 
     A batch rebuilds the profiles of the users it affects from their current reviews. An edit thereby takes back exactly
-    what the review had added, and a user who loses their last positive is deleted.
+    what the review had added, and a user who loses their last positive is deleted. Returns one row per ``user_id`` and
+    ``feature``: the number of ``positives`` and their mean ``value``.
     """
-    folder, inputs = output_folder(spark, output_dir, "profiles"), Inputs(spark, data)
-    catalog, threshold = Catalog.detect(inputs.item_table), inputs.rules.positive_threshold
+    folder = output_folder(spark, output_dir, "profiles")
+    inputs = Inputs(spark, data)
+    catalog = Catalog.detect(inputs.item_table)
+    threshold = inputs.rules.positive_threshold
     reviews = KeyedTable(spark, f"{folder}/reviews", ["review_id"])
     profiles = KeyedTable(spark, f"{folder}/profiles", ["user_id"])
     if not reviews.exists():
@@ -72,7 +76,10 @@ def stream_user_profiles(
 def stream_geo_features(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, runner: Runner = Runner()
 ) -> DataFrame:
-    """Measure the surroundings of each arriving restaurant record on the map, and add them to ``geo_features``."""
+    """Measure the surroundings of each arriving restaurant record on the map, and add them to ``geo_features``.
+
+    Returns ``feature_count`` and ``extent``, in metres or square metres, per ``line_id``, ``layer`` and ``radius_m``.
+    """
     folder = output_folder(spark, output_dir, "geo-features")
     table = KeyedTable(spark, f"{folder}/geo_features", ["line_id"])
     features = materialize(sound_features(read_table(spark, data, "map_features")))

@@ -31,10 +31,13 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Score arriving reviews against the dump's profiles, and track calibration and loss by day of arrival.
 
-    ``daily_metrics`` holds sums, so late lines simply add to their day.
+    ``daily_metrics`` holds sums, so late lines simply add to their day. Returns one row per ``received_day``:
+    ``lines``, how many were ``scored``, their ``positives``, ``mean_probability`` and ``loss``.
     """
-    folder, inputs = output_folder(spark, output_dir, "model-monitor"), Inputs(spark, data)
-    recommender, table = inputs.recommender(model_dir), KeyedTable(spark, f"{folder}/daily_metrics", ["received_day"])
+    folder = output_folder(spark, output_dir, "model-monitor")
+    inputs = Inputs(spark, data)
+    recommender = inputs.recommender(model_dir)
+    table = KeyedTable(spark, f"{folder}/daily_metrics", ["received_day"])
     users = store(recommender.inputs.users(inputs.positives))
     score, label = F.col("score"), F.col("label")
 
@@ -63,10 +66,12 @@ def stream_list_hits(
 ) -> DataFrame:
     """Keep ``hits`` current: the served entries whose restaurant the user went on to like within 30 days.
 
-    Either side may come first and arbitrarily late, so both are kept as tables. A batch re-matches only the
-    (user, restaurant) pairs that it touches.
+    Either side may come first and arbitrarily late, so both are kept as tables. A batch re-matches only the (user,
+    restaurant) pairs that it touches. Returns one row per matched ``list_id`` and ``rank``, with ``first_liked_at`` and
+    the number of ``matches``.
     """
-    folder, rules = output_folder(spark, output_dir, "list-hits"), Dataset.of(data).rules
+    folder = output_folder(spark, output_dir, "list-hits")
+    rules = Dataset.of(data).rules
     entries = KeyedTable(spark, f"{folder}/entries", ["list_id", "rank"])
     likes = KeyedTable(spark, f"{folder}/likes", ["review_id"])
     hits = KeyedTable(spark, f"{folder}/hits", ["list_id", "rank"])
@@ -92,7 +97,8 @@ def stream_epoch_loss(
 ) -> DataFrame:
     """Keep ``epoch_losses`` current for many runs at once: each epoch's weighted loss, and whether it diverged.
 
-    Spark's state store drops repeated batch records and holds the running sums.
+    Spark's state store drops repeated batch records and holds the running sums. Returns ``batches``, ``examples``,
+    ``loss`` and ``diverged`` per ``run_id``, ``epoch`` and ``phase``.
     """
     folder = output_folder(spark, output_dir, "epoch-losses")
     table = KeyedTable(spark, f"{folder}/epoch_losses", ["run_id", "epoch", "phase"])

@@ -39,10 +39,13 @@ def stream_recommend_requests(
 ) -> DataFrame:
     """Answer each request in ``served_lists`` with ``k`` unseen restaurants, and add it to ``answers`` once.
 
-    Both the profile and the items to hide come only from reviews dated before the request.
+    Both the profile and the items to hide come only from reviews dated before the request. Returns ``list_id``,
+    ``rank``, ``user_id``, ``business_id`` and ``score``.
     """
-    folder, inputs = output_folder(spark, output_dir, "answers"), Inputs(spark, data)
-    recommender, table = inputs.recommender(model_dir), KeyedTable(spark, f"{folder}/answers", ["list_id"])
+    folder = output_folder(spark, output_dir, "answers")
+    inputs = Inputs(spark, data)
+    recommender = inputs.recommender(model_dir)
+    table = KeyedTable(spark, f"{folder}/answers", ["list_id"])
 
     def take_batch(lists: DataFrame, batch_id: int) -> None:
         asked = lists.where("user_id is not null").selectExpr("list_id", "user_id", "served_at as as_of").distinct()
@@ -74,9 +77,12 @@ def stream_model_updates(
     and outdated lines are not learnt from again. Every folder in ``versions`` is a whole artifact folder with the
     optimiser's state. Returns one row per version, with the losses of its first and last pass.
     """
-    folder, inputs = output_folder(spark, output_dir, "model-updates"), Inputs(spark, data)
-    start, index = inputs.recommender(model_dir), store(index_items(inputs.items))
-    versions, reviews = SavedRun(spark, f"{folder}/versions"), KeyedTable(spark, f"{folder}/reviews", ["review_id"])
+    folder = output_folder(spark, output_dir, "model-updates")
+    inputs = Inputs(spark, data)
+    start = inputs.recommender(model_dir)
+    index = store(index_items(inputs.items))
+    versions = SavedRun(spark, f"{folder}/versions")
+    reviews = KeyedTable(spark, f"{folder}/reviews", ["review_id"])
     if not reviews.exists():
         reviews.create(starting_reviews(inputs.interactions))
 

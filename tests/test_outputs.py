@@ -9,9 +9,10 @@ import pytest
 from tastegrid.errors import InputError
 from tastegrid.plans import diagnostics, diagnostics_sql, geography, ingestion, preparation, serving, serving_sql
 from tastegrid.sources.artifacts import load_feature_names, load_model, save_model
+from tastegrid.sources.tables import write_table
 from tests.awkward import BUSY_USER, FEATURES
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import read_input, with_tables
+from tests.helpers import read_input, rows_of, with_tables
 
 
 def test_every_line_is_accepted_or_set_aside_and_a_rerun_replaces_both(spark, awkward_data, tmp_path):
@@ -22,6 +23,17 @@ def test_every_line_is_accepted_or_set_aside_and_a_rerun_replaces_both(spark, aw
     assert sorted(kept.to_pylist() + rejected.to_pylist()) == list(range(len(read_input(awkward_data, "review_feed"))))
 
 
+def test_a_failed_write_leaves_the_old_table_and_a_finished_one_keeps_it_aside(spark, tmp_path):
+    stored = write_table(spark.range(3), tmp_path, "numbers")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(stored.selectExpr("if(id < 2, id, raise_error('made-up failure')) as id"), tmp_path, "numbers")
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers.parquet"]
+
+    assert rows_of(write_table(stored.selectExpr("id + 1 as id"), tmp_path, "numbers")) == [(1,), (2,), (3,)]
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert sorted(read_input(kept, "numbers")["id"].to_pylist()) == [0, 1, 2]
+
+
 def test_rejected_feature_lines_name_their_file_and_line(spark, awkward_data, tmp_path):
     ingestion.read_feature_files(spark, awkward_data, output_dir=tmp_path)
     rejected = read_input(tmp_path, "rejected_feature_lines").filter(pc.field("file_name") == "plain.csv")
