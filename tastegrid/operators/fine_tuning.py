@@ -74,5 +74,5 @@ def _scan(shards: Shards, model: Model) -> list[np.ndarray]:
             yield part_row(shard.number, [gradient, totals])
 
     sums = add_up(shards.frame.select("shard", "arrays").mapInArrow(run, PART_SCHEMA), shards.layout.shards)
-    shared.destroy()
+    shared.unpersist()
     return sums

@@ -30,6 +30,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._known = 0
+        self._read: dict[int, Commit] = {}
 
     def count(self) -> int:
         stride = 1
@@ -48,8 +49,10 @@ class CommitLog:
         return next(self.newest_first(), None)
 
     def get(self, number: int) -> Commit:
-        sealed = json.loads(files.read_text(self.spark, self._note_path(number)))
-        return Commit(number, f"{self.path}/{sealed['folder']}", sealed["note"])
+        if number not in self._read:
+            sealed = json.loads(files.read_text(self.spark, self._note_path(number)))
+            self._read[number] = Commit(number, f"{self.path}/{sealed['folder']}", sealed["note"])
+        return self._read[number]
 
     @contextmanager
     def commit(self, note: dict) -> Iterator[str]:

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +20,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file named as ``DataFrame.inputFiles`` names it."""
-    system, location = _resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

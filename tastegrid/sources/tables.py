@@ -6,6 +6,7 @@ line breaks, so each CSV file is read by one task and a large export should come
 
 from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,7 @@ def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(paths) < cores:
         return scan
-    size = sum(files.file_size(spark, path) for path in paths)
+    size = sum(files.size(spark, unquote(path)) for path in paths)
     return scan.repartition(cores, *keys) if SPREAD_BYTES[0] < size < cores * SPREAD_BYTES[1] else scan
 
 

@@ -13,7 +13,7 @@ from tastegrid.operators.spatial import measures_by_layer
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.sources.dataset import Dataset, Tables
 from tastegrid.sources.feeds import parse_business_lines, parse_review_lines
-from tastegrid.sources.keyed_table import KeyedTable
+from tastegrid.sources.stored_tables import GrowingTable, KeyedTable
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize
 from tastegrid.streaming.runner import Runner
@@ -29,11 +29,11 @@ def stream_interactions(
     """
     folder = output_folder(spark, output_dir, "interactions")
     table = KeyedTable(spark, f"{folder}/interactions", ["review_id"])
-    set_aside = KeyedTable(spark, f"{folder}/rejected_review_lines", ["line_id"])
+    set_aside = GrowingTable(spark, f"{folder}/rejected_review_lines", ["line_id"])
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse_review_lines(lines, require_review_id=True)
-        set_aside.merge(rejected, batch_id=batch_id)
+        set_aside.append(rejected, batch_id)
         arrived = review_versions(accepted, Dataset.of(data).rules.date_format).selectExpr("*", "1L as deliveries")
         table.merge(newest(table.with_stored(arrived), "review_id", total="deliveries"), batch_id=batch_id)
 
@@ -81,13 +81,13 @@ def stream_geo_features(
     Returns ``feature_count`` and ``extent``, in metres or square metres, per ``line_id``, ``layer`` and ``radius_m``.
     """
     folder = output_folder(spark, output_dir, "geo-features")
-    table = KeyedTable(spark, f"{folder}/geo_features", ["line_id"])
+    table = GrowingTable(spark, f"{folder}/geo_features", ["line_id"])
     features = materialize(sound_features(read_table(spark, data, "map_features")))
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
         sites = materialize(restaurant_sites(parse_business_lines(lines).accepted, ["line_id", "business_id"]))
         columns = ("line_id", "layer", "radius_m", "business_id", "feature_count", "extent")
-        table.merge(measures_by_layer(sites, features).select(*columns), batch_id=batch_id)
+        table.append(measures_by_layer(sites, features).select(*columns), batch_id)
 
     runner.run(runner.read(spark, data, "business_feed"), folder, take_batch)
     return table.read()

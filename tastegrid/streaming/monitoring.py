@@ -14,7 +14,7 @@ from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K
 from tastegrid.sources.dataset import Dataset, Tables
 from tastegrid.sources.feeds import parse_review_lines
-from tastegrid.sources.keyed_table import KeyedTable
+from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.workspace import materialize, store
 from tastegrid.streaming.runner import Runner
 

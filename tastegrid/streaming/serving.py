@@ -20,9 +20,9 @@ from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K, TrainingSettings
 from tastegrid.sources.dataset import Tables
 from tastegrid.sources.feeds import parse_review_lines
-from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.progress import SavedRun
 from tastegrid.sources.run_log import RunLog, new_run_id
+from tastegrid.sources.stored_tables import GrowingTable, KeyedTable
 from tastegrid.sources.tables import local_table
 from tastegrid.sources.workspace import materialize, store
 from tastegrid.streaming.runner import Runner
@@ -45,7 +45,7 @@ def stream_recommend_requests(
     folder = output_folder(spark, output_dir, "answers")
     inputs = Inputs(spark, data)
     recommender = inputs.recommender(model_dir)
-    table = KeyedTable(spark, f"{folder}/answers", ["list_id"])
+    table = GrowingTable(spark, f"{folder}/answers", ["list_id"])
 
     def take_batch(lists: DataFrame, batch_id: int) -> None:
         asked = lists.where("user_id is not null").selectExpr("list_id", "user_id", "served_at as as_of").distinct()
@@ -56,7 +56,7 @@ def stream_recommend_requests(
         seen = reviews.groupBy("user_id", "business_id").agg(F.min("review_date").alias("since"))
         queries = requests.join(materialize(recommender.model.scaler.transform(profiles)), ["user_id", "as_of"])
         answers = recommender.top_k(queries, k, Exclusions(seen, shared=True))
-        table.merge(answers.select("list_id", "rank", "user_id", "business_id", "score"), batch_id=batch_id)
+        table.append(answers.select("list_id", "rank", "user_id", "business_id", "score"), batch_id)
 
     runner.run(runner.read(spark, data, "served_lists"), folder, take_batch)
     return table.read()

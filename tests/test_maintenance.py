@@ -3,9 +3,9 @@
 import pytest
 
 from tastegrid.plans import maintenance, maintenance_sql
-from tastegrid.sources import keyed_table
+from tastegrid.sources import stored_tables
 from tastegrid.sources.commits import CommitLog
-from tastegrid.sources.keyed_table import KeyedTable
+from tastegrid.sources.stored_tables import KeyedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import Stopped, read_input, rows_of, stop_at_commit, with_tables
 
@@ -35,8 +35,10 @@ def test_commits_are_found_by_a_new_reader_and_a_second_writer_is_refused(spark,
     assert [commit.note["value"] for commit in log.newest_first()] == ["quick", *range(11, 0, -1)]
 
 
-def test_merges_replace_and_clear_whole_keys_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_PER_SNAPSHOT", 2)
+@pytest.mark.parametrize(("rewrite_share", "last_over"), [(0, []), (100, [1])], ids=["rewritten", "folded"])
+def test_merges_replace_and_clear_whole_keys_across_compaction(spark, tmp_path, monkeypatch, rewrite_share, last_over):
+    monkeypatch.setattr(stored_tables, "MOST_CHANGE_SETS", 2)
+    monkeypatch.setattr(stored_tables, "REWRITE_SHARE", rewrite_share)
     table = KeyedTable(spark, str(tmp_path), ["key"])
 
     def rows(*pairs):
@@ -50,7 +52,7 @@ def test_merges_replace_and_clear_whole_keys_across_snapshots(spark, tmp_path, m
     assert rows_of(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
     table.merge(rows(("c", None)), batch_id=3)
     assert rows_of(table.read()) == [("a", 3), ("b", 2), ("c", None)]
-    assert [commit.note["snapshot"] for commit in table.log.newest_first()] == [True, False, False, True]
+    assert [commit.note["over"] for commit in table.log.newest_first()] == [last_over, [1, 2], [1], []]
     assert table.read_initial().count() == 4
 
 

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tastegrid.plans import serving, serving_sql
 from tastegrid.sources.artifacts import load_model
 from tastegrid.sources.commits import CommitLog
-from tastegrid.sources.keyed_table import KeyedTable
+from tastegrid.sources.stored_tables import GrowingTable
 from tastegrid.streaming import results_sql
 from tastegrid.streaming.ingestion import stream_geo_features, stream_interactions, stream_user_profiles
 from tastegrid.streaming.monitoring import stream_epoch_loss, stream_list_hits, stream_model_monitor
@@ -72,7 +72,7 @@ def test_every_streamed_line_is_counted_or_set_aside(spark, awkward_data, tmp_pa
     for number in (1, 2):
         deliver(data, "review_feed", number, lines[number::3])
     kept = stream_interactions(spark, data, output_dir=tmp_path, runner=Runner(files_per_batch=1)).collect()
-    set_aside = KeyedTable(spark, f"{tmp_path}/rejected_review_lines", ["line_id"])
+    set_aside = GrowingTable(spark, f"{tmp_path}/rejected_review_lines", ["line_id"])
     assert set_aside.log.latest().number == 3
     assert sum(row.deliveries for row in kept) + set_aside.read().count() == len(lines)
 
