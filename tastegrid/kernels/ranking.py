@@ -58,7 +58,7 @@ class _Leaders:
         self.floor = floor.copy()
         self._k = k
         self._best = Matches.concat([])
-        self._waiting = []
+        self._waiting: list[Matches] = []
 
     def screen(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of a patch of scores that may count."""

@@ -1,6 +1,7 @@
 """Jobs for each step between the prepared tables and training: splits, profiles, scaling and sampling.
 
-They use the reviews that have a user, a catalogue item and a valid date. Repeated rows each count.
+They use the reviews that have a user, a catalogue item and a valid date. Repeated rows each count. The jobs that
+build profiles or fit the scaler raise if no train review is positive.
 """
 
 from collections.abc import Sequence

@@ -23,6 +23,7 @@ from tastegrid.model import Model, Scaler
 from tastegrid.session import concurrently
 from tastegrid.sources import files
 from tastegrid.sources.dataset import Dataset, Tables, table_path
+from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.tables import SCHEMAS, local_table, read_table, write_table
 
 # In the order of the rows of ``Model.weights``.
@@ -94,12 +95,18 @@ def export_artifacts(model: Model, item_embeddings: DataFrame, folder: str) -> D
 
 
 def load_item_embeddings(spark: SparkSession, source: Tables, model: Model) -> DataFrame | None:
-    """The embeddings exported with ``model``, if there are complete ones. Raises if they are another model's."""
+    """The current stored embeddings of ``model``, if it has complete ones. Raises if they are another model's."""
     if _mark(spark, source) is None:
         return None
     if not is_exported(spark, source, model):
         raise InputError("item_embeddings were made by another model than the one beside them; export the model again")
-    return read_table(spark, source, "item_embeddings")
+    merged = merged_embeddings(spark, source)
+    return merged.read().drop("line_id") if merged.exists() else read_table(spark, source, "item_embeddings")
+
+
+def merged_embeddings(spark: SparkSession, source: Tables) -> KeyedTable:
+    """The exported embeddings with later deliveries merged in. It lies inside them, so a new export starts afresh."""
+    return KeyedTable(spark, f"{Dataset.of(source).path('item_embeddings')}/_merged", ["business_id"])
 
 
 def is_exported(spark: SparkSession, source: Tables, model: Model) -> bool:

@@ -2,18 +2,19 @@
 
 import pytest
 
-from tastegrid.plans import maintenance, maintenance_sql
+from tastegrid.plans import maintenance, maintenance_sql, serving
 from tastegrid.sources import stored_tables
 from tastegrid.sources.commits import CommitLog
 from tastegrid.sources.stored_tables import KeyedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import Stopped, read_input, rows_of, stop_at_commit, with_tables
 
+EMBEDDINGS = "item_embeddings.parquet/_merged"
 # job: (its definition, the table that it keeps, that table's key)
 MERGES = {
     maintenance.upsert_restaurants: (maintenance_sql.MERGED_RESTAURANTS, "restaurants", "business_id"),
     maintenance.upsert_interactions: (maintenance_sql.MERGED_INTERACTIONS, "interactions", "review_id"),
-    maintenance.upsert_item_embeddings: (maintenance_sql.MERGED_ITEM_EMBEDDINGS, "item_embeddings", "business_id"),
+    maintenance.upsert_item_embeddings: (maintenance_sql.MERGED_ITEM_EMBEDDINGS, EMBEDDINGS, "business_id"),
     maintenance.refresh_geo_features: (maintenance_sql.MERGED_FEATURE_MATRIX, "feature_matrix", "business_id"),
     maintenance.refresh_recommendations: (maintenance_sql.AFFECTED_USER_RECOMMENDATIONS, "recommendations", "user_id"),
 }
@@ -94,3 +95,15 @@ def test_exports_that_lack_a_feature_are_reported_with_it(spark, awkward_data, t
     maintenance.upsert_item_embeddings(spark, awkward_data, output_dir=tmp_path)
     reported = read_input(tmp_path, "rejected_feature_files").to_pylist()
     assert reported == [{"file_name": "short.csv", "missing": ["pois_100_count"]}]
+
+
+def test_merged_items_are_served_until_the_next_export(spark, sample_data, tmp_path):
+    def served() -> set[str]:
+        lists = serving.similar_restaurants(spark, sample_data, model_dir=tmp_path)
+        return {row.business_id for row in lists.collect()}
+
+    merged = maintenance.upsert_item_embeddings(spark, sample_data, output_dir=tmp_path).where("dim = 0").collect()
+    inserted = {row.business_id for row in merged if row.action == "inserted"}
+    assert inserted < served() == {row.business_id for row in merged}
+    serving.export_item_embeddings(spark, sample_data, output_dir=tmp_path)
+    assert inserted and not inserted & served()
