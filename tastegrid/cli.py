@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,11 @@ BATCH_MODULES = (ingestion, geography, preparation, training, serving, evaluatio
 STREAMING_MODULES = (live_ingestion, live_serving, live_monitoring)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = BATCH_MODULES + STREAMING_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take ``spark`` and ``data``, by name."""
     return {
         name: function
-        for module in BATCH_MODULES + STREAMING_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -33,9 +34,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = BATCH_MODULES + STREAMING_MODULES) -> None:
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         summary = job.__doc__.partition("\n")[0].replace("%", "%%")

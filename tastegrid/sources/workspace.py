@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tastegrid.errors import InputError
 from tastegrid.functions.parsing import quoted
@@ -95,22 +95,31 @@ class Sized:
 
 def measure(frame: DataFrame) -> Sized:
     """Count the rows and bytes of a table that is cheap to read again."""
-    row_bytes = " + ".join(["16L", *map(_field_bytes, frame.schema)])
-    rows, size = frame.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    return Sized(frame, rows, size)
+    return Sized(frame, *frame.select(*_size_terms(frame)).first())
 
 
 def store(frame: DataFrame) -> Sized:
-    """Materialize and measure."""
-    return measure(materialize(frame))
+    """Materialize, and measure in the same pass."""
+    size = Observation()
+    stored = materialize(frame.observe(size, *_size_terms(frame)))
+    return Sized(stored, size.get["rows"], size.get["bytes"])
 
 
-def _field_bytes(field: StructField) -> str:
-    name, kind = quoted(field.name), field.dataType
+def _size_terms(frame: DataFrame) -> list[Column]:
+    row_bytes = " + ".join(["16L", *(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)])
+    return [F.expr("count(*) as rows"), F.expr(f"coalesce(sum({row_bytes}), 0) as bytes")]
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
-        return f"16 + coalesce(octet_length({name}), 0)"
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"32 + 8 * coalesce(array_size({name}), 0)"
+        return f"32 + 8 * coalesce(array_size({value}), 0)"
+    if isinstance(kind, ArrayType):
+        each = _value_bytes("element", kind.elementType)
+        return f"32 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
     if isinstance(kind, AtomicType):
         return "8"
-    raise TypeError(f"cannot measure column {field.name} of type {kind.simpleString()}")
+    raise TypeError(f"cannot measure {value} of type {kind.simpleString()}")
