@@ -35,6 +35,7 @@ LAYOUT_PREFIXES = ("has-", "with-", "no-")
 MAX_DEPTH = 100
 # More siblings of one kind than this are a list, not a layout.
 LONGEST_LAYOUT = 12
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
 @dataclass
@@ -68,7 +69,8 @@ class Node:
 def parse(html: str) -> Node:
     """Character references are decoded, white space inside a block becomes one space, and ``<br>`` ends a block."""
     builder = _Builder()
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on unknown marked sections and on references with thousands of digits.
+    builder.feed(LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     builder.close()
     builder.end_text()
     root = builder.open[0]

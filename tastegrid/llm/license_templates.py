@@ -13,6 +13,13 @@ FRAMES = (
     "SPDX-License-Identifier: {}",
 )
 
+
+def _creative_commons(titles: dict[str, str]) -> tuple[str, ...]:
+    short = (f"CC {code} {version}" for code in titles for version in ("2.0", "3.0", "4.0"))
+    editions = ("License", "4.0 International License")
+    return *short, *(f"Creative Commons {title} {edition}" for title in titles.values() for edition in editions)
+
+
 # The names and SPDX identifiers of each family. Those under UNKNOWN stand for all licences that are not told apart.
 NAMES = {
     "MIT": ("MIT License", "MIT", "MIT licence"),
@@ -23,15 +30,15 @@ NAMES = {
     "GPL": ("GNU General Public License, version 3", "GNU General Public License v2", "GPL-3.0-or-later", "GNU GPLv3"),
     "LGPL": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v3", "LGPL-3.0"),
     "AGPL": ("GNU Affero General Public License, version 3", "AGPL-3.0"),
-    "CC-BY": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC-BY-3.0 license"),
-    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC-BY-SA-3.0"),
-    "CC-BY-ND": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
-    "CC-BY-NC": (
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Creative Commons Attribution-NonCommercial-ShareAlike License",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 3.0",
-        "CC BY-NC-ND 4.0",
+    "CC-BY": _creative_commons({"BY": "Attribution"}),
+    "CC-BY-SA": _creative_commons({"BY-SA": "Attribution-ShareAlike"}),
+    "CC-BY-ND": _creative_commons({"BY-ND": "Attribution-NoDerivatives"}),
+    "CC-BY-NC": _creative_commons(
+        {
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }
     ),
     "public-domain": ("CC0 1.0 Universal Public Domain Dedication", "CC0-1.0", "Unlicense"),
     UNKNOWN: (

@@ -95,7 +95,8 @@ def _as_query(known: set[str] | Query) -> Query:
 
 def _all_of(parts: list[Query | str]) -> Query:
     flat = (inner for part in parts for inner in (part.parts if _is_conjunction(part) else [part]))
-    return Query(True, tuple(dict.fromkeys(flat)))
+    distinct = tuple(dict.fromkeys(flat))
+    return distinct[0] if len(distinct) == 1 and isinstance(distinct[0], Query) else Query(True, distinct)
 
 
 def _any_of(options: list[Query]) -> Query:
