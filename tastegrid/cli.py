@@ -10,18 +10,28 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tastegrid.errors import InputError
-from tastegrid.plans import diagnostics, evaluation, geography, ingestion, maintenance, preparation, serving, training
+from tastegrid.plans import (
+    diagnostics,
+    evaluation,
+    geography,
+    ingestion,
+    maintenance,
+    preparation,
+    release,
+    serving,
+    training,
+)
 from tastegrid.session import build_session
 from tastegrid.sources.dataset import Dataset, ReviewRules
 from tastegrid.streaming import ingestion as live_ingestion
 from tastegrid.streaming import monitoring as live_monitoring
 from tastegrid.streaming import serving as live_serving
 
-BATCH_MODULES = (ingestion, geography, preparation, training, serving, evaluation, diagnostics, maintenance)
-STREAMING_MODULES = (live_ingestion, live_serving, live_monitoring)
+BATCH_MODULES = (ingestion, geography, preparation, training, serving, evaluation, diagnostics, maintenance, release)
+JOB_MODULES = (*BATCH_MODULES, live_ingestion, live_serving, live_monitoring)
 
 
-def find_jobs(modules: Sequence[ModuleType] = BATCH_MODULES + STREAMING_MODULES) -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take ``spark`` and ``data``, by name."""
     return {
         name: function
@@ -34,7 +44,7 @@ def find_jobs(modules: Sequence[ModuleType] = BATCH_MODULES + STREAMING_MODULES)
     }
 
 
-def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = BATCH_MODULES + STREAMING_MODULES) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     jobs = find_jobs(modules)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -49,7 +59,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = BATC
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     try:
         keywords = _keywords(job, arguments)
-        data = Dataset(arguments.data, dict(arguments.table or ()), keywords.pop("rules"))
+        data = _dataset(arguments, keywords.pop("rules"))
         result = job(build_session(arguments.master), data, **keywords)
     except InputError as error:
         parser.exit(1, f"{arguments.job}: {error}\n")
@@ -62,6 +72,9 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = BATC
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--data", metavar="FOLDER", help="a folder with <table>.parquet for each input")
     command.add_argument("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="the path of one input")
+    naming = {"nargs": 3, "action": "append", "metavar": ("TABLE", "NAME", "THEIRS")}
+    command.add_argument("--column", **naming, help="what an input calls one of its columns")
+    command.add_argument("--multiline-csv", action=argparse.BooleanOptionalAction, help="CSV cells hold line breaks")
     command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command.add_argument("--show", type=int, default=30, metavar="ROWS", help="otherwise print this many rows")
@@ -78,6 +91,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 command.add_argument(flag, type=type(value), default=value, help="default: %(default)s")
 
 
+def _dataset(arguments: argparse.Namespace, rules: ReviewRules) -> Dataset:
+    columns: dict[str, dict[str, str]] = {}
+    for table, name, theirs in arguments.column or ():
+        columns.setdefault(table, {})[name] = theirs
+    return Dataset(arguments.data, dict(arguments.table or ()), rules, columns, arguments.multiline_csv)
+
+
 def _defaults(job: Callable) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
     own = {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}

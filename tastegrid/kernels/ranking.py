@@ -15,6 +15,8 @@ from tastegrid.kernels.arrays import slices
 TICKS_PER_UNIT = 1e6
 NO_FLOOR = np.finfo(np.float64).min
 PATCH_ROWS, PATCH_COLUMNS = 240, 2048
+# With more targets than this, sorting a query's scores once is cheaper than comparing them with each.
+MOST_COMPARED_TARGETS = 64
 # A sketch keeps the directions that hold this share of the vectors' energy. Its slack covers single-precision error,
 # and it is given up for a patch in which too many pairs pass, or for vectors that single precision cannot hold.
 SKETCH_ENERGY = 0.97
@@ -51,6 +53,18 @@ class Matches(NamedTuple):
         return ordered.take(ordered.ranks() <= k)
 
 
+class Targets(NamedTuple):
+    """Candidates to be ranked, in the order of the queries that are their ``owners``.
+
+    Each has a score and a place in the id order of a block of candidates, in which it may or may not be ``present``.
+    """
+
+    owners: np.ndarray
+    scores: np.ndarray
+    places: np.ndarray
+    present: np.ndarray
+
+
 class _Leaders:
     """The best pairs so far for some queries, and for each query a ``floor`` below which a later pair cannot count."""
 
@@ -111,18 +125,27 @@ def top_matches(
     return Matches.concat(parts)
 
 
-def count_ahead(
-    queries: np.ndarray, candidates: np.ndarray, scores: np.ndarray, places: np.ndarray, masks: Sequence[Mask]
-) -> np.ndarray:
-    """How many candidates beat each query's target, which has a score and a place in the candidates' id order."""
-    ahead = np.zeros(len(queries), np.int64)
+def count_ahead(queries: np.ndarray, candidates: np.ndarray, targets: Targets, masks: Sequence[Mask]) -> np.ndarray:
+    """How many other candidates beat each target. A query is scored once, however many targets it has."""
+    ahead, wanted = np.zeros(len(targets.owners), np.int64), to_ticks(targets.scores)
+    first = np.searchsorted(targets.owners, np.arange(len(queries) + 1))
+    has_many = np.diff(first) > MOST_COMPARED_TARGETS
     for rows in slices(len(queries), PATCH_ROWS):
+        theirs = np.arange(first[rows.start], first[rows.stop])
+        few = theirs[~has_many[targets.owners[theirs]]]
         for columns in slices(len(candidates), PATCH_COLUMNS):
-            patch = _patch(queries, candidates, rows, columns, masks)
-            patch *= TICKS_PER_UNIT
-            np.rint(patch, out=patch)
-            patch += np.arange(columns.start, columns.stop) < places[rows, None]
-            ahead[rows] += np.count_nonzero(patch > to_ticks(scores[rows, None]), axis=1)
+            ticks = to_ticks(_patch(queries, candidates, rows, columns, masks))
+            numbers = np.arange(columns.start, columns.stop)
+            for some in (few[part] for part in slices(len(few), PATCH_ROWS)):
+                rivals = ticks[targets.owners[some] - rows.start] + (numbers < targets.places[some, None])
+                ahead[some] += np.count_nonzero(rivals > wanted[some, None], axis=1)
+            for row in np.flatnonzero(has_many[rows]):
+                # Complex numbers sort by their real part and then by their imaginary part.
+                some = slice(first[rows.start + row], first[rows.start + row + 1])
+                ahead[some] += np.searchsorted(np.sort(1j * numbers - ticks[row]), 1j * targets.places[some] - wanted[some])
+            # A target's score, computed again here, may round one tick higher. It must not beat itself.
+            own = theirs[targets.present[theirs] & (targets.places[theirs] // PATCH_COLUMNS == numbers[0] // PATCH_COLUMNS)]
+            ahead[own] -= ticks[targets.owners[own] - rows.start, targets.places[own] - columns.start] > wanted[own]
     return ahead
 
 

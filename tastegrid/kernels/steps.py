@@ -82,3 +82,15 @@ class UserVectors(NamedTuple):
         touched = self.state[:, rows]
         adam_step(touched, slopes, self.updates[rows], rate, decay)
         self.state[:, rows] = touched
+
+    def adopt(self, rows: np.ndarray, shared: "UserVectors") -> None:
+        """Take over the ``shared`` users, who are at ``rows`` here, or at -1 if they are absent."""
+        present = rows >= 0
+        self.state[:, rows[present]] = shared.state[:, present]
+        self.updates[rows[present]] = shared.updates[present]
+
+    def weighted(self, rows: np.ndarray, example_users: np.ndarray) -> list[np.ndarray]:
+        """For the users at ``rows``, their number of examples, and their state and updates times that; 0 if absent."""
+        examples = np.bincount(example_users, minlength=len(self.updates) + 1).astype(np.float32)[rows, None]
+        state, updates = np.pad(self.state, ((0, 0), (0, 1), (0, 0))), np.pad(self.updates, ((0, 1), (0, 0)))
+        return [examples, state[:, rows] * examples, updates[rows] * examples]

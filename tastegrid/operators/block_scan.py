@@ -168,12 +168,12 @@ def _unpack(table: pa.Table, candidate_ids: pa.ChunkedArray) -> tuple[Block, lis
     queries = table.drop_columns([name for name in ("hidden", "members") if name in table.column_names])
     owners = np.arange(len(table))
     if "members" in table.column_names:
-        owners, members = _flatten(table["members"])
+        owners, members = flatten(table["members"])
         names = queries.column_names + members.column_names
         queries = pa.table(queries.take(owners).columns + members.columns, names)
     if "hidden" not in table.column_names:
         return Block.of(queries), []
-    entry_owners, entries = _flatten(table["hidden"])
+    entry_owners, entries = flatten(table["hidden"])
     columns = positions(entries["id"], candidate_ids)
     if "since" not in entries.column_names:
         return Block.of(queries), [list_mask(owners, entry_owners, columns)]
@@ -182,10 +182,11 @@ def _unpack(table: pa.Table, candidate_ids: pa.ChunkedArray) -> tuple[Block, lis
     return Block.of(queries), [list_mask(owners, entry_owners, columns, lambda row, entry: since[entry] < as_of[row])]
 
 
-def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Table]:
+def flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Table]:
+    """The row number and the fields of every element in a column of lists of structs."""
     whole = lists.combine_chunks()
     return pc.list_parent_indices(whole).to_numpy(), pa.Table.from_struct_array(whole.flatten())
 
 
 def _key(queries: DataFrame) -> list[str]:
-    return [name for name in queries.columns if name not in ("vector", "members")]
+    return [name for name in queries.columns if name not in ("vector", "members", "targets")]

@@ -9,7 +9,7 @@ once to each region in which it probes.
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tastegrid.kernels.arrays import positions, slices, to_matrix
+from tastegrid.kernels.network import Tower
 from tastegrid.kernels.ranking import NO_FLOOR, Mask, Matches, top_matches
+from tastegrid.model import Model, share
 from tastegrid.operators.block_scan import Block
-from tastegrid.operators.clustering import Clusters, assign_clusters, group_centres, sample_centres
+from tastegrid.operators.clustering import Clusters, assign_clusters, distinct_sample, group_centres, rough_centres
+from tastegrid.operators.embedding import embed, embed_sized
 from tastegrid.operators.ordering import small_sample
-from tastegrid.operators.retrieval import top_k, top_k_in_cells
-from tastegrid.session import tile_rows
+from tastegrid.operators.retrieval import search_through, top_k, top_k_in_cells
+from tastegrid.session import concurrently, tile_rows
+from tastegrid.settings import SEED
 from tastegrid.sources.workspace import Sized, materialize
 
-RECALL = 0.96
-MAX_CELLS = 2048
-CALIBRATION_QUERIES = 512
-ROUTED_ROWS = 8192
+# How many scores of queries against cell centres a task holds at a time.
+ROUTED_SCORES = 1 << 22
+
+
+@dataclass(frozen=True)
+class SearchSettings:
+    """Aim to find ``recall`` of the exact lists, as measured on a random sample of ``calibration_users`` users."""
+
+    recall: float = 0.96
+    calibration_users: int = 512
+    seed: int = SEED
 
 
 class Router(NamedTuple):
@@ -57,7 +68,7 @@ class Router(NamedTuple):
         lists = []
         members = _group(np.arange(len(cells)), cells)
         floor = np.full(len(queries.matrix), NO_FLOOR)
-        for some in slices(len(queries.matrix), ROUTED_ROWS):
+        for some in slices(len(queries.matrix), math.ceil(ROUTED_SCORES / len(self.centres))):
             rows, probed = self.route(queries.matrix[some])
             present = np.isin(probed, list(members))
             rows = rows[present] + some.start
@@ -77,44 +88,56 @@ class Router(NamedTuple):
         return Matches.concat(lists)
 
 
-def approximate_top_k(queries: DataFrame, candidates: Sized, k: int, seed: int, recall: float = RECALL) -> DataFrame:
-    """As ``top_k`` for two (id, ``vector``) tables. Scores are exact, but some of the best candidates are missed."""
-    if not candidates.rows:
-        return top_k(queries, candidates, k)
-    queries = materialize(queries)
-    vectors = materialize(candidates.frame)
-    centres = sample_centres(vectors, min(MAX_CELLS, math.ceil(math.sqrt(candidates.rows) / 2)), seed)
-    assigned = assign_clusters(vectors, Clusters(centres, centres)).drop("squared_distance")
-    placed = replace(candidates, frame=materialize(assigned))
+def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, settings: SearchSettings) -> DataFrame:
+    """As ``top_k`` for the inputs of both towers. Scores are exact, but some of the best items are missed.
+
+    There are half as many cells as the root of the number of items. Users are embedded where they are searched.
+    """
+    spark, tower = users.sparkSession, model.user_tower
+    if not items.rows:
+        return top_k(users, items, k)
+    users, (centres, placed) = concurrently(spark, lambda: materialize(users), lambda: _index(items, model, settings))
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in placed.frame.groupBy("cluster_no").count().collect():
         sizes[cell] = size
-    router = _calibrate(Router(centres, sizes, 1, k), queries, placed, recall, seed)
+    router = _calibrate(Router(centres, sizes, 1, k), users, placed, tower, settings)
+    search = search_through(spark, tower, router.search)
     if placed.fits_broadcast:
-        return top_k(queries, placed, k, search=router.search).drop("cluster_no")
-    regions = group_centres(centres, math.ceil(candidates.rows / tile_rows(queries.sparkSession)), seed)
+        return top_k(users, placed, k, search=search).drop("cluster_no")
+    regions = group_centres(centres, math.ceil(items.rows / tile_rows(spark)), settings.seed)
     in_regions = placed.frame.withColumn("cell", F.expr(f"array({', '.join(map(str, regions))})[cluster_no]"))
-    return top_k_in_cells(_send(queries, router, regions), in_regions, k, search=router.search).drop("cluster_no")
+    return top_k_in_cells(_send(users, tower, router, regions), in_regions, k, search=search).drop("cluster_no")
+
+
+def _index(items: Sized, model: Model, settings: SearchSettings) -> tuple[np.ndarray, Sized]:
+    """The cells' centres, fitted on a sample, and every item's embedding with its ``cluster_no``."""
+    cells = math.ceil(math.sqrt(items.rows) / 2)
+    sample = embed(distinct_sample(items.frame, cells, settings.seed), model.item_tower)
+    centres = rough_centres(sample, cells, settings.seed)
+    embedded = embed_sized(items, model.item_tower)
+    assigned = assign_clusters(embedded.frame, Clusters(centres, centres)).drop("squared_distance")
+    return centres, replace(embedded, frame=materialize(assigned))
 
 
-def _calibrate(router: Router, queries: DataFrame, placed: Sized, recall: float, seed: int) -> Router:
-    key = queries.columns[0]
-    sample = materialize(small_sample(queries, key, CALIBRATION_QUERIES, seed))
+def _calibrate(router: Router, users: DataFrame, placed: Sized, tower: Tower, settings: SearchSettings) -> Router:
+    key = users.columns[0]
+    sample = materialize(small_sample(users, key, settings.calibration_users, settings.seed))
     asked = sample.toArrow()
-    truth = top_k(sample, placed, router.k).toArrow()
+    truth = top_k(sample, placed, router.k, search=search_through(users.sparkSession, tower)).toArrow()
     if not len(truth):
         return router
-    places = np.argsort(router.preference(to_matrix(asked["vector"])), axis=1)
+    places = np.argsort(router.preference(tower.embed(to_matrix(asked["vector"]))), axis=1)
     needed = places[positions(truth[key], asked[key]), truth["cluster_no"].to_numpy()]
-    return router._replace(probes=int(np.quantile(needed, recall, method="higher")) + 1)
+    return router._replace(probes=int(np.quantile(needed, settings.recall, method="higher")) + 1)
 
 
-def _send(queries: DataFrame, router: Router, regions: np.ndarray) -> DataFrame:
+def _send(queries: DataFrame, tower: Tower, router: Router, regions: np.ndarray) -> DataFrame:
     """Each query once per region that it probes, with that region as its ``cell``."""
+    layers = share(queries.sparkSession, *tower)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells = router.route(to_matrix(batch["vector"]))
+            rows, cells = router.route(Tower(*layers.value).embed(to_matrix(batch["vector"])))
             rows, visited = np.divmod(np.unique(rows * len(regions) + regions[cells]), len(regions))
             offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
             yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, visited.astype(np.int32)))

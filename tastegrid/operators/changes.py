@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.businesses import RESTAURANT_COLUMNS
-from tastegrid.operators.interactions import to_interactions
-from tastegrid.operators.skew import salted_join
-from tastegrid.sources.workspace import Sized, store
+from tastegrid.sources.stored_tables import KeyedTable
+from tastegrid.sources.workspace import Sized, materialize, store
 
 REVIEW_COLUMNS = ("review_id", "line_id", "user_id", "business_id", "centered_rating", "review_date")
 
@@ -30,48 +29,72 @@ def starting_reviews(interactions: DataFrame) -> DataFrame:
     return interactions.withColumn("line_id", F.lit(None).cast("bigint")).select(*REVIEW_COLUMNS).distinct()
 
 
-def review_versions(accepted_lines: DataFrame, date_format: str | None) -> DataFrame:
-    """Parsed feed lines in the shape of a table of current reviews."""
-    return to_interactions(accepted_lines, "line_id", date_format=date_format).select(*REVIEW_COLUMNS)
+def superseding(arrived: DataFrame, table: KeyedTable) -> DataFrame:
+    """The newest of the ``arrived`` records, where the table has none as new."""
+    (key,) = table.key
+    latest = materialize(newest(arrived, key))
+    known = table.read_for(latest.select(key)).selectExpr(key, "line_id as stored_line_id")
+    compared = latest.join(known, key, "left")
+    return compared.where("stored_line_id is null or line_id > stored_line_id").select(*arrived.columns)
 
 
-def superseding(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The newest of the ``arrived`` records, where the ``stored`` table has none as new."""
-    latest = store(newest(arrived, key))
-    known = stored.where("line_id is not null").join(latest.lookup.select(key), key, "left_semi")
-    compared = latest.frame.join(known.selectExpr(key, "line_id as stored_line_id"), key, "left")
-    return compared.where("stored_line_id is null or line_id > stored_line_id").select(*arrived.columns)
+class ReviewStore:
+    """The current version of every review, kept both by review and by user so that either lookup is pruned."""
+
+    def __init__(self, folder: str, dump: DataFrame):
+        self.by_id = KeyedTable(dump.sparkSession, f"{folder}/reviews", ["review_id"])
+        self.by_user = KeyedTable(dump.sparkSession, f"{folder}/user_reviews", ["user_id", "review_id"])
+        if not self.by_id.exists():
+            self.by_id.create(starting_reviews(dump))
+        if not self.by_user.exists():
+            self.by_user.create(self.by_id.read().where("user_id is not null"))
+
+    def changes(self, arrived: DataFrame) -> "ReviewChanges":
+        return ReviewChanges(self, store(superseding(arrived, self.by_id)))
 
 
 @dataclass(frozen=True)
 class ReviewChanges:
-    """New versions of reviews, beside the ``stored`` table that they have yet to be merged into.
+    """New versions of reviews, beside the store that they have yet to be merged into."""
 
-    While the changes are small they are broadcast, so the stored table is scanned but never shuffled.
-    """
-
-    stored: DataFrame
+    reviews: ReviewStore
     changed: Sized
 
-    @classmethod
-    def find(cls, arrived: DataFrame, stored: DataFrame) -> "ReviewChanges":
-        return cls(stored, store(superseding(arrived, stored, "review_id")))
-
-    @property
+    @cached_property
     def replaced(self) -> DataFrame:
         """The stored versions that go."""
-        return self.stored.join(self.changed.lookup.select("review_id"), "review_id", "left_semi")
+        return materialize(self.reviews.by_id.read_for(self.changed.frame.select("review_id")))
 
     @cached_property
     def users(self) -> Sized:
         """The users named by a changed review or by the version that it replaces."""
-        return store(self.changed.frame.select("user_id").union(self.replaced.select("user_id")).dropna().distinct())
+        return users_of(self.changed.frame, self.replaced)
 
-    @property
+    @cached_property
     def current(self) -> DataFrame:
         """All reviews of those users, with the changes applied."""
-        untouched = self.stored.join(self.changed.lookup.select("review_id"), "review_id", "left_anti")
-        return salted_join(untouched, self.users, ["user_id"], "left_semi").unionByName(self.changed.frame)
+        theirs = self.reviews.by_user.read_for(self.users.frame)
+        untouched = theirs.join(self.changed.lookup.select("review_id"), "review_id", "left_anti")
+        return untouched.unionByName(self.changed.frame)
+
+    def merge(self, batch_id: int | None = None) -> None:
+        """The table by id goes last: until it has the changes, a repeated attempt finds the same ones."""
+        self.reviews.by_user.merge(self.changed.frame, self.replaced, batch_id)
+        self.reviews.by_id.merge(self.changed.frame, batch_id=batch_id)
+
+
+def users_of(new: DataFrame, old: DataFrame) -> Sized:
+    """The different users that either table names."""
+    return store(new.select("user_id").union(old.select("user_id")).dropna().distinct())
+
+
+def compare_lists(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each user and item of either table of lists, with both ranks, its ``action`` and its ``score`` afterwards."""
+    old = before.selectExpr("user_id", "business_id", "rank as old_rank")
+    new = after.selectExpr("user_id", "business_id", "rank as new_rank", "score")
+    action = """case when old_rank is null then 'entered' when new_rank is null then 'left'
+                     when old_rank = new_rank then 'kept' else 'moved' end as action"""
+    return old.join(new, ["user_id", "business_id"], "full").selectExpr("* except (score)", action, "score")
 
 
 def compare_restaurants(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Centres start from a small sample of distinct vectors. Each pass over the table
 inside the tasks, so only ``k`` vectors per task leave them.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tastegrid.errors import InputError
@@ -18,9 +20,12 @@ from tastegrid.kernels.arrays import sum_rows, to_matrix
 from tastegrid.model import share
 from tastegrid.operators.ordering import small_sample
 from tastegrid.operators.summing import PART_SCHEMA, add_up, part_row
+from tastegrid.sources.workspace import materialize
 
 SAMPLE_PER_CLUSTER = 32
 SAMPLE_PASSES = 10
+ROUGH_PASSES = 4
+SAMPLE_ROWS_PER_TASK = 4096
 MAX_PASSES = 100
 SETTLED_SHARE = 0.015
 
@@ -32,9 +37,20 @@ class Clusters(NamedTuple):
     centres: np.ndarray
 
 
-def sample_centres(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
-    """``k`` centres fitted on a sample only, or one per distinct vector if there are fewer."""
-    return _fit_sample(_distinct_sample(vectors, k, seed), k, seed)
+def distinct_sample(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    """Some vectors for each of ``k`` clusters. Copies count once, so that a common vector cannot crowd out the rest."""
+    return small_sample(vectors, "cast(vector as array<float>)", k * SAMPLE_PER_CLUSTER, seed)
+
+
+def rough_centres(sample: DataFrame, k: int, seed: int) -> np.ndarray:
+    """``k`` centres, or one per distinct vector if there are fewer, from a few Spark passes over a sample."""
+    tasks = math.ceil(k * SAMPLE_PER_CLUSTER / SAMPLE_ROWS_PER_TASK)
+    vectors = materialize(sample.select("vector").repartition(tasks))
+    seeds = to_matrix(vectors.orderBy(F.xxhash64(F.lit(seed), F.col("vector").cast("array<float>"))).limit(k).toArrow()[0])
+    centres = seeds = np.unique(seeds, axis=0)
+    for _ in range(ROUGH_PASSES):
+        centres = _means(*_pass(vectors, tasks, centres, centres[:1])[:2], seeds)
+    return centres
 
 
 def group_centres(centres: np.ndarray, groups: int, seed: int) -> np.ndarray:
@@ -43,8 +59,13 @@ def group_centres(centres: np.ndarray, groups: int, seed: int) -> np.ndarray:
 
 
 def k_means(vectors: DataFrame, k: int, seed: int) -> Clusters:
-    """Run Lloyd's passes over a materialized table until hardly any vector is nearer to another cluster's centre."""
-    sample = _distinct_sample(vectors, k, seed)
+    """Run Lloyd's passes over a materialized table until hardly any vector is nearer to another cluster's centre.
+
+    Raises if there is no vector, or if ``MAX_PASSES`` are not enough.
+    """
+    sample = to_matrix(distinct_sample(vectors, k, seed).toArrow()["vector"])
+    if not len(sample):
+        raise InputError("there are no vectors to cluster")
     anchors = _fit_sample(sample, k, seed)
     partitions = vectors.rdd.getNumPartitions()
     sums, counts, _ = _pass(vectors, partitions, anchors, anchors)
@@ -55,7 +76,7 @@ def k_means(vectors: DataFrame, k: int, seed: int) -> Clusters:
         if complete and moved <= SETTLED_SHARE * counts.sum():
             return Clusters(anchors, centres)
         anchors = centres
-    return Clusters(anchors, _means(sums, counts, sample))
+    raise InputError(f"k-means has not settled after {MAX_PASSES} passes; try another seed or fewer clusters")
 
 
 def assign_clusters(vectors: DataFrame, clusters: Clusters) -> DataFrame:
@@ -95,14 +116,6 @@ def _pass(vectors: DataFrame, partitions: int, centres: np.ndarray, previous: np
     return add_up(vectors.select("vector").mapInArrow(run, PART_SCHEMA), partitions)
 
 
-def _distinct_sample(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Copies count once, so a vector that fills most of the table cannot crowd out the others."""
-    sample = small_sample(vectors, "cast(vector as array<float>)", k * SAMPLE_PER_CLUSTER, seed).toArrow()
-    if not len(sample):
-        raise InputError("there are no vectors to cluster")
-    return to_matrix(sample["vector"])
-
-
 def _fit_sample(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     """k-means++ seeding (Arthur and Vassilvitskii, 2007), then a few passes."""
     random, chosen = np.random.default_rng(seed), [0]

@@ -1,9 +1,10 @@
 """What training reads: the prepared split and vectors, and the two kinds of examples made from them."""
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from threading import Lock
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +14,14 @@ from tastegrid.model import Scaler
 from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.ordering import with_draw
 from tastegrid.operators.recommender import FeatureSpace
-from tastegrid.operators.sampling import NegativeSampler, index_items
+from tastegrid.operators.sampling import NegativeSampler, each_epoch, index_items
 from tastegrid.operators.scaling import fit_weighted_scaler
 from tastegrid.operators.shards import Placement, Shards
 from tastegrid.operators.splits import TimeSplit
-from tastegrid.session import concurrently
+from tastegrid.session import concurrently, tile_rows
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.workspace import Sized, store
 
-# A shard holds at most this many item vectors per example, which limits the epochs packed for a large catalogue.
-ITEMS_PER_EXAMPLE = 4
 MOST_PACKED_EPOCHS = 32
 
 
@@ -35,7 +34,11 @@ class TrainingData:
     fitted_rows: int
 
     @classmethod
-    def prepare(cls, split: TimeSplit, catalog: Catalog) -> "TrainingData":
+    def prepare(cls, split: TimeSplit, catalog: Catalog, allow_empty: bool = False) -> "TrainingData":
+        """Raises if no train row is positive. With ``allow_empty`` there are no users then, and nothing is scaled."""
+        if allow_empty and not split.users.rows:
+            width = len(catalog.features)
+            return cls(split, FeatureSpace(catalog, Scaler(catalog.features, (0.0,) * width, (1.0,) * width)), 0)
         require_positives(split)
         scaler, rows = fit_weighted_scaler(split.of_profiled_users(split.train), catalog)
         return cls(split, FeatureSpace(catalog, scaler), rows)
@@ -61,86 +64,86 @@ class TrainingData:
             joined = joined.join(self.inputs.items.lookup.selectExpr(f"business_id as {key}", f"vector as {name}"), key)
         return joined.select(*examples.columns, "user_vector", *item_columns.values())
 
-    def triples(self, settings: TrainingSettings, side: str = "train", with_profiles: bool = True) -> "Triples":
-        """The triples for one side's positives. Without profiles, their users have no input vectors."""
+    def triples(
+        self, settings: TrainingSettings, side: str = "train", with_profiles: bool = True, runs: int = 1
+    ) -> "Examples":
+        """The triples for one side's positives. Without profiles, users have no input vectors and keep their shard."""
         placement, sampler, users = concurrently(
             self.split.rows.sparkSession,
             lambda: place_rows(self.split.positives(side), settings),
             lambda: self.sampler,
             lambda: self.users if with_profiles else None,
         )
-        return Triples(placement, sampler, users, self.inputs.items, settings)
+        placement = placement if with_profiles else placement.by_user()
+        return replace(sampled_triples(placement, sampler, users, self.inputs.items, settings), runs=runs)
 
+    def labelled_rows(self, settings: TrainingSettings) -> "Examples":
+        """Every train row of a user with a profile, positive or not."""
+        placement = place_rows(self.split.training_rows, settings)
+        rows = placement.examples.spread().selectExpr("ticket", "user_id", "business_id", "label", "1 - label as other")
 
-class Examples(Protocol):
-    """A supply of shards, and the loss that goes with their examples."""
+        def repeated(epochs: range) -> DataFrame:
+            return rows.selectExpr("*", each_epoch(epochs))
 
-    objective: Objective
+        return Examples(CROSS_ENTROPY, placement, repeated, ["business_id"], self.users, self.inputs.items, settings)
 
-    def shards(self, epoch: int) -> Shards: ...
 
-    def close(self) -> None:
-        """Remove the written shards."""
-
-
-class Triples:
-    """Each positive row with a fresh negative for every epoch. Several runs may share one at the same time."""
-
-    objective = PAIRWISE
-
-    def __init__(
-        self,
-        positives: Placement,
-        sampler: NegativeSampler,
-        users: Sized | None,
-        items: Sized,
-        settings: TrainingSettings,
-    ):
-        indexed = positives.examples.join(sampler.index.lookup, "business_id")
-        self._placement = positives
-        self._positives = indexed.select("shard", "user_id", "item_index", "draw")
-        by_index = items.frame.join(sampler.index.lookup, "business_id").select("item_index", "vector")
-        self._items = replace(items, frame=by_index)
-        self._sampler, self._users, self._last_epoch = sampler, users, settings.epochs
-        small_catalog = items.rows <= ITEMS_PER_EXAMPLE * settings.shard_rows
-        self._span = MOST_PACKED_EPOCHS if small_catalog else ITEMS_PER_EXAMPLE - 1
-        self._packed: dict[int, Shards] = {}
-        self._packing = Lock()
+@dataclass
+class Examples:
+    """A supply of shards for ``runs`` training runs at a time, and the loss that goes with their examples.
+
+    Shards are packed from ``rows_for`` some epochs when a run first needs them, and removed when the last has passed
+    them. While a task can hold all vectors, many epochs are packed at once. Packing changes no batch.
+    """
+
+    objective: Objective
+    placement: Placement
+    rows_for: Callable[[range], DataFrame]
+    item_columns: Sequence[str]
+    users: Sized | None
+    items: Sized
+    settings: TrainingSettings
+    runs: int = 1
+    _packed: dict[int, Shards] = field(default_factory=dict, init=False)
+    _finished: Counter = field(default_factory=Counter, init=False)
+    _packing: Lock = field(default_factory=Lock, init=False)
 
     def shards(self, epoch: int) -> Shards:
         with self._packing:
             if epoch not in self._packed:
-                epochs = range(epoch, min(epoch + self._span, self._last_epoch + 1))
-                drawn = self._sampler.sample_indexes(self._positives, epochs)
-                packed = self._placement.pack(drawn, ["item_index", "negative_index"], self._users, self._items, epochs)
+                few = self.items.rows + (self.users.rows if self.users else 0) <= tile_rows(self.items.frame.sparkSession)
+                epochs = range(epoch, self.settings.epochs + 1)[: MOST_PACKED_EPOCHS if few else 1]
+                rows = self.rows_for(epochs)
+                packed = self.placement.pack(rows, self.item_columns, self.users, self.items, epochs, all_vectors=few)
                 self._packed |= dict.fromkeys(epochs, packed)
             return self._packed[epoch]
 
+    def finished(self, epoch: int) -> None:
+        """Note that one run is through with an epoch."""
+        with self._packing:
+            self._finished[epoch] += 1
+            if self._finished[epoch] == self.runs and (packed := self._packed.pop(epoch)).epochs[-1] == epoch:
+                packed.table.close()
+
     def close(self) -> None:
+        """Remove the shards that are left."""
         for packed in set(self._packed.values()):
             packed.table.close()
 
 
-class LabelledRows:
-    """Every train row of a user with a profile, positive or not. All epochs share them."""
-
-    objective = CROSS_ENTROPY
-
-    def __init__(self, data: TrainingData, settings: TrainingSettings):
-        placement = place_rows(data.split.training_rows, settings)
-        rows = placement.examples.selectExpr("shard", "user_id", "business_id", "label", "1 - label as other_label")
-        self._shards = placement.pack(rows, ["business_id"], data.users, data.inputs.items)
-
-    def shards(self, epoch: int) -> Shards:
-        return self._shards
-
-    def close(self) -> None:
-        self._shards.table.close()
+def sampled_triples(
+    positives: Placement, sampler: NegativeSampler, users: Sized | None, items: Sized, settings: TrainingSettings
+) -> Examples:
+    """Each positive row with a fresh negative for every epoch."""
+    indexed = positives.examples.spread().join(sampler.index.lookup, "business_id")
+    draw = partial(sampler.sample_indexes, indexed.select("ticket", "user_id", "item_index", "draw"))
+    by_index = replace(items, frame=items.frame.join(sampler.index.lookup, "business_id").select("item_index", "vector"))
+    return Examples(PAIRWISE, positives, draw, ["item_index", "negative_index"], users, by_index, settings)
 
 
 def place_rows(rows: DataFrame, settings: TrainingSettings) -> Placement:
-    """Give review rows, which may repeat, a ``draw`` and a shard."""
-    return Placement.of(with_draw(rows, settings.seed), ["draw"], settings)
+    """Give review rows, which may repeat, a ``draw`` and a place in each epoch."""
+    return Placement.shuffled(with_draw(rows, settings.seed), settings)
 
 
 def require_positives(split: TimeSplit) -> None:

@@ -40,9 +40,10 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
         for term in (f"{side}_positives", f"{side}_reviews - {side}_positives as {side}_negatives")
     ]
     pairs = split.of_profiled_users(split.pairs).selectExpr("user_id", "business_id", *counts)
-    placement = Placement.of(pairs, ["business_id"], settings)
+    placement = Placement.shuffled(pairs.selectExpr("*", "xxhash64(user_id, business_id) as draw"), settings)
+    examples = placement.examples.frame.selectExpr("* except (draw)", "0 as epoch")
     users = store(start.inputs.users(split.train))
-    shards = placement.pack(placement.examples, ["business_id"], users, start.inputs.items, dtype=np.float64)
+    shards = placement.pack(examples, ["business_id"], users, start.inputs.items, range(1), dtype=np.float64)
     progress = Progress.of(start.model, np.float64)
     with closing(shards.table):
         for number in range(steps + 1):
@@ -64,8 +65,8 @@ def _scan(shards: Shards, model: Model) -> list[np.ndarray]:
         towers, part_towers = ([shape.tower(flat) for flat in rows] for rows in (weights, part))
         for shard, _ in Shard.each(batches):
             gradient, totals = np.zeros_like(weights), np.zeros(4)
-            for rows in slices(shard.examples.shape[1], SCORING_ROWS):
-                train, test_counts = np.hsplit(shard.examples[0, rows], [4])
+            for rows in slices(len(shard.examples[0]), SCORING_ROWS):
+                train, test_counts = np.hsplit(shard.examples[0][rows], [4])
                 forward = BatchPass(towers, shard.users, shard.items, train, CROSS_ENTROPY)
                 forward.backward(1.0, part_towers)
                 gradient += part

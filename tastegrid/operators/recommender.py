@@ -15,7 +15,7 @@ from tastegrid.operators.retrieval import search_through, top_k
 from tastegrid.settings import K
 from tastegrid.sources.artifacts import export_artifacts
 from tastegrid.sources.tables import write_table
-from tastegrid.sources.workspace import Sized, measure, store
+from tastegrid.sources.workspace import Sized, materialize, measure, store
 
 USER = ("user_id",)
 
@@ -63,6 +63,16 @@ class Recommender:
             return measure(self.saved_embeddings)
         return embed_sized(self.inputs.items, self.model.item_tower)
 
+    def with_stored(self, stored: DataFrame) -> "Recommender":
+        """Retrieve from ``stored`` embeddings, and embed the catalogue items that they lack.
+
+        A stored item that has left the catalogue is dropped, unless a later delivery, with a ``line_id``, added it.
+        """
+        listed = stored.join(self.catalog.items.lookup.selectExpr("business_id", "true as listed"), "business_id", "left")
+        kept = listed.where("listed or line_id is not null").select("business_id", "vector")
+        lacking = embed(self.inputs.items.frame.join(stored, "business_id", "left_anti"), self.model.item_tower)
+        return replace(self, saved_embeddings=materialize(kept.unionByName(lacking)))
+
     def user_embeddings(self, history: DataFrame, by: Sequence[str] = USER, only: DataFrame | None = None) -> DataFrame:
         return embed(self.inputs.users(history, by, only), self.model.user_tower)
 

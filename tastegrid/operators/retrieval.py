@@ -19,11 +19,13 @@ from tastegrid.functions.scores import ticks
 from tastegrid.functions.vectors import dot, vector_literal
 from tastegrid.kernels.arrays import positions
 from tastegrid.kernels.network import Tower
-from tastegrid.kernels.ranking import Mask, Matches, count_ahead, list_mask, top_matches
+from tastegrid.kernels.ranking import Mask, Matches, Targets, count_ahead, list_mask, top_matches
 from tastegrid.model import share
-from tastegrid.operators.block_scan import Block, Exclusions, Kernel, scan_all, scan_cells
+from tastegrid.operators.block_scan import Block, Exclusions, Kernel, flatten, scan_all, scan_cells
+from tastegrid.operators.skew import assign_pieces, hot_groups
+from tastegrid.session import block_rows
 from tastegrid.settings import K
-from tastegrid.sources.workspace import Sized
+from tastegrid.sources.workspace import Sized, materialize
 
 # Chooses at most k candidates per query from two blocks, in ranking order.
 Search = Callable[[Block, Block, int, list[Mask]], Matches]
@@ -33,15 +35,15 @@ def exact_search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -
     return top_matches(queries.matrix, candidates.matrix, k, masks)
 
 
-def search_through(spark: SparkSession, tower: Tower) -> Search:
-    """Exact search for queries that are still a tower's inputs.
+def search_through(spark: SparkSession, tower: Tower, embedded_search: Search = exact_search) -> Search:
+    """A search for queries that are still a tower's inputs.
 
     Embedding them where they are ranked saves a pass through Python, and inputs are narrower to shuffle.
     """
     layers = share(spark, *tower)
 
     def search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -> Matches:
-        return top_matches(Tower(*layers.value).embed(queries.matrix), candidates.matrix, k, masks)
+        return embedded_search(queries._replace(matrix=Tower(*layers.value).embed(queries.matrix)), candidates, k, masks)
 
     return search
 
@@ -104,31 +106,29 @@ def keep_best(scored: DataFrame, keys: Sequence[str], candidate_id: str, k: int
     return scored.withColumn("rank", F.row_number().over(ranking)).where(f"rank <= {k}")
 
 
-def rank_targets(targets: DataFrame, candidates: Sized, exclusions: Exclusions | None = None) -> DataFrame:
-    """Where given candidates stand in their query's full ranking, found by counting those ahead and never sorting.
+def rank_targets(
+    targets: DataFrame, queries: DataFrame, candidates: Sized, exclusions: Exclusions | None = None
+) -> DataFrame:
+    """Add ``rank`` to rows of a query id, a candidate id and their ``score``: its place in the query's full ranking.
 
-    ``targets`` has the query's columns, its ``vector`` and a candidate id. The result has ``score`` and ``rank`` in
-    place of ``vector``.
+    A query's targets travel together, so its candidates are scored once, or once per block of a great many targets.
     """
-    key = candidates.frame.columns[0]
-    scored = (
-        targets.join(candidates.lookup.selectExpr(key, "vector as target_vector"), key)
-        .withColumn("score", dot("vector", "target_vector"))
-        .select(*targets.columns, "score")
-    )
-    carried = scored.drop("vector")
-    names = carried.columns
+    owner, key = queries.columns[0], candidates.frame.columns[0]
+    targets = materialize(targets)
+    pieces = assign_pieces(targets, hot_groups(targets, [owner], block_rows(targets.sparkSession)), [key])
+    gathered = pieces.groupBy(owner, "piece").agg(F.collect_list(F.struct(key, "score")).alias("targets"))
 
     def kernel(asking: Block, offered: Block, masks: list[Mask]) -> list:
-        wanted, ids = asking.rows[key], offered.rows[key]
-        places = np.searchsorted(ids.to_numpy(), wanted.to_numpy())
-        itself = _hide_own(wanted, ids)
-        ahead = count_ahead(asking.matrix, offered.matrix, asking.rows["score"].to_numpy(), places, [*masks, itself])
-        return [*asking.rows.select(names).columns, ahead]
-
-    schema = StructType([*carried.schema, StructField("ahead", LongType())])
-    counted = scan_all(scored, candidates, kernel, schema, exclusions)
-    return counted.groupBy(*names).agg(F.expr("sum(ahead) + 1 as rank"))
+        owners, wanted = flatten(asking.rows["targets"])
+        ids = offered.rows[key]
+        places = np.searchsorted(ids.to_numpy(), wanted[key].to_numpy())
+        sought = Targets(owners, wanted["score"].to_numpy(), places, positions(wanted[key], ids) >= 0)
+        ahead = count_ahead(asking.matrix, offered.matrix, sought, masks)
+        return [asking.rows[owner].take(owners), wanted[key], wanted["score"], ahead]
+
+    schema = StructType([*targets.select(owner, key, "score").schema, StructField("ahead", LongType())])
+    counted = scan_all(gathered.join(queries, owner), candidates, kernel, schema, exclusions)
+    return counted.groupBy(owner, key, "score").agg(F.expr("sum(ahead) + 1 as rank"))
 
 
 def _listing(asking: DataFrame, offered: DataFrame, k: int, search: Search) -> tuple[Kernel, StructType]:

@@ -47,7 +47,7 @@ class NegativeSampler:
         users = replace(self.gaps, frame=self.gaps.frame.where("first_slot = 0 and zone = 0"))
         slots = (
             drawn.join(users.lookup.select("user_id", "allowed", "zone_width"), "user_id")
-            .selectExpr("*", _each_epoch(epochs))
+            .selectExpr("*", each_epoch(epochs))
             .selectExpr("*", "pmod(xxhash64(draw, epoch), allowed) as slot")
             .selectExpr("* except (draw, allowed, zone_width)", "slot div zone_width as zone")
         )
@@ -62,12 +62,13 @@ class NegativeSampler:
 def shuffle_into_batches(rows: DataFrame, epochs: range, batch_size: int, seed: int) -> DataFrame:
     """Each row once per epoch, at ``batch_no`` and ``slot_no`` of a fresh order. Only a last batch can be short."""
     drawn = store(with_draw(rows, seed))
-    repeated = drawn.frame.selectExpr("*", _each_epoch(epochs)).withColumn("draw", F.xxhash64("epoch", "draw"))
+    repeated = drawn.frame.selectExpr("*", each_epoch(epochs)).withColumn("draw", F.xxhash64("epoch", "draw"))
     place = (f"int(position div {batch_size}) as batch_no", f"int(position % {batch_size}) as slot_no")
     return shuffled_positions(repeated, drawn.rows, ["epoch"]).selectExpr("epoch", *place, *rows.columns)
 
 
-def _each_epoch(epochs: range) -> str:
+def each_epoch(epochs: range) -> str:
+    """SQL that repeats a row with every ``epoch``."""
     return f"explode(sequence({epochs[0]}, {epochs[-1]})) as epoch"
 
 

@@ -1,51 +1,59 @@
 """Packs training examples into shards that a task can train on without looking anything up.
 
-A shard is one row: its examples as integers, and one copy of each user and item vector that they name. Spark does the
-sampling, the joins and the shuffle once for many epochs and writes the shards to the shared folder. An epoch is then a
-plain scan, no table is broadcast to it, and a lost task is simply read again.
+A shard is what one worker trains on between two averagings. It is one row: its examples as integers, and one copy of
+the user and item vectors that they name. Spark does the sampling, the joins and the shuffle and writes the shards to
+the shared folder. A round is then a plain scan, no table is broadcast to it, and a lost task is simply read again.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.errors import InputError
 from tastegrid.kernels.arrays import from_bytes, positions, to_bytes, to_matrix
-from tastegrid.operators.skew import assign_pieces, hot_groups
+from tastegrid.operators.skew import hot_groups
 from tastegrid.operators.tiling import apply_to_cogroups
 from tastegrid.settings import TrainingSettings
-from tastegrid.sources.workspace import ScratchTable, Sized, store
+from tastegrid.sources.workspace import ScratchTable, Sized, materialize, store
 
 SHARD_SCHEMA = "shard int, user_ids array<string>, arrays binary"
-# How many shards share the rows of one batch, and the share of a shard above which one user's examples are spread.
-SHARDS_PER_BATCH = 8
+# A user whose examples are kept together may fill this share of a shard.
 LARGEST_USER_SHARE = 1 / 8
 
 
 class Layout(NamedTuple):
-    """How ``examples`` are divided into ``shards``, and how many of those run between two averagings."""
+    """An epoch is cut into batches, ``steps_per_sync`` batches make a round, and ``workers`` shards share each round."""
 
     examples: int
-    shards: int
-    shards_per_wave: int
+    batch_size: int
+    steps_per_sync: int
+    workers: int
 
-    @classmethod
-    def plan(cls, examples: int, settings: TrainingSettings) -> "Layout":
-        teams = math.ceil(examples / (SHARDS_PER_BATCH * settings.shard_rows))
-        few = min(SHARDS_PER_BATCH, math.ceil(examples / min(settings.batch_size, settings.shard_rows)))
-        per_wave = SHARDS_PER_BATCH * math.ceil(settings.shards_per_sync / SHARDS_PER_BATCH)
-        return cls(examples, SHARDS_PER_BATCH * teams if teams > 1 else few, per_wave)
+    @property
+    def steps(self) -> int:
+        return math.ceil(self.examples / self.batch_size)
 
     @property
-    def waves(self) -> list[range]:
-        starts = range(0, self.shards, self.shards_per_wave)
-        return [range(start, min(start + self.shards_per_wave, self.shards)) for start in starts]
+    def rounds(self) -> int:
+        return math.ceil(self.steps / self.steps_per_sync)
+
+    @property
+    def shards(self) -> int:
+        return self.rounds * self.workers
+
+    def batches(self, round_no: int) -> range:
+        return range(self.steps)[round_no * self.steps_per_sync : (round_no + 1) * self.steps_per_sync]
+
+    def shard_at(self, place: str) -> str:
+        """SQL for the shard of the example at some place in the epoch."""
+        return f"int({place} div {self.batch_size * self.steps_per_sync} * {self.workers} + {place} % {self.workers})"
 
 
 class Shard(NamedTuple):
@@ -54,7 +62,7 @@ class Shard(NamedTuple):
     number: int
     users: np.ndarray
     items: np.ndarray
-    examples: np.ndarray
+    examples: list[np.ndarray]
 
     @classmethod
     def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple["Shard", dict]]:
@@ -62,47 +70,53 @@ class Shard(NamedTuple):
         for batch in batches:
             for index in range(len(batch)):
                 row = batch.slice(index, 1).to_pylist()[0]
-                yield cls(row.pop("shard"), *from_bytes(row.pop("arrays"))), row
+                users, items, *examples = from_bytes(row.pop("arrays"))
+                yield cls(row.pop("shard"), users, items, examples), row
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Written shards. ``epochs`` are those they hold examples for, or None if every epoch has the same."""
+    """Written shards, with examples for each of ``epochs``."""
 
     table: ScratchTable
     layout: Layout
-    epochs: range | None
+    epochs: range
 
     @property
     def frame(self) -> DataFrame:
         return self.table.frame
 
-    def wave(self, shards: range) -> DataFrame:
-        return self.frame.where(f"wave = {shards.start // self.layout.shards_per_wave}").select("shard", "arrays")
-
-    def table_for(self, epoch: int) -> int:
-        return self.epochs.index(epoch) if self.epochs else 0
+    def of_round(self, round_no: int) -> DataFrame:
+        return self.frame.where(f"round_no = {round_no}").drop("round_no")
 
 
 @dataclass(frozen=True)
 class Placement:
-    """Examples with their ``shard``. A user's examples stay together unless they would take up too much of one."""
+    """Stored examples, each with a ``ticket`` whose hash is its place in an epoch.
 
-    examples: DataFrame
+    With ``split_users``, places are the same in every epoch, and only those users have more than one.
+    """
+
+    examples: Sized
     layout: Layout
+    split_users: Sized | None = None
 
     @classmethod
-    def of(cls, examples: DataFrame, spread_by: Sequence[str], settings: TrainingSettings) -> "Placement":
-        """``spread_by`` names the columns that tell one user's examples apart."""
-        stored = store(examples)
+    def shuffled(cls, drawn: DataFrame, settings: TrainingSettings) -> "Placement":
+        """Every row goes by its own ``draw``, anew in each epoch, so that any two rows can share a batch."""
+        stored = store(drawn.withColumn("ticket", F.xxhash64("draw")))
         if not stored.rows:
             raise InputError("there are no examples to train on or to validate with")
-        layout = Layout.plan(stored.rows, settings)
-        hot = hot_groups(stored.frame, ["user_id"], math.ceil(LARGEST_USER_SHARE * stored.rows / layout.shards))
-        home = f"pmod(xxhash64({settings.seed}L, user_id), {layout.shards})"
-        shard = f"int(({home} + piece) % {layout.shards}) as shard"
-        placed = assign_pieces(stored.frame, hot, spread_by).selectExpr(*examples.columns, shard)
-        return cls(placed.repartitionById(layout.shards, "shard"), layout)
+        return cls(stored, Layout(stored.rows, settings.batch_size, settings.steps_per_sync, settings.workers))
+
+    def by_user(self) -> "Placement":
+        """Keep each user's examples in one shard for good, except for users who would take up too much of it."""
+        layout, rows = self.layout, self.examples.frame
+        shard_rows = min(layout.examples, layout.batch_size * layout.steps_per_sync) / layout.workers
+        hot = hot_groups(rows, ["user_id"], math.ceil(LARGEST_USER_SHARE * shard_rows))
+        ticket = F.expr("if(pieces is null, xxhash64(user_id), ticket)")
+        placed = rows.join(hot.lookup, "user_id", "left").withColumn("ticket", ticket).select(*rows.columns)
+        return Placement(replace(self.examples, frame=placed), layout, hot)
 
     def pack(
         self,
@@ -110,38 +124,55 @@ class Placement:
         item_columns: Sequence[str],
         users: Sized | None,
         items: Sized,
-        epochs: range | None = None,
+        epochs: range,
+        all_vectors: bool = False,
         dtype: type = np.float32,
     ) -> Shards:
         """Write the shards of ``examples``, which derive from the placed ones.
 
-        They have ``shard``, ``user_id``, the ``item_columns`` with keys of ``items``, further integer columns, and
-        ``epoch`` if ``epochs`` is given. Without ``users``, user vectors have no elements.
+        They have ``ticket``, ``epoch``, ``user_id``, the ``item_columns`` with keys of ``items``, and further integer
+        columns. Without ``users``, user vectors have no elements. With ``all_vectors`` each shard gets both tables
+        whole, which saves finding out which rows it names.
         """
-        item_key = items.frame.columns[0]
-        named_users = self.examples.select("shard", "user_id").distinct()
-        named_items = examples.selectExpr("shard", f"explode(array({', '.join(item_columns)})) as {item_key}")
-        user_vectors = named_users.join(users.lookup, "user_id") if users else named_users
-        vectors = named_items.distinct().join(items.lookup, item_key).unionByName(user_vectors, True)
-        others = [name for name in examples.columns if name not in ("shard", "epoch", "user_id", *item_columns)]
+        layout, item_key = self.layout, items.frame.columns[0]
+        place = f"pmod(xxhash64(ticket{'' if self.split_users else ', epoch'}), {layout.examples})"
+        placed = examples.selectExpr("* except (ticket)", f"{layout.shard_at(place)} as shard")
+        placed = placed if all_vectors else materialize(placed)
+        others = [name for name in placed.columns if name not in ("shard", "epoch", "user_id", *item_columns)]
+
+        def for_shards(table: Sized, columns: Sequence[str]) -> DataFrame:
+            if all_vectors:
+                return table.frame.selectExpr("*", f"explode(sequence(0, {layout.shards - 1})) as shard")
+            key = table.frame.columns[0]
+            named = placed.selectExpr("shard", f"explode(array({', '.join(columns)})) as {key}")
+            return materialize(named.distinct()).join(table.lookup, key)
 
         def pack_one(rows: pa.Table, named: pa.Table) -> pa.Table:
-            own_users = named.filter(pc.field("user_id").is_valid()).sort_by("user_id")
-            own_items = named.filter(pc.field("user_id").is_null()).sort_by(item_key)
+            own_items = named.filter(pc.field(item_key).is_valid()).sort_by(item_key)
+            if "user_id" in named.column_names:
+                own_users = named.filter(pc.field("user_id").is_valid()).sort_by("user_id")
+                ids, user_vectors = own_users["user_id"].combine_chunks(), to_matrix(own_users["vector"], dtype)
+            else:
+                ids = pc.unique(rows["user_id"]).sort()
+                user_vectors = np.empty((len(ids), 0), dtype)
             columns = [
-                positions(rows["user_id"], own_users["user_id"]),
+                rows["epoch"].to_numpy(),
+                positions(rows["user_id"], ids),
                 *(positions(rows[name], own_items[item_key]) for name in item_columns),
                 *(rows[name].to_numpy() for name in others),
             ]
             # A shuffle delivers rows in any order. Sorting them makes a run repeatable.
-            order = np.lexsort([*reversed(columns), *([rows["epoch"].to_numpy()] if epochs else [])])
-            table = np.column_stack([column[order] for column in columns])
-            tables = np.stack(np.split(table, len(epochs) if epochs else 1))
-            arrays = [to_matrix(own_users["vector"], dtype), to_matrix(own_items["vector"], dtype), tables]
-            user_ids = pa.ListArray.from_arrays([0, len(own_users)], own_users["user_id"].combine_chunks())
-            return pa.table({"shard": named["shard"][:1], "user_ids": user_ids, "arrays": [to_bytes(arrays)]})
-
-        vectors = vectors.repartitionById(self.layout.shards, "shard")
-        packed = apply_to_cogroups(examples, vectors, ["shard"], pack_one, SHARD_SCHEMA)
-        waved = packed.selectExpr("*", f"int(shard div {self.layout.shards_per_wave}) as wave")
-        return Shards(ScratchTable(waved, "shards", partition_by="wave"), self.layout, epochs)
+            table = np.column_stack(columns)[np.lexsort(columns[::-1])]
+            tables = np.split(table[:, 1:].copy(), np.searchsorted(table[:, 0], epochs[1:]))
+            arrays = to_bytes([user_vectors, to_matrix(own_items["vector"], dtype), *tables])
+            user_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
+            return pa.table({"shard": named["shard"][:1], "user_ids": user_ids, "arrays": [arrays]})
+
+        vectors = for_shards(items, item_columns)
+        vectors = vectors.unionByName(for_shards(users, ["user_id"]), True) if users else vectors
+        if dtype is np.float32:
+            vectors = vectors.withColumn("vector", F.col("vector").cast("array<float>"))
+        sides = (side.repartitionById(layout.shards, "shard") for side in (placed, vectors))
+        packed = apply_to_cogroups(*sides, ["shard"], pack_one, SHARD_SCHEMA)
+        in_rounds = packed.selectExpr("*", f"int(shard div {layout.workers}) as round_no")
+        return Shards(ScratchTable(in_rounds, "shards", partition_by="round_no", blobs=True), layout, epochs)

@@ -13,7 +13,7 @@ from tastegrid.operators.ordering import shuffled_positions, with_draw
 from tastegrid.operators.quantiles import Share, time_quantiles
 from tastegrid.operators.reshape import stack
 from tastegrid.operators.skew import salted_join
-from tastegrid.sources.workspace import Sized, materialize, store
+from tastegrid.sources.workspace import ScratchTable, Sized, materialize, store
 
 _RELEVANT = "test_positives > 0 and train_reviews = 0"
 
@@ -28,6 +28,12 @@ class TimeSplit:
     rows: DataFrame
     cutoff: Fraction | None
     keys: tuple[str, ...] = ("user_id",)
+    table: ScratchTable | None = None
+
+    def close(self) -> None:
+        """Remove the stored ``rows``. What has been counted from them so far stays usable."""
+        if self.table:
+            self.table.close()
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -96,17 +102,19 @@ def split_by_time(labelled: DataFrame, train_share: Share, end_share: Share = 1)
 def successive_splits(labelled: DataFrame, periods: Sequence[tuple[Share, Share]]) -> list[TimeSplit]:
     """One split per (train share, end share), with all quantiles found in the same passes."""
     kept = [name for name in labelled.columns if name not in ("rating", "centered_rating")]
-    dated = materialize(labelled.select(*kept)).where("review_date is not null")
+    table = ScratchTable(labelled.select(*kept), "labelled")
+    dated = table.frame.where("review_date is not null")
     shares = sorted({share for period in periods for share in period})
     quantile = dict(zip(shares, time_quantiles(dated, "review_date", shares)))
 
     def up_to(share: Share) -> str:
         return f"unix_micros(review_date) <= {math.floor(quantile[share] or 0)}L"
 
-    return [
-        TimeSplit(dated.where(up_to(end)).selectExpr("*", f"if({up_to(cut)}, 'train', 'test') as split"), quantile[cut])
-        for cut, end in periods
-    ]
+    def split(cut: Share, end: Share) -> TimeSplit:
+        rows = dated.where(up_to(end)).selectExpr("*", f"if({up_to(cut)}, 'train', 'test') as split")
+        return TimeSplit(rows, quantile[cut], table=table)
+
+    return [split(*period) for period in periods]
 
 
 def side_by_side(column: str, splits: dict[int, TimeSplit]) -> TimeSplit:

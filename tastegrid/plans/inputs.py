@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.errors import InputError
 from tastegrid.operators.catalog import Catalog, check_joinable, item_ids
+from tastegrid.operators.changes import REVIEW_COLUMNS
 from tastegrid.operators.examples import TrainingData
 from tastegrid.operators.interactions import (
     dated_likes,
@@ -19,9 +20,10 @@ from tastegrid.operators.interactions import (
 )
 from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.splits import TimeSplit, split_by_time
-from tastegrid.session import concurrently
-from tastegrid.sources.artifacts import load_item_embeddings, load_model
+from tastegrid.session import concurrently, split_hot_joins
+from tastegrid.sources.artifacts import check_export, current_version, load_item_embeddings, load_model
 from tastegrid.sources.dataset import Dataset, Tables
+from tastegrid.sources.feeds import Screened, parse_business_lines, parse_review_lines
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize, new_folder
 
@@ -32,10 +34,23 @@ class Inputs:
     def __init__(self, spark: SparkSession, data: Tables):
         self.spark, self.data = spark, Dataset.of(data)
         self.rules = self.data.rules
+        split_hot_joins(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data, name)
 
+    def review_lines(self, lines: DataFrame, require_review_id: bool = False) -> Screened:
+        return parse_review_lines(lines, require_review_id, self.data.renamed("review_feed"))
+
+    def business_lines(self, lines: DataFrame) -> Screened:
+        return parse_business_lines(lines, self.data.renamed("business_feed"))
+
+    def review_versions(self, lines: DataFrame) -> Screened:
+        """Feed lines in the shape of a table of current reviews."""
+        accepted, rejected = self.review_lines(lines, require_review_id=True)
+        typed = to_interactions(accepted, "line_id", date_format=self.rules.date_format)
+        return Screened(typed.select(*REVIEW_COLUMNS), rejected)
+
     @cached_property
     def reviews(self) -> DataFrame:
         return self.table("reviews")
@@ -97,19 +112,28 @@ class Inputs:
         return catalog
 
     def training_data(
-        self, review_ids: bool = False, validation_share: Fraction | None = None, exclude: Sequence[str] = ()
+        self,
+        review_ids: bool = False,
+        validation_share: Fraction | None = None,
+        exclude: Sequence[str] = (),
+        allow_empty: bool = False,
     ) -> TrainingData:
         """The split, with features detected and a scaler fitted."""
         steps = (lambda: self.split(review_ids, validation_share), lambda: self.detected_catalog(exclude))
-        return TrainingData.prepare(*concurrently(self.spark, *steps))
+        return TrainingData.prepare(*concurrently(self.spark, *steps), allow_empty)
 
-    def recommender(self, model_dir: Tables | None, reuse_embeddings: bool = True) -> Recommender:
-        """The saved model over the current catalogue, by default with the item embeddings exported beside it."""
-        source = model_dir or self.data
+    def recommender(self, model_dir: Tables | None, stored_embeddings: bool = False) -> Recommender:
+        """The saved model over the current catalogue, which it embeds anew.
+
+        With ``stored_embeddings``, an item that has an embedding in the model's folder keeps that one.
+        """
+        source = current_version(self.spark, model_dir or self.data)
         model, item_table = concurrently(self.spark, lambda: load_model(self.spark, source), lambda: self.item_table)
-        embeddings = load_item_embeddings(self.spark, source, model) if reuse_embeddings else None
         users = None if model.has_user_tower else read_table(self.spark, source, "user_embeddings")
-        return Recommender(model, Catalog.select(item_table, model.features), embeddings, users)
+        recommender = Recommender(model, Catalog.select(item_table, model.features), learnt_users=users)
+        if check_export(self.spark, source, model) and stored_embeddings:
+            return recommender.with_stored(load_item_embeddings(self.spark, source))
+        return recommender
 
     def in_service(self, model_dir: Tables | None) -> tuple[Recommender, DataFrame]:
         """The saved model and the history of all time."""

@@ -1,12 +1,13 @@
 """What the maintenance jobs return, in DuckDB SQL. Each statement rebuilds its table in full."""
 
 from tastegrid.plans.geography_sql import MATRIX_COLUMNS, surroundings
-from tastegrid.plans.serving_sql import DIMENSIONS
+from tastegrid.plans.serving_sql import DIMENSIONS, RECOMMENDATIONS
 from tastegrid.plans.shared_sql import (
     BUSINESS_LINES,
     CELLS,
     CURRENT_REVIEWS,
     FEATURE_LINES,
+    INTERACTIONS,
     IS_LOCATED,
     IS_RESTAURANT,
     ITEM_EMBEDDINGS,
@@ -49,10 +50,7 @@ MERGED_INTERACTIONS = statement(
     from newest_reviews""",
 )
 
-MERGED_ITEM_EMBEDDINGS = statement(
-    CELLS,
-    FEATURE_LINES,
-    f"""
+_MERGED_CELLS = f"""{CELLS},{FEATURE_LINES},
     delivered as (
         from records where list_has_all(header, (select list(feature) from model_features))
         qualify line_id = max(line_id) over (partition by business_id)),
@@ -61,11 +59,33 @@ MERGED_ITEM_EMBEDDINGS = statement(
         union all
         select business_id, if(business_id in (select business_id from item_features), 'replaced', 'inserted'),
             feature, coalesce({number("part")}, 0)
-        from (select business_id, unnest(header) as feature, unnest(parts) as part from delivered))""",
+        from (select business_id, unnest(header) as feature, unnest(parts) as part from delivered))"""
+
+MERGED_ITEM_EMBEDDINGS = statement(
+    _MERGED_CELLS,
     embeddings("merged", "merged_cells", "business_id, action", "item"),
     f" select business_id, {DIMENSIONS}, action from merged",
 )
 
+LIST_CHANGES = statement(
+    _MERGED_CELLS,
+    INTERACTIONS,
+    embeddings("item_embeddings", "merged_cells", "business_id", "item"),
+    """
+    profiles as (
+        select user_id, feature, avg(value) as value from interactions join merged_cells using (business_id)
+        where label = 1 and user_id is not null group by all)""",
+    embeddings("user_embeddings", "profiles", "user_id", "user"),
+    all_scores(),
+    f" later as (select user_id, {rank()}, business_id, score from scores qualify rank <= 10)",
+    f"""
+    select user_id, business_id, earlier.rank as old_rank, later.rank as new_rank,
+        case when old_rank is null then 'entered' when new_rank is null then 'left'
+            when old_rank = new_rank then 'kept' else 'moved' end as action,
+        later.score
+    from ({RECOMMENDATIONS}) earlier full join later using (user_id, business_id)""",
+)
+
 MERGED_FEATURE_MATRIX = statement(
     _MERGED_BUSINESSES,
     surroundings("merged"),

@@ -194,7 +194,7 @@ def user_vectors(spark: SparkSession, data: Tables) -> DataFrame:
 
     Returns one ``value`` per ``user_id`` and ``feature``. Averaging comes before clipping and the logarithm.
     """
-    prepared = Inputs(spark, data).training_data()
+    prepared = Inputs(spark, data).training_data(allow_empty=True)
     return one_row_per_feature(prepared.inputs.users(prepared.split.train), "vector", prepared.inputs.scaler.features)
 
 

@@ -2,17 +2,20 @@
 
 Unless a job says otherwise, profiles come from all reviews of catalogue items, whatever their date. Lists run from rank
 1 by score at six decimals, then by the lower id, and are never padded.
+
+Jobs embed the current catalogue. Only ``recommend_all_users``, ``recommend_for_users`` and ``recommend_one_user`` serve
+from the embeddings in an artifact folder, and they too embed any catalogue item that the folder lacks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.errors import InputError
+from tastegrid.errors import InputError, require_columns
 from tastegrid.functions.parsing import is_finite
 from tastegrid.functions.scores import sigmoid
 from tastegrid.kernels.arrays import to_matrix
 from tastegrid.operators.businesses import located
-from tastegrid.operators.cell_index import RECALL, approximate_top_k
+from tastegrid.operators.cell_index import SearchSettings, approximate_top_k
 from tastegrid.operators.clustering import assign_clusters, k_means
 from tastegrid.operators.embedding import embed, embed_sized
 from tastegrid.operators.nearby import last_liked_places, top_k_nearby
@@ -20,7 +23,9 @@ from tastegrid.operators.recommender import seen_in
 from tastegrid.operators.reshape import one_row_per_dimension
 from tastegrid.operators.retrieval import keep_best, top_k, top_k_among_others, top_k_for_vector
 from tastegrid.operators.served import distinct_entries, list_entries
+from tastegrid.operators.skew import salted_join
 from tastegrid.plans.inputs import Inputs, output_folder
+from tastegrid.session import concurrently
 from tastegrid.settings import SEED, K
 from tastegrid.sources.dataset import Tables
 from tastegrid.sources.tables import local_table, read_table, spread_if_small, write_table
@@ -37,7 +42,7 @@ def export_item_embeddings(
     Returns one ``value`` per ``business_id`` and ``dim``, as stored. Raises if the catalogue lacks one of the model's
     features.
     """
-    recommender = Inputs(spark, data).recommender(model_dir, reuse_embeddings=False)
+    recommender = Inputs(spark, data).recommender(model_dir)
     return one_row_per_dimension(recommender.export(output_folder(spark, output_dir, "model")).saved_embeddings)
 
 
@@ -62,10 +67,32 @@ def recommend_all_users(
     lacks one of the model's features.
     """
     inputs = Inputs(spark, data)
-    lists = inputs.recommender(model_dir).recommend(inputs.positives, k)
+    lists = inputs.recommender(model_dir, stored_embeddings=True).recommend(inputs.positives, k)
     return write_table(lists, output_folder(spark, output_dir, "recommendations"), "recommendations")
 
 
+def recommend_for_users(
+    spark: SparkSession, data: Tables, *, users: str = "served_lists", model_dir: str | None = None, k: int = K
+) -> DataFrame:
+    """Serve everyone in the ``user_id`` column of the table named ``users``, and say who cannot be served.
+
+    Each gets their rows of ``recommend_all_users`` with the ``status`` 'served', or one row with 'no_profile', rank 0
+    and no restaurant. Null ids are ignored and repeated ones count once. Nobody else's profile is built.
+    """
+    inputs = Inputs(spark, data)
+    require_columns(requested := inputs.table(users), ["user_id"], users)
+    asking, recommender = concurrently(
+        spark,
+        lambda: store(requested.selectExpr("string(user_id) as user_id").dropna().distinct()),
+        lambda: inputs.recommender(model_dir, stored_embeddings=True),
+    )
+    theirs = salted_join(inputs.positives, asking, ["user_id"], "left_semi")
+    lists = recommender.recommend(theirs, k, only=None if recommender.model.has_user_tower else asking.frame)
+    status = "if(rank is null, 'no_profile', 'served') as status"
+    answered = asking.frame.join(lists, "user_id", "left")
+    return answered.selectExpr("user_id", "coalesce(rank, 0) as rank", "business_id", "score", status)
+
+
 def recommend_one_user(
     spark: SparkSession, data: Tables, *, user_id: str | None = None, model_dir: str | None = None, k: int = K
 ) -> DataFrame:
@@ -74,7 +101,7 @@ def recommend_one_user(
     Only that user's profile is built.
     """
     inputs = Inputs(spark, data)
-    recommender = inputs.recommender(model_dir)
+    recommender = inputs.recommender(model_dir, stored_embeddings=True)
     if user_id is None:
         user_id = inputs.labelled.where("label = 1").agg(F.min("user_id")).first()[0]
     profile = recommender.inputs.users(inputs.positives.where(F.col("user_id") == user_id)).toArrow()
@@ -114,16 +141,18 @@ def recommend_nearby(
 
 
 def approx_top_k(
-    spark: SparkSession, data: Tables, *, model_dir: str | None = None, k: int = K, recall: float = RECALL
+    spark: SparkSession,
+    data: Tables,
+    *,
+    model_dir: str | None = None,
+    k: int = K,
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """Find nearly the best ``k`` restaurants for every user while scoring only a part of the catalogue.
-
-    ``recall`` is the share of the exact lists to aim for.
-    """
+    """Find nearly the best ``k`` restaurants for every user while scoring only a part of the catalogue."""
     inputs = Inputs(spark, data)
     recommender = inputs.recommender(model_dir)
-    users = recommender.user_embeddings(inputs.positives)
-    return approximate_top_k(users, recommender.item_embeddings, k, SEED, recall)
+    space = recommender.inputs
+    return approximate_top_k(space.users(inputs.positives), space.items, recommender.model, k, settings)
 
 
 def content_baseline_top_k(spark: SparkSession, data: Tables, *, k: int = K) -> DataFrame:
@@ -131,7 +160,7 @@ def content_baseline_top_k(spark: SparkSession, data: Tables, *, k: int = K) ->
 
     This is the bar that a trained model has to clear. The columns are those of ``recommend_all_users``.
     """
-    prepared = Inputs(spark, data).training_data()
+    prepared = Inputs(spark, data).training_data(allow_empty=True)
     return prepared.inputs.recommend(prepared.split.train, k)
 
 

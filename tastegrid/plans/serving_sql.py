@@ -23,6 +23,11 @@ ALL_SCORES = statement(SERVING_SCORES, f" select user_id, {rank()}, business_id,
 
 RECOMMENDATIONS = f"{ALL_SCORES} qualify rank <= 10"
 
+REQUESTED_USER_RECOMMENDATIONS = f"""
+    select user_id, coalesce(rank, 0) as rank, business_id, score, if(rank is null, 'no_profile', 'served') as status
+    from (select distinct user_id from served_lists where user_id is not null)
+        left join ({RECOMMENDATIONS}) using (user_id)"""
+
 FIRST_USER_RECOMMENDATIONS = f"{ALL_SCORES} where user_id = (select min(user_id) from profiles) qualify rank <= 10"
 
 UNSEEN_RECOMMENDATIONS = f"{ALL_SCORES} anti join used using (user_id, business_id) qualify rank <= 10"

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 BLOCK_ROWS = "spark.tastegrid.blockRows"
 TILE_ROWS = "spark.tastegrid.tileRows"
+STORED_BUCKETS = "spark.tastegrid.storedBuckets"
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,6 +29,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Let adaptive execution split a hot key even at the cost of a shuffle, unless the session says otherwise."""
+    spark.conf.set(SPLIT_HOT_JOINS, spark.conf.get(SPLIT_HOT_JOINS, "true"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the Spark jobs of one fill the cores that another leaves idle.
 
@@ -52,3 +59,8 @@ def block_rows(spark: SparkSession) -> int:
 def tile_rows(spark: SparkSession) -> int:
     """How many vectors of each side one task multiplies. Larger tiles take more memory and shuffle less."""
     return int(spark.conf.get(TILE_ROWS, "131072"))
+
+
+def stored_buckets(spark: SparkSession) -> int:
+    """How many folders a keyed table is partitioned into when it is next written whole."""
+    return int(spark.conf.get(STORED_BUCKETS, "16"))

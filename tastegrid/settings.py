@@ -7,6 +7,8 @@ from tastegrid.errors import InputError
 # Ratings run from 1 to 5 stars. Shifted by 2, three stars and more lie above the default threshold.
 RATING_OFFSET = 2.0
 POSITIVE_THRESHOLD = 0.0
+# The business categories that count as restaurants.
+CATEGORIES = ("restaurants",)
 # The share of reviews, in time order, that is trained on, and the length of a recommendation list.
 TRAIN_SHARE = 0.8
 K = 10
@@ -21,8 +23,9 @@ SEED = 42
 class TrainingSettings:
     """With the data, these decide the outcome of a run. The size of the cluster does not.
 
-    ``monitor_share`` of the training rows are scored for the AUC after each epoch. ``shard_rows`` examples make one
-    task, and the weights of ``shards_per_sync`` tasks are averaged at a time.
+    ``workers`` tasks share every batch, and their weights are averaged after ``steps_per_sync`` batches; raise
+    ``workers`` and ``batch_size`` together to use more of a cluster. ``monitor_share`` of the training rows are scored
+    for the AUC after each epoch.
     """
 
     hidden_dim: int = 512
@@ -34,11 +37,11 @@ class TrainingSettings:
     monitor_share: float = MONITOR_SHARE
     seed: int = SEED
     excluded_columns: tuple[str, ...] = ()
-    shard_rows: int = 32_768
-    shards_per_sync: int = 1024
+    workers: int = 8
+    steps_per_sync: int = 128
 
     def __post_init__(self) -> None:
-        sizes = ("hidden_dim", "embed_dim", "learning_rate", "epochs", "batch_size", "shard_rows", "shards_per_sync")
+        sizes = ("hidden_dim", "embed_dim", "learning_rate", "epochs", "batch_size", "workers", "steps_per_sync")
         for name in sizes:
             if getattr(self, name) <= 0:
                 raise InputError(f"{name} must be above 0")

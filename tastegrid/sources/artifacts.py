@@ -22,6 +22,7 @@ from tastegrid.kernels.network import TowerShape
 from tastegrid.model import Model, Scaler
 from tastegrid.session import concurrently
 from tastegrid.sources import files
+from tastegrid.sources.commits import CommitLog
 from tastegrid.sources.dataset import Dataset, Tables, table_path
 from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.tables import SCHEMAS, local_table, read_table, write_table
@@ -50,7 +51,8 @@ def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> DataFrame:
 
 
 def load_scaler(spark: SparkSession, source: Tables) -> Scaler:
-    table = _fetch(read_table(spark, source, "model_features")).sort_by("feature_no").to_pydict()
+    stored = read_table(spark, current_version(spark, source), "model_features")
+    table = _fetch(stored).sort_by("feature_no").to_pydict()
     if not table["feature"] or table["feature_no"] != list(range(len(table["feature"]))):
         raise InputError("model_features must number its features from 0 without gaps")
     return Scaler(tuple(table["feature"]), tuple(table["mean"]), tuple(table["scale"]))
@@ -74,8 +76,9 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
 
 def load_model(spark: SparkSession, source: Tables) -> Model:
     """Read a model back. Layer widths come from the weights, whose row order does not matter."""
-    scaler = load_scaler(spark, source)
-    units = _fetch(read_table(spark, source, "model_weights"))
+    source = current_version(spark, source)
+    steps = (lambda: load_scaler(spark, source), lambda: _fetch(read_table(spark, source, "model_weights")))
+    scaler, units = concurrently(spark, *steps)
     has_user_tower = pc.any(pc.equal(units["tower"], "user")).as_py()
     towers = [_tower_layers(units, name) for name in TOWER_NAMES[: 2 if has_user_tower else 1]]
     shape = TowerShape(len(scaler.features), hidden=len(towers[0][1]), embed=len(towers[0][3]))
@@ -94,14 +97,27 @@ def export_artifacts(model: Model, item_embeddings: DataFrame, folder: str) -> D
     return stored
 
 
-def load_item_embeddings(spark: SparkSession, source: Tables, model: Model) -> DataFrame | None:
-    """The current stored embeddings of ``model``, if it has complete ones. Raises if they are another model's."""
-    if _mark(spark, source) is None:
-        return None
-    if not is_exported(spark, source, model):
+def current_version(spark: SparkSession, source: Tables) -> Tables:
+    """The newest complete artifact folder if ``source`` is a folder of published versions, else ``source`` itself."""
+    folder = Dataset.of(source).folder
+    latest = folder and CommitLog(spark, folder).latest()
+    return latest.path if latest else source
+
+
+def check_export(spark: SparkSession, source: Tables, model: Model) -> bool:
+    """Whether ``model`` has stored embeddings. Raises if they are another model's, as after an unfinished export."""
+    mark = _mark(spark, source)
+    if mark not in (None, _fingerprint(model)):
         raise InputError("item_embeddings were made by another model than the one beside them; export the model again")
+    return mark is not None
+
+
+def load_item_embeddings(spark: SparkSession, source: Tables) -> DataFrame:
+    """The current stored embeddings. Those that were merged in after the export have a ``line_id``."""
     merged = merged_embeddings(spark, source)
-    return merged.read().drop("line_id") if merged.exists() else read_table(spark, source, "item_embeddings")
+    if merged.exists():
+        return merged.read()
+    return read_table(spark, source, "item_embeddings").selectExpr("*", "bigint(null) as line_id")
 
 
 def merged_embeddings(spark: SparkSession, source: Tables) -> KeyedTable:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tastegrid.errors import InputError
-from tastegrid.settings import POSITIVE_THRESHOLD, TRAIN_SHARE
+from tastegrid.settings import CATEGORIES, POSITIVE_THRESHOLD, TRAIN_SHARE
 
 
 @dataclass(frozen=True)
@@ -15,11 +15,13 @@ class ReviewRules:
 
     A review is positive if its centred rating is above ``positive_threshold``. The earliest ``train_share`` of the
     reviews is the train period. ``date_format`` is a Spark pattern for text dates other than ``yyyy-MM-dd HH:mm:ss``.
+    A business is a restaurant if it has one of ``categories``.
     """
 
     positive_threshold: float = POSITIVE_THRESHOLD
     train_share: float = TRAIN_SHARE
     date_format: str | None = None
+    categories: tuple[str, ...] = CATEGORIES
 
     def __post_init__(self) -> None:
         if not 0 < self.train_share <= 1:
@@ -28,11 +30,18 @@ class ReviewRules:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table is the path or DataFrame given for it in ``tables``, or else ``<folder>/<name>.parquet``."""
+    """A table is the path or DataFrame given for it in ``tables``, or else ``<folder>/<name>.parquet``.
+
+    ``columns`` says what a table calls its columns, or a feed its JSON fields: ``{"reviews": {"rating": "stars"}}``.
+    ``multiline_csv`` says whether quoted CSV cells hold line breaks, which ties each file to one task. If it is not
+    given, one pass over the lines finds out.
+    """
 
     folder: str | None = None
     tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
     rules: ReviewRules = ReviewRules()
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    multiline_csv: bool | None = None
 
     @classmethod
     def of(cls, data: "Tables") -> "Dataset":
@@ -41,6 +50,9 @@ class Dataset:
             return data
         return cls(tables=data) if isinstance(data, Mapping) else cls(str(data))
 
+    def renamed(self, name: str) -> Mapping[str, str]:
+        return self.columns.get(name, {})
+
     def path(self, name: str) -> str | None:
         """None for a table that is given as a DataFrame or not at all."""
         given = self.tables.get(name, table_path(self.folder, name) if self.folder else None)

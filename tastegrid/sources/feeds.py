@@ -1,15 +1,19 @@
 """Raw JSON lines about reviews and businesses, read with declared schemas."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.parsing import to_number
+from tastegrid.errors import InputError
+from tastegrid.functions.parsing import quoted, to_number
+from tastegrid.settings import RATING_OFFSET
 
 REVIEW_FIELDS = ("review_id", "user_id", "business_id", "rating", "review_date")
 BUSINESS_FIELDS = ("business_id", "latitude", "longitude", "categories")
+Renamed = Mapping[str, str] | None
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -20,23 +24,49 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def parse_review_lines(lines: DataFrame, require_review_id: bool = False) -> Screened:
+def parse_review_lines(lines: DataFrame, require_review_id: bool = False, renamed: Renamed = None) -> Screened:
     """Reviews with a user and a business. Their rating and date are still text, as in a raw dump."""
     required = ("review_id", "user_id", "business_id") if require_review_id else ("user_id", "business_id")
-    return _parse_objects(lines, REVIEW_FIELDS, required)
+    return _parse_objects(lines, REVIEW_FIELDS, required, renamed)
 
 
-def parse_business_lines(lines: DataFrame) -> Screened:
+def parse_business_lines(lines: DataFrame, renamed: Renamed = None, fields: Sequence[str] = BUSINESS_FIELDS) -> Screened:
     """Business records with an id. A coordinate that is not a number is null."""
-    accepted, rejected = _parse_objects(lines, BUSINESS_FIELDS, ("business_id",))
+    accepted, rejected = _parse_objects(lines, fields, ("business_id",), renamed)
     coordinates = {name: to_number(F.col(name)) for name in ("latitude", "longitude")}
     return Screened(accepted.withColumns(coordinates), rejected)
 
 
-def _parse_objects(lines: DataFrame, fields: Sequence[str], required: Sequence[str]) -> Screened:
+def parse_review_dump(lines: DataFrame, renamed: Mapping[str, str]) -> Screened:
+    """Every whole object, with ``centered_rating`` from either kind of rating, given as a number or as text."""
+    ratings = ("rating", "centered_rating")
+    _require_fields(lines, "reviews", [("user_id",), ("business_id",), ratings, ("review_date",)], renamed)
+    accepted, rejected = _parse_objects(lines, (*REVIEW_FIELDS, "centered_rating"), (), renamed)
+    centered = F.coalesce(to_number(F.col("centered_rating")), to_number(F.col("rating")) - RATING_OFFSET)
+    return Screened(accepted.withColumn("centered_rating", centered).drop("rating"), rejected)
+
+
+def parse_business_dump(lines: DataFrame, renamed: Mapping[str, str]) -> Screened:
+    _require_fields(lines, "businesses", [(name,) for name in BUSINESS_FIELDS], renamed)
+    return parse_business_lines(lines, renamed, (*BUSINESS_FIELDS, "city"))
+
+
+def _require_fields(lines: DataFrame, dump: str, needs: Sequence[tuple[str, ...]], renamed: Mapping[str, str]) -> None:
+    """Raise unless some record has each renamed field, and one field of each need. As a rule the first record does."""
+    missing = {tuple(renamed.get(name, name) for name in need) for need in (*needs, *zip(renamed))}
+    keys = lines.select(F.json_object_keys("raw_line").alias("keys"))
+    while missing:
+        record = keys.where(F.arrays_overlap("keys", F.lit([name for need in missing for name in need]))).first()
+        if record is None:
+            raise InputError(f"no record of {dump} has the field(s): {', '.join(sorted(map(' or '.join, missing)))}")
+        missing = {need for need in missing if set(need).isdisjoint(record["keys"])}
+
+
+def _parse_objects(lines: DataFrame, fields: Sequence[str], required: Sequence[str], renamed: Renamed) -> Screened:
     """Read top-level ``fields`` as text, which keeps every digit of an integer id."""
+    record = _whole_object(F.col("raw_line"), {name: (renamed or {}).get(name, name) for name in fields})
     # Filters are not pushed through a generator, so each line is parsed once however many fields are tested.
-    parsed = lines.select("*", F.explode(F.array(_whole_object(F.col("raw_line"), fields))).alias("record"))
+    parsed = lines.select("*", F.explode(F.array(record)).alias("record"))
     reason = F.when(F.col("record").isNull(), "not_an_object")
     for name in required:
         reason = reason.when(F.col("record")[name].isNull(), f"no_{name}")
@@ -47,20 +77,23 @@ def _parse_objects(lines: DataFrame, fields: Sequence[str], required: Sequence[s
     )
 
 
-def _whole_object(line: Column, fields: Sequence[str]) -> Column:
-    """The line's fields if it is exactly one JSON object, else null.
+def _whole_object(line: Column, fields: Mapping[str, str]) -> Column:
+    """Each of ``fields``, read from the key beside it, if the line is exactly one JSON object, else null.
 
-    ``from_json`` stops reading after the first value. Inside an envelope, text after the object breaks the parse.
+    ``from_json`` stops reading after the first value, so the line is put into an array, before an element that no
+    line can foresee. Only a single complete value leaves that element in the second and last place.
     """
-    record = ", ".join(f"{name}: string" for name in fields)
+    seal = uuid.uuid4().hex
+    record = ", ".join(f"{quoted(key)}: string" for key in dict.fromkeys([*fields.values(), seal]))
     envelope = F.from_json(
-        F.concat(F.lit('{"records":['), line, F.lit('],"closed":true}')),
-        f"records array<struct<{record}>>, closed boolean, broken string",
+        F.concat(F.lit(f'{{"{seal}":['), line, F.lit(f',{{"{seal}":""}}]}}')),
+        f"`{seal}` array<struct<{record}>>, broken string",
         STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["broken"].isNull() & parsed["closed"] & (F.size(parsed["records"]) == 1)
-        return F.when(whole, F.get(parsed["records"], 0))
+        first, second = F.get(parsed[seal], 0), F.get(parsed[seal], 1)
+        whole = parsed["broken"].isNull() & (F.size(parsed[seal]) == 2) & first.isNotNull() & second[seal].isNotNull()
+        return F.when(whole, F.struct(*(first[key].alias(name) for name, key in fields.items())))
 
     return F.transform(F.array(envelope), unwrap)[0]

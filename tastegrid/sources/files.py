@@ -60,30 +60,23 @@ class OwnFolder:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str, by_partition: bool = False) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a fresh folder that takes the place of ``path`` once the block has filled it.
 
-    What was at ``path`` stays readable until then and is kept afterwards, under ``_replaced`` beside it. With
-    ``by_partition``, only the partitions that the block wrote are replaced.
+    What was at ``path`` stays readable until then and is kept afterwards, under ``_replaced`` beside it.
     """
     parent, _, name = path.rpartition("/")
     draft = OwnFolder(spark, parent, f"_draft-{name}")
     kept = f"{parent}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}/{name}"
     try:
         yield draft.path
-        for part in _subfolders(spark, draft.path) if by_partition and exists(spark, path) else [""]:
-            if exists(spark, f"{path}/{part}"):
-                _move(spark, f"{path}/{part}", f"{kept}/{part}")
-            _move(spark, f"{draft.path}/{part}", f"{path}/{part}")
+        if exists(spark, path):
+            _move(spark, path, kept)
+        _move(spark, draft.path, path)
     finally:
         draft.remove()
 
 
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
-    system, location = _resolve(spark, path)
-    return [status.getPath().getName() for status in system.listStatus(location) if status.isDirectory()]
-
-
 def _move(spark: SparkSession, source: str, target: str) -> None:
     system, destination = _resolve(spark, target)
     system.mkdirs(destination.getParent())

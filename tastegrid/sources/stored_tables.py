@@ -1,34 +1,38 @@
 """Parquet tables that jobs change over time. Each write is one atomic commit, and a micro-batch is taken only once."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.errors import InputError
+from tastegrid.session import stored_buckets
 from tastegrid.sources import files
 from tastegrid.sources.commits import Commit, CommitLog
 from tastegrid.sources.workspace import store
 
+BUCKET = "key_bucket"
 MOST_CHANGE_SETS = 16
 # A snapshot is rewritten only when the changes over it have grown to this share of its bytes.
 REWRITE_SHARE = 0.25
+# Up to this many wanted keys are handed to the Parquet reader, which then skips pages without them.
+MOST_PUSHED_KEYS = 256
 
 
-class StoredTable(ABC):
-    """A table whose rows belong to a ``key``. A key may own several rows, such as a user's list."""
+class KeyedTable:
+    """A table that takes upserts and deletes by ``key``. A key may own several rows, such as a user's list.
+
+    A merge writes only its changes, and a read lays them over the last full snapshot with an anti-join. To keep reads
+    short, change sets are folded into one from time to time, and into a new snapshot once they are large. Both are
+    partitioned by a hash of the key's first column and sorted by key, so that Spark can prune a read for a few keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         self.spark, self.key = spark, list(key)
         self.log = CommitLog(spark, path)
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows."""
-
     def exists(self) -> bool:
         return self.log.count() > 0
 
@@ -37,58 +41,34 @@ class StoredTable(ABC):
         taken = (commit.note["batch_id"] for commit in self.log.newest_first())
         return next((last >= batch_id for last in taken if last is not None), False)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` and the stored rows that have one of their keys, ready to be combined and merged."""
-        return rows.unionByName(self._stored_for(rows)) if self.exists() else rows
-
-    def without_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not in the table."""
-        return rows.join(self._stored_for(rows), self.key, "left_anti") if self.exists() else rows
-
-    def _stored_for(self, rows: DataFrame) -> DataFrame:
-        return self.read().join(store(rows.select(*self.key).distinct()).lookup, self.key, "left_semi")
-
-    def _latest(self) -> Commit:
-        if not self.exists():
-            raise InputError(f"nothing has been written to {self.log.path} yet")
-        return self.log.latest()
-
-    def _load(self, *commits: Commit) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commits[0].note["schema"]))
-        return reader.parquet(*(commit.path for commit in commits))
-
-    def _write(self, rows: DataFrame, batch_id: int | None, over: Sequence[Commit] = ()) -> None:
-        note = {"batch_id": batch_id, "over": [commit.number for commit in over], "schema": rows.schema.jsonValue()}
-        with self.log.commit(note) as folder:
-            rows.write.parquet(folder)
-
-
-class GrowingTable(StoredTable):
-    """A table to which rows with new keys are added. Nothing in it is ever rewritten."""
-
-    def read(self) -> DataFrame:
-        return self._load(*map(self.log.get, range(1, self._latest().number + 1)))
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.has_batch(batch_id):
-            self._write(rows, batch_id)
-
-
-class KeyedTable(StoredTable):
-    """A table that takes upserts and deletes.
-
-    A merge writes only its changes, and a read lays them over the last full snapshot with an anti-join. To keep reads
-    short, change sets are folded into one from time to time, and into a new snapshot once they are large.
-    """
-
     def read(self) -> DataFrame:
-        snapshot, *changes = map(self._load, self._layers())
-        return self._apply(snapshot, self._fold(changes)) if changes else snapshot
+        """The current rows."""
+        return self._overlay([self._load(commit) for commit in self._layers()])
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``keys``, whose columns are the leading ones of the table's key."""
+        wanted, layers = store(keys.distinct()), self._layers()
+        bucket = self._bucket(layers[0].note["buckets"])
+        if wanted.rows <= MOST_PUSHED_KEYS:
+            named = wanted.frame.select(self.key[0], bucket).collect()
+            pushed, buckets = F.col(self.key[0]).isin([row[0] for row in named]), [row[1] for row in named]
+        else:
+            pushed, buckets = F.lit(True), [row[0] for row in wanted.frame.select(bucket).distinct().collect()]
+        pruned = self._overlay([self._load(commit, set(buckets)).where(pushed) for commit in layers])
+        return pruned.join(wanted.lookup, keys.columns, "left_semi").select(*pruned.columns)
 
     def read_initial(self) -> DataFrame:
         """The rows that the table was created with."""
         return self._load(self.log.get(1))
 
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and the stored rows that have one of their keys, ready to be combined and merged."""
+        return rows.unionByName(self.read_for(rows.select(*self.key))) if self.exists() else rows
+
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table."""
+        return rows.join(self.read_for(rows.select(*self.key)), self.key, "left_anti") if self.exists() else rows
+
     def create(self, rows: DataFrame) -> None:
         self._write(rows, batch_id=None)
 
@@ -108,20 +88,39 @@ class KeyedTable(StoredTable):
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         snapshot, *earlier = self._layers()
         if len(earlier) < MOST_CHANGE_SETS:
-            self._write(changes, batch_id, over=[snapshot, *earlier])
+            self._write(changes, batch_id, over=[snapshot, *earlier], partitioned=False)
             return
         folded = self._fold([*map(self._load, earlier), changes])
         snapshot_bytes, *change_bytes = (files.size(self.spark, commit.path) for commit in (snapshot, *earlier))
         if sum(change_bytes) < REWRITE_SHARE * snapshot_bytes:
             self._write(folded, batch_id, over=[snapshot])
         else:
-            self._write(self._apply(self._load(snapshot), folded), batch_id)
+            self._write(self._overlay([self._load(snapshot), folded]), batch_id)
 
     def _layers(self) -> list[Commit]:
         """The last snapshot and the change sets over it, oldest first."""
-        latest = self._latest()
+        if not self.exists():
+            raise InputError(f"nothing has been written to {self.log.path} yet")
+        latest = self.log.latest()
         return [*map(self.log.get, latest.note["over"]), latest]
 
+    def _load(self, commit: Commit, buckets: set[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.note["schema"]).add(BUCKET, "integer")
+        rows = self.spark.read.schema(schema).parquet(commit.path)
+        return (rows if buckets is None or not commit.note["buckets"] else rows.where(rows[BUCKET].isin(buckets))).drop(BUCKET)
+
+    def _write(self, rows: DataFrame, batch_id: int | None, over: Sequence[Commit] = (), partitioned: bool = True) -> None:
+        buckets = partitioned and (over[0].note["buckets"] if over else stored_buckets(self.spark))
+        note = {"batch_id": batch_id, "over": [commit.number for commit in over], "buckets": buckets}
+        with self.log.commit(note | {"schema": rows.schema.jsonValue()}) as folder:
+            if partitioned:
+                rows = rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
+            order = [BUCKET] * partitioned
+            rows.sortWithinPartitions(*order, *self.key).write.parquet(folder, partitionBy=order)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(buckets)).cast("int")
+
     def _fold(self, change_sets: list[DataFrame]) -> DataFrame:
         """For each key, its rows in the last of the sets that has any."""
         if len(change_sets) == 1:
@@ -131,6 +130,10 @@ class KeyedTable(StoredTable):
         changes = reduce(DataFrame.unionByName, numbered).withColumn("_last", last)
         return changes.where("_set = _last").drop("_set", "_last")
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        snapshot, *change_sets = layers
+        if not change_sets:
+            return snapshot
+        changes = self._fold(change_sets)
         untouched = snapshot.join(changes, self.key, "left_anti").select(*snapshot.columns)
         return untouched.unionByName(changes.where("not _cleared").select(*snapshot.columns))

@@ -1,21 +1,22 @@
 """Reads the input tables by name, and writes plain output tables.
 
-A path that ends in ``.csv``, ``.json`` or ``.jsonl`` is read as such, any other as Parquet. A quoted CSV cell may hold
-line breaks, so each CSV file is read by one task and a large export should come as a folder of parts.
+A path that ends in ``.csv``, ``.json`` or ``.jsonl`` is read as such, any other as Parquet.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tastegrid.errors import InputError
+from tastegrid.errors import InputError, require_columns
 from tastegrid.sources import files
 from tastegrid.sources.dataset import Dataset, Tables, table_path
+from tastegrid.sources.feeds import Screened, parse_business_dump, parse_review_dump
 
 # Timestamps are declared as instants, which reads stored times without a zone as UTC in any session.
 SCHEMAS = {
@@ -35,38 +36,54 @@ SCHEMAS = {
 }
 # Reviews come raw or prepared, with text or typed columns, so a Parquet or CSV file's own columns decide.
 SELF_DESCRIBING = {"reviews"}
+JSON_DUMPS = {"reviews": parse_review_dump, "businesses": parse_business_dump}
+# Renaming applies to the JSON fields of these tables, not to their columns.
+FEEDS = {"review_feed", "business_feed"}
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A table is worth spreading from this many bytes in all up to this many bytes per core.
 SPREAD_BYTES = (1 << 20, 32 << 20)
 
 
 def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
-    """One input table, with spaces trimmed from its column names."""
-    source, schema = _locate(data, name), SCHEMAS.get(name)
+    """One input table under this package's column names, trimmed of spaces. A JSON dump's broken lines are skipped."""
+    source, schema, renamed = _locate(data, name), SCHEMAS.get(name), _renamed_columns(data, name)
     if isinstance(source, DataFrame):
-        return strip_column_names(source)
+        return _rename(strip_column_names(source), renamed, name)
     kind = _format(source)
     reader = spark.read.format(kind)
     if kind == "csv":
-        texts = strip_column_names(reader.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).load(source))
+        multiline = Dataset.of(data).multiline_csv
+        multiline = _has_open_quote(spark.read.text(source)) if multiline is None else multiline
+        texts = reader.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).load(source)
+        texts = _rename(strip_column_names(texts), renamed, name)
         return texts if schema is None or name in SELF_DESCRIBING else _typed(texts, schema)
-    if schema is None or (kind == "parquet" and name in SELF_DESCRIBING):
-        return strip_column_names(reader.load(source))
-    return reader.schema(schema).load(source)
+    if kind == "json" and name in JSON_DUMPS:
+        return read_dump(spark, data, name).accepted
+    if schema is None or name in SELF_DESCRIBING:
+        return _rename(strip_column_names(reader.load(source)), renamed, name)
+    return _rename(reader.schema(_stored_schema(schema, renamed)).load(source), renamed, name)
+
+
+def read_dump(spark: SparkSession, data: Tables, name: str) -> Screened:
+    """The JSON lines of ``reviews`` or ``businesses``, and the broken ones. Raises if no record has a needed field."""
+    source = _locate(data, name)
+    if isinstance(source, DataFrame) or source.rstrip("/").endswith((".parquet", ".csv")):
+        raise InputError(f"{name} must be the path of a dump in JSON lines")
+    return JSON_DUMPS[name](spread_if_small(spark.read.text(source)).toDF("raw_line"), Dataset.of(data).renamed(name))
 
 
 def read_stream(spark: SparkSession, data: Tables, name: str, files_per_batch: int = 0) -> DataFrame:
     """The files that arrive in a table's folder, with its declared schema, or the stream that was given for it."""
-    source = _locate(data, name)
+    source, renamed = _locate(data, name), _renamed_columns(data, name)
     if isinstance(source, DataFrame):
-        return source
-    reader = spark.readStream.format(_format(source)).schema(SCHEMAS[name])
+        return _rename(source, renamed, name)
+    reader = spark.readStream.format(_format(source)).schema(_stored_schema(SCHEMAS[name], renamed))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, source):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         source = f"{source[:-1]}[{source[-1]}]"
-    return reader.load(source)
+    return _rename(reader.load(source), renamed, name)
 
 
 def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
@@ -120,6 +137,27 @@ def _locate(data: Tables, name: str) -> str | DataFrame:
     return dataset.path(name) or dataset.tables[name]
 
 
+def _renamed_columns(data: Tables, name: str) -> Mapping[str, str]:
+    return {} if name in FEEDS else Dataset.of(data).renamed(name)
+
+
+def _rename(frame: DataFrame, renamed: Mapping[str, str], table: str) -> DataFrame:
+    if not renamed:
+        return frame
+    require_columns(frame, renamed.values(), table)
+    ours = {theirs: name for name, theirs in renamed.items()}
+    kept = frame.drop(*(name for name in renamed if name not in ours))
+    return kept.toDF(*(ours.get(name, name) for name in kept.columns))
+
+
+def _stored_schema(schema: str, renamed: Mapping[str, str]) -> StructType:
+    return StructType([StructField(renamed.get(own.name, own.name), own.dataType) for own in StructType.fromDDL(schema)])
+
+
+def _has_open_quote(lines: DataFrame) -> bool:
+    return not lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)).isEmpty()
+
+
 def _typed(texts: DataFrame, schema: str) -> DataFrame:
     fields = (field for field in StructType.fromDDL(schema) if field.name in texts.columns)
     return texts.select(*(texts[field.name].try_cast(field.dataType).alias(field.name) for field in fields))

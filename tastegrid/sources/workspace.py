@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import math
+import shutil
 import tempfile
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise InputError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tastegrid-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,12 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchTable:
-    """A table of a few very large rows, one per file, that takes up space in the shared folder until it is closed."""
+    """A Parquet table that takes up space in the shared folder until it is closed.
 
-    def __init__(self, rows: DataFrame, purpose: str, partition_by: str | None = None):
+    Unlike a checkpoint, it lets later passes read only some columns or partitions. ``blobs`` says that it has a few
+    very large rows, which then get one uncompressed file each.
+    """
+
+    def __init__(self, rows: DataFrame, purpose: str, partition_by: str | None = None, blobs: bool = False):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), purpose)
-        rows.write.options(maxRecordsPerFile=1, compression="none").parquet(self._folder.path, partitionBy=partition_by)
+        options = {"maxRecordsPerFile": 1, "compression": "none"} if blobs else {}
+        rows.write.options(**options).parquet(self._folder.path, partitionBy=partition_by)
         self.frame = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def close(self) -> None:

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.businesses import restaurant_sites
 from tastegrid.operators.catalog import Catalog
-from tastegrid.operators.changes import ReviewChanges, newest, review_versions, starting_reviews
+from tastegrid.operators.changes import ReviewStore, newest
 from tastegrid.operators.interactions import positive_rows
 from tastegrid.operators.map_layers import sound_features
 from tastegrid.operators.profiles import mean_profiles
 from tastegrid.operators.reshape import one_row_per_feature
-from tastegrid.operators.spatial import measures_by_layer
+from tastegrid.operators.spatial import measures_by_layer, stored_grid
 from tastegrid.plans.inputs import Inputs, output_folder
-from tastegrid.sources.dataset import Dataset, Tables
-from tastegrid.sources.feeds import parse_business_lines, parse_review_lines
-from tastegrid.sources.stored_tables import GrowingTable, KeyedTable
-from tastegrid.sources.tables import read_table
+from tastegrid.sources.dataset import Tables
+from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.workspace import materialize
 from tastegrid.streaming.runner import Runner
 
@@ -28,17 +26,17 @@ def stream_interactions(
     that line's values, and ``deliveries``.
     """
     folder = output_folder(spark, output_dir, "interactions")
+    inputs = Inputs(spark, data)
     table = KeyedTable(spark, f"{folder}/interactions", ["review_id"])
-    set_aside = GrowingTable(spark, f"{folder}/rejected_review_lines", ["line_id"])
+    set_aside = KeyedTable(spark, f"{folder}/rejected_review_lines", ["line_id"])
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        accepted, rejected = parse_review_lines(lines, require_review_id=True)
-        set_aside.append(rejected, batch_id)
-        arrived = review_versions(accepted, Dataset.of(data).rules.date_format).selectExpr("*", "1L as deliveries")
+        accepted, rejected = inputs.review_versions(lines)
+        set_aside.merge(rejected, batch_id=batch_id)
+        arrived = accepted.selectExpr("*", "1L as deliveries")
         table.merge(newest(table.with_stored(arrived), "review_id", total="deliveries"), batch_id=batch_id)
 
-    runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
-    return table.read()
+    return runner.keep(table, runner.read(spark, data, "review_feed"), folder, take_batch)
 
 
 def stream_user_profiles(
@@ -54,19 +52,16 @@ def stream_user_profiles(
     inputs = Inputs(spark, data)
     catalog = Catalog.detect(inputs.item_table)
     threshold = inputs.rules.positive_threshold
-    reviews = KeyedTable(spark, f"{folder}/reviews", ["review_id"])
+    reviews = ReviewStore(folder, inputs.interactions)
     profiles = KeyedTable(spark, f"{folder}/profiles", ["user_id"])
-    if not reviews.exists():
-        reviews.create(starting_reviews(inputs.interactions))
     if not profiles.exists():
-        profiles.create(mean_profiles(positive_rows(reviews.read(), threshold), catalog))
+        profiles.create(mean_profiles(positive_rows(reviews.by_user.read(), threshold), catalog))
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted, inputs.rules.date_format)
-        changes = ReviewChanges.find(arrived, reviews.read())
+        changes = reviews.changes(inputs.review_versions(lines).accepted)
         # Profiles go first: until the reviews are merged, a repeated batch still finds the same affected users.
         profiles.merge(mean_profiles(positive_rows(changes.current, threshold), catalog), changes.users.frame, batch_id)
-        reviews.merge(changes.changed.frame, batch_id=batch_id)
+        changes.merge(batch_id)
 
     runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
     cells = one_row_per_feature(profiles.read(), "raw", catalog.features)
@@ -79,15 +74,17 @@ def stream_geo_features(
     """Measure the surroundings of each arriving restaurant record on the map, and add them to ``geo_features``.
 
     Returns ``feature_count`` and ``extent``, in metres or square metres, per ``line_id``, ``layer`` and ``radius_m``.
+    The map is cut up once, into ``map_grid``, and a batch reads only the cells around its own restaurants.
     """
     folder = output_folder(spark, output_dir, "geo-features")
-    table = GrowingTable(spark, f"{folder}/geo_features", ["line_id"])
-    features = materialize(sound_features(read_table(spark, data, "map_features")))
+    table = KeyedTable(spark, f"{folder}/geo_features", ["line_id"])
+    inputs = Inputs(spark, data)
+    grid = stored_grid(sound_features(inputs.table("map_features")), f"{folder}/map_grid")
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        sites = materialize(restaurant_sites(parse_business_lines(lines).accepted, ["line_id", "business_id"]))
+        records = inputs.business_lines(lines).accepted
+        sites = materialize(restaurant_sites(records, inputs.rules.categories, ["line_id", "business_id"]))
         columns = ("line_id", "layer", "radius_m", "business_id", "feature_count", "extent")
-        table.append(measures_by_layer(sites, features).select(*columns), batch_id)
+        table.merge(measures_by_layer(sites, grid).select(*columns), batch_id=batch_id)
 
-    runner.run(runner.read(spark, data, "business_feed"), folder, take_batch)
-    return table.read()
+    return runner.keep(table, runner.read(spark, data, "business_feed"), folder, take_batch)

@@ -9,11 +9,9 @@ from tastegrid.operators.embedding import score_with_model
 from tastegrid.operators.interactions import dated_likes, to_interactions, with_label
 from tastegrid.operators.run_history import distinct_batches, epoch_losses
 from tastegrid.operators.served import PAIR, list_entries, match_entries
-from tastegrid.operators.skew import salted_join
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K
 from tastegrid.sources.dataset import Dataset, Tables
-from tastegrid.sources.feeds import parse_review_lines
 from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.workspace import materialize, store
 from tastegrid.streaming.runner import Runner
@@ -42,7 +40,8 @@ def stream_model_monitor(
     score, label = F.col("score"), F.col("label")
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        typed = to_interactions(parse_review_lines(lines).accepted, "received_at", date_format=inputs.rules.date_format)
+        accepted = inputs.review_lines(lines).accepted
+        typed = to_interactions(accepted, "received_at", date_format=inputs.rules.date_format)
         labelled = with_label(typed, inputs.rules.positive_threshold)
         day = utc_date(F.col("received_at")).alias("received_day")
         arrived = materialize(labelled.select(day, "user_id", "business_id", "label"))
@@ -56,9 +55,9 @@ def stream_model_monitor(
         terms = arrived.selectExpr("received_day", "1 as lines").unionByName(scored, allowMissingColumns=True)
         table.merge(_daily_sums(table.with_stored(materialize(_daily_sums(terms)))), batch_id=batch_id)
 
-    runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
+    sums = runner.keep(table, runner.read(spark, data, "review_feed"), folder, take_batch)
     means = ("try_divide(probability_sum, scored) as mean_probability", "try_divide(loss_sum, scored) as loss")
-    return table.read().selectExpr("received_day", "lines", "scored", "positives", *means)
+    return sums.selectExpr("received_day", "lines", "scored", "positives", *means)
 
 
 def stream_list_hits(
@@ -72,8 +71,8 @@ def stream_list_hits(
     """
     folder = output_folder(spark, output_dir, "list-hits")
     rules = Dataset.of(data).rules
-    entries = KeyedTable(spark, f"{folder}/entries", ["list_id", "rank"])
-    likes = KeyedTable(spark, f"{folder}/likes", ["review_id"])
+    entries = KeyedTable(spark, f"{folder}/entries", [*PAIR, "list_id", "rank"])
+    likes = KeyedTable(spark, f"{folder}/likes", [*PAIR, "review_id"])
     hits = KeyedTable(spark, f"{folder}/hits", ["list_id", "rank"])
     lists = runner.read(spark, data, "served_lists").where("user_id is not null")
     served = list_entries(lists, k).select("list_id", "rank", *PAIR, "served_at")
@@ -84,12 +83,11 @@ def stream_list_hits(
         arrived = materialize(events.distinct())
         entries.merge(arrived.where("list_id is not null").select(*served.columns), batch_id=batch_id)
         likes.merge(arrived.where("list_id is null").select(*liked.columns), batch_id=batch_id)
-        touched = _of_pairs(entries.read(), arrived)
-        their_likes = _of_pairs(likes.read(), touched)
+        touched = materialize(entries.read_for(arrived.select(*PAIR)))
+        their_likes = materialize(likes.read_for(touched.select(*PAIR)))
         hits.merge(match_entries(touched, their_likes), batch_id=batch_id)
 
-    runner.run(served.unionByName(liked, allowMissingColumns=True), folder, take_batch)
-    return hits.read()
+    return runner.keep(hits, served.unionByName(liked, allowMissingColumns=True), folder, take_batch)
 
 
 def stream_epoch_loss(
@@ -108,13 +106,7 @@ def stream_epoch_loss(
         # The state advances only when a batch is computed, so that must happen even if the table has it already.
         table.merge(materialize(changed), batch_id=batch_id)
 
-    runner.run(losses, folder, take_batch, mode="update")
-    return table.read()
-
-
-def _of_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose user and restaurant also occur together among ``others``."""
-    return materialize(salted_join(rows, store(others.select(*PAIR).distinct()), PAIR, "left_semi"))
+    return runner.keep(table, losses, folder, take_batch, mode="update")
 
 
 def _daily_sums(terms: DataFrame) -> DataFrame:

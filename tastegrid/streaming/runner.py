@@ -10,8 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.dataset import Tables
+from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.tables import read_stream
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BEFORE_ANY_BATCH = -1
+
+Take = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -27,8 +34,17 @@ class Runner:
     def read(self, spark: SparkSession, data: Tables, name: str) -> DataFrame:
         return read_stream(spark, data, name, self.files_per_batch)
 
-    def run(self, stream: DataFrame, folder: str, take: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-        """Hand every micro-batch to ``take``, with its id."""
+    def run(self, stream: DataFrame, folder: str, take: Take, mode: str = "append") -> None:
+        """Hand every micro-batch to ``take``, with its id. State is kept off the heap unless the session says where."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
+        settings = stream.sparkSession.conf
+        settings.set(STATE_STORE, settings.get(STATE_STORE, ROCKSDB))
         writer.foreachBatch(take).trigger(**trigger).start().awaitTermination()
+
+    def keep(self, table: KeyedTable, stream: DataFrame, folder: str, take: Take, mode: str = "append") -> DataFrame:
+        """Run a stream whose batches end in ``table``, and return that. If nothing has arrived yet, it is made empty."""
+        self.run(stream, folder, take, mode)
+        if not table.exists():
+            take(stream.sparkSession.createDataFrame([], stream.schema), BEFORE_ANY_BATCH)
+        return table.read()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.model import Progress
 from tastegrid.operators.block_scan import Exclusions
-from tastegrid.operators.changes import ReviewChanges, review_versions, starting_reviews
-from tastegrid.operators.examples import Triples, place_rows
+from tastegrid.operators.changes import ReviewChanges, ReviewStore
+from tastegrid.operators.examples import place_rows, sampled_triples
 from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, with_label
 from tastegrid.operators.profiles import profiles_as_of
 from tastegrid.operators.recommender import Recommender
@@ -19,12 +19,11 @@ from tastegrid.operators.training import train_epochs
 from tastegrid.plans.inputs import Inputs, output_folder
 from tastegrid.settings import K, TrainingSettings
 from tastegrid.sources.dataset import Tables
-from tastegrid.sources.feeds import parse_review_lines
 from tastegrid.sources.progress import SavedRun
 from tastegrid.sources.run_log import RunLog, new_run_id
-from tastegrid.sources.stored_tables import GrowingTable, KeyedTable
+from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.sources.tables import local_table
-from tastegrid.sources.workspace import materialize, store
+from tastegrid.sources.workspace import materialize, new_folder, store
 from tastegrid.streaming.runner import Runner
 
 
@@ -40,26 +39,26 @@ def stream_recommend_requests(
     """Answer each request in ``served_lists`` with ``k`` unseen restaurants, and add it to ``answers`` once.
 
     Both the profile and the items to hide come only from reviews dated before the request. Returns ``list_id``,
-    ``rank``, ``user_id``, ``business_id`` and ``score``.
+    ``rank``, ``user_id``, ``business_id`` and ``score``. The reviews are read once, when the stream starts.
     """
     folder = output_folder(spark, output_dir, "answers")
     inputs = Inputs(spark, data)
     recommender = inputs.recommender(model_dir)
-    table = GrowingTable(spark, f"{folder}/answers", ["list_id"])
+    table = KeyedTable(spark, f"{folder}/answers", ["list_id"])
+    history = KeyedTable(spark, new_folder(spark, "history"), ["user_id"])
+    history.create(to_history(inputs.labelled, "review_date"))
 
     def take_batch(lists: DataFrame, batch_id: int) -> None:
         asked = lists.where("user_id is not null").selectExpr("list_id", "user_id", "served_at as as_of").distinct()
         requests = materialize(table.without_stored(asked))
-        theirs = salted_join(inputs.labelled, store(requests.select("user_id").distinct()), ["user_id"], "left_semi")
-        reviews = materialize(to_history(theirs, "review_date")).dropna()
+        reviews = materialize(history.read_for(requests.select("user_id"))).dropna()
         profiles = profiles_as_of(requests.select("user_id", "as_of"), reviews, recommender.catalog)
         seen = reviews.groupBy("user_id", "business_id").agg(F.min("review_date").alias("since"))
         queries = requests.join(materialize(recommender.model.scaler.transform(profiles)), ["user_id", "as_of"])
         answers = recommender.top_k(queries, k, Exclusions(seen, shared=True))
-        table.append(answers.select("list_id", "rank", "user_id", "business_id", "score"), batch_id)
+        table.merge(answers.select("list_id", "rank", "user_id", "business_id", "score"), batch_id=batch_id)
 
-    runner.run(runner.read(spark, data, "served_lists"), folder, take_batch)
-    return table.read()
+    return runner.keep(table, runner.read(spark, data, "served_lists"), folder, take_batch)
 
 
 def stream_model_updates(
@@ -75,16 +74,15 @@ def stream_model_updates(
 
     A batch trains for ``settings.epochs`` on its new positives, with profiles from the dump and the feed so far; resent
     and outdated lines are not learnt from again. Every folder in ``versions`` is a whole artifact folder with the
-    optimiser's state. Returns one row per version, with the losses of its first and last pass.
+    optimiser's state, and ``versions`` itself, as a ``model_dir``, stands for the newest. Returns one row
+    per version, with the losses of its first and last pass.
     """
     folder = output_folder(spark, output_dir, "model-updates")
     inputs = Inputs(spark, data)
     start = inputs.recommender(model_dir)
     index = store(index_items(inputs.items))
     versions = SavedRun(spark, f"{folder}/versions")
-    reviews = KeyedTable(spark, f"{folder}/reviews", ["review_id"])
-    if not reviews.exists():
-        reviews.create(starting_reviews(inputs.interactions))
+    reviews = ReviewStore(folder, inputs.interactions)
 
     def learn(changes: ReviewChanges, batch_id: int) -> None:
         latest = versions.latest()
@@ -101,7 +99,7 @@ def stream_model_updates(
         progress = latest.progress if latest else Progress.of(start.model)
         passes = replace(settings, epochs=progress.epoch + settings.epochs)
         users = store(start.inputs.users(history))
-        triples = Triples(place_rows(positives, passes), sampler, users, start.inputs.items, passes)
+        triples = sampled_triples(place_rows(positives, passes), sampler, users, start.inputs.items, passes)
         with closing(triples), RunLog(spark, folder, new_run_id(f"batch-{batch_id}")) as log:
             epochs = list(train_epochs(triples, progress, passes, log))
         first, last = epochs[0], epochs[-1]
@@ -110,10 +108,9 @@ def stream_model_updates(
             Recommender(last.progress.model, start.catalog).export(version)
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        arrived = review_versions(parse_review_lines(lines, require_review_id=True).accepted, inputs.rules.date_format)
-        changes = ReviewChanges.find(arrived, reviews.read())
+        changes = reviews.changes(inputs.review_versions(lines).accepted)
         learn(changes, batch_id)
-        reviews.merge(changes.changed.frame, batch_id=batch_id)
+        changes.merge(batch_id)
 
     runner.run(runner.read(spark, data, "review_feed"), folder, take_batch)
     history = versions.history(["triples", "step", "first_loss", "last_loss"])

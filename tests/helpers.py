@@ -77,6 +77,40 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def scanned_rows(frame: DataFrame) -> int:
+    """How many rows the file scans of a query hand on when it runs."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    fresh = frame.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collects the physical plan of everything that the block checkpoints or writes."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+
+    def noted(frame: DataFrame) -> DataFrame:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    with (
+        patch.object(kind, "checkpoint", lambda frame: checkpoint(noted(frame))),
+        patch.object(kind, "write", property(lambda frame: write(noted(frame)))),
+    ):
+        yield plans
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     frame.collect()

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastegrid.errors import InputError
 from tastegrid.kernels.arrays import to_vectors
+from tastegrid.operators import clustering
 from tastegrid.operators.auc import exact_auc, sketched_auc
 from tastegrid.operators.clustering import assign_clusters, k_means
 from tastegrid.plans import (
@@ -100,3 +102,10 @@ def test_copies_leave_no_cluster_empty_under_any_partitioning(spark, distinct, c
     )
     assert first == second
     assert {cluster for _, cluster in first} == set(range(clusters))
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    monkeypatch.setattr(clustering, "SETTLED_SHARE", 0)
+    with pytest.raises(InputError, match="not settled"):
+        k_means(spark.range(5000).selectExpr("array(sin(id), cos(id * id)) as vector"), 9, seed=1)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tastegrid.kernels import ranking
 from tastegrid.kernels.arrays import from_bytes, sum_rows, to_bytes
 from tastegrid.kernels.network import TowerShape, adam_step, cross_entropy, pairwise_loss
-from tastegrid.kernels.ranking import count_ahead, list_mask, top_matches
+from tastegrid.kernels.ranking import Targets, count_ahead, list_mask, top_matches
 from tastegrid.kernels.steps import CROSS_ENTROPY, PAIRWISE, BatchPass
 
 ranking_cases = given(
@@ -57,9 +57,11 @@ def test_bounds_never_hide_a_match_that_only_minor_directions_or_the_last_digits
 @ranking_cases
 def test_count_ahead_equals_the_place_in_a_full_sort(**case):
     asking, offered, scores, masks, orders = ranking_case(**case)
-    targets = np.array([order[len(order) // 2] if len(order) else 0 for order in orders])
-    ahead = count_ahead(asking, offered, scores[np.arange(len(asking)), targets], targets, masks)
-    assert ahead.tolist() == [len(order) // 2 for order in orders]
+    wanted = [np.arange(len(order))[:: 1 if row % 7 == 0 else len(order) // 2 + 1] for row, order in enumerate(orders)]
+    owners = np.repeat(np.arange(len(asking)), [len(places) for places in wanted])
+    columns = np.concatenate([np.array(order, int)[places] for order, places in zip(orders, wanted)])
+    targets = Targets(owners, scores[owners, columns], columns, np.ones(len(owners), bool))
+    assert count_ahead(asking, offered, targets, masks).tolist() == np.concatenate(wanted).tolist()
 
 
 def test_losses_have_their_known_values():

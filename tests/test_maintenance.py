@@ -7,7 +7,7 @@ from tastegrid.sources import stored_tables
 from tastegrid.sources.commits import CommitLog
 from tastegrid.sources.stored_tables import KeyedTable
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import Stopped, read_input, rows_of, stop_at_commit, with_tables
+from tests.helpers import Stopped, read_input, rows_of, scanned_rows, stop_at_commit, with_tables
 
 EMBEDDINGS = "item_embeddings.parquet/_merged"
 # job: (its definition, the table that it keeps, that table's key)
@@ -15,6 +15,7 @@ MERGES = {
     maintenance.upsert_restaurants: (maintenance_sql.MERGED_RESTAURANTS, "restaurants", "business_id"),
     maintenance.upsert_interactions: (maintenance_sql.MERGED_INTERACTIONS, "interactions", "review_id"),
     maintenance.upsert_item_embeddings: (maintenance_sql.MERGED_ITEM_EMBEDDINGS, EMBEDDINGS, "business_id"),
+    maintenance.publish_catalog_update: (maintenance_sql.LIST_CHANGES, "catalog", "business_id"),
     maintenance.refresh_geo_features: (maintenance_sql.MERGED_FEATURE_MATRIX, "feature_matrix", "business_id"),
     maintenance.refresh_recommendations: (maintenance_sql.AFFECTED_USER_RECOMMENDATIONS, "recommendations", "user_id"),
 }
@@ -53,10 +54,21 @@ def test_merges_replace_and_clear_whole_keys_across_compaction(spark, tmp_path,
     assert rows_of(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
     table.merge(rows(("c", None)), batch_id=3)
     assert rows_of(table.read()) == [("a", 3), ("b", 2), ("c", None)]
+    assert rows_of(table.read_for(rows(("c", 0), ("d", 0), ("b", 0)).select("key"))) == [("b", 2), ("c", None)]
     assert [commit.note["over"] for commit in table.log.newest_first()] == [last_over, [1, 2], [1], []]
     assert table.read_initial().count() == 4
 
 
+@pytest.mark.parametrize(("keys", "most_scanned"), [(0, 0), (1, 3000), (1000, 40_001)])
+def test_a_read_for_a_few_keys_scans_a_small_part_of_the_table(spark, tmp_path, keys, most_scanned):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(40_000).selectExpr("id", "0 as version"))
+    table.merge(spark.range(1).selectExpr("id", "1 as version"))
+    found = table.read_for(spark.range(keys))
+    assert rows_of(found) == [(key, int(key == 0)) for key in range(keys)]
+    assert scanned_rows(found) <= most_scanned + 1
+
+
 @pytest.mark.parametrize("job", MERGES, ids=lambda job: job.__name__)
 def test_a_stop_keeps_the_old_rows_and_reruns_change_nothing_further(spark, awkward_data, tmp_path, job):
     sql, name, key = MERGES[job]
@@ -99,7 +111,7 @@ def test_exports_that_lack_a_feature_are_reported_with_it(spark, awkward_data, t
 
 def test_merged_items_are_served_until_the_next_export(spark, sample_data, tmp_path):
     def served() -> set[str]:
-        lists = serving.similar_restaurants(spark, sample_data, model_dir=tmp_path)
+        lists = serving.recommend_one_user(spark, sample_data, model_dir=tmp_path, k=10_000)
         return {row.business_id for row in lists.collect()}
 
     merged = maintenance.upsert_item_embeddings(spark, sample_data, output_dir=tmp_path).where("dim = 0").collect()

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from tastegrid.plans import serving, serving_sql
 from tastegrid.sources.artifacts import load_model
 from tastegrid.sources.commits import CommitLog
-from tastegrid.sources.stored_tables import GrowingTable
+from tastegrid.sources.dataset import Dataset
+from tastegrid.sources.stored_tables import KeyedTable
 from tastegrid.streaming import results_sql
 from tastegrid.streaming.ingestion import stream_geo_features, stream_interactions, stream_user_profiles
 from tastegrid.streaming.monitoring import stream_epoch_loss, stream_list_hits, stream_model_monitor
@@ -66,13 +67,32 @@ def test_streams_need_no_broadcast(spark, awkward_data, as_if_large, job):
     assert_same_rows(job(spark, awkward_data), run_sql(STREAMS[job][0], awkward_data))
 
 
+@each_stream
+def test_a_first_start_on_an_empty_folder_gives_the_defined_result(spark, awkward_data, tmp_path, job):
+    sql, streamed, _ = STREAMS[job]
+    whole = {name: read_input(awkward_data, name) for name in streamed}
+    no_rows = with_tables(awkward_data, tmp_path / "no rows", **{name: rows[:0] for name, rows in whole.items()})
+    for name in streamed:
+        (tmp_path / f"{name}.parquet").mkdir()
+    data = Dataset(awkward_data, {name: tmp_path / f"{name}.parquet" for name in streamed})
+    assert_same_rows(job(spark, data, output_dir=tmp_path / "output"), run_sql(sql, no_rows))
+    for name, rows in whole.items():
+        deliver(tmp_path, name, 0, rows)
+    assert_same_rows(job(spark, data, output_dir=tmp_path / "output"), run_sql(sql, awkward_data))
+
+
+def test_model_updates_lower_the_loss_on_what_arrived(spark, sample_data):
+    (version,) = stream_model_updates(spark, sample_data).collect()
+    assert version.last_loss < version.first_loss
+
+
 def test_every_streamed_line_is_counted_or_set_aside(spark, awkward_data, tmp_path):
     lines = read_input(awkward_data, "review_feed")
     data = with_tables(awkward_data, tmp_path / "data", review_feed=lines[0::3])
     for number in (1, 2):
         deliver(data, "review_feed", number, lines[number::3])
     kept = stream_interactions(spark, data, output_dir=tmp_path, runner=Runner(files_per_batch=1)).collect()
-    set_aside = GrowingTable(spark, f"{tmp_path}/rejected_review_lines", ["line_id"])
+    set_aside = KeyedTable(spark, f"{tmp_path}/rejected_review_lines", ["line_id"])
     assert set_aside.log.latest().number == 3
     assert sum(row.deliveries for row in kept) + set_aside.read().count() == len(lines)
 
@@ -108,5 +128,5 @@ def test_model_updates_publish_servable_versions_and_ignore_resent_lines(spark,
     latest = CommitLog(spark, f"{output}/versions").latest().path
     assert 0 < np.abs(load_model(spark, latest).weights - load_model(spark, data).weights).max() < 0.01
     updated = with_tables(awkward_data, tmp_path / "updated", model_weights=read_input(latest, "model_weights"))
-    served = serving.recommend_all_users(spark, data, model_dir=latest)
+    served = serving.recommend_all_users(spark, data, model_dir=output / "versions")
     assert_same_rows(served, run_sql(serving_sql.RECOMMENDATIONS, updated))

@@ -1,17 +1,19 @@
 """Training agrees with plain sequential loops, repeats exactly, learns what it should, and survives a stop."""
 
 import math
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.errors import InputError
 from tastegrid.kernels.network import adam_step
 from tastegrid.kernels.steps import CROSS_ENTROPY, PAIRWISE, BatchPass
 from tastegrid.model import Progress
 from tastegrid.operators.metrics import judge_lists, summarize
-from tastegrid.operators.shards import Shard
+from tastegrid.operators.shards import Layout, Shard
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.user_table import UserTable
 from tastegrid.plans import (
@@ -28,8 +30,18 @@ from tastegrid.settings import TrainingSettings
 from tastegrid.sources import workspace
 from tastegrid.sources.artifacts import load_feature_names, load_model
 from tastegrid.sources.run_log import EPOCH_LOSS, MONITOR_AUC, STEP_LOSS, VALIDATION_LOSS, RunLog, read_series
+from tests.awkward import BUSY_USER
 from tests.compare import run_sql
-from tests.helpers import AS_IF_LARGE, read_input, rows_of, session_settings, with_column, with_tables
+from tests.helpers import (
+    AS_IF_LARGE,
+    Stopped,
+    read_input,
+    rows_of,
+    session_settings,
+    stop_at_commit,
+    with_column,
+    with_tables,
+)
 
 TINY = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64, learning_rate=0.01)
 
@@ -66,12 +78,16 @@ def plain_step(progress: Progress, users, items, batch, objective, step: int, se
     return forward.loss
 
 
+def shards_of(examples) -> list[Shard]:
+    return [shard for shard, _ in Shard.each(examples.shards(1).frame.toArrow().to_batches())]
+
+
 def logged(spark, folder, tag: str) -> list[tuple]:
     return rows_of(read_series(spark, folder).where(f"tag = '{tag}'"), "step", "value")
 
 
-def test_one_shard_is_sequential_training_on_the_sampled_triples(spark, awkward_data, prepared, tmp_path):
-    settings = replace(TINY, batch_size=10_000)
+def test_one_worker_is_sequential_training_on_the_sampled_triples(spark, awkward_data, prepared, tmp_path):
+    settings = replace(TINY, batch_size=10_000, workers=1)
     start = Progress.random(prepared.inputs.scaler, settings)
     epochs = list(train_epochs(prepared.triples(settings), start, settings, RunLog(spark, tmp_path, "run")))
 
@@ -89,19 +105,56 @@ def test_one_shard_is_sequential_training_on_the_sampled_triples(spark, awkward_
 
 
 @pytest.mark.parametrize("user_tower", [True, False], ids=["profiles", "user ids"])
-def test_many_small_shards_in_several_waves_train_on_everything(spark, prepared, tmp_path, user_tower):
-    settings = replace(TINY, epochs=4, shard_rows=7, shards_per_sync=16, batch_size=16)
+def test_many_small_shards_in_several_rounds_train_on_everything(spark, prepared, tmp_path, user_tower):
+    settings = replace(TINY, epochs=4, steps_per_sync=3, batch_size=16)
     triples, positives = prepared.triples(settings, with_profiles=user_tower), prepared.split.positives().count()
-    start, users = Progress.random(prepared.inputs.scaler, settings, user_tower), None if user_tower else UserTable()
+    start = Progress.random(prepared.inputs.scaler, settings, user_tower)
+    users = None if user_tower else UserTable(triples.placement.split_users, settings)
+    assert triples.shards(1).layout.rounds > 1
+    assert max(len(table) for shard in shards_of(triples) for table in shard.examples) <= 21
 
     epochs = list(train_epochs(triples, start, settings, RunLog(spark, tmp_path, "run"), users))
 
     assert [epoch.examples for epoch in epochs] == [positives] * 4
+    assert [epoch.progress.step for epoch in epochs] == [number * math.ceil(positives / 16) for number in (1, 2, 3, 4)]
     assert epochs[-1].loss < epochs[0].loss
-    assert len(triples.shards(1).layout.waves) > 1
-    assert triples.shards(1) is not triples.shards(4)
-    sizes = [shard.examples.shape[1] for shard, _ in Shard.each(triples.shards(1).frame.toArrow().to_batches())]
-    assert max(sizes) <= 3 * settings.shard_rows
+
+
+@pytest.mark.parametrize(("rows", "updates"), [(2048, 1), (262_144, 128), (262_145, 129), (33_000_000, 16_114)])
+def test_every_batch_is_one_successive_update_at_any_size(rows, updates):
+    defaults = TrainingSettings()
+    layout = Layout(rows, defaults.batch_size, defaults.steps_per_sync, defaults.workers)
+    assert [batch for round_no in range(layout.rounds) for batch in layout.batches(round_no)] == list(range(updates))
+    assert layout.shards == defaults.workers * layout.rounds
+
+
+def test_every_epoch_deals_the_rows_out_anew_across_rounds(prepared):
+    triples = prepared.triples(replace(TINY, epochs=20, steps_per_sync=3, batch_size=16))
+    rounds_of = defaultdict(set)
+    for shard in shards_of(triples):
+        for user, item, _ in np.concatenate(shard.examples):
+            rounds_of[user, item].add(shard.number // TINY.workers)
+    assert all(len(rounds) > 1 for rounds in rounds_of.values())
+
+
+def test_a_user_with_a_third_of_the_rows_has_one_vector_after_each_averaging(spark, prepared, tmp_path):
+    settings = replace(TINY, batch_size=10_000)
+    triples = prepared.triples(settings, with_profiles=False)
+    users = UserTable(triples.placement.split_users, settings)
+    busy = users.split_ids.to_pylist().index(BUSY_USER)
+    start, before = Progress.random(prepared.inputs.scaler, settings, False), users.split.vectors[busy].copy()
+    for epoch in train_epochs(triples, start, settings, RunLog(spark, tmp_path, "run"), users):
+        ((_, vector),) = users.vectors().where(F.col("user_id") == BUSY_USER).collect()
+        # All workers took one Adam step from the same vector, so their mean is within one step of it.
+        assert 0 < np.abs(vector - before).max() < 1.1 * settings.learning_rate
+        assert users.split.updates[busy] == pytest.approx(epoch.number)
+        before = np.array(vector)
+
+
+def test_many_workers_in_several_rounds_learn_as_well(spark, sample_data):
+    settings = TrainingSettings(workers=16, steps_per_sync=4, batch_size=1024, epochs=12)
+    *_, (_, _, loss, auc) = rows_of(training.train_and_export(spark, sample_data, settings=settings))
+    assert loss < 0.3 and auc > 0.62
 
 
 def test_default_training_learns_and_exports_what_evaluation_loads(spark, sample_data, chance_recall, tmp_path):
@@ -165,6 +218,16 @@ def test_a_stopped_run_goes_on_as_if_it_had_not_stopped(spark, awkward_data, tin
     assert sorted((tmp_path / "model_weights.parquet").iterdir()) == exported
 
 
+@pytest.mark.parametrize("sealed", [False, True])
+def test_a_stop_around_a_save_logs_each_epoch_once(spark, awkward_data, tiny_run, tmp_path, sealed):
+    with stop_at_commit("epochs/0000000002", sealed), pytest.raises(Stopped):
+        training.train_resumably(spark, awkward_data, output_dir=tmp_path, settings=TINY)
+    assert [step for step, _ in logged(spark, tmp_path, EPOCH_LOSS)] == [1, 2][: 1 + sealed]
+    training.train_resumably(spark, awkward_data, output_dir=tmp_path, settings=TINY)
+    assert logged(spark, tmp_path, EPOCH_LOSS) == [(number, pytest.approx(loss)) for number, _, loss, _ in tiny_run[1]]
+    assert read_series(spark, tmp_path).select("run_id").distinct().count() == 1
+
+
 def test_early_stopping_ends_after_its_patience_and_keeps_the_best_epoch(spark, awkward_data, tmp_path):
     def run(name: str, epochs: int):
         options = {"output_dir": tmp_path / name, "settings": replace(TINY, epochs=epochs, learning_rate=0.05)}
@@ -222,7 +285,7 @@ def test_raw_data_leads_to_lists_that_beat_chance(spark, sample_data, chance_rec
 
 
 def test_fine_tuning_equals_full_batch_steps_over_single_rows(spark, awkward_data, tmp_path):
-    settings = TrainingSettings(learning_rate=0.01, shard_rows=16)
+    settings = TrainingSettings(learning_rate=0.01, batch_size=16, steps_per_sync=2)
     options = {"output_dir": tmp_path, "steps": 3, "settings": settings}
     steps = rows_of(training.fine_tune_saved_model(spark, awkward_data, **options))
 
