@@ -78,7 +78,12 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, width: int, gradient: np.ndarray, hessian: np.ndarray, settings: BoostingSettings
+    binned: np.ndarray,
+    node: np.ndarray,
+    width: int,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    settings: BoostingSettings,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin that goes left. The very last bin means no split."""
     cells = binned + node * settings.bins

@@ -138,7 +138,8 @@ def _windows(tokenised: DataFrame, widths: list[int]) -> DataFrame:
         return F.when(slots <= width - FEWEST_WORDS, F.xxhash64(*codes)).otherwise(F.xxhash64(values))
 
     keys = F.coalesce(*(F.when(F.col("width") == width, key(width)) for width in widths), F.lit(0))
-    return tokenised.withColumn("template", template).withColumn("start", starts).withColumns({"key": keys, "values": values})
+    started = tokenised.withColumn("template", template).withColumn("start", starts)
+    return started.withColumns({"key": keys, "values": values})
 
 
 def _tokens(text: Column) -> Column:

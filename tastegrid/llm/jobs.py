@@ -73,7 +73,7 @@ def scan_licenses(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def scan_personal_data(spark: SparkSession, data: Tables) -> DataFrame:
-    """Per document, the count of each kind of personal data, and the ``spans`` of it and of the terms that reveal it."""
+    """Per document, the count of each kind of personal data, and the ``spans`` of it and of terms that reveal it."""
     found = personal_data.find_personal_data(_documents(spark, data))
     return _span_report(found, [detector.kind for detector in personal_data.DETECTORS])
 

@@ -131,5 +131,5 @@ FUNCTION_WORDS = """
 
 def templates() -> list[tuple[str, str, str]]:
     """Every family with a name or notice of it and a sentence that holds that wording."""
-    named = [(family, name, frame.format(name)) for family, names in NAMES.items() for name in names for frame in FRAMES]
+    named = [(family, name, frame.format(name)) for family in NAMES for name in NAMES[family] for frame in FRAMES]
     return named + [(family, notice, notice) for family, notices in NOTICES.items() for notice in notices]

@@ -122,7 +122,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
 def _known_wording(spark: SparkSession) -> DataFrame:
     unseen = NAMES[UNKNOWN][::CALIBRATION_STEP]
-    rows = [{"family": family, "name": name, "text": text, "unseen": name in unseen} for family, name, text in templates()]
+    rows = [dict(family=family, name=name, text=text, unseen=name in unseen) for family, name, text in templates()]
     kind = "array<struct<family: string, name: string, text: string, unseen: boolean>>"
     return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, kind))).withColumn("tokens", terms(F.col("text")))
 
@@ -160,14 +160,14 @@ def _background(docs: DataFrame, paragraphs: int, seed: int) -> DataFrame:
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
-    """Choose the temperature of least log loss, then the probability that unknown licences seldom reach for a family."""
+    """Choose the temperature of least log loss, then a probability that unknown licences seldom reach for a family."""
     rows = held_out.select("label", model.logits(F.col("tokens")).alias("logits")).collect()
     labels, logits = np.array([row.label for row in rows]), np.array([row.logits for row in rows])
 
     def log_probabilities(temperature: float) -> np.ndarray:
         return logits / temperature - np.logaddexp.reduce(logits / temperature, axis=1, keepdims=True)
 
-    temperature = max(np.geomspace(0.25, 4, 33), key=lambda each: log_probabilities(each)[range(len(rows)), labels].sum())
+    temperature = max(np.geomspace(0.25, 4, 33), key=lambda each: np.choose(labels, log_probabilities(each).T).sum())
     named = [family not in (UNKNOWN, NO_LICENSE) for family in model.families]
     mistaken = np.exp(log_probabilities(temperature))[labels == model.families.index(UNKNOWN)][:, named].max(axis=1)
     level = max(model.min_probability, np.quantile(mistaken, 1 - FALSE_FAMILY_RATE))

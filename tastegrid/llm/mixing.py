@@ -117,7 +117,7 @@ def _plan(sized: DataFrame, settings: MixSettings) -> Sized:
     """One row per source, with its target, its tilt and the priorities that round up."""
     spark = sized.sparkSession
     cells = store(sized.groupBy("source", "size").agg(F.count("*").alias("documents")))
-    totals = cells.frame.groupBy("source").agg(F.expr("sum(size * documents) as words"), F.sum("documents").alias("rows"))
+    totals = cells.frame.groupBy("source").agg(F.expr("sum(size * documents) words"), F.expr("sum(documents) rows"))
     sources = sorted(totals.take(MAX_SOURCES + 1), key=lambda row: (row.source is None, row.source))
     if len(sources) > MAX_SOURCES:
         raise InputError(f"a mix can have at most {MAX_SOURCES} sources")
@@ -181,7 +181,7 @@ def _cutoffs(lots: DataFrame, missing: Column, most_rows: int) -> DataFrame:
 
 def _sum_by_source(histogram: DataFrame, sources: int, *terms: Column) -> np.ndarray:
     sums = np.zeros((len(terms), sources))
-    totals = (F.coalesce(F.sum(term * F.col("documents")), F.lit(0)).alias(f"sum_{at}") for at, term in enumerate(terms))
+    totals = (F.coalesce(F.sum(term * F.col("documents")), F.lit(0)) for term in terms)
     for source_no, *values in histogram.groupBy("source_no").agg(*totals).collect():
         sums[:, source_no] = values
     return sums

@@ -8,7 +8,7 @@ comes close to the entity's whole information content:
 
 The probabilities are shares of all documents, and c and t meet when they stand within a few terms of each other. In
 the documents that mention c, a revealing term is generalised to its first letters, or removed if even those reveal c.
-A document without a protected entity is never changed.
+By default, a document without a protected entity is never changed.
 """
 
 import operator
@@ -45,13 +45,14 @@ class DisclosureSettings:
 
     It must carry ``disclosure`` of the entity's information, and stand within ``window`` terms of it in at least
     ``min_texts`` different texts, since one text cannot tell a link from a rare word. Generalising keeps
-    ``kept_letters`` of a term.
+    ``kept_letters`` of a term. With ``everywhere``, it is also masked in documents that do not mention the entity.
     """
 
     disclosure: float = 0.95
     window: int = 8
     min_texts: int = 2
     kept_letters: int = 2
+    everywhere: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.disclosure <= 1 or min(self.window, self.min_texts, self.kept_letters) < 1:
@@ -141,7 +142,7 @@ def _mentions(texts: DataFrame, settings: DisclosureSettings, detectors: Sequenc
             return F.struct(F.concat_ws(":", span["kind"], plain).alias("entity"), context.alias("context"))
 
         places = running(F.transform(entities, lambda _, at: F.size(pieces[at])), operator.add)
-        return let(F.flatten(pieces), lambda flat: F.zip_with(entities, places, lambda span, at: mention(span, at, flat)))
+        return let(F.flatten(pieces), lambda flat: F.zip_with(entities, places, lambda one, at: mention(one, at, flat)))
 
     def of_entities(entities: Column) -> Column:
         pieces = F.transform(between(F.col("text"), entities), terms)
@@ -175,16 +176,20 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, settings: DisclosureSett
 
 
 def _revealing_terms(texts: DataFrame, settings: DisclosureSettings, detectors: Sequence[Detector]) -> Sized:
-    """Per text ``digest``, its own terms and generalised terms that reveal one of its entities, joined by spaces."""
+    """Per text ``digest``, its own terms and generalised terms that are to be masked, joined by spaces."""
     mentions = materialize(_mentions(texts, settings, detectors))
     disclosures = store(_disclosures(texts, mentions, settings))
     if not disclosures.rows:
         return Sized(mentions.selectExpr("digest", "'' as terms").limit(0), 0, 0)
-    revealed = store(disclosures.frame.select("entity").distinct())
-    exposed = store(salted_join(mentions.select("digest", "entity").distinct(), revealed, ["entity"], "left_semi"))
-    concerned = texts.withColumn("digest", F.md5("text")).join(exposed.lookup, "digest", "left_semi")
-    own_terms = concerned.select("digest", F.explode(_forms(terms(F.col("text")), settings)).alias("term"))
-    telling = own_terms.join(disclosures.lookup, "term").join(exposed.lookup, ["digest", "entity"], "left_semi")
+    digested = texts.withColumn("digest", F.md5("text"))
+    each_term = F.explode(_forms(terms(F.col("text")), settings)).alias("term")
+    if settings.everywhere:
+        telling = digested.select("digest", each_term).join(disclosures.lookup, "term", "left_semi")
+    else:
+        revealed = store(disclosures.frame.select("entity").distinct())
+        exposed = store(salted_join(mentions.select("digest", "entity").distinct(), revealed, ["entity"], "left_semi"))
+        own_terms = digested.join(exposed.lookup, "digest", "left_semi").select("digest", each_term)
+        telling = own_terms.join(disclosures.lookup, "term").join(exposed.lookup, ["digest", "entity"], "left_semi")
     return store(telling.groupBy("digest").agg(F.array_join(F.collect_set("term"), " ").alias("terms")))
 
 

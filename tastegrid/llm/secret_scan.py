@@ -32,7 +32,8 @@ class Rule:
 
     def spans(self, text: Column) -> Column:
         def long_enough(value: Column) -> Column:
-            return F.length(F.regexp_extract(value, self.pattern, self.group) if self.group else value) >= self.min_length
+            measured = F.regexp_extract(value, self.pattern, self.group) if self.group else value
+            return F.length(measured) >= self.min_length
 
         return find_spans(text, self.pattern, self.kind, long_enough)
 
@@ -69,7 +70,7 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     rows = docs.select(_number(docs).alias("number"), F.lower(text_of()).cast("binary").alias("raw"))
     starts = rows.selectExpr("*", "explode(sequence(1, greatest(length(raw) - 2, 1))) as start")
     grams = starts.selectExpr("number", "string(substring(raw, start, 3)) as trigram")
-    wanted = F.col("trigram").rlike(r"\A\p{ASCII}{3}\z") if trigrams is None else F.col("trigram").isin(*sorted(trigrams))
+    wanted = grams.trigram.rlike(r"\A\p{ASCII}{3}\z") if trigrams is None else grams.trigram.isin(*sorted(trigrams))
     blocks = grams.where(wanted).groupBy("trigram", F.expr("shiftright(number, 6) as block"))
     return blocks.agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) as documents"))
 

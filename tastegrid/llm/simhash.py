@@ -94,12 +94,12 @@ def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add to a stored table of ids and fingerprints each group's ``root`` fingerprint, ``component_id`` and ``members``."""
+    """Add to a stored table of ids and fingerprints each group's ``root``, ``component_id`` and ``members``."""
     classes = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
     roots = store(connected_components(_links(classes, max_distance)).withColumnRenamed("node", "fingerprint"))
     root = F.coalesce("root", "fingerprint")
     rooted = classes.frame.join(roots.lookup, "fingerprint", "left").groupBy(root.alias("root"))
-    groups = store(rooted.agg(F.min("least").alias("component_id"), F.sum("rows").alias("members")).where("members > 1"))
+    groups = store(rooted.agg(F.expr("min(least) as component_id"), F.expr("sum(rows) members")).where("members > 1"))
     rows = materialize(prints.join(roots.lookup, "fingerprint", "left").withColumn("root", root))
     alone = {"component_id": F.coalesce("component_id", "doc_id"), "members": F.coalesce("members", F.lit(1))}
     return rows.join(groups.lookup, "root", "left").withColumns(alone)

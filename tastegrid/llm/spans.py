@@ -74,7 +74,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def listing(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas. It shows where something is without repeating it."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def of_kinds(spans: Column, *kinds: str) -> Column:

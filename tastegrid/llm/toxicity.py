@@ -115,7 +115,8 @@ def _different_texts(labelled: DataFrame) -> DataFrame:
     """One ``folded`` text per ``label`` and least hash of three words, which near copies are likely to share."""
 
     def least_hash(words: Column) -> Column:
-        return F.array_min(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+        hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+        return F.array_min(hashes)
 
     folded = labelled.select("label", per_row(lambda text: " ".join(fold(text)), "string", text_of()).alias("folded"))
     families = folded.withColumn("family", let(F.split("folded", " "), least_hash)).groupBy("family", "label")

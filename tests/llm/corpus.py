@@ -33,7 +33,7 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str = DOCUMENTS) -
 
 
 def odd_documents(spark: SparkSession, special: str) -> DataFrame:
-    """Nulls in every column, blank texts, a repeated row, a shared id, and ``special`` at the end of a very long text."""
+    """Nulls in every column, blank texts, a repeated row, a shared id, and ``special`` ending a very long text."""
     rows = [
         (1, None, "web"),
         (2, "", None),

@@ -7,10 +7,13 @@ from tests.helpers import AS_IF_LARGE, session_settings
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_documents, prose, table
 
 ITEMS = "item_id long, text string"
-QUESTION = "{0} walks {2} {4} to school and {1} walks {3} {4} to work. How much farther than {5} does {6} walk each time?"
+QUESTION = (
+    "{0} walks {2} {4} to school and {1} walks {3} {4} to work. How much farther than {5} does {6} walk each time?"
+)
 ORIGINAL = QUESTION.format("Tom", "Ann", 3, 5, "miles", "Tom", "Ann")
 PASSAGE = prose(50, 40).split()
-BENCHMARK = [(1, ORIGINAL), (2, " ".join(PASSAGE)), (3, "which river runs through old vienna"), (4, "12 + 7 * 3 - 9 / 4 = 30.75")]
+SHORT_ITEMS = ["which river runs through old vienna", "12 + 7 * 3 - 9 / 4 = 30.75"]
+BENCHMARK = list(enumerate([ORIGINAL, " ".join(PASSAGE), *SHORT_ITEMS], 1))
 
 
 def embedded(passage):

@@ -53,7 +53,8 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
 def test_a_merged_sketch_holds_what_any_of_its_texts_does(spark, as_if_large):
     library = with_sketch(documents(spark, [prose(1, 400), prose(2, 400), prose(2, 400)]))
     merged = merge_sketches(library, ["source"])
-    assert sorted(row.hash for row in merged.collect()) == sorted({h for s in by_id(library, "sketch") for h in s.hashes})
+    union = {value for sketch in by_id(library, "sketch") for value in sketch.hashes}
+    assert sorted(row.hash for row in merged.collect()) == sorted(union)
     asked = with_sketch(documents(spark, [prose(2, 200), f"{prose(1, 300)} {prose(2, 300)}", prose(3, 200), None]))
     assert by_id(with_containment(asked, merged), "containment") == pytest.approx([1, 1, 0, 0], abs=0.04)
 

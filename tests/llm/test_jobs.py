@@ -25,7 +25,8 @@ def side_tables(spark, docs):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "least_accuracy"), [(jobs.classify_quality, "quality", 0.97), (jobs.classify_toxicity, "toxic", 0.93)]
+    ("job", "label", "least_accuracy"),
+    [(jobs.classify_quality, "quality", 0.97), (jobs.classify_toxicity, "toxic", 0.93)],
 )
 def test_classifiers_are_accurate_on_held_out_labels_and_never_see_them(spark, sample_data, job, label, least_accuracy):
     labels = read_table(spark, sample_data, "labels")
@@ -40,7 +41,8 @@ def test_classifiers_are_accurate_on_held_out_labels_and_never_see_them(spark, s
 def test_every_sample_page_gives_exactly_its_article(spark, sample_data):
     def article(page):
         blocks = re.split("</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks)
+        return "\n".join(" ".join(words) for words in texts if words)
 
     expected = sorted((page["page_id"], article(page["html"])) for page in read_input(sample_data, "pages").to_pylist())
     assert rows_of(jobs.extract_pages(spark, sample_data), "page_id", "text") == expected
@@ -48,8 +50,9 @@ def test_every_sample_page_gives_exactly_its_article(spark, sample_data):
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = [prose(at, 200) for at in range(6)]
-    texts += [f"{prose(6)} you stupid idiot", texts[0], f"{texts[1]} more", f"{prose(9)} {QUESTION}", "mail a@b.example"]
-    docs = table(spark, [(at, text, "web") for at, text in enumerate(texts)]).selectExpr("*", "bigint(length(text)) n_chars")
+    texts += [f"{prose(6)} you stupid idiot", texts[0], f"{texts[1]} more"]
+    texts += [f"{prose(9)} {QUESTION}", "mail a@b.example"]
+    docs = table(spark, [(at, text, "web", len(text)) for at, text in enumerate(texts)], f"{DOCUMENTS}, n_chars long")
     mixed = corpus_pipeline.run(spark, side_tables(spark, docs), output_dir=str(tmp_path))
     stored = [read_table(spark, str(tmp_path), name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [sorted({*range(11)} - {row.doc_id for row in stage.collect()}) for stage in stored] == [
@@ -63,7 +66,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     assert sum(len(row.text.split()) for row in mixed.collect()) == pytest.approx(1.5 * 1202, abs=100)
 
 
-@pytest.mark.parametrize(("stage", "kept"), list(zip((stage for _, stage in corpus_pipeline.STAGES), (9, 5, 5, 9, None))))
+@pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES).values(), (9, 5, 5, 9, None))))
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, stage, kept):
     docs = odd_documents(spark, QUESTION)
     rows = stage(spark, docs, side_tables(spark, docs)).collect()

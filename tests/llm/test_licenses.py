@@ -13,7 +13,9 @@ UNSEEN = {
     "This library is covered by the GNU Lesser General Public License.": "LGPL",
     "The server is licensed under the GNU Affero General Public License.": "AGPL",
     "Photo by Jane, licensed under CC BY 2.0": "CC-BY",
-    "Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.": "CC-BY-SA",
+    "Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.": (
+        "CC-BY-SA"
+    ),
     "Images: CC BY-NC-SA 4.0": "CC-BY-NC",
     "© 2021 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
     "Licensed under the Frobnitz Community License.": "unknown",
@@ -30,7 +32,8 @@ def model(spark):
 
 
 def test_unseen_wording_gets_its_family_or_unknown_or_nothing(spark, model):
-    found = by_id(find_licenses(documents(spark, [f"{prose(1)}\n{text}\n{prose(2)}" for text in UNSEEN]), model), "licenses")
+    docs = documents(spark, [f"{prose(1)}\n{text}\n{prose(2)}" for text in UNSEEN])
+    found = by_id(find_licenses(docs, model), "licenses")
     assert {text: entries[0].family if entries else None for text, entries in zip(UNSEEN, found)} == UNSEEN
     assert all([entry.paragraph for entry in entries] in ([], [1]) for entries in found)
 

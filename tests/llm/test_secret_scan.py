@@ -16,7 +16,10 @@ ATOMS = st.sampled_from(["a", "bc", "Abc", "[ab]", "[^a]", "[a-c]", ".", r"\b",
 PATTERNS = st.recursive(
     ATOMS,
     lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2}}{}", "{}(?:{})*"]), inner, inner
+        str.format,
+        st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2}}{}", "{}(?:{})*"]),
+        inner,
+        inner,
     ),
     max_leaves=6,
 )
@@ -53,7 +56,8 @@ def test_a_query_never_rules_out_a_match(pattern, texts):
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
 def test_the_indexed_scan_equals_a_full_scan(spark, settings):
-    pieces = ["PassWord", "api_key", "token=", " : ", "'", "=", "s3cr3t", "AKIA", "A1B2C3", "0123456789abcdef", " ", "😀"]
+    pieces = ["PassWord", "api_key", "token=", " : ", "'", "=", "s3cr3t"]
+    pieces += ["AKIA", "A1B2C3", "0123456789abcdef", " ", "😀"]
     pieces += [" ghp_" + "x" * 36, "ftp://me:pw@host", "Bearer ", "-----BEGIN RSA PRIVATE KEY-----\nAAAA\n", " xoxb-"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(500)]

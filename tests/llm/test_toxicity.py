@@ -37,7 +37,7 @@ def test_the_automaton_finds_what_a_plain_search_does(words):
         for end in range(start + 1, len(words) + 1)
         if " ".join(words[start:end]) in {*lexicon.weights, *lexicon.exceptions}
     ]
-    outer = [own for own in found if not any(other != own and other[0] <= own[0] and own[1] <= other[1] for other in found)]
+    outer = [(a, b) for a, b in found if not any((c, d) != (a, b) and c <= a and b <= d for c, d in found)]
     assert lexicon.hits(words) == [entry for a, b in outer if (entry := " ".join(words[a:b])) in lexicon.weights]
 
 
