@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes ``<stage>.parquet`` in ``output_dir``, which the next one reads."""
+    """Apply all stages to ``documents``. Each writes ``<stage>.parquet`` in ``output_dir`` for the next to read."""
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
