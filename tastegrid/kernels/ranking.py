@@ -142,9 +142,11 @@ def count_ahead(queries: np.ndarray, candidates: np.ndarray, targets: Targets, m
             for row in np.flatnonzero(has_many[rows]):
                 # Complex numbers sort by their real part and then by their imaginary part.
                 some = slice(first[rows.start + row], first[rows.start + row + 1])
-                ahead[some] += np.searchsorted(np.sort(1j * numbers - ticks[row]), 1j * targets.places[some] - wanted[some])
+                ranking = np.sort(1j * numbers - ticks[row])
+                ahead[some] += np.searchsorted(ranking, 1j * targets.places[some] - wanted[some])
             # A target's score, computed again here, may round one tick higher. It must not beat itself.
-            own = theirs[targets.present[theirs] & (targets.places[theirs] // PATCH_COLUMNS == numbers[0] // PATCH_COLUMNS)]
+            in_patch = (columns.start <= targets.places[theirs]) & (targets.places[theirs] < columns.stop)
+            own = theirs[targets.present[theirs] & in_patch]
             ahead[own] -= ticks[targets.owners[own] - rows.start, targets.places[own] - columns.start] > wanted[own]
     return ahead
 

@@ -46,7 +46,8 @@ def rough_centres(sample: DataFrame, k: int, seed: int) -> np.ndarray:
     """``k`` centres, or one per distinct vector if there are fewer, from a few Spark passes over a sample."""
     tasks = math.ceil(k * SAMPLE_PER_CLUSTER / SAMPLE_ROWS_PER_TASK)
     vectors = materialize(sample.select("vector").repartition(tasks))
-    seeds = to_matrix(vectors.orderBy(F.xxhash64(F.lit(seed), F.col("vector").cast("array<float>"))).limit(k).toArrow()[0])
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), F.col("vector").cast("array<float>"))).limit(k)
+    seeds = to_matrix(drawn.toArrow()["vector"])
     centres = seeds = np.unique(seeds, axis=0)
     for _ in range(ROUGH_PASSES):
         centres = _means(*_pass(vectors, tasks, centres, centres[:1])[:2], seeds)

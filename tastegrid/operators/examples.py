@@ -111,7 +111,8 @@ class Examples:
     def shards(self, epoch: int) -> Shards:
         with self._packing:
             if epoch not in self._packed:
-                few = self.items.rows + (self.users.rows if self.users else 0) <= tile_rows(self.items.frame.sparkSession)
+                vectors = self.items.rows + (self.users.rows if self.users else 0)
+                few = vectors <= tile_rows(self.items.frame.sparkSession)
                 epochs = range(epoch, self.settings.epochs + 1)[: MOST_PACKED_EPOCHS if few else 1]
                 rows = self.rows_for(epochs)
                 packed = self.placement.pack(rows, self.item_columns, self.users, self.items, epochs, all_vectors=few)
@@ -137,7 +138,8 @@ def sampled_triples(
     """Each positive row with a fresh negative for every epoch."""
     indexed = positives.examples.spread().join(sampler.index.lookup, "business_id")
     draw = partial(sampler.sample_indexes, indexed.select("ticket", "user_id", "item_index", "draw"))
-    by_index = replace(items, frame=items.frame.join(sampler.index.lookup, "business_id").select("item_index", "vector"))
+    numbered = items.frame.join(sampler.index.lookup, "business_id")
+    by_index = replace(items, frame=numbered.select("item_index", "vector"))
     return Examples(PAIRWISE, positives, draw, ["item_index", "negative_index"], users, by_index, settings)
 
 

@@ -68,7 +68,8 @@ class Recommender:
 
         A stored item that has left the catalogue is dropped, unless a later delivery, with a ``line_id``, added it.
         """
-        listed = stored.join(self.catalog.items.lookup.selectExpr("business_id", "true as listed"), "business_id", "left")
+        current = self.catalog.items.lookup.selectExpr("business_id", "true as listed")
+        listed = stored.join(current, "business_id", "left")
         kept = listed.where("listed or line_id is not null").select("business_id", "vector")
         lacking = embed(self.inputs.items.frame.join(stored, "business_id", "left_anti"), self.model.item_tower)
         return replace(self, saved_embeddings=materialize(kept.unionByName(lacking)))

@@ -43,7 +43,8 @@ def search_through(spark: SparkSession, tower: Tower, embedded_search: Search =
     layers = share(spark, *tower)
 
     def search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -> Matches:
-        return embedded_search(queries._replace(matrix=Tower(*layers.value).embed(queries.matrix)), candidates, k, masks)
+        embedded = queries._replace(matrix=Tower(*layers.value).embed(queries.matrix))
+        return embedded_search(embedded, candidates, k, masks)
 
     return search
 

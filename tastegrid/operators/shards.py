@@ -29,7 +29,7 @@ LARGEST_USER_SHARE = 1 / 8
 
 
 class Layout(NamedTuple):
-    """An epoch is cut into batches, ``steps_per_sync`` batches make a round, and ``workers`` shards share each round."""
+    """An epoch is cut into batches, ``steps_per_sync`` batches make a round, and ``workers`` shards share a round."""
 
     examples: int
     batch_size: int

@@ -123,18 +123,23 @@ class Inputs:
         return TrainingData.prepare(*concurrently(self.spark, *steps), allow_empty)
 
     def recommender(self, model_dir: Tables | None, stored_embeddings: bool = False) -> Recommender:
-        """The saved model over the current catalogue, which it embeds anew.
+        """The saved model over the current catalogue, which it embeds anew. Raises if its export is unfinished.
 
         With ``stored_embeddings``, an item that has an embedding in the model's folder keeps that one.
         """
         source = current_version(self.spark, model_dir or self.data)
-        model, item_table = concurrently(self.spark, lambda: load_model(self.spark, source), lambda: self.item_table)
-        users = None if model.has_user_tower else read_table(self.spark, source, "user_embeddings")
-        recommender = Recommender(model, Catalog.select(item_table, model.features), learnt_users=users)
-        if check_export(self.spark, source, model) and stored_embeddings:
+        recommender = self.unchecked_recommender(source)
+        if check_export(self.spark, source, recommender.model) and stored_embeddings:
             return recommender.with_stored(load_item_embeddings(self.spark, source))
         return recommender
 
+    def unchecked_recommender(self, model_dir: Tables | None) -> Recommender:
+        """The saved model over the current catalogue, whatever embeddings lie beside it."""
+        source = current_version(self.spark, model_dir or self.data)
+        model, item_table = concurrently(self.spark, lambda: load_model(self.spark, source), lambda: self.item_table)
+        users = None if model.has_user_tower else read_table(self.spark, source, "user_embeddings")
+        return Recommender(model, Catalog.select(item_table, model.features), learnt_users=users)
+
     def in_service(self, model_dir: Tables | None) -> tuple[Recommender, DataFrame]:
         """The saved model and the history of all time."""
         return tuple(concurrently(self.spark, lambda: self.recommender(model_dir), lambda: self.history))

@@ -42,7 +42,7 @@ def export_item_embeddings(
     Returns one ``value`` per ``business_id`` and ``dim``, as stored. Raises if the catalogue lacks one of the model's
     features.
     """
-    recommender = Inputs(spark, data).recommender(model_dir)
+    recommender = Inputs(spark, data).unchecked_recommender(model_dir)
     return one_row_per_dimension(recommender.export(output_folder(spark, output_dir, "model")).saved_embeddings)
 
 

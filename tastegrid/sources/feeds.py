@@ -30,7 +30,9 @@ def parse_review_lines(lines: DataFrame, require_review_id: bool = False, rename
     return _parse_objects(lines, REVIEW_FIELDS, required, renamed)
 
 
-def parse_business_lines(lines: DataFrame, renamed: Renamed = None, fields: Sequence[str] = BUSINESS_FIELDS) -> Screened:
+def parse_business_lines(
+    lines: DataFrame, renamed: Renamed = None, fields: Sequence[str] = BUSINESS_FIELDS
+) -> Screened:
     """Business records with an id. A coordinate that is not a number is null."""
     accepted, rejected = _parse_objects(lines, fields, ("business_id",), renamed)
     coordinates = {name: to_number(F.col(name)) for name in ("latitude", "longitude")}

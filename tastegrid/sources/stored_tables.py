@@ -107,9 +107,13 @@ class KeyedTable:
     def _load(self, commit: Commit, buckets: set[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(commit.note["schema"]).add(BUCKET, "integer")
         rows = self.spark.read.schema(schema).parquet(commit.path)
-        return (rows if buckets is None or not commit.note["buckets"] else rows.where(rows[BUCKET].isin(buckets))).drop(BUCKET)
+        if buckets is not None and commit.note["buckets"]:
+            rows = rows.where(F.col(BUCKET).isin(buckets))
+        return rows.drop(BUCKET)
 
-    def _write(self, rows: DataFrame, batch_id: int | None, over: Sequence[Commit] = (), partitioned: bool = True) -> None:
+    def _write(
+        self, rows: DataFrame, batch_id: int | None, over: Sequence[Commit] = (), partitioned: bool = True
+    ) -> None:
         buckets = partitioned and (over[0].note["buckets"] if over else stored_buckets(self.spark))
         note = {"batch_id": batch_id, "over": [commit.number for commit in over], "buckets": buckets}
         with self.log.commit(note | {"schema": rows.schema.jsonValue()}) as folder:

@@ -151,7 +151,8 @@ def _rename(frame: DataFrame, renamed: Mapping[str, str], table: str) -> DataFra
 
 
 def _stored_schema(schema: str, renamed: Mapping[str, str]) -> StructType:
-    return StructType([StructField(renamed.get(own.name, own.name), own.dataType) for own in StructType.fromDDL(schema)])
+    fields = StructType.fromDDL(schema)
+    return StructType([StructField(renamed.get(field.name, field.name), field.dataType) for field in fields])
 
 
 def _has_open_quote(lines: DataFrame) -> bool:

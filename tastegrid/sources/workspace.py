@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Numer
 
 from tastegrid.errors import InputError
 from tastegrid.functions.parsing import quoted
-from tastegrid.session import block_rows, broadcast_bytes
+from tastegrid.session import block_rows, broadcast_bytes, split_hot_joins
 from tastegrid.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -83,7 +83,10 @@ class Sized:
     @property
     def lookup(self) -> DataFrame:
         """The table as the right side of a join: broadcast while small, else merged with its hot keys split."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
+        if self.fits_broadcast:
+            return F.broadcast(self.frame)
+        split_hot_joins(self.frame.sparkSession)
+        return self.frame.hint("merge")
 
     @cached_property
     def shared(self) -> Broadcast:

@@ -43,7 +43,7 @@ class Runner:
         writer.foreachBatch(take).trigger(**trigger).start().awaitTermination()
 
     def keep(self, table: KeyedTable, stream: DataFrame, folder: str, take: Take, mode: str = "append") -> DataFrame:
-        """Run a stream whose batches end in ``table``, and return that. If nothing has arrived yet, it is made empty."""
+        """Run a stream whose batches end in ``table``, and return that. It is made empty if nothing has arrived yet."""
         self.run(stream, folder, take, mode)
         if not table.exists():
             take(stream.sparkSession.createDataFrame([], stream.schema), BEFORE_ANY_BATCH)

@@ -44,7 +44,8 @@ def tables(spark, tmp_path):
 def test_a_run_stops_at_its_third_epoch_without_a_strictly_lower_loss(spark, tables):
     runs = {"tie": [3, 2, 2, 2 - 1e-12, 5, 1], "short": [3, 2, 4, 4], "gaps": [3, math.nan, 4, None, 4, 2]}
     rows = [(run, at, "validation", 0, 1, loss) for run, losses in runs.items() for at, loss in enumerate(losses, 1)]
-    assert rows_of(diagnostics.early_stopping_epoch(spark, tables(batch_losses=[*rows, ("none", 1, "train", 0, 1, 1.0)]))) == [
+    data = tables(batch_losses=[*rows, ("none", 1, "train", 0, 1, 1.0)])
+    assert rows_of(diagnostics.early_stopping_epoch(spark, data)) == [
         ("gaps", 6, 6, 2, False),
         ("none", None, None, None, False),
         ("short", 4, 2, 2, False),
@@ -94,11 +95,13 @@ def test_segments_count_repeats_and_give_a_tie_to_the_lower_city(spark, tables):
     folder = tables(businesses=places, reviews=reviews(*train, *((user, "e", 5, day(1)) for user in liked)))
     report = evaluation.metrics_by_segment(spark, Dataset(folder, rules=ReviewRules(train_share=0.5)))
     cities, histories = ("Zug", "bern", "unknown"), ("1", "2-4", "5-19")
-    assert rows_of(report) == [*(("city", name, 1, 1, 1) for name in cities), *(("history", name, 1, 1, 1) for name in histories)]
+    segments = [*(("city", name) for name in cities), *(("history", name) for name in histories)]
+    assert rows_of(report) == [(*segment, 1, 1, 1) for segment in segments]
 
 
 def test_a_hit_comes_after_the_list_and_at_most_thirty_days_later(spark, tables):
-    later = [("a", 5, day(0)), ("b", 5, day(30)), ("c", 5, day(30, 1)), ("d", 2, day(1)), ("e", 3, day(0, 1)), ("e", 4, day(9))]
+    later = [("a", 5, day(0)), ("b", 5, day(30)), ("c", 5, day(30, 1))]
+    later += [("d", 2, day(1)), ("e", 3, day(0, 1)), ("e", 4, day(9))]
     served = [(1, "u", "ranker", day(0), ["a", None, "a", "b", "c", "d", "e"])]
     hits = stream_list_hits(spark, tables(served_lists=served, reviews=reviews(*(("u", *row) for row in later))))
     assert rows_of(hits.withColumn("first_liked_at", F.unix_seconds("first_liked_at"))) == [

@@ -46,6 +46,8 @@ def test_a_stale_export_changes_no_result(spark, awkward_data, stale_export, job
 
 def test_serving_from_a_stale_export_offers_exactly_the_current_items(spark, awkward_data, stale_export):
     served = serving.recommend_all_users(spark, awkward_data, model_dir=stale_export, k=1000).toArrow()
-    assert set(served["business_id"].to_pylist()) == set(read_input(awkward_data, "item_features")["business_id"].to_pylist())
+    assert served["business_id"].unique().sort().equals(
+        read_input(awkward_data, "item_features")["business_id"].unique().sort()
+    )
     one = serving.recommend_one_user(spark, awkward_data, model_dir=stale_export, k=1000).toArrow()
     assert_same_rows(one, served.filter(pc.field("user_id") == one["user_id"][0]))

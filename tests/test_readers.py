@@ -25,7 +25,7 @@ BUSINESSES = [
 REVIEWS = [
     {"user_id": user, "business_id": business, "stars": stars, "date": f"2020-01-0{day} 00:00:00"}
     for day, (user, business, stars) in enumerate(
-        [("a", "diner", 5), ("a", "pub", "4"), ("b", "pub", 1), (None, "pub", 5), ("b", "shop", 5), ("b", "nowhere", 5)], 1
+        zip(["a", "a", "b", None, "b", "b"], ["diner", "pub", "pub", "pub", "shop", "nowhere"], [5, "4", 1, 5, 5, 5]), 1
     )
 ]
 
@@ -53,7 +53,8 @@ def test_json_reviews_may_have_text_ratings_or_centred_ones(spark, tmp_path):
     lines = (f'{{"user_id":{at},"business_id":"b","review_date":null,{rating}}}' for at, rating in enumerate(ratings))
     (tmp_path / "reviews.jsonl").write_text("\n".join(lines))
     typed = Inputs(spark, {"reviews": tmp_path / "reviews.jsonl"}).interactions
-    assert rows_of(typed, "user_id", "rating", "centered_rating") == [("0", 4, 2), ("1", 1, -1), ("2", 5, 3), ("3", None, None)]
+    expected = [("0", 4, 2), ("1", 1, -1), ("2", 5, 3), ("3", None, None)]
+    assert rows_of(typed, "user_id", "rating", "centered_rating") == expected
 
 
 def test_dumps_with_their_own_field_names_become_files_that_train(spark, dumps, tmp_path):
@@ -71,7 +72,8 @@ def test_dumps_with_their_own_field_names_become_files_that_train(spark, dumps,
 
 
 @pytest.mark.parametrize(
-    ("fields", "message"), [({}, "rating or centered_rating, review_date"), ({"rating": "stars", "review_date": "day"}, "day")]
+    ("fields", "message"),
+    [({}, "rating or centered_rating, review_date"), ({"rating": "stars", "review_date": "day"}, "day")],
 )
 def test_a_field_that_no_record_has_is_named(spark, dumps, fields, message):
     with pytest.raises(InputError, match=f": {message}$"):
@@ -81,7 +83,8 @@ def test_a_field_that_no_record_has_is_named(spark, dumps, fields, message):
 def test_one_category_list_and_renamed_feed_fields_reach_the_spatial_and_merge_jobs(spark, dumps):
     line = '{"id":"tavern","latitude":1,"longitude":2,"categories":"Bars"}'
     feed = local_table(spark, [(1, None, line)], SCHEMAS["business_feed"])
-    data = replace(dumps, tables=dumps.tables | {"business_feed": feed}, columns={"business_feed": {"business_id": "id"}})
+    fields = {"business_feed": {"business_id": "id"}}
+    data = replace(dumps, tables=dumps.tables | {"business_feed": feed}, columns=fields)
     assert rows_of(geography.geo_feature_matrix(spark, data), "business_id") == [("diner",), ("pub",), ("unvisited",)]
     for job in (maintenance.upsert_restaurants, maintenance.refresh_geo_features):
         assert {("pub",), ("tavern",)} <= set(rows_of(job(spark, data), "business_id"))
@@ -89,15 +92,18 @@ def test_one_category_list_and_renamed_feed_fields_reach_the_spatial_and_merge_j
 
 def test_parquet_columns_are_renamed_too(spark, tmp_path):
     spark.sql("select 'b' as id, 'Oslo' as city, 1D as lat, 9D as latitude").write.parquet(str(tmp_path / "rows"))
-    data = Dataset(None, {"businesses": tmp_path / "rows"}, columns={"businesses": {"business_id": "id", "latitude": "lat"}})
+    columns = {"businesses": {"business_id": "id", "latitude": "lat"}}
+    data = Dataset(None, {"businesses": tmp_path / "rows"}, columns=columns)
     assert rows_of(read_table(spark, data, "businesses"), "business_id", "city", "latitude") == [("b", "Oslo", 1)]
 
 
 def test_one_csv_file_is_read_by_several_tasks_unless_its_cells_hold_line_breaks(spark, tmp_path):
     for name, remark in (("plain", '"a, ""b"""'), ("broken", '"a\nb"')):
-        (tmp_path / f"{name}.csv").write_text("business_id,remark\n" + "".join(f"{at},{remark}\n" for at in range(2000)))
+        lines = ["business_id,remark", *(f"{at},{remark}" for at in range(2000))]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        plain, broken = (read_table(spark, {"items": tmp_path / f"{name}.csv"}, "items") for name in ("plain", "broken"))
+        plain = read_table(spark, {"items": tmp_path / "plain.csv"}, "items")
+        broken = read_table(spark, {"items": tmp_path / "broken.csv"}, "items")
         assert plain.rdd.getNumPartitions() > 4
         assert rows_of(plain, "remark") == [('a, "b"',)] * 2000
         assert rows_of(broken, "remark") == [("a\nb",)] * 2000
