@@ -6,35 +6,46 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 from xxhash import xxh32_intdigest
 
 TEXT = "#text"
 # HTML elements: those that repeat freely in running text, the other blocks, those whose content is not shown as text,
-# and those that are no part of an article.
+# those that hold no text of their own, and those that are no part of an article.
 PROSE = {TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split()}
 BLOCKS = PROSE | set(
     "div section article main header footer nav aside form menu dialog address center details summary fieldset "
     "table caption tr td th".split()
 )
-UNSEEN = set("script style title noscript template iframe svg object select textarea button".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+UNSEEN = set("noscript template iframe svg object select button".split())
+NO_CONTENT = set("html head body area base col embed img input link meta param source track wbr".split())
 FURNITURE = set("nav header footer aside form menu dialog".split())
 # Starting one of these ends an open element of the listed kinds, as in a browser.
-ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ENDS_OPEN |= {"tr": {"tr", "td", "th"}}
+ENDS_OPEN = {tag: {"p", *kinds} for kinds in (["li"], ["dt", "dd"], ["td", "th"]) for tag in kinds}
+ENDS_OPEN["tr"] = {"p", "tr", "td", "th"}
 # Words in a class, id or role that mark furniture, and prefixes that only say what else a page has.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice alert popup modal menu "
     "nav navbar navigation breadcrumb breadcrumbs header masthead footer contentinfo sidebar complementary related "
     "share social newsletter subscribe comment comments replies".split()
 )
-LAYOUT_PREFIXES = ("has-", "with-", "no-")
+LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 # Deeper elements are read as siblings. Their text is kept.
 MAX_DEPTH = 100
 # More siblings of one kind than this are a list, not a layout.
 LONGEST_LAYOUT = 12
+
+# An element whose content is not markup, as a whole; or a tag's slash, name and attributes; or a comment or the like.
+MARKUP = re.compile(
+    r"""<(?:(script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*+>|\Z)
+        |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+        |!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are already beyond the last code point.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
@@ -51,14 +62,18 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     text: str = ""
 
-    def walk(self, skip_furniture: bool = False) -> Iterator["Node"]:
+    def walk(self) -> Iterator["Node"]:
+        """The nodes outside furniture, in page order."""
         waiting = [self]
         while waiting:
             node = waiting.pop()
-            if not (skip_furniture and node.furniture):
+            if not node.furniture:
                 yield node
                 waiting += reversed(node.children)
 
+    def outline(self) -> str:
+        return f"{self.tag}.{self.style}({''.join(self.children[at].outline() for at in self.layout())})"
+
     def layout(self) -> list[int]:
         """The positions of the children that have a place of their own, unlike paragraphs and entries of lists."""
         kinds = {at: (child.tag, child.style) for at, child in enumerate(self.children) if child.tag not in PROSE}
@@ -68,10 +83,15 @@ class Node:
 
 def parse(html: str) -> Node:
     """Character references are decoded, white space inside a block becomes one space, and ``<br>`` ends a block."""
-    builder = _Builder()
-    # The standard parser raises on unknown marked sections and on references with thousands of digits.
-    builder.feed(LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
-    builder.close()
+    builder, pieces = _Builder(), MARKUP.split(html)
+    for text, slash, tag, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
+        if text:
+            builder.add_text(text)
+        if slash:
+            builder.end_tag(tag.lower())
+        elif tag:
+            builder.start_tag(tag.lower(), attributes)
+    builder.add_text(pieces[-1])
     builder.end_text()
     root = builder.open[0]
     _mark_surroundings(root)
@@ -137,82 +157,89 @@ def slots(tree: Node, mapping: dict, place: str = "", inner: str = "", furniture
             yield from slots(child, {}, f"{place}/{child.tag}.{child.style}", "", marked)
 
 
-class _Builder(HTMLParser):
+class _Builder:
+    """Keeps the open block elements, the text since the last block boundary, and any inline element that hides text."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.open = [Node("body")]
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
         self.muted_by, self.muted_depth = "", 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if self.muted_depth and (self.muted_by in UNSEEN or tag not in BLOCKS):
             self.muted_depth += tag == self.muted_by
         elif tag in BLOCKS:
-            self._start_block(tag, dict(attrs))
+            self._start_block(tag, *_describe(attributes))
         elif tag in ("br", "hr"):
             self.end_text()
-        elif tag in UNSEEN or (tag not in VOID and tag not in ("html", "head", "body") and _is_marked(dict(attrs))):
-            self.muted_by, self.muted_depth = tag, 1
+        elif tag in UNSEEN or (tag not in NO_CONTENT and _describe(attributes)[1]):
+            self.muted_by, self.muted_depth = tag, int(not attributes.endswith("/"))
         elif tag == "a":
             self.in_link = True
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self.muted_depth and (self.muted_by in UNSEEN or tag not in BLOCKS):
             self.muted_depth -= tag == self.muted_by
         elif tag in BLOCKS:
             self.end_text()
-            depth = next((at for at in range(len(self.open) - 1, 0, -1) if self.open[at].tag == tag), len(self.open))
-            del self.open[depth:]
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].tag == tag:
+                    del self.open[depth:]
+                    break
         elif tag == "a":
             self.in_link = False
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self.muted_depth:
-            self.parts.append(data)
-            self.linked += self.in_link * len(data)
+            self.parts.append(unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self.linked += self.in_link * len(text)
 
     def end_text(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
-            block = Node(TEXT, "", False, xxh32_intdigest(text.encode()), len(text), min(self.linked, len(text)), [], text)
-            self.open[-1].children.append(block)
-        self.parts, self.linked, self.muted_depth = [], 0, 0
-
-    def _start_block(self, tag: str, attributes: dict) -> None:
+        self.muted_depth = 0
+        if self.parts:
+            if text := " ".join("".join(self.parts).split()):
+                measures = xxh32_intdigest(text.encode()), len(text), min(self.linked, len(text))
+                self.open[-1].children.append(Node(TEXT, "", False, *measures, text=text))
+            self.parts, self.linked = [], 0
+
+    def _start_block(self, tag: str, style: str, marked: bool) -> None:
         self.end_text()
-        while self.open[-1].tag == "p" or self.open[-1].tag in ENDS_OPEN.get(tag, ()) or len(self.open) > MAX_DEPTH:
+        while self.open[-1].tag in ENDS_OPEN.get(tag, {"p"}) or len(self.open) > MAX_DEPTH:
             self.open.pop()
         if tag in ("article", "main", "h1"):
             # Some sites wrap the whole page in a form.
             for form in (node for node in self.open if node.tag == "form"):
                 form.furniture = False
         own_header = tag == "header" and any(node.tag == "article" for node in self.open)
-        furniture = tag != "main" and not own_header and (tag in FURNITURE or _is_marked(attributes))
-        style = re.sub(r"[^A-Za-z_-]+", "", attributes.get("class") or attributes.get("id") or "") if attributes else ""
-        self.open[-1].children.append(node := Node(tag, style, furniture))
+        node = Node(tag, style, (marked or tag in FURNITURE) and tag != "main" and not own_header)
+        self.open[-1].children.append(node)
         self.open.append(node)
 
 
-def _is_marked(attributes: dict) -> bool:
-    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
-        return True
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).lower().split()
-    own = (name for name in names if not name.startswith(LAYOUT_PREFIXES))
-    return any(FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", name)) for name in own)
+def _describe(attributes: str) -> tuple[str, bool]:
+    """An element's class or id without digits, and whether its attributes mark it as hidden or as furniture."""
+    if not attributes or not TELLING_ATTRIBUTE.search(attributes):
+        return "", False
+    values = {name: "".join(spellings) for name, *spellings in ATTRIBUTE.findall(attributes.lower())}
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES)))
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return "-".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words)
 
 
 def _mark_surroundings(root: Node) -> None:
     """If articles, or else the main element, hold a good part of the page's text, all around them is furniture."""
 
     def chars(node: Node) -> int:
-        return sum(each.chars for each in node.walk(skip_furniture=True))
+        return sum(each.chars for each in node.walk())
 
     def holds(node: Node, tag: str) -> bool:
         if not node.furniture and node.tag != tag:
             node.furniture = not any([holds(child, tag) for child in node.children])
         return not node.furniture
 
-    shown = list(root.walk(skip_furniture=True))
+    shown = list(root.walk())
     for tag in ("article", "main"):
         if 4 * sum(chars(node) for node in shown if node.tag == tag) > sum(node.chars for node in shown):
             holds(root, tag)

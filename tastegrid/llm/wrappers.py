@@ -9,9 +9,10 @@ Only outlines and digests are shuffled, and they are aggregated by slot, so a ho
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
@@ -19,10 +20,11 @@ from xxhash import xxh64_hexdigest
 from tastegrid.llm.batched import per_row
 from tastegrid.llm.expressions import text_of
 from tastegrid.llm.frames import look_up, spare_name
-from tastegrid.llm.html_tree import PROSE, Node, match_trees, pack, parse, slots, unpack
+from tastegrid.llm.html_tree import Node, match_trees, pack, parse, slots, unpack
 from tastegrid.sources.workspace import materialize, store
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:\s]*+)"
+RECENT_HOSTS = 256
 BLOCK = "array<struct<slot: string, digest: long, chars: long, linked: long, furniture: boolean>>"
 
 
@@ -55,8 +57,8 @@ def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSetting
     models = layouts.groupBy("host").agg(F.sum("pages").alias("pages"), F.expr("max((pages, tree)).tree as model"))
     models = store(models.where(F.col("pages") >= settings.min_pages))
 
-    aligned = different.join(models.lookup, "host")
-    blocks = aligned.select("host", "pages", F.inline(per_row(_aligned_blocks, BLOCK, "tree", "model")))
+    aligned = per_row(partial(_aligned_blocks, _Recent(unpack)), BLOCK, "tree", "model")
+    blocks = different.join(models.lookup, "host").select("host", "pages", F.inline(aligned))
     sums = (F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.max("furniture").alias("furniture"))
     texts = blocks.groupBy("host", "pages", "slot", "digest").agg(F.count("*").alias("times"), *sums)
     per_slot = texts.groupBy("host", "pages", "slot").agg(
@@ -77,19 +79,28 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None, trust_mark
     A page whose ``url`` is null or names no host with a wrapper is read by its markup alone, and without
     ``trust_markup`` only wrappers decide.
     """
+    loaded = _Recent(_Wrapper)
 
-    @F.arrow_udf("string")
-    def main_text(html: pa.Array, models: pa.Array, templates: pa.Array) -> pa.Array:
-        texts, loaded, wrapper = [], (None, None), _Wrapper()
-        for page, *stored in zip(html, models, templates):
-            if (own := tuple(part.as_py() for part in stored)) != loaded:
-                loaded, wrapper = own, _Wrapper(*own)
-            texts.append(wrapper.extract(page.as_py(), trust_markup))
-        return pa.array(texts, pa.string())
+    def main_text(html: str, model: bytes | None, template: str | None) -> str:
+        return loaded[model, template].extract(html, trust_markup)
 
     name = spare_name(pages, "wrapper")
     rows = look_up(pages, _host(), store(induce_wrappers(pages) if wrappers is None else wrappers), name)
-    return rows.withColumn("text", main_text(text_of("html"), rows[name]["model"], rows[name]["template"])).drop(name)
+    text = per_row(main_text, "string", text_of("html"), rows[name]["model"], rows[name]["template"])
+    return rows.withColumn("text", text).drop(name)
+
+
+class _Recent(dict):
+    """What ``load`` made of the last few hosts' stored values."""
+
+    def __init__(self, load: Callable):
+        self.load = load
+
+    def __missing__(self, stored: tuple):
+        if len(self) >= RECENT_HOSTS:
+            del self[next(iter(self))]
+        self[stored] = self.load(*stored)
+        return self[stored]
 
 
 class _Wrapper:
@@ -103,7 +114,8 @@ class _Wrapper:
         # If even the most varied slot recurs, the pages are copies of one article and say nothing about a template.
         if main and main["own_chars"] and not main["recurs"]:
             article = main["slot"].partition("|")[0] + "|"
-            self.fixed_slots = {slot["slot"] for slot in usual if slot["recurs"] and not slot["slot"].startswith(article)}
+            outside = (slot for slot in usual if not slot["slot"].startswith(article))
+            self.fixed_slots = {slot["slot"] for slot in outside if slot["recurs"]}
             self.constants = {(slot["slot"], digest) for slot in usual for digest in slot["constants"]}
 
     def extract(self, html: str, trust_markup: bool) -> str:
@@ -117,14 +129,13 @@ class _Wrapper:
 
 def _outline(html: str) -> tuple[str, str, bytes]:
     tree = parse(html)
-    content = "\n".join(node.text for node in tree.walk(skip_furniture=True) if node.text)
-    layout = " ".join(f"{node.tag}.{node.style}" for node in tree.walk() if node.tag not in PROSE)
-    return xxh64_hexdigest(content.encode()), xxh64_hexdigest(layout.encode()), pack(tree)
+    content = "\n".join(node.text for node in tree.walk() if node.text)
+    return xxh64_hexdigest(content.encode()), xxh64_hexdigest(tree.outline().encode()), pack(tree)
 
 
-def _aligned_blocks(packed: bytes, model: bytes) -> list[tuple]:
+def _aligned_blocks(models: _Recent, packed: bytes, model: bytes) -> list[tuple]:
     tree = unpack(packed)
-    found = slots(tree, match_trees(tree, unpack(model))[1])
+    found = slots(tree, match_trees(tree, models[model,])[1])
     once = {(slot, block.digest): (block.chars, block.linked, furniture) for slot, furniture, block in found}
     return [(*key, *measures) for key, measures in once.items()]
 

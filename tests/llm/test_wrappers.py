@@ -35,7 +35,7 @@ def texts(frame):
 
 
 def shown(html):
-    return [node.text for node in parse(html).walk(skip_furniture=True) if node.text]
+    return [node.text for node in parse(html).walk() if node.text]
 
 
 def test_induction_alone_separates_the_template_from_the_content(spark, as_if_large):
@@ -55,7 +55,8 @@ def test_copies_of_one_article_do_not_become_template(spark):
     body = "".join(f"<p>{prose(at)}</p>" for at in range(6))
     exact = [(at, "http://a.example/", f"<nav>menu {at}</nav><div>{body}</div>") for at in range(4)]
     near = [(4 + at, "http://b.example/", f"<div><h1>Same</h1>{body}<p>edit {at}</p></div>") for at in range(4)]
-    assert [text.count("\n") + 1 for text in texts(extract_text(table(spark, exact + near, PAGES)))] == [6] * 4 + [8] * 4
+    extracted = texts(extract_text(table(spark, exact + near, PAGES)))
+    assert [text.count("\n") + 1 for text in extracted] == [6] * 4 + [8] * 4
 
 
 def test_tree_matching_keeps_order_and_skips_an_optional_element():
@@ -69,10 +70,13 @@ def test_tree_matching_keeps_order_and_skips_an_optional_element():
     ("html", "blocks"),
     [
         ("<p>a &amp;amp; b&#33; &lt;i&gt;\n\t c&nbsp;d<b>e</b></p>", ["a &amp; b! <i> c de"]),
-        ('<title>t</title><script>var p="</p>";</script><style>p{}</style><!-- <p>x --><p><b>one<br><p>two', ["one", "two"]),
+        ('<title>t</title><script>var p="</p>";</script><style>p{}</style><!-- <p>x --><p><b>1<br><p>2', ["1", "2"]),
         ("<header>h</header><nav>n</nav><p>text</p><aside>a</aside><form>f</form><footer>c</footer>", ["text"]),
         ('<div id="cookie-bar">c</div><div class="has-sidebar">text</div><div role="navigation">n</div>', ["text"]),
-        ('<div>x</div><article><header><h1>t</h1></header>a <i class="ad">b</i>c<ol class="comments"><li>d', ["t", "a c"]),
+        (
+            '<div>x</div><article><header><h1>t</h1></header>a <i class="ad">b</i>c<ol class="comments"><li>d',
+            ["t", "a c"],
+        ),
         (f"&#{'0' * 5000}65; &#{'9' * 5000};<![odd]>", ["A \ufffd"]),
         ("<form><div><h1>whole page</h1><button>send</button></div></form>", ["whole page"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></div>f", list("abcdef")),
@@ -83,7 +87,7 @@ def test_markup_is_read_as_a_browser_would(html, blocks):
     assert shown(html) == blocks
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!--", "p", "div", "script", " ", "&#", "9" * 5000, '="', "é"])))
+@given(st.lists(st.sampled_from([*'< > </ <![ <!-- p div script &# =" é'.split(), " ", "9" * 5000])))
 def test_no_markup_is_too_broken_to_read(pieces):
     parse("".join(pieces))
 
@@ -93,5 +97,6 @@ def test_odd_rows(spark):
     rows = [(1, None, "<p>no url</p>"), (2, "junk", None), (None, "", ""), *[(3, "http://a.example", long_page)] * 2]
     extracted = extract_text(with_clashing_columns(table(spark, rows, PAGES))).collect()
     assert keeps_clashing_columns(extracted)
-    assert sorted(row.text for row in extracted) == ["", "", *["\n".join(f"line {at}" for at in range(5000))] * 2, "no url"]
+    long_text = "\n".join(f"line {at}" for at in range(5000))
+    assert sorted(row.text for row in extracted) == ["", "", long_text, long_text, "no url"]
     assert extract_text(table(spark, [], PAGES)).collect() == []
