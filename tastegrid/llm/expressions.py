@@ -41,8 +41,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def reach_back(so_far: Column, step: Column) -> Column:
         return F.transform(so_far, lambda own, at: F.when(at >= step, combine(so_far[at - step], own)).otherwise(own))
 
-    steps = constant([1 << power for power in range(31)], "array<int>")
-    return let(values, lambda first: F.aggregate(F.filter(steps, lambda step: step < F.size(first)), first, reach_back))
+    return let(values, lambda first: F.aggregate(_powers_of_two(F.size(first)), first, reach_back))
+
+
+def last_at_most(ordered: Column, value: Column) -> Column:
+    """By binary search, the last position in an ascending array that holds at most ``value``, or else 0."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(F.reverse(_powers_of_two(F.size(ordered))), F.lit(0), advance)
 
 
 def constant(value: list | dict, kind: str) -> Column:
@@ -53,3 +61,8 @@ def constant(value: list | dict, kind: str) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 for an empty whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def _powers_of_two(below: Column) -> Column:
+    powers = constant([1 << power for power in range(31)], "array<int>")
+    return F.slice(powers, 1, F.when(below > 1, F.length(F.bin(below - 1))).otherwise(0))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.errors import InputError
-from tastegrid.llm.expressions import TERM, let, running, terms, text_of
+from tastegrid.llm.expressions import TERM, last_at_most, let, running, terms, text_of
 from tastegrid.llm.frames import look_up, spare_name
 from tastegrid.llm.spans import between, find_spans, of_kinds, outermost, replace_spans
 from tastegrid.operators.skew import salted_join
@@ -176,7 +176,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, settings: DisclosureSett
 
 
 def _revealing_terms(texts: DataFrame, settings: DisclosureSettings, detectors: Sequence[Detector]) -> Sized:
-    """Per text ``digest``, its own terms and generalised terms that are to be masked, joined by spaces."""
+    """Per text ``digest``, its own terms and generalised terms that are to be masked, sorted and joined by spaces."""
     mentions = materialize(_mentions(texts, settings, detectors))
     disclosures = store(_disclosures(texts, mentions, settings))
     if not disclosures.rows:
@@ -190,18 +190,21 @@ def _revealing_terms(texts: DataFrame, settings: DisclosureSettings, detectors:
         exposed = store(salted_join(mentions.select("digest", "entity").distinct(), revealed, ["entity"], "left_semi"))
         own_terms = digested.join(exposed.lookup, "digest", "left_semi").select("digest", each_term)
         telling = own_terms.join(disclosures.lookup, "term").join(exposed.lookup, ["digest", "entity"], "left_semi")
-    return store(telling.groupBy("digest").agg(F.array_join(F.collect_set("term"), " ").alias("terms")))
+    return store(telling.groupBy("digest").agg(F.expr("array_join(sort_array(collect_set(term)), ' ') as terms")))
 
 
 def _term_spans(text: Column, revealing: Column, settings: DisclosureSettings) -> Column:
     def masked(telling: Column) -> Column:
+        def tells(term: Column) -> Column:
+            return let(F.lower(term), lambda lowered: telling[last_at_most(telling, lowered)] == lowered)
+
         def mask(span: Column) -> Column:
             general = _generalised(span["value"], settings)
-            remove = F.array_contains(telling, F.lower(general)) | (F.length(span["value"]) <= settings.kept_letters)
+            remove = tells(general) | (F.length(span["value"]) <= settings.kept_letters)
             softened = span.withField("kind", F.lit(GENERALISED)).withField("replacement", general)
             return F.when(remove, span).otherwise(softened)
 
-        return F.transform(find_spans(text, TERM, REMOVED, lambda term: F.array_contains(telling, F.lower(term))), mask)
+        return F.transform(find_spans(text, TERM, REMOVED, tells), mask)
 
     return let(F.split(revealing["terms"], " "), masked)
 
