@@ -70,7 +70,10 @@ def scan_all(
     offered = materialize(candidates.frame)
     cores = spark.sparkContext.defaultParallelism
     across = math.ceil(candidates.rows / tile_rows(spark))
-    down = max(math.ceil(asking.rows / tile_rows(spark)), math.ceil(cores / across))
+    down = max(math.ceil(asking.rows / tile_rows(spark)), 1)
+    # To use every core, the side with the larger blocks is cut further. That repeats the smaller one.
+    while down * across < cores:
+        down, across = (2 * down, across) if asking.bytes / down > candidates.bytes / across else (down, 2 * across)
     blocks = {"left_blocks": F.lit(down), "right_blocks": F.lit(across)}
     queries, exclusions = _bundle(asking.frame, exclusions)
     left, right = tile(queries.withColumns(blocks), offered.withColumns(blocks), _key(queries), offered.columns[:1])

@@ -24,7 +24,7 @@ from tastegrid.kernels.ranking import NO_FLOOR, Mask, Matches, top_matches
 from tastegrid.model import Model, share
 from tastegrid.operators.block_scan import Block
 from tastegrid.operators.clustering import Clusters, assign_clusters, distinct_sample, group_centres, rough_centres
-from tastegrid.operators.embedding import embed, embed_sized
+from tastegrid.operators.embedding import embed
 from tastegrid.operators.ordering import small_sample
 from tastegrid.operators.retrieval import search_through, top_k, top_k_in_cells
 from tastegrid.session import concurrently, tile_rows
@@ -91,7 +91,7 @@ class Router(NamedTuple):
 def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, settings: SearchSettings) -> DataFrame:
     """As ``top_k`` for the inputs of both towers. Scores are exact, but some of the best items are missed.
 
-    There are half as many cells as the root of the number of items. Users are embedded where they are searched.
+    There are half as many cells as the root of the number of items. Both sides are embedded where they are searched.
     """
     spark, tower = users.sparkSession, model.user_tower
     if not items.rows:
@@ -100,33 +100,34 @@ def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, sett
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in placed.frame.groupBy("cluster_no").count().collect():
         sizes[cell] = size
-    router = _calibrate(Router(centres, sizes, 1, k), users, placed, tower, settings)
-    search = search_through(spark, tower, router.search)
+    router = _calibrate(Router(centres, sizes, 1, k), users, placed, model, settings)
+    search = search_through(spark, tower, model.item_tower, router.search)
     if placed.fits_broadcast:
         return top_k(users, placed, k, search=search).drop("cluster_no")
-    regions = group_centres(centres, math.ceil(items.rows / tile_rows(spark)), settings.seed)
+    tasks = max(math.ceil(items.rows / tile_rows(spark)), spark.sparkContext.defaultParallelism)
+    regions = group_centres(centres, tasks, settings.seed)
     in_regions = placed.frame.withColumn("cell", F.expr(f"array({', '.join(map(str, regions))})[cluster_no]"))
     return top_k_in_cells(_send(users, tower, router, regions), in_regions, k, search=search).drop("cluster_no")
 
 
 def _index(items: Sized, model: Model, settings: SearchSettings) -> tuple[np.ndarray, Sized]:
-    """The cells' centres, fitted on a sample, and every item's embedding with its ``cluster_no``."""
+    """The cells' centres, fitted on a sample, and every item with its ``cluster_no``."""
     cells = math.ceil(math.sqrt(items.rows) / 2)
     sample = embed(distinct_sample(items.frame, cells, settings.seed), model.item_tower)
     centres = rough_centres(sample, cells, settings.seed)
-    embedded = embed_sized(items, model.item_tower)
-    assigned = assign_clusters(embedded.frame, Clusters(centres, centres)).drop("squared_distance")
-    return centres, replace(embedded, frame=materialize(assigned))
+    assigned = assign_clusters(items.frame, Clusters(centres, centres), model.item_tower).drop("squared_distance")
+    return centres, replace(items, frame=materialize(assigned))
 
 
-def _calibrate(router: Router, users: DataFrame, placed: Sized, tower: Tower, settings: SearchSettings) -> Router:
+def _calibrate(router: Router, users: DataFrame, placed: Sized, model: Model, settings: SearchSettings) -> Router:
     key = users.columns[0]
     sample = materialize(small_sample(users, key, settings.calibration_users, settings.seed))
     asked = sample.toArrow()
-    truth = top_k(sample, placed, router.k, search=search_through(users.sparkSession, tower)).toArrow()
+    exactly = search_through(users.sparkSession, model.user_tower, model.item_tower)
+    truth = top_k(sample, placed, router.k, search=exactly).toArrow()
     if not len(truth):
         return router
-    places = np.argsort(router.preference(tower.embed(to_matrix(asked["vector"]))), axis=1)
+    places = np.argsort(router.preference(model.user_tower.embed(to_matrix(asked["vector"]))), axis=1)
     needed = places[positions(truth[key], asked[key]), truth["cluster_no"].to_numpy()]
     return router._replace(probes=int(np.quantile(needed, settings.recall, method="higher")) + 1)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tastegrid.errors import InputError
 from tastegrid.kernels.arrays import sum_rows, to_matrix
+from tastegrid.kernels.network import Tower
 from tastegrid.model import share
 from tastegrid.operators.ordering import small_sample
 from tastegrid.operators.summing import PART_SCHEMA, add_up, part_row
@@ -80,14 +81,15 @@ def k_means(vectors: DataFrame, k: int, seed: int) -> Clusters:
     raise InputError(f"k-means has not settled after {MAX_PASSES} passes; try another seed or fewer clusters")
 
 
-def assign_clusters(vectors: DataFrame, clusters: Clusters) -> DataFrame:
-    """Add each row's ``cluster_no`` and its ``squared_distance`` to that cluster's centre."""
-    shared = share(vectors.sparkSession, *clusters)
+def assign_clusters(vectors: DataFrame, clusters: Clusters, tower: Tower | None = None) -> DataFrame:
+    """Add the ``cluster_no`` of each vector, or of its embedding by ``tower``, and its ``squared_distance`` to it."""
+    shared = share(vectors.sparkSession, *clusters, *(tower or ()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, centres = shared.value
+        anchors, centres, *layers = shared.value
         for batch in batches:
             points = to_matrix(batch["vector"])
+            points = Tower(*layers).embed(points) if layers else points
             cluster = _nearest(points, anchors)
             distance = ((points - centres[cluster]) ** 2).sum(axis=1)
             numbered = batch.append_column("cluster_no", pa.array(cluster, pa.int32()))

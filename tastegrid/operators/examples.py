@@ -111,11 +111,12 @@ class Examples:
     def shards(self, epoch: int) -> Shards:
         with self._packing:
             if epoch not in self._packed:
-                vectors = self.items.rows + (self.users.rows if self.users else 0)
-                few = vectors <= tile_rows(self.items.frame.sparkSession)
+                tables = [self.items, *([self.users] if self.users else [])]
+                most = tile_rows(self.items.frame.sparkSession)
+                few = all(table.fits_broadcast and table.rows <= most for table in tables)
                 epochs = range(epoch, self.settings.epochs + 1)[: MOST_PACKED_EPOCHS if few else 1]
                 rows = self.rows_for(epochs)
-                packed = self.placement.pack(rows, self.item_columns, self.users, self.items, epochs, all_vectors=few)
+                packed = self.placement.pack(rows, self.item_columns, self.users, self.items, epochs, by_broadcast=few)
                 self._packed |= dict.fromkeys(epochs, packed)
             return self._packed[epoch]
 

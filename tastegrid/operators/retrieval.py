@@ -10,6 +10,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -35,18 +36,27 @@ def exact_search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -
     return top_matches(queries.matrix, candidates.matrix, k, masks)
 
 
-def search_through(spark: SparkSession, tower: Tower, embedded_search: Search = exact_search) -> Search:
-    """A search for queries that are still a tower's inputs.
+def search_through(
+    spark: SparkSession, query_tower: Tower, candidate_tower: Tower | None = None, search: Search = exact_search
+) -> Search:
+    """A search for queries, and perhaps candidates, that are still their towers' inputs.
 
-    Embedding them where they are ranked saves a pass through Python, and inputs are narrower to shuffle.
+    Embedding them where they are ranked saves a pass through Python, and inputs are narrower to shuffle or broadcast.
     """
-    layers = share(spark, *tower)
+    query_layers = share(spark, *query_tower)
+    candidate_layers = candidate_tower and share(spark, *candidate_tower)
+    given = offered = None
 
-    def search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -> Matches:
-        embedded = queries._replace(matrix=Tower(*layers.value).embed(queries.matrix))
-        return embedded_search(embedded, candidates, k, masks)
+    def embedded(block: Block, layers: Broadcast | None) -> Block:
+        return block._replace(matrix=Tower(*layers.value).embed(block.matrix)) if layers else block
 
-    return search
+    def embedding_search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -> Matches:
+        nonlocal given, offered
+        if candidates is not given:
+            given, offered = candidates, embedded(candidates, candidate_layers)
+        return search(embedded(queries, query_layers), offered, k, masks)
+
+    return embedding_search
 
 
 def top_k(

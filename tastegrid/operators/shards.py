@@ -8,6 +8,7 @@ the shared folder. A round is then a plain scan, no table is broadcast to it, an
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from tastegrid.operators.tiling import apply_to_cogroups
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.workspace import ScratchTable, Sized, materialize, store
 
+# Only shards whose user vectors are to be learnt name their users.
 SHARD_SCHEMA = "shard int, user_ids array<string>, arrays binary"
 # A user whose examples are kept together may fill this share of a shard.
 LARGEST_USER_SHARE = 1 / 8
@@ -125,54 +127,75 @@ class Placement:
         users: Sized | None,
         items: Sized,
         epochs: range,
-        all_vectors: bool = False,
+        by_broadcast: bool = False,
         dtype: type = np.float32,
     ) -> Shards:
         """Write the shards of ``examples``, which derive from the placed ones.
 
         They have ``ticket``, ``epoch``, ``user_id``, the ``item_columns`` with keys of ``items``, and further integer
-        columns. Without ``users``, user vectors have no elements. With ``all_vectors`` each shard gets both tables
-        whole, which saves finding out which rows it names.
+        columns. Without ``users``, user vectors have no elements. With ``by_broadcast``, both tables are broadcast.
+        Otherwise a join brings each shard the vectors that it names.
         """
         layout, item_key = self.layout, items.frame.columns[0]
         place = f"pmod(xxhash64(ticket{'' if self.split_users else ', epoch'}), {layout.examples})"
         placed = examples.selectExpr("* except (ticket)", f"{layout.shard_at(place)} as shard")
-        placed = placed if all_vectors else materialize(placed)
-        others = [name for name in placed.columns if name not in ("shard", "epoch", "user_id", *item_columns)]
-
-        def for_shards(table: Sized, columns: Sequence[str]) -> DataFrame:
-            if all_vectors:
-                return table.frame.selectExpr("*", f"explode(sequence(0, {layout.shards - 1})) as shard")
-            key = table.frame.columns[0]
-            named = placed.selectExpr("shard", f"explode(array({', '.join(columns)})) as {key}")
-            return materialize(named.distinct()).join(table.lookup, key)
-
-        def pack_one(rows: pa.Table, named: pa.Table) -> pa.Table:
-            own_items = named.filter(pc.field(item_key).is_valid()).sort_by(item_key)
-            if "user_id" in named.column_names:
-                own_users = named.filter(pc.field("user_id").is_valid()).sort_by("user_id")
-                ids, user_vectors = own_users["user_id"].combine_chunks(), to_matrix(own_users["vector"], dtype)
-            else:
-                ids = pc.unique(rows["user_id"]).sort()
-                user_vectors = np.empty((len(ids), 0), dtype)
-            columns = [
-                rows["epoch"].to_numpy(),
-                positions(rows["user_id"], ids),
-                *(positions(rows[name], own_items[item_key]) for name in item_columns),
-                *(rows[name].to_numpy() for name in others),
-            ]
-            # A shuffle delivers rows in any order. Sorting them makes a run repeatable.
-            table = np.column_stack(columns)[np.lexsort(columns[::-1])]
-            tables = np.split(table[:, 1:].copy(), np.searchsorted(table[:, 0], epochs[1:]))
-            arrays = to_bytes([user_vectors, to_matrix(own_items["vector"], dtype), *tables])
-            user_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
-            return pa.table({"shard": named["shard"][:1], "user_ids": user_ids, "arrays": [arrays]})
-
-        vectors = for_shards(items, item_columns)
-        vectors = vectors.unionByName(for_shards(users, ["user_id"]), True) if users else vectors
-        if dtype is np.float32:
-            vectors = vectors.withColumn("vector", F.col("vector").cast("array<float>"))
-        sides = (side.repartitionById(layout.shards, "shard") for side in (placed, vectors))
-        packed = apply_to_cogroups(*sides, ["shard"], pack_one, SHARD_SCHEMA)
+        pack_one = partial(_pack_shard, item_columns=item_columns, epochs=epochs, dtype=dtype)
+        sides = {item_key: (items, item_columns)} | ({"user_id": (users, ["user_id"])} if users else {})
+        keys = list(sides)
+
+        if by_broadcast:
+            shared = [table.shared for table, _ in sides.values()]
+
+            def with_whole_tables(rows: pa.Table) -> pa.Table:
+                return pack_one(rows, *(table.value for table in shared))
+
+            by_shard = placed.repartitionById(layout.shards, "shard").groupBy("shard")
+            packed = by_shard.applyInArrow(with_whole_tables, SHARD_SCHEMA)
+        else:
+            placed = materialize(placed)
+
+            def with_named_rows(rows: pa.Table, named: pa.Table) -> pa.Table:
+                return pack_one(rows, *(named.select([key, "vector"]).drop_null() for key in keys))
+
+            vectors = (_named_vectors(placed, table, columns, dtype) for table, columns in sides.values())
+            both = (placed, reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), vectors))
+            dealt = (side.repartitionById(layout.shards, "shard") for side in both)
+            packed = apply_to_cogroups(*dealt, ["shard"], with_named_rows, SHARD_SCHEMA)
         in_rounds = packed.selectExpr("*", f"int(shard div {layout.workers}) as round_no")
         return Shards(ScratchTable(in_rounds, "shards", partition_by="round_no", blobs=True), layout, epochs)
+
+
+def _named_vectors(placed: DataFrame, table: Sized, columns: Sequence[str], dtype: type) -> DataFrame:
+    """For each shard, the rows of ``table`` that its examples name in ``columns``."""
+    key, kind = table.frame.columns[0], "array<float>" if dtype is np.float32 else "array<double>"
+    named = materialize(placed.selectExpr("shard", f"explode(array({', '.join(columns)})) as {key}").distinct())
+    return named.join(table.lookup.withColumn("vector", F.col("vector").cast(kind)), key)
+
+
+def _pack_shard(
+    rows: pa.Table,
+    items: pa.Table,
+    users: pa.Table | None = None,
+    *,
+    item_columns: Sequence[str],
+    epochs: range,
+    dtype: type,
+) -> pa.Table:
+    """One row of ``SHARD_SCHEMA``. It keeps the vectors that ``rows`` name, in the order of their keys."""
+    user_ids = pc.unique(rows["user_id"]).sort()
+    item_ids = pc.unique(pa.chunked_array([chunk for name in item_columns for chunk in rows[name].chunks])).sort()
+    columns = [
+        rows["epoch"].to_numpy(),
+        positions(rows["user_id"], user_ids),
+        *(positions(rows[name], item_ids) for name in item_columns),
+        *(column.to_numpy() for column in rows.drop_columns(["shard", "epoch", "user_id", *item_columns]).columns),
+    ]
+    # A shuffle delivers rows in any order. Sorting them makes a run repeatable.
+    table = np.column_stack(columns)[np.lexsort(columns[::-1])]
+    tables = np.split(table[:, 1:].copy(), np.searchsorted(table[:, 0], epochs[1:]))
+    vectors = [
+        np.empty((len(ids), 0)) if side is None else to_matrix(side["vector"].take(positions(ids, side[0])), dtype)
+        for ids, side in ((user_ids, users), (item_ids, items))
+    ]
+    named = pa.ListArray.from_arrays([0, len(user_ids) if users is None else 0], user_ids)
+    return pa.table({"shard": rows["shard"][:1], "user_ids": named, "arrays": [to_bytes([*vectors, *tables])]})

@@ -21,6 +21,7 @@ from tastegrid.operators.reshape import one_row_per_feature, with_every_group
 from tastegrid.operators.sampling import NegativeSampler, index_items, shuffle_into_batches
 from tastegrid.operators.splits import TimeSplit, split_by_label
 from tastegrid.plans.inputs import Inputs, output_folder
+from tastegrid.session import concurrently
 from tastegrid.settings import BATCH_SIZE, EPOCHS, MONITOR_SHARE, SEED
 from tastegrid.sources.artifacts import save_feature_names, save_scaler
 from tastegrid.sources.dataset import Tables
@@ -160,8 +161,7 @@ def user_profiles(spark: SparkSession, data: Tables) -> DataFrame:
     Returns one row per ``user_id`` and ``feature``: the number of ``positives`` and their mean ``value``.
     """
     inputs = Inputs(spark, data)
-    split = inputs.split()
-    catalog = Catalog.detect(inputs.item_table)
+    split, catalog = concurrently(spark, inputs.split, lambda: Catalog.detect(inputs.item_table))
     require_positives(split)
     cells = one_row_per_feature(mean_profiles(split.train, catalog), "raw", catalog.features)
     return cells.select("user_id", "feature", "positives", "value")
@@ -231,8 +231,8 @@ def sample_training_triples(
     ``epoch``, ``review_id``, ``user_id``, ``positive_id`` and ``negative_id``. A user who liked every item has no rows.
     """
     inputs = Inputs(spark, data)
-    split = inputs.split(review_ids=True)
-    sampler = NegativeSampler.build(split.train, store(index_items(inputs.items)))
+    split, index = concurrently(spark, lambda: inputs.split(review_ids=True), lambda: store(index_items(inputs.items)))
+    sampler = NegativeSampler.build(split.train, index)
     triples = sampler.sample(with_draw(split.positives(), seed), range(1, epochs + 1))
     triples = triples.selectExpr("epoch", "review_id", "user_id", "business_id as positive_id", "negative_id")
     if not with_vectors:

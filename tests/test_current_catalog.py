@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tastegrid.plans import evaluation, maintenance, serving
+from tastegrid.session import concurrently
 from tastegrid.streaming.serving import stream_recommend_requests
 from tests.awkward import FEATURES
 from tests.compare import assert_same_rows
@@ -41,7 +42,10 @@ def stale_export(spark, awkward_data, tmp_path_factory) -> str:
     ids=lambda job: job.__name__,
 )
 def test_a_stale_export_changes_no_result(spark, awkward_data, stale_export, job):
-    assert_same_rows(job(spark, awkward_data, model_dir=stale_export), job(spark, awkward_data))
+    def run(model_dir: str | None) -> pa.Table:
+        return job(spark, awkward_data, model_dir=model_dir).toArrow()
+
+    assert_same_rows(*concurrently(spark, lambda: run(stale_export), lambda: run(None)))
 
 
 def test_serving_from_a_stale_export_offers_exactly_the_current_items(spark, awkward_data, stale_export):

@@ -133,7 +133,7 @@ def test_every_epoch_deals_the_rows_out_anew_across_rounds(prepared):
     rounds_of = defaultdict(set)
     for shard in shards_of(triples):
         for user, item, _ in np.concatenate(shard.examples):
-            rounds_of[user, item].add(shard.number // TINY.workers)
+            rounds_of[shard.users[user].tobytes(), shard.items[item].tobytes()].add(shard.number // TINY.workers)
     assert all(len(rounds) > 1 for rounds in rounds_of.values())
 
 
