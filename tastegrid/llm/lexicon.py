@@ -15,6 +15,8 @@ HOMOGLYPHS = str.maketrans(
 SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
 SYMBOLS_IN_WORD = re.compile(r"[@$!](?:(?<=\w!)(?=\w)|(?<=\w[@$])[@$]?+(?![@$])|(?<![@$].)(?<!!)[@$]?(?=[^\W\d]))")
 DIGITS_IN_WORD = re.compile(r"[0-9](?:(?<=[^\s0-9].)[0-9]*+|(?<![0-9].)[0-9]*+(?=\S))")
+# An entry that ends in this is a stem, and stands for every word that begins with it.
+ANY_ENDING = "*"
 
 
 class _Folding(dict):
@@ -40,25 +42,33 @@ def fold(text: str) -> list[str]:
     return DIGITS_IN_WORD.sub(substitute, SYMBOLS_IN_WORD.sub(substitute, text).translate(FOLDING)).split()
 
 
+def fold_entry(entry: str) -> str:
+    """A word, stem or phrase in ordinary spelling, as a lexicon holds it."""
+    folded = " ".join(fold(entry))
+    return folded + ANY_ENDING if folded and entry.endswith(ANY_ENDING) else folded
+
+
 class Lexicon:
-    """Weights of folded words and phrases, and the folded phrases inside which they mean no harm."""
+    """Weights of folded words, stems and phrases, and the folded phrases inside which they mean no harm."""
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()):
         self.exceptions = frozenset(exceptions) - {""}
         self.weights = {entry: weight for entry, weight in weights.items() if entry and entry not in self.exceptions}
         self._automaton = ahocorasick.Automaton()
         for entry in (*self.weights, *self.exceptions):
-            self._automaton.add_word(f" {entry} ", entry)
+            pattern = f" {entry} ".removesuffix(f"{ANY_ENDING} ")
+            self._automaton.add_word(pattern, (len(pattern), entry))
         self._automaton.make_automaton()
 
     def __reduce__(self):
         return type(self), (self.weights, self.exceptions)
 
     def hits(self, words: list[str]) -> list[str]:
-        """The entries among some folded words, as whole words and in order. One inside a longer match is left out."""
+        """The entries among some folded words, in order. One inside a longer match is left out."""
         if not self.weights:
             return []
-        found = sorted((end - len(entry), -end, entry) for end, entry in self._automaton.iter(f" {' '.join(words)} "))
+        matches = self._automaton.iter(f" {' '.join(words)} ")
+        found = sorted((end - length, -end, entry) for end, (length, entry) in matches)
         hits, reach = [], 0
         for _, minus_end, entry in found:
             if -minus_end > reach:

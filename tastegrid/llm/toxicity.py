@@ -1,7 +1,7 @@
 """Scores toxicity as the weight of a text's lexicon hits per word.
 
-The lexicon starts from a short list of insults. Labelled documents add the words, in any language, that occur mostly
-in toxic texts, and a logistic curve fitted to them turns weight per word into a probability.
+The lexicon starts from a short list of insults. Labelled documents add the words and stems, in any language, that
+occur mostly in toxic texts, and a logistic curve fitted to them turns weight per word into a probability.
 """
 
 import math
@@ -9,14 +9,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batched import per_row
 from tastegrid.llm.expressions import let, text_of
 from tastegrid.llm.labels import labelled_sample
-from tastegrid.llm.lexicon import Lexicon, fold
-from tastegrid.sources.workspace import materialize
+from tastegrid.llm.lexicon import ANY_ENDING, Lexicon, fold, fold_entry
+from tastegrid.sources.tables import local_table
+from tastegrid.sources.workspace import materialize, measure
 
 # Common English abuse, weighted by how seldom it has a harmless meaning.
 SEED_WEIGHTS = {
@@ -36,6 +37,10 @@ THRESHOLD = 0.3
 # Together they leave next to no weight to the many rare words that met a toxic text by chance.
 UNSEEN_HARMLESS, SHARPNESS = 2, 4
 FEWEST_TOXIC_TEXTS, LIGHTEST_WEIGHT = 2, 0.01
+# Stems have these lengths. One is learnt only from so many different words, lest "worthless" condemn "worth".
+STEM_LETTERS, FEWEST_STEM_WORDS = (5, 6, 7), 3
+# In a text, an entry is a bystander if it has less than this share of the heaviest entry's weight.
+BYSTANDER_SHARE = 0.15
 # A seed weight counts as much as this many labelled texts.
 SEED_TEXTS = 4
 # Added to every text's length, so that one word does not decide a very short text.
@@ -44,6 +49,9 @@ DENSITY_FLOOR = 1e-3
 # The intercept and slope, on the log density, that hold without labels: even odds at one insult in 150 words.
 DEFAULT_CURVE = (14.6, 3.0)
 
+# In how many toxic and how many harmless texts each entry occurs.
+TextCounts = dict[str, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -52,9 +60,9 @@ class ToxicityModel:
 
     @classmethod
     def of(cls, weights: Mapping[str, float] = SEED_WEIGHTS, exceptions: Sequence[str] = EXCEPTIONS) -> "ToxicityModel":
-        """A model from a lexicon alone, written in ordinary spelling."""
-        folded = {" ".join(fold(entry)): weight for entry, weight in weights.items()}
-        return cls(Lexicon(folded, (" ".join(fold(phrase)) for phrase in exceptions)))
+        """A model from a lexicon alone, written in ordinary spelling. ``idiot*`` also matches ``idiotic``."""
+        folded = {fold_entry(entry): weight for entry, weight in weights.items()}
+        return cls(Lexicon(folded, map(fold_entry, exceptions)))
 
     def probability(self, text: str) -> float:
         words = fold(text)
@@ -74,21 +82,27 @@ def fit_toxicity(
     max_entries: int = 20_000,
     seed: int = 42,
 ) -> ToxicityModel:
-    """Learn from a random sample of at most ``max_labels`` labelled ids, keeping the ``max_entries`` heaviest words.
+    """Learn from a random sample of at most ``max_labels`` labelled ids, keeping at most ``max_entries`` entries.
 
-    Copies count once, and so do most near copies. The curve is fitted to leave-one-out densities, in which no text
-    vouches for its own words. Without both a toxic and a harmless example, ``start`` is returned as it is.
+    Copies count once, and so do most near copies. An entry is not learnt if far heavier ones explain most of its toxic
+    texts. The curve is fitted to leave-one-out densities, in which no text vouches for its own words. Without both a
+    toxic and a harmless example, ``start`` is returned as it is.
     """
     sample = _different_texts(labelled_sample(docs.select("doc_id", "text"), labels, max_labels, seed))
     if sample.select("label").distinct().count() < 2:
         return start
     seeds = start.lexicon.weights
-    counts = _count_texts(sample, list(seeds), max_entries)
+    occurrences = sample.select("family", "label", F.explode(_words_and_stems(F.col("folded"))).alias("entry"))
+    counts = _without_bystanders(_count_texts(sample, occurrences, list(seeds), max_entries), occurrences, seeds)
 
     def weight(entry: str, less_toxic: int = 0, less_harmless: int = 0) -> float:
+        """An entry weighs at least as much as its stems."""
         if entry not in counts:
             return seeds[entry]
-        return _weight(counts[entry][0] - less_toxic, counts[entry][1] - less_harmless, seeds.get(entry))
+        forms = counts.keys() & {entry, *(entry[:letters] + ANY_ENDING for letters in STEM_LETTERS)}
+        return max(
+            _weight(counts[form][0] - less_toxic, counts[form][1] - less_harmless, seeds.get(form)) for form in forms
+        )
 
     lexicon = Lexicon({entry: weight(entry) for entry in (*seeds, *counts)}, start.lexicon.exceptions)
 
@@ -112,7 +126,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _different_texts(labelled: DataFrame) -> DataFrame:
-    """One ``folded`` text per ``label`` and least hash of three words, which near copies are likely to share."""
+    """One ``folded`` text per ``label`` and ``family``: the least hash of three words, common to most near copies."""
 
     def least_hash(words: Column) -> Column:
         hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
@@ -120,20 +134,45 @@ def _different_texts(labelled: DataFrame) -> DataFrame:
 
     folded = labelled.select("label", per_row(lambda text: " ".join(fold(text)), "string", text_of()).alias("folded"))
     families = folded.withColumn("family", let(F.split("folded", " "), least_hash)).groupBy("family", "label")
-    return materialize(families.agg(F.min("folded").alias("folded")).drop("family"))
+    return materialize(families.agg(F.min("folded").alias("folded")))
+
+
+def _stems(words: Column) -> Column:
+    def cut_to(letters: int) -> Column:
+        long_enough = F.filter(words, lambda word: F.length(word) >= letters)
+        return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, letters), F.lit(ANY_ENDING)))
+
+    return F.concat(*map(cut_to, STEM_LETTERS))
+
+
+def _words_and_stems(folded: Column) -> Column:
+    return let(F.array_distinct(F.split(folded, " ")), lambda words: F.concat(words, F.array_distinct(_stems(words))))
 
 
-def _count_texts(sample: DataFrame, seeds: list[str], max_entries: int) -> dict[str, tuple[int, int]]:
-    """In how many toxic and harmless texts each seed word and each of the most telling other words occurs."""
-    occurrences = sample.select("label", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
-    counted = occurrences.groupBy("word").agg(F.sum("label").alias("toxic"), F.expr("sum(1 - label) as harmless"))
+def _count_texts(sample: DataFrame, occurrences: DataFrame, seeds: list[str], max_entries: int) -> TextCounts:
+    """The counts of each seed and of the most telling other words and stems."""
+    counted = occurrences.groupBy("entry").agg(F.sum("label").alias("toxic"), F.expr("sum(1 - label) as harmless"))
+    toxic_words = sample.where("label = 1").select(F.explode(F.split("folded", " ")).alias("word")).distinct()
+    stems = toxic_words.select(F.explode(_stems(F.array("word"))).alias("entry")).groupBy("entry").count()
     share = F.col("toxic") / (F.col("toxic") + F.col("harmless") + UNSEEN_HARMLESS)
     (usual,) = sample.agg(F.avg("label")).first()
     least_share = max(LIGHTEST_WEIGHT ** (1 / SHARPNESS), usual + (1 - usual) / 4)
-    is_seed = F.col("word").isin(seeds)
+    is_seed = F.col("entry").isin(seeds)
     telling = counted.where(is_seed | ((F.col("toxic") >= FEWEST_TOXIC_TEXTS) & (share >= least_share)))
-    best = telling.orderBy(is_seed.desc(), share.desc(), "word").take(max_entries)
-    return {word: (toxic, harmless) for word, toxic, harmless in best}
+    telling = telling.join(stems.where(~is_seed & (F.col("count") < FEWEST_STEM_WORDS)), "entry", "left_anti")
+    best = telling.orderBy(is_seed.desc(), share.desc(), "entry").take(max_entries)
+    return {entry: (toxic, harmless) for entry, toxic, harmless in best}
+
+
+def _without_bystanders(counts: TextCounts, occurrences: DataFrame, seeds: Mapping[str, float]) -> TextCounts:
+    """Keep the seeds, and the entries that are no bystander in at least half of their toxic texts."""
+    rows = [(entry, _weight(toxic - 1, other, seeds.get(entry))) for entry, (toxic, other) in counts.items() if toxic]
+    left_out = measure(local_table(occurrences.sparkSession, rows, "entry string, weight double"))
+    weighed = occurrences.where("label = 1").join(left_out.lookup, "entry")
+    weighed = weighed.withColumn("heaviest", F.max("weight").over(Window.partitionBy("family")))
+    leading = weighed.where(F.col("weight") >= BYSTANDER_SHARE * F.col("heaviest")).groupBy("entry").count().collect()
+    needed = {entry for entry, texts in leading if texts >= max(FEWEST_TOXIC_TEXTS, counts[entry][0] / 2)}
+    return {entry: both for entry, both in counts.items() if entry in needed or entry in seeds}
 
 
 def _weight(toxic: int, harmless: int, seed_weight: float | None) -> float:

@@ -55,6 +55,28 @@ def test_labels_teach_words_that_the_seed_list_lacks(spark):
     assert by_id(score_toxicity(docs, model), "predicted")[200:] == [1, 0, 0, 0, 0] * 20 + [1]
 
 
+def test_a_stem_matches_the_start_of_words_and_yields_to_longer_entries():
+    lexicon = ToxicityModel.of({"Moron*": 1, "moronic": 0.5, "*": 1}, ["Moroni"]).lexicon
+    assert lexicon.hits(fold("m0rons, oxymoron, Moroni, moronic moron")) == ["moron*", "moronic", "moron*"]
+
+
+def test_a_stem_is_learnt_from_several_words_but_not_from_one(spark):
+    endings = ["ek", "ur", "ast", "om", "yx"]
+    slurs = [f"zwart{ending}" for ending in endings] + ["worthless"] * 5
+    docs = documents(spark, [f"{prose(at)} {slurs[at // 5 % 10] * (at % 5 == 0)}" for at in range(200)])
+    model = fit_toxicity(docs, table(spark, [(at, int(at % 5 == 0)) for at in range(200)], LABELS))
+    assert model.probability(f"{prose(999)} zwartesque") > 0.3
+    assert model.probability("worth a worthy word") == 0
+
+
+def test_a_word_that_only_stands_beside_insults_is_not_learnt(spark):
+    toxic = [f"{prose(at)} idiot {'zeppelin' * (at < 3)}" for at in range(20)]
+    toxic += [f"{prose(at)} grobnik" for at in range(20, 23)]
+    docs = documents(spark, toxic + [prose(at) for at in range(23, 150)])
+    model = fit_toxicity(docs, table(spark, [(at, int(at < 23)) for at in range(150)], LABELS))
+    assert model.probability("a zeppelin") == 0 < model.probability("a grobnik")
+
+
 def test_copies_of_one_toxic_text_do_not_condemn_its_other_words(spark):
     docs = documents(spark, [f"{prose(0)} zeppelin idiot"] * 30 + [prose(at) for at in range(1, 61)])
     model = fit_toxicity(docs, table(spark, [(at, int(at < 30)) for at in range(90)], LABELS))
