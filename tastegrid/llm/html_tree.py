@@ -13,7 +13,8 @@ from xxhash import xxh32_intdigest
 TEXT = "#text"
 # HTML elements: those that repeat freely in running text, the other blocks, those whose content is not shown as text,
 # those that hold no text of their own, and those that are no part of an article.
-PROSE = {TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split()}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = {TEXT, *HEADINGS, *"p ul ol li dl dt dd blockquote pre figure figcaption".split()}
 BLOCKS = PROSE | set(
     "div section article main header footer nav aside form menu dialog address center details summary fieldset "
     "table caption tr td th".split()
@@ -93,6 +94,7 @@ def parse(html: str) -> Node:
             builder.start_tag(tag.lower(), attributes)
     builder.add_text(pieces[-1])
     builder.end_text()
+    builder.uncover_headline()
     root = builder.open[0]
     _mark_surroundings(root)
     return root
@@ -165,15 +167,16 @@ class _Builder:
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
         self.muted_by, self.muted_depth = "", 0
+        self.headlines, self.around_headline = 0, []
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if self.muted_depth and (self.muted_by in UNSEEN or tag not in BLOCKS):
             self.muted_depth += tag == self.muted_by
         elif tag in BLOCKS:
-            self._start_block(tag, *_describe(attributes))
+            self._start_block(tag, *_describe(tag, attributes))
         elif tag in ("br", "hr"):
             self.end_text()
-        elif tag in UNSEEN or (tag not in NO_CONTENT and _describe(attributes)[1]):
+        elif tag in UNSEEN or (tag not in NO_CONTENT and self.open[-1].tag != "pre" and _describe(tag, attributes)[1]):
             self.muted_by, self.muted_depth = tag, int(not attributes.endswith("/"))
         elif tag == "a":
             self.in_link = True
@@ -203,26 +206,39 @@ class _Builder:
                 self.open[-1].children.append(Node(TEXT, "", False, *measures, text=text))
             self.parts, self.linked = [], 0
 
+    def uncover_headline(self) -> None:
+        """If no ``h1`` is shown and only one stands in an article, what holds it is layout, whatever it is called."""
+        covers = [node for node in self.around_headline if node.furniture]
+        if covers and self.headlines == 1 and not any(node.tag == "h1" for node in self.open[0].walk()):
+            for node in covers:
+                node.furniture = node.tag in FURNITURE
+
     def _start_block(self, tag: str, style: str, marked: bool) -> None:
         self.end_text()
         while self.open[-1].tag in ENDS_OPEN.get(tag, {"p"}) or len(self.open) > MAX_DEPTH:
             self.open.pop()
         if tag in ("article", "main", "h1"):
-            # Some sites wrap the whole page in a form.
-            for form in (node for node in self.open if node.tag == "form"):
-                form.furniture = False
-        own_header = tag == "header" and any(node.tag == "article" for node in self.open)
-        node = Node(tag, style, (marked or tag in FURNITURE) and tag != "main" and not own_header)
+            # Some sites wrap the whole page in a form, or the main element in something like "content-sidebar-wrap".
+            for wrapping in (node for node in self.open if node.tag == "form" or tag == "main"):
+                wrapping.furniture = False
+        heads_article = tag in ("header", "h1") and any(node.tag == "article" for node in self.open)
+        if heads_article and tag == "h1":
+            self.headlines, self.around_headline = self.headlines + 1, self.open[:]
+        node = Node(tag, style, (marked or tag in FURNITURE) and tag != "main" and not heads_article)
         self.open[-1].children.append(node)
         self.open.append(node)
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's class or id without digits, and whether its attributes mark it as hidden or as furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's class or id without digits, and whether its attributes mark it as hidden or as furniture.
+
+    The id of a heading is ignored, since it usually repeats the heading's words, as in "related-work".
+    """
     if not attributes or not TELLING_ATTRIBUTE.search(attributes):
         return "", False
     values = {name: "".join(spellings) for name, *spellings in ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in keys).split()
     words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return "-".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words)

@@ -87,6 +87,22 @@ def test_markup_is_read_as_a_browser_would(html, blocks):
     assert shown(html) == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<div class="content-sidebar-wrap"><main>text</main><div class="sidebar">s</div></div>', ["text"]),
+        ('<div class="nav-open"><nav>n</nav><article><div class="post-header"><h1>t</h1></div>text', ["t", "text"]),
+        ('<div class="sidebar"><article><h1>teaser</h1></article></div><div><h1>t</h1>text</div>', ["t", "text"]),
+        ("<aside><article><h1>teaser</h1></article></aside><div>text</div>", ["text"]),
+        ('<p>text<div id="comments"><article><h1>a</h1></article><article><h1>b</h1></article></div>', ["text"]),
+        ('<h2 id="related-work">Related work</h2><p>text<h2 class="related">Read on</h2>', ["Related work", "text"]),
+        ('<pre>x = 1 <span class="comment"># why</span></pre>', ["x = 1 # why"]),
+    ],
+)
+def test_content_with_a_name_like_furniture_is_kept(html, blocks):
+    assert shown(html) == blocks
+
+
 @given(st.lists(st.sampled_from([*'< > </ <![ <!-- p div script &# =" é'.split(), " ", "9" * 5000])))
 def test_no_markup_is_too_broken_to_read(pieces):
     parse("".join(pieces))
