@@ -3,6 +3,7 @@
 Both sides become templates, in which such tokens are typed placeholders, and windows of the templates are joined by
 hash. The windows that a document shares with an item at one offset form an alignment. It counts only if its slots are
 consistent: a value that the item repeats is repeated in the document, and values that differ there differ here.
+Pronouns change with the names, so they are placeholders too, but unchecked ones: "his" and "him" both become "her".
 """
 
 import operator
@@ -17,8 +18,9 @@ from tastegrid.llm.expressions import text_of
 from tastegrid.llm.frames import look_up, row_key, spare_name
 from tastegrid.sources.workspace import store
 
-NUMBER, NAME, UNIT = 1, 2, 3
-# English number words, units of measure and money, and words that are capitalised only because they open a sentence.
+NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
+# English pronouns, number words, units of measure and money, and words that are capitalised only to open a sentence.
+PRONOUNS = "he she him her his hers himself herself".split()
 NUMBER_WORDS = """
     two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
     nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
@@ -37,7 +39,9 @@ OPENERS = """
 
 NAME_MARK = "\x01"
 CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{M}}])(?!(?i:{'|'.join(OPENERS + NUMBER_WORDS)})(?!\p{{L}}))"
-TOKEN = rf"{NAME_MARK}?[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
+# Kana and Chinese characters, which are written without spaces. Each is a token.
+UNSPACED = r"\u3040-\u9fff"
+TOKEN = rf"{NAME_MARK}?[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥{UNSPACED}]"
 # A window with fewer ordinary words than this says little as a template, and must match with its values.
 FEWEST_WORDS = 3
 
@@ -105,7 +109,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     match = ["doc_id", "row", "item_id", "item", "length"]
     paired = hits.withColumn("pair", F.explode(F.transform("expected", pair)))
     aligned = paired.groupBy(*match, "form", F.expr("start - item_start")).agg(F.collect_set("pair").alias("pairs"))
-    slotted = aligned.withColumn("slots", F.filter("pairs", lambda each: _slot_type(each["expected"]).isNotNull()))
+    slotted = aligned.withColumn("slots", F.filter("pairs", lambda each: _slot_type(each["expected"]) != PRONOUN))
     consistent = slotted.where(_conflicts(F.col("slots")) <= (1 - settings.min_consistency) * F.size("slots") + 1e-9)
     places = consistent.select(*match, F.inline("pairs")).groupBy(*match, "place")
     covered = places.agg(F.expr("every(expected != found) as changed")).groupBy(*match)
@@ -134,7 +138,7 @@ def _windows(tokenised: DataFrame, widths: list[int]) -> DataFrame:
 
     def key(width: int) -> Column:
         codes = [F.col("template")[F.col("start") + step] for step in range(width)]
-        slots = reduce(operator.add, (code.between(NUMBER, UNIT).cast("int") for code in codes))
+        slots = reduce(operator.add, (code.between(NUMBER, PRONOUN).cast("int") for code in codes))
         return F.when(slots <= width - FEWEST_WORDS, F.xxhash64(*codes)).otherwise(F.xxhash64(values))
 
     keys = F.coalesce(*(F.when(F.col("width") == width, key(width)) for width in widths), F.lit(0))
@@ -149,8 +153,9 @@ def _tokens(text: Column) -> Column:
 
 
 def _slot_type(token: Column) -> Column:
-    number = F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS)
-    return F.when(token.startswith(NAME_MARK), NAME).when(number, NUMBER).when(token.isin(UNITS), UNIT).cast("long")
+    digits, listed = F.ascii(token).between(ord("0"), ord("9")), token.isin(NUMBER_WORDS + UNITS + PRONOUNS)
+    kind_of_word = F.when(token.isin(NUMBER_WORDS), NUMBER).when(token.isin(PRONOUNS), PRONOUN).otherwise(UNIT)
+    return F.when(token.startswith(NAME_MARK), NAME).when(digits, NUMBER).when(listed, kind_of_word).cast("long")
 
 
 def _conflicts(slots: Column) -> Column:

@@ -44,6 +44,20 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, settings):
     assert found == [(number, expected) for number, (_, expected) in enumerate(cases) if expected]
 
 
+def test_pronouns_may_change_with_the_name(spark):
+    story = "{0} has {1} apples. {2} gives {3} sister {4}, and {3} aunt gives {5} a pear. How many can {2} eat?"
+    items = table(spark, [(1, story.format("Tom", 9, "he", "his", 2, "him"))], ITEMS)
+    docs = documents(spark, [embedded(story.format("Eve", 7, "she", "her", 3, "her"))])
+    assert [(row.coverage, row.changed_slots) for row in find_leaks(docs, items).collect()] == [(1, 8)]
+
+
+def test_an_item_is_found_inside_text_without_spaces(spark):
+    question = "小明有{}个苹果他给了妹妹{}个请问他还剩下几个苹果"
+    docs = documents(spark, [f"今天的作业是{question.format(12, 5)}明天交", "今天的作业是写一篇关于苹果的文章"])
+    leaks = find_leaks(docs, table(spark, [(1, question.format(9, 2))], ITEMS)).collect()
+    assert [(row.doc_id, row.coverage, row.changed_slots) for row in leaks] == [(0, 1, 2)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, ORIGINAL)
     items = table(spark, [(7, ORIGINAL), (7, ORIGINAL), (8, ORIGINAL), (None, prose(77)), (9, None), (10, "ba")], ITEMS)
