@@ -4,6 +4,9 @@ Both sides become templates, in which such tokens are typed placeholders, and wi
 hash. The windows that a document shares with an item at one offset form an alignment. It counts only if its slots are
 consistent: a value that the item repeats is repeated in the document, and values that differ there differ here.
 Pronouns change with the names, so they are placeholders too, but unchecked ones: "his" and "him" both become "her".
+
+The benchmark's windows are broadcast while their measured size allows. Beyond that, a Bloom filter of their hashes is,
+so that only the few corpus windows that may match are shuffled.
 """
 
 import operator
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from tastegrid.errors import InputError
 from tastegrid.llm.expressions import text_of
 from tastegrid.llm.frames import look_up, row_key, spare_name
+from tastegrid.llm.sieve import sieve
 from tastegrid.sources.workspace import store
 
 NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
@@ -100,7 +104,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     widths = [width for (width,) in index.frame.select(F.size("expected")).distinct().collect()] or [settings.window]
     tokenised = docs.select("doc_id", row_key().alias("row"), _tokens(text_of()).alias("tokens"))
     windows = _windows(tokenised.withColumn("width", F.explode(F.lit(widths))), widths)
-    hits = windows.select("doc_id", "row", "start", "key", "values").join(index.lookup, "key")
+    windows = windows.select("doc_id", "row", "start", "key", "values")
+    hits = (windows if index.fits_broadcast else sieve(windows, index, "key")).join(index.lookup, "key")
 
     def pair(expected: Column, step: Column) -> Column:
         place = F.col("item_start") + step

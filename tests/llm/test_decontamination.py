@@ -3,6 +3,7 @@
 import pytest
 
 from tastegrid.llm.decontamination import drop_leaks, find_leaks, flag_leaks
+from tastegrid.session import BROADCAST_BYTES
 from tests.helpers import AS_IF_LARGE, session_settings
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_documents, prose, table
 
@@ -20,7 +21,7 @@ def embedded(passage):
     return f"{prose(1)} {passage}\n{prose(2)}"
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 2048}, AS_IF_LARGE])
 def test_leaks_are_found_and_lookalikes_are_not(spark, settings):
     cases = [
         (ORIGINAL, (1, 23, 0)),
