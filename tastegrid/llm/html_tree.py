@@ -19,7 +19,7 @@ BLOCKS = PROSE | set(
     "div section article main header footer nav aside form menu dialog address center details summary fieldset "
     "table caption tr td th".split()
 )
-UNSEEN = set("noscript template iframe svg object select button".split())
+UNSEEN = set("noscript noframes template iframe svg object video audio canvas select datalist button".split())
 NO_CONTENT = set("html head body area base col embed img input link meta param source track wbr".split())
 FURNITURE = set("nav header footer aside form menu dialog".split())
 # Starting one of these ends an open element of the listed kinds, as in a browser.
@@ -34,8 +34,9 @@ FURNITURE_WORDS = set(
 LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 # Deeper elements are read as siblings. Their text is kept.
 MAX_DEPTH = 100
-# More siblings of one kind than this are a list, not a layout.
-LONGEST_LAYOUT = 12
+# Siblings are a list, not a layout, if more than so many share a tag and a class, or only a tag. Lists are not aligned,
+# which would take time quadratic in their length. Their text is kept.
+MOST_OF_ONE_KIND, MOST_OF_ONE_TAG = 12, 64
 
 # An element whose content is not markup, as a whole; or a tag's slash, name and attributes; or a comment or the like.
 MARKUP = re.compile(
@@ -45,7 +46,8 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
+TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
+CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 # Python refuses to read a number of thousands of digits. Eight are already beyond the last code point.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
@@ -78,8 +80,12 @@ class Node:
     def layout(self) -> list[int]:
         """The positions of the children that have a place of their own, unlike paragraphs and entries of lists."""
         kinds = {at: (child.tag, child.style) for at, child in enumerate(self.children) if child.tag not in PROSE}
-        counts = Counter(kinds.values()) if len(kinds) > LONGEST_LAYOUT else {}
-        return [at for at, kind in kinds.items() if counts.get(kind, 0) <= LONGEST_LAYOUT]
+        if len(kinds) <= MOST_OF_ONE_KIND:
+            return list(kinds)
+        of_kind = Counter(kinds.values())
+        tags = {at: tag for at, (tag, style) in kinds.items() if of_kind[tag, style] <= MOST_OF_ONE_KIND}
+        of_tag = Counter(tags.values())
+        return [at for at, tag in tags.items() if of_tag[tag] <= MOST_OF_ONE_TAG]
 
 
 def parse(html: str) -> Node:
@@ -160,30 +166,36 @@ def slots(tree: Node, mapping: dict, place: str = "", inner: str = "", furniture
 
 
 class _Builder:
-    """Keeps the open block elements, the text since the last block boundary, and any inline element that hides text."""
+    """Keeps the open block elements, the text since the last block boundary, and any inline element that hides text.
+
+    If such an element is never closed, it ends with the block around it.
+    """
 
     def __init__(self) -> None:
         self.open = [Node("body")]
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
-        self.muted_by, self.muted_depth = "", 0
+        self.muted_by, self.muted_depth, self.open_in_muted = "", 0, Counter()
         self.headlines, self.around_headline = 0, []
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if self.muted_depth and (self.muted_by in UNSEEN or tag not in BLOCKS):
             self.muted_depth += tag == self.muted_by
+            self.open_in_muted[tag] += 1
         elif tag in BLOCKS:
             self._start_block(tag, *_describe(tag, attributes))
         elif tag in ("br", "hr"):
             self.end_text()
         elif tag in UNSEEN or (tag not in NO_CONTENT and self.open[-1].tag != "pre" and _describe(tag, attributes)[1]):
             self.muted_by, self.muted_depth = tag, int(not attributes.endswith("/"))
+            self.open_in_muted.clear()
         elif tag == "a":
             self.in_link = True
 
     def end_tag(self, tag: str) -> None:
-        if self.muted_depth and (self.muted_by in UNSEEN or tag not in BLOCKS):
+        if self.muted_depth and (self.open_in_muted[tag] or all(node.tag != tag for node in self.open)):
             self.muted_depth -= tag == self.muted_by
+            self.open_in_muted[tag] -= self.open_in_muted[tag] > 0
         elif tag in BLOCKS:
             self.end_text()
             for depth in range(len(self.open) - 1, 0, -1):
@@ -236,12 +248,18 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """
     if not attributes or not TELLING_ATTRIBUTE.search(attributes):
         return "", False
-    values = {name: "".join(spellings) for name, *spellings in ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): "".join(spellings) for name, *spellings in ATTRIBUTE.findall(attributes)}
     keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(values.get(key, "") for key in keys).split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return "-".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words)
+    names = " ".join(values.get(key, "") for key in keys)
+    words = _telling_words(names)
+    camel_parts = [] if names.islower() else _telling_words(CAMEL_HUMP.sub("-", names))
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    return "-".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words + camel_parts)
+
+
+def _telling_words(names: str) -> list[str]:
+    telling = (name for name in names.lower().split() if not name.startswith(LAYOUT_PREFIXES))
+    return re.findall("[a-z]+", " ".join(telling))
 
 
 def _mark_surroundings(root: Node) -> None:

@@ -1,8 +1,10 @@
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tastegrid.llm.html_tree import match_trees, pack, parse, unpack
+from tastegrid.llm.html_tree import match_trees, pack, parse, slots, unpack
 from tastegrid.llm.wrappers import extract_text, induce_wrappers
 from tests.llm.corpus import keeps_clashing_columns, prose, table, with_clashing_columns
 
@@ -103,6 +105,28 @@ def test_content_with_a_name_like_furniture_is_kept(html, blocks):
     assert shown(html) == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<div>one<button>send</div><p>two", ["one", "two"]),
+        ("<div>one<select><option>a<option>b</div><p>two", ["one", "two"]),
+        ("<div>one <noscript><div>enable</div> scripts</p></noscript>two</div>", ["one two"]),
+        ("<p>one</p><video><source src=v><p>Cannot play this</p></video><canvas>No canvas</canvas>two", ["one", "two"]),
+        ('<p hidden>a</p><p STYLE="Display: None">b</p><p>text', ["text"]),
+        ('<div class="hasComments">text</div><div class="commentList">c</div><div id="sideBar">s</div>', ["text"]),
+    ],
+)
+def test_unseen_parts_are_dropped_and_what_follows_them_is_kept(html, blocks):
+    assert shown(html) == blocks
+
+
+def test_thousands_of_differently_named_siblings_are_kept_without_being_aligned():
+    names = ["".join(letters) for letters in product("bcfgjkpq", repeat=4)]
+    page = parse("<div>menu</div>" + "".join(f'<section id="{name}">{name}</section>' for name in names))
+    assert page.layout() == [0]
+    assert [block.text for _, _, block in slots(page, match_trees(page, page)[1])] == ["menu", *names]
+
+
 @given(st.lists(st.sampled_from([*'< > </ <![ <!-- p div script &# =" é'.split(), " ", "9" * 5000])))
 def test_no_markup_is_too_broken_to_read(pieces):
     parse("".join(pieces))
