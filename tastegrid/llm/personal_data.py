@@ -12,7 +12,8 @@ By default, a document without a protected entity is never changed.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,15 @@ class Detector:
     mark: str = ""
     accept: Callable[[Column], Column] | None = None
 
+    @classmethod
+    def of_phrases(cls, kind: str, phrases: Iterable[str]) -> "Detector":
+        """Protects listed names or concepts, such as diagnoses, as whole words in any case. The longest one wins."""
+        patterns = {r"\s++".join(map(re.escape, phrase.lower().split())) for phrase in phrases} - {""}
+        if not patterns:
+            raise InputError(f"the detector {kind} needs at least one phrase")
+        letter, longest_first = TERM.removesuffix("+"), sorted(patterns, key=lambda each: (-len(each), each))
+        return cls(kind, f"(?iu)(?<!{letter})(?:{'|'.join(longest_first)})(?!{letter})")
+
 
 @dataclass(frozen=True)
 class DisclosureSettings:
@@ -138,7 +148,7 @@ def _mentions(texts: DataFrame, settings: DisclosureSettings, detectors: Sequenc
         def mention(span: Column, place: Column, flat: Column) -> Column:
             first = F.greatest(place - settings.window, F.lit(0))
             context = F.slice(flat, first + 1, place + settings.window - first)
-            plain = F.lower(F.regexp_replace(span["value"], r"[\x20()-]", ""))
+            plain = F.lower(F.regexp_replace(span["value"], r"[\s()-]", ""))
             return F.struct(F.concat_ws(":", span["kind"], plain).alias("entity"), context.alias("context"))
 
         places = running(F.transform(entities, lambda _, at: F.size(pieces[at])), operator.add)
