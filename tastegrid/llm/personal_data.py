@@ -6,12 +6,11 @@ comes close to the entity's whole information content:
 
     log(p(c, t) / (p(c) p(t))) >= disclosure * -log p(c)
 
-The probabilities are shares of all documents, and c and t meet when they stand within a few terms of each other. In
+The probabilities are shares of all documents, and c and t meet when they stand anywhere in the same document. In
 the documents that mention c, a revealing term is generalised to its first letters, or removed if even those reveal c.
 By default, a document without a protected entity is never changed.
 """
 
-import operator
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -20,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.errors import InputError
-from tastegrid.llm.expressions import TERM, last_at_most, let, running, terms, text_of
+from tastegrid.llm.expressions import TERM, last_at_most, let, terms, text_of
 from tastegrid.llm.frames import look_up, spare_name
-from tastegrid.llm.spans import between, find_spans, of_kinds, outermost, replace_spans
+from tastegrid.llm.spans import find_spans, of_kinds, outermost, replace_spans
 from tastegrid.operators.skew import salted_join
-from tastegrid.sources.workspace import Sized, materialize, store
+from tastegrid.sources.workspace import Sized, store
 
 GENERALISED, REMOVED = "generalised", "removed"
 ROUNDING = 1e-9
@@ -53,20 +52,19 @@ class Detector:
 class DisclosureSettings:
     """When a term reveals an entity.
 
-    It must carry ``disclosure`` of the entity's information, and stand within ``window`` terms of it in at least
+    It must carry ``disclosure`` of the entity's information, and occur together with it in at least
     ``min_texts`` different texts, since one text cannot tell a link from a rare word. Generalising keeps
     ``kept_letters`` of a term. With ``everywhere``, it is also masked in documents that do not mention the entity.
     """
 
     disclosure: float = 0.95
-    window: int = 8
     min_texts: int = 2
     kept_letters: int = 2
     everywhere: bool = False
 
     def __post_init__(self) -> None:
-        if not 0 < self.disclosure <= 1 or min(self.window, self.min_texts, self.kept_letters) < 1:
-            raise InputError("disclosure must lie in (0, 1], and window, min_texts and kept_letters be at least 1")
+        if not 0 < self.disclosure <= 1 or min(self.min_texts, self.kept_letters) < 1:
+            raise InputError("disclosure must lie in (0, 1], and min_texts and kept_letters be at least 1")
 
 
 def _digits(value: Column) -> Column:
@@ -141,65 +139,68 @@ def _entities(text: Column, detectors: Sequence[Detector]) -> Column:
     return F.concat(*(find_spans(own, each.pattern, each.kind, each.accept) for own, each in zip(marked, detectors)))
 
 
-def _mentions(texts: DataFrame, settings: DisclosureSettings, detectors: Sequence[Detector]) -> DataFrame:
-    """One row per different text, entity and ``context`` of terms around it, with the text's number of ``copies``."""
+def _mentioning(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Each different ``text`` that mentions an entity, with its ``digest``, number of ``copies`` and ``entities``."""
 
-    def in_context(entities: Column, pieces: Column) -> Column:
-        def mention(span: Column, place: Column, flat: Column) -> Column:
-            first = F.greatest(place - settings.window, F.lit(0))
-            context = F.slice(flat, first + 1, place + settings.window - first)
-            plain = F.lower(F.regexp_replace(span["value"], r"[\s()-]", ""))
-            return F.struct(F.concat_ws(":", span["kind"], plain).alias("entity"), context.alias("context"))
+    def entity(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], F.lower(F.regexp_replace(span["value"], r"[\s()-]", "")))
 
-        places = running(F.transform(entities, lambda _, at: F.size(pieces[at])), operator.add)
-        return let(F.flatten(pieces), lambda flat: F.zip_with(entities, places, lambda one, at: mention(one, at, flat)))
+    found = _entities(F.col("text"), detectors)
+    different = texts.where(F.size(found) > 0).groupBy("text").agg(F.count("*").alias("copies"))
+    located = different.withColumns({"digest": F.md5("text"), "spans": outermost(found)})
+    return located.withColumn("entities", F.array_distinct(F.transform("spans", entity))).drop("spans")
 
-    def of_entities(entities: Column) -> Column:
-        pieces = F.transform(between(F.col("text"), entities), terms)
-        return F.when(F.size(entities) > 0, let(pieces, lambda tokenised: in_context(entities, tokenised)))
 
-    found = let(outermost(_entities(F.col("text"), detectors)), of_entities)
-    digested = texts.select("text", F.md5("text").alias("digest"))
-    rows = digested.select("digest", F.posexplode(found).alias("mention_no", "mention"))
-    counted = rows.groupBy("digest", "mention_no", "mention.entity", "mention.context").count()
-    return counted.select("digest", "entity", "context", F.col("count").alias("copies"))
+def _mentions(mentioning: DataFrame) -> DataFrame:
+    """One row per text ``digest`` and ``entity``, with the number of documents ``with_entity``.
+
+    Entities that occur in just the same texts are revealed by the same terms, so the least stands for them all. A
+    directory therefore does not pair each of its addresses with each of its names.
+    """
+    each = mentioning.select("digest", "copies", F.explode("entities").alias("entity"))
+    text_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    counted = each.groupBy("entity").agg(F.sum("copies").alias("with_entity"), text_set.alias("text_set"))
+    least = counted.groupBy("text_set", "with_entity").agg(F.min("entity").alias("entity"))
+    return salted_join(each.drop("copies"), store(least.select("entity", "with_entity")), ["entity"])
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """The pairs of an ``entity`` and a ``term`` or generalised term that reveals it."""
-    near = mentions.select("digest", "copies", "entity", F.explode(_forms(F.col("context"), settings)).alias("term"))
-    together = near.distinct().groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-    pairs = store(together.where(F.col("texts") >= settings.min_texts))
-    if not pairs.rows:
-        return pairs.frame.select("entity", "term")
-    wanted = store(pairs.frame.select("term").distinct())
-    occurrences = texts.select(F.explode(_forms(terms(F.col("text")), settings)).alias("term"))
+def _own_terms(texts: DataFrame, mentioning: DataFrame, settings: DisclosureSettings) -> DataFrame:
+    """One row per mentioning text and ``term`` or generalised term, with the number of all documents ``with_term``."""
+    each_term = F.explode(_forms(terms(F.col("text")), settings)).alias("term")
+    own = mentioning.select("digest", "copies", each_term)
+    wanted = store(own.select("term").distinct())
+    occurrences = texts.select(each_term)
     if wanted.fits_broadcast:
         occurrences = occurrences.join(wanted.lookup, "term", "left_semi")
-    with_term = store(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
-    mentioning = mentions.select("digest", "copies", "entity").distinct()
-    with_entity = store(mentioning.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    counts = salted_join(salted_join(pairs.frame, with_term, ["term"]), with_entity, ["entity"])
-    content = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = F.log(F.col("both") / F.col("with_term")) + content
-    return counts.where((content > 0) & (mutual >= settings.disclosure * content - ROUNDING)).select("entity", "term")
+    return salted_join(own, store(occurrences.groupBy("term").agg(F.count("*").alias("with_term"))), ["term"])
+
+
+def _reveals(both: Column, documents: int, settings: DisclosureSettings) -> Column:
+    """Whether a term discloses an entity if they share ``both`` of all ``documents``."""
+    content = F.log(F.lit(documents) / F.col("with_entity"))
+    mutual = F.log(both / F.col("with_term")) + content
+    return (content > 0) & (mutual >= settings.disclosure * content - ROUNDING)
 
 
 def _revealing_terms(texts: DataFrame, settings: DisclosureSettings, detectors: Sequence[Detector]) -> Sized:
     """Per text ``digest``, its own terms and generalised terms that are to be masked, sorted and joined by spaces."""
-    mentions = materialize(_mentions(texts, settings, detectors))
-    disclosures = store(_disclosures(texts, mentions, settings))
-    if not disclosures.rows:
-        return Sized(mentions.selectExpr("digest", "'' as terms").limit(0), 0, 0)
-    digested = texts.withColumn("digest", F.md5("text"))
-    each_term = F.explode(_forms(terms(F.col("text")), settings)).alias("term")
+    mentioning = store(_mentioning(texts, detectors))
+    if not mentioning.rows:
+        return Sized(mentioning.frame.selectExpr("digest", "'' as terms").limit(0), 0, 0)
+    documents, mentions = texts.count(), store(_mentions(mentioning.frame))
+    own = _own_terms(texts, mentioning.frame, settings)
+    # A term too frequent to reveal an entity even if it stood in all of the entity's documents need not be counted.
+    pairs = own.join(mentions.lookup, "digest").where(_reveals(F.col("with_entity"), documents, settings))
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.sum("copies").alias("both"), (F.count("*") >= settings.min_texts).alias("linked")
+    )
+    revealed = together.where(F.col("linked") & _reveals(F.col("both"), documents, settings))
     if settings.everywhere:
-        telling = digested.select("digest", each_term).join(disclosures.lookup, "term", "left_semi")
+        each_term = F.explode(_forms(terms(F.col("text")), settings)).alias("term")
+        occurrences = texts.withColumn("digest", F.md5("text")).select("digest", each_term)
+        telling = occurrences.join(store(revealed.select("term").distinct()).lookup, "term", "left_semi")
     else:
-        revealed = store(disclosures.frame.select("entity").distinct())
-        exposed = store(salted_join(mentions.select("digest", "entity").distinct(), revealed, ["entity"], "left_semi"))
-        own_terms = digested.join(exposed.lookup, "digest", "left_semi").select("digest", each_term)
-        telling = own_terms.join(disclosures.lookup, "term").join(exposed.lookup, ["digest", "entity"], "left_semi")
+        telling = salted_join(pairs, store(revealed.select("entity", "term")), ["entity", "term"], "left_semi")
     return store(telling.groupBy("digest").agg(F.expr("array_join(sort_array(collect_set(term)), ' ') as terms")))
 
 
