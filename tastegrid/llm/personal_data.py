@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 from tastegrid.errors import InputError
 from tastegrid.llm.expressions import TERM, last_at_most, let, terms, text_of
 from tastegrid.llm.frames import look_up, spare_name
-from tastegrid.llm.spans import find_spans, of_kinds, outermost, replace_spans
+from tastegrid.llm.spans import between, find_spans, of_kinds, outermost, replace_spans
 from tastegrid.operators.skew import salted_join
 from tastegrid.sources.workspace import Sized, store
 
 GENERALISED, REMOVED = "generalised", "removed"
 ROUNDING = 1e-9
 
+LETTER = TERM.removesuffix("+")
+ENTITY_MARK = "￼"
+CAPITALISED = rf"(?<!{LETTER})[\p{{Ll}}\p{{M}}]*+[\p{{Lu}}\p{{Lt}}]{LETTER}*+"
+# The first word of a sentence without an entity, unless a heading ends or another capital follows there. The stop after
+# an initial or a short title, as in "Dr.", ends no sentence.
+SENTENCE_OPENER = (
+    r"(?:\A|[.!?](?<!\b\p{Lu}\p{Ll}{0,3}\.)\s)\s*+\p{Lu}[\p{Ll}\p{M}]*+"
+    rf"(?=[.!?]|,?\x20\p{{Ll}})(?![^.!?{ENTITY_MARK}]*+{ENTITY_MARK})"
+)
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -44,16 +54,17 @@ class Detector:
         patterns = {r"\s++".join(map(re.escape, phrase.lower().split())) for phrase in phrases} - {""}
         if not patterns:
             raise InputError(f"the detector {kind} needs at least one phrase")
-        letter, longest_first = TERM.removesuffix("+"), sorted(patterns, key=lambda each: (-len(each), each))
-        return cls(kind, f"(?iu)(?<!{letter})(?:{'|'.join(longest_first)})(?!{letter})")
+        longest_first = sorted(patterns, key=lambda each: (-len(each), each))
+        return cls(kind, f"(?iu)(?<!{LETTER})(?:{'|'.join(longest_first)})(?!{LETTER})")
 
 
 @dataclass(frozen=True)
 class DisclosureSettings:
     """When a term reveals an entity.
 
-    It must carry ``disclosure`` of the entity's information, and occur together with it in at least
-    ``min_texts`` different texts, since one text cannot tell a link from a rare word. Generalising keeps
+    It must carry ``disclosure`` of the entity's information. A rare word does so by chance, so the term must also be
+    written like a name in a text with the entity, or else share ``min_texts`` different texts with it. A name has a
+    capital that the start of a sentence does not explain, or opens a sentence that holds an entity. Generalising keeps
     ``kept_letters`` of a term. With ``everywhere``, it is also masked in documents that do not mention the entity.
     """
 
@@ -140,7 +151,7 @@ def _entities(text: Column, detectors: Sequence[Detector]) -> Column:
 
 
 def _mentioning(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Each different ``text`` that mentions an entity, with its ``digest``, number of ``copies`` and ``entities``."""
+    """Each different ``text`` with an entity: its ``digest``, number of ``copies``, ``entities`` and ``names``."""
 
     def entity(span: Column) -> Column:
         return F.concat_ws(":", span["kind"], F.lower(F.regexp_replace(span["value"], r"[\s()-]", "")))
@@ -148,7 +159,14 @@ def _mentioning(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     found = _entities(F.col("text"), detectors)
     different = texts.where(F.size(found) > 0).groupBy("text").agg(F.count("*").alias("copies"))
     located = different.withColumns({"digest": F.md5("text"), "spans": outermost(found)})
-    return located.withColumn("entities", F.array_distinct(F.transform("spans", entity))).drop("spans")
+    entities, names = F.array_distinct(F.transform("spans", entity)), _names(F.col("text"), F.col("spans"))
+    return located.withColumns({"entities": entities, "names": names}).drop("spans")
+
+
+def _names(text: Column, entities: Column) -> Column:
+    """The terms outside ``entities`` that are written like names, in lower case."""
+    unexplained = F.regexp_replace(F.array_join(between(text, entities), ENTITY_MARK), SENTENCE_OPENER, " ")
+    return F.transform(F.regexp_extract_all(unexplained, F.lit(CAPITALISED), 0), lambda name: F.lower(name))
 
 
 def _mentions(mentioning: DataFrame) -> DataFrame:
@@ -165,11 +183,18 @@ def _mentions(mentioning: DataFrame) -> DataFrame:
 
 
 def _own_terms(texts: DataFrame, mentioning: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """One row per mentioning text and ``term`` or generalised term, with the number of all documents ``with_term``."""
-    each_term = F.explode(_forms(terms(F.col("text")), settings)).alias("term")
-    own = mentioning.select("digest", "copies", each_term)
+    """One row per mentioning text and ``term`` or generalised term, with the number of all documents ``with_term``.
+
+    ``named`` says that this text writes it like a name.
+    """
+    forms, names = _forms(terms(F.col("text")), settings), _forms(F.col("names"), settings)
+
+    def rows_of(some: Column, named: bool) -> DataFrame:
+        return mentioning.select("digest", "copies", F.explode(some).alias("term"), F.lit(named).alias("named"))
+
+    own = rows_of(names, True).unionByName(rows_of(F.array_except(forms, names), False))
     wanted = store(own.select("term").distinct())
-    occurrences = texts.select(each_term)
+    occurrences = texts.select(F.explode(forms).alias("term"))
     if wanted.fits_broadcast:
         occurrences = occurrences.join(wanted.lookup, "term", "left_semi")
     return salted_join(own, store(occurrences.groupBy("term").agg(F.count("*").alias("with_term"))), ["term"])
@@ -192,7 +217,7 @@ def _revealing_terms(texts: DataFrame, settings: DisclosureSettings, detectors:
     # A term too frequent to reveal an entity even if it stood in all of the entity's documents need not be counted.
     pairs = own.join(mentions.lookup, "digest").where(_reveals(F.col("with_entity"), documents, settings))
     together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(
-        F.sum("copies").alias("both"), (F.count("*") >= settings.min_texts).alias("linked")
+        F.sum("copies").alias("both"), (F.bool_or("named") | (F.count("*") >= settings.min_texts)).alias("linked")
     )
     revealed = together.where(F.col("linked") & _reveals(F.col("both"), documents, settings))
     if settings.everywhere:
