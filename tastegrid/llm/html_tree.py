@@ -3,12 +3,14 @@
 import json
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 TEXT = "#text"
 # HTML elements: those that repeat freely in running text, the other blocks, those whose content is not shown as text,
@@ -34,9 +36,11 @@ FURNITURE_WORDS = set(
 LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 # Deeper elements are read as siblings. Their text is kept.
 MAX_DEPTH = 100
-# Siblings are a list, not a layout, if more than so many share a tag and a class, or only a tag. Lists are not aligned,
-# which would take time quadratic in their length. Their text is kept.
+# Siblings are a list, not a layout, if more than so many share a tag and a class, or only a tag. Outlines leave lists
+# out, so that their length has no say in which layout is the most common. They are aligned all the same.
 MOST_OF_ONE_KIND, MOST_OF_ONE_TAG = 12, 64
+# Two runs of siblings that make more pairs than this are cut into shorter runs before they are aligned.
+MOST_PAIRS = 64 * 64
 
 # An element whose content is not markup, as a whole; or a tag's slash, name and attributes; or a comment or the like.
 MARKUP = re.compile(
@@ -77,8 +81,17 @@ class Node:
     def outline(self) -> str:
         return f"{self.tag}.{self.style}({''.join(self.children[at].outline() for at in self.layout())})"
 
+    @cached_property
+    def subtree_digest(self) -> int:
+        below = [child.subtree_digest for child in self.children]
+        return xxh64_intdigest(repr((self.tag, self.style, self.digest, below)).encode())
+
+    def places(self) -> list[int]:
+        """The positions of the children that have a place of their own, unlike paragraphs."""
+        return [at for at, child in enumerate(self.children) if child.tag not in PROSE]
+
     def layout(self) -> list[int]:
-        """The positions of the children that have a place of their own, unlike paragraphs and entries of lists."""
+        """The places that make up the outline: all but the entries of lists."""
         kinds = {at: (child.tag, child.style) for at, child in enumerate(self.children) if child.tag not in PROSE}
         if len(kinds) <= MOST_OF_ONE_KIND:
             return list(kinds)
@@ -128,21 +141,7 @@ def match_trees(tree: Node, model: Node) -> tuple[int, dict]:
     Elements match if their tags do, and weigh more for an equal class and for equal text. The result is the weight,
     and for each matched child's position its partner's position and the mapping below them.
     """
-    previous = [(0, None)] * (len(theirs := model.layout()) + 1)
-    for own in tree.layout():
-        row = [(0, None)]
-        for column, other in enumerate(theirs):
-            best = max(previous[column + 1], row[column], key=lambda cell: cell[0])
-            if tree.children[own].tag == model.children[other].tag:
-                weight, below = match_trees(tree.children[own], model.children[other])
-                if previous[column][0] + weight > best[0]:
-                    best = previous[column][0] + weight, (own, other, below, previous[column][1])
-            row.append(best)
-        previous = row
-    (weight, chain), mapping = previous[-1], {}
-    while chain:
-        own, other, below, chain = chain
-        mapping[own] = other, below
+    weight, mapping = _match_siblings(tree, model, tree.places(), model.places())
     same_prose = {child.tag for child in tree.children} & {child.tag for child in model.children} & PROSE
     same_text = {child.digest for child in tree.children} & {child.digest for child in model.children} - {0}
     return weight + 1 + 2 * (tree.style == model.style) + len(same_prose) + len(same_text), mapping
@@ -165,6 +164,64 @@ def slots(tree: Node, mapping: dict, place: str = "", inner: str = "", furniture
             yield from slots(child, {}, f"{place}/{child.tag}.{child.style}", "", marked)
 
 
+def _match_siblings(
+    tree: Node, model: Node, ours: list[int], theirs: list[int], traits: tuple = ("subtree_digest", "style")
+) -> tuple[int, dict]:
+    """Long runs are cut at the siblings that one of ``traits`` singles out on both sides, and matched piece by piece.
+
+    Runs that nothing cuts are paired from both ends, so that what follows a list is found whatever its length.
+    """
+    if len(ours) * len(theirs) <= MOST_PAIRS:
+        return _match_all_pairs(tree, model, ours, theirs)
+    if traits:
+        own_keys = [getattr(tree.children[at], traits[0]) for at in ours]
+        other_keys = [getattr(model.children[at], traits[0]) for at in theirs]
+        pieces, own_start, other_start = [], 0, 0
+        for own, other in _anchors(own_keys, other_keys):
+            pieces += [(ours[own_start:own], theirs[other_start:other]), ([ours[own]], [theirs[other]])]
+            own_start, other_start = own + 1, other + 1
+        pieces.append((ours[own_start:], theirs[other_start:]))
+    else:
+        shared = min(len(ours), len(theirs))
+        pieces = [([ours[at]], [theirs[at]]) for at in range(-(shared // 2), shared - shared // 2)]
+    matches = [_match_siblings(tree, model, *piece, traits[1:]) for piece in pieces]
+    return sum(weight for weight, _ in matches), {at: to for _, mapping in matches for at, to in mapping.items()}
+
+
+def _match_all_pairs(tree: Node, model: Node, ours: list[int], theirs: list[int]) -> tuple[int, dict]:
+    previous = [(0, None)] * (len(theirs) + 1)
+    for own in ours:
+        row = [(0, None)]
+        for column, other in enumerate(theirs):
+            best = max(previous[column + 1], row[column], key=lambda cell: cell[0])
+            if tree.children[own].tag == model.children[other].tag:
+                weight, below = match_trees(tree.children[own], model.children[other])
+                if previous[column][0] + weight > best[0]:
+                    best = previous[column][0] + weight, (own, other, below, previous[column][1])
+            row.append(best)
+        previous = row
+    (weight, chain), mapping = previous[-1], {}
+    while chain:
+        own, other, below, chain = chain
+        mapping[own] = other, below
+    return weight, mapping
+
+
+def _anchors(ours: list, theirs: list) -> list[tuple[int, int]]:
+    """The longest ascending chain of pairs of positions whose key occurs just once on each side (patience sorting)."""
+    own_counts, other_counts = Counter(ours), Counter(theirs)
+    partners = {key: at for at, key in enumerate(theirs) if own_counts[key] == other_counts[key] == 1}
+    ends, before = [], {}
+    for pair in ((at, partners[key]) for at, key in enumerate(ours) if key in partners):
+        length = bisect_left(ends, pair[1], key=lambda end: end[1])
+        before[pair] = ends[length - 1] if length else None
+        ends[length : length + 1] = [pair]
+    chain = ends[-1:]
+    while chain and before[chain[-1]]:
+        chain.append(before[chain[-1]])
+    return chain[::-1]
+
+
 class _Builder:
     """Keeps the open block elements, the text since the last block boundary, and any inline element that hides text.
 

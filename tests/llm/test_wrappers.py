@@ -45,6 +45,22 @@ def test_induction_alone_separates_the_template_from_the_content(spark, as_if_la
     assert texts(extracted) == ["\n".join(article(number)) for number in range(12)]
 
 
+@pytest.mark.parametrize("siblings", [13, 100])
+def test_the_article_is_told_from_any_number_of_like_siblings(spark, siblings):
+    def page(number):
+        fixed = "".join(f'<div class="k{at}">Department {at}</div>' for at in range(siblings - 4))
+        return unmarked_page(number).replace("<div>Imprint", f"{fixed}<div>Imprint")
+
+    pages = table(spark, [(number, "https://news.example/", page(number)) for number in range(12)], PAGES)
+    assert texts(extract_text(pages, trust_markup=False)) == ["\n".join(article(number)) for number in range(12)]
+
+
+def test_long_lists_without_a_common_entry_are_aligned_from_both_ends():
+    page, model = (parse("".join(f"<div>{at} of {count}</div>" for at in range(count))) for count in (5000, 4000))
+    mapping = match_trees(page, model)[1]
+    assert (len(mapping), mapping[0][0], mapping[4999][0]) == (4000, 0, 3999)
+
+
 def test_stored_wrappers_serve_later_pages_of_their_own_host_only(spark):
     wrappers = induce_wrappers(table(spark, site("news.example", range(12)), PAGES))
     later = table(spark, site("user@NEWS.example:8080", [40]) + site("other.example", [41]), PAGES)
@@ -120,7 +136,7 @@ def test_unseen_parts_are_dropped_and_what_follows_them_is_kept(html, blocks):
     assert shown(html) == blocks
 
 
-def test_thousands_of_differently_named_siblings_are_kept_without_being_aligned():
+def test_thousands_of_differently_named_siblings_are_kept_but_left_out_of_the_layout():
     names = ["".join(letters) for letters in product("bcfgjkpq", repeat=4)]
     page = parse("<div>menu</div>" + "".join(f'<section id="{name}">{name}</section>' for name in names))
     assert page.layout() == [0]
