@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.errors import InputError
-from tastegrid.llm.expressions import text_of
+from tastegrid.llm.expressions import let, text_of
 from tastegrid.llm.frames import look_up, row_key, spare_name
 from tastegrid.llm.sieve import sieve
-from tastegrid.sources.workspace import store
+from tastegrid.sources.workspace import Sized, store
 
 NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
 # English pronouns, number words, units of measure and money, and words that are capitalised only to open a sentence.
@@ -54,8 +54,9 @@ FEWEST_WORDS = 3
 class LeakSettings:
     """A document leaks an item if windows of ``window`` tokens cover ``min_matched`` of its tokens, or all of them.
 
-    An item shorter than a window is one window; below ``shortest_item`` tokens it cannot be told from ordinary text
-    and is not searched for. ``min_consistency`` is the share of an alignment's slots that must raise no conflict.
+    An item shorter than a window is one window; below ``shortest_item`` tokens it cannot be told from running text
+    and must equal a whole line or a whole text, values included. ``min_consistency`` is the share of an alignment's
+    slots that must raise no conflict.
     """
 
     window: int = 8
@@ -100,7 +101,31 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    index = store(_item_windows(benchmark, settings))
+    items = benchmark.select("item_id", text_of().alias("text")).distinct()
+    worded = items.select("item_id", F.xxhash64("text").alias("item"), _wording(F.col("text"), settings))
+    short = store(worded.where("wording is not null"))
+    leaks = _window_leaks(docs, items, settings)
+    return leaks.unionByName(_line_leaks(docs, short, settings)) if short.rows else leaks
+
+
+def _line_leaks(docs: DataFrame, short: Sized, settings: LeakSettings) -> DataFrame:
+    """The leaks of ``short`` items, each of which makes up a line of a document or all of it."""
+    passages = F.array_distinct(F.array_append(F.split(text_of(), r"\R"), text_of()))
+    lines = docs.withColumn("row", row_key()).select("doc_id", "row", F.explode(passages).alias("line"))
+    hits = lines.select("doc_id", "row", _wording(F.col("line"), settings)).join(short.lookup, "wording")
+    return hits.distinct().selectExpr(
+        "doc_id", "row", "item_id", "bigint(size(wording)) as matched", "1d as coverage", "0L as changed_slots"
+    )
+
+
+def _wording(text: Column, settings: LeakSettings) -> Column:
+    """The column ``wording``: the tokens of a text that has some but too few for a window, or else null."""
+    tokens = _tokens(F.lower(text))
+    return let(tokens, lambda own: F.when(F.size(own).between(1, settings.shortest_item - 1), own)).alias("wording")
+
+
+def _window_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    index = store(_item_windows(items, settings))
     widths = [width for (width,) in index.frame.select(F.size("expected")).distinct().collect()] or [settings.window]
     tokenised = docs.select("doc_id", row_key().alias("row"), _tokens(text_of()).alias("tokens"))
     windows = _windows(tokenised.withColumn("width", F.explode(F.lit(widths))), widths)
@@ -124,9 +149,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     )
 
 
-def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each item is indexed as written, and once more without names for documents that lost their capitals."""
-    items = benchmark.select("item_id", text_of().alias("text")).distinct()
     forms = F.array_distinct(F.array(_tokens(F.col("text")), _tokens(F.lower("text"))))
     tokenised = items.select("item_id", F.xxhash64("text").alias("item"), F.posexplode(forms).alias("form", "tokens"))
     long_enough = tokenised.withColumn("length", F.size("tokens")).where(F.col("length") >= settings.shortest_item)

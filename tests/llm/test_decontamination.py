@@ -45,6 +45,16 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, settings):
     assert found == [(number, expected) for number, (_, expected) in enumerate(cases) if expected]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_an_item_of_few_tokens_is_found_as_a_whole_line_or_text(spark, settings):
+    items = [(1, "Capital of Peru?"), (2, "7 * 6"), (3, "?!")]
+    texts = ["capital of\nPERU", f"{prose(1)}\r\nCapital of Peru?\n\n7*6\ncapital of peru"]
+    texts += ["Capital of Chile?", "7 * 8", "we flew to the capital of Peru in May", "", None]
+    with session_settings(spark, settings):
+        leaks = find_leaks(documents(spark, texts), table(spark, items, ITEMS)).collect()
+    assert sorted(map(tuple, leaks)) == [(0, 1, 3, 1, 0), (1, 1, 3, 1, 0), (1, 2, 2, 1, 0)]
+
+
 def test_pronouns_may_change_with_the_name(spark):
     story = "{0} has {1} apples. {2} gives {3} sister {4}, and {3} aunt gives {5} a pear. How many can {2} eat?"
     items = table(spark, [(1, story.format("Tom", 9, "he", "his", 2, "him"))], ITEMS)
