@@ -16,6 +16,7 @@ from tastegrid.operators.shards import Placement, Shard, Shards
 from tastegrid.operators.splits import TimeSplit
 from tastegrid.operators.summing import PART_SCHEMA, add_up, part_row
 from tastegrid.operators.training import SCORING_ROWS
+from tastegrid.operators.vector_lookup import compact
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.workspace import store
 
@@ -42,8 +43,8 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
     pairs = split.of_profiled_users(split.pairs).selectExpr("user_id", "business_id", *counts)
     placement = Placement.shuffled(pairs.selectExpr("*", "xxhash64(user_id, business_id) as draw"), settings)
     examples = placement.examples.frame.selectExpr("* except (draw)", "0 as epoch")
-    users = store(start.inputs.users(split.train))
-    shards = placement.pack(examples, ["business_id"], users, start.inputs.items, range(1), dtype=np.float64)
+    vectors = (compact(table, np.float64) for table in (store(start.inputs.users(split.train)), start.inputs.items))
+    shards = placement.pack(examples, ["business_id"], *vectors, range(1), np.float64)
     progress = Progress.of(start.model, np.float64)
     with closing(shards.table):
         for number in range(steps + 1):
