@@ -2,9 +2,13 @@
 
 import pytest
 
+from tastegrid.model import Progress
+from tastegrid.operators.shards import Placement
+from tastegrid.operators.training import train_epochs
 from tastegrid.plans.inputs import Inputs
-from tastegrid.session import BROADCAST_BYTES
+from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
+from tastegrid.sources.run_log import RunLog
 from tests.helpers import session_settings, stored_plans
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64)
@@ -23,3 +27,24 @@ def test_later_epochs_are_packed_without_converting_the_vectors_again(spark, pre
         with stored_plans(spark) as plans:
             triples.shards(2)
     assert plans and "array<float>" not in "".join(plans)
+
+
+@pytest.fixture
+def packed_epochs(monkeypatch) -> list[int]:
+    """The epochs that have been packed so far."""
+    epochs, pack = [], Placement.pack
+
+    def noted(*arguments):
+        shards = pack(*arguments)
+        epochs.extend(shards.epochs)
+        return shards
+
+    monkeypatch.setattr(Placement, "pack", noted)
+    return epochs
+
+
+def test_the_next_epoch_is_packed_while_one_is_trained(spark, prepared, packed_epochs, tmp_path):
+    start, triples = Progress.random(prepared.inputs.scaler, SMALL), prepared.triples(SMALL)
+    with session_settings(spark, {TILE_ROWS: 1}):
+        next(train_epochs(triples, start, SMALL, RunLog(spark, tmp_path, "run")))
+    assert packed_epochs == [1, 2]
