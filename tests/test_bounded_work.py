@@ -1,15 +1,19 @@
 """What a task holds, what is shuffled and what the application receives stay bounded, and results stay the same."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
 from tastegrid.model import Progress
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
+from tastegrid.operators.vector_lookup import compact
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
-from tests.helpers import session_settings, stored_plans
+from tests.helpers import rows_of, session_settings, stored_plans
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64)
 NO_BROADCAST = {BROADCAST_BYTES: 0}
@@ -48,3 +52,13 @@ def test_the_next_epoch_is_packed_while_one_is_trained(spark, prepared, packed_e
     with session_settings(spark, {TILE_ROWS: 1}):
         next(train_epochs(triples, start, SMALL, RunLog(spark, tmp_path, "run")))
     assert packed_epochs == [1, 2]
+
+
+def test_a_small_vector_table_is_not_joined_for_the_sake_of_a_large_one(spark, prepared):
+    settings = replace(SMALL, epochs=1)
+    whole, mixed = prepared.triples(settings), prepared.triples(settings)
+    smaller = min(compact(table, np.float32).bytes for table in (prepared.users, prepared.inputs.items))
+    with session_settings(spark, {BROADCAST_BYTES: smaller}), stored_plans(spark) as plans:
+        shards = mixed.shards(1)
+    assert plans[-1].count("SortMergeJoin") == 1
+    assert rows_of(shards.frame) == rows_of(whole.shards(1).frame)
