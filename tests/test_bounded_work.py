@@ -24,12 +24,19 @@ def prepared(spark, awkward_data):
     return Inputs(spark, awkward_data).training_data(review_ids=True)
 
 
-def test_later_epochs_are_packed_without_converting_the_vectors_again(spark, prepared):
-    triples = prepared.triples(SMALL)
+EXAMPLES = {
+    "triples": lambda data: data.triples(SMALL),
+    "labelled rows": lambda data: data.labelled_rows(SMALL),
+}
+
+
+@pytest.mark.parametrize("kind", EXAMPLES)
+def test_later_epochs_are_packed_without_converting_the_vectors_again(spark, prepared, kind):
+    examples = EXAMPLES[kind](prepared)
     with session_settings(spark, NO_BROADCAST):
-        triples.shards(1)
+        examples.shards(1)
         with stored_plans(spark) as plans:
-            triples.shards(2)
+            examples.shards(2)
     assert plans and "array<float>" not in "".join(plans)
 
 
