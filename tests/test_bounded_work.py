@@ -9,6 +9,7 @@ from tastegrid.model import Progress
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
+from tastegrid.plans import training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
@@ -69,3 +70,8 @@ def test_a_small_vector_table_is_not_joined_for_the_sake_of_a_large_one(spark, p
         shards = mixed.shards(1)
     assert plans[-1].count("SortMergeJoin") == 1
     assert rows_of(shards.frame) == rows_of(whole.shards(1).frame)
+
+
+def test_a_sitting_packs_only_the_epochs_that_it_trains(spark, awkward_data, packed_epochs, tmp_path):
+    training.train_resumably(spark, awkward_data, output_dir=tmp_path, settings=SMALL, epoch_budget=1)
+    assert packed_epochs == [1]
