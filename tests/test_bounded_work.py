@@ -28,6 +28,7 @@ def prepared(spark, awkward_data):
 EXAMPLES = {
     "triples": lambda data: data.triples(SMALL),
     "labelled rows": lambda data: data.labelled_rows(SMALL),
+    "user ids": lambda data: data.triples(SMALL, with_profiles=False),
 }
 
 
