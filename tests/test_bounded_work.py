@@ -1,6 +1,8 @@
 """What a task holds, what is shuffled and what the application receives stay bounded, and results stay the same."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pytest
@@ -76,3 +78,23 @@ def test_a_small_vector_table_is_not_joined_for_the_sake_of_a_large_one(spark, p
 def test_a_sitting_packs_only_the_epochs_that_it_trains(spark, awkward_data, packed_epochs, tmp_path):
     training.train_resumably(spark, awkward_data, output_dir=tmp_path, settings=SMALL, epoch_budget=1)
     assert packed_epochs == [1]
+
+
+def test_a_slow_run_goes_on_while_a_faster_one_packs(spark, prepared):
+    triples, begun, released = prepared.triples(SMALL, runs=2), Event(), Event()
+    rows_for = triples.rows_for
+
+    def held_up(epochs: range):
+        begun.set()
+        assert released.wait(20)
+        return rows_for(epochs)
+
+    with session_settings(spark, {TILE_ROWS: 1}), ThreadPoolExecutor(1) as pool:
+        first = triples.shards(1)
+        triples.rows_for = held_up
+        second = pool.submit(triples.shards, 2)
+        assert begun.wait(20)
+        assert triples.shards(1) is first
+        triples.finished(1)
+        released.set()
+        assert list(second.result().epochs) == [2]
