@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 
 from tastegrid.model import Progress
+from tastegrid.operators.retrieval import exact_search, top_k
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
-from tastegrid.plans import training
+from tastegrid.plans import evaluation, training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
+from tastegrid.sources.workspace import store
 from tests.helpers import rows_of, session_settings, stored_plans
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64)
@@ -98,3 +100,34 @@ def test_a_slow_run_goes_on_while_a_faster_one_packs(spark, prepared):
         triples.finished(1)
         released.set()
         assert list(second.result().epochs) == [2]
+
+
+def points(spark, name: str, rows: int):
+    return spark.range(rows, numPartitions=1).selectExpr(f"id as {name}", "array(sin(id), cos(id)) as vector")
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "tiled"])
+def test_long_lists_are_built_for_a_few_queries_at_a_time(spark, settings):
+    def search(queries, candidates, k, masks):
+        if len(queries.rows) * k > 200_000:
+            raise MemoryError("too many lists at once")
+        return exact_search(queries, candidates, k, masks)
+
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        lists = top_k(points(spark, "query", 400), store(points(spark, "item", 50)), 10_000, search=search)
+        found = rows_of(lists, "query", "rank", "item")
+    scores = np.cos(np.arange(400)[:, None] - np.arange(50)).round(6)
+    assert [item for *_, item in found] == np.argsort(-scores, axis=1, kind="stable").ravel().tolist()
+
+
+RANKING_JOBS = [
+    evaluation.metrics_by_k,
+]
+
+
+@pytest.mark.parametrize("job", RANKING_JOBS)
+def test_ranking_jobs_never_load_a_whole_tile_of_queries(spark, awkward_data, job):
+    with session_settings(spark, NO_BROADCAST), stored_plans(spark) as plans:
+        plans.append(job(spark, awkward_data)._jdf.queryExecution().executedPlan().toString())
+    assert "MapInArrow" in "".join(plans)
+    assert "FlatMapCoGroups" not in "".join(plans)
