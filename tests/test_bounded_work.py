@@ -122,6 +122,7 @@ def test_long_lists_are_built_for_a_few_queries_at_a_time(spark, settings):
 
 RANKING_JOBS = [
     evaluation.metrics_by_k,
+    evaluation.rolling_backtest,
 ]
 
 
