@@ -6,8 +6,11 @@ from threading import Event
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from tastegrid.kernels.ranking import Targets, count_ahead, to_ticks
 from tastegrid.model import Progress
+from tastegrid.operators.block_scan import scan_all
 from tastegrid.operators.retrieval import exact_search, top_k
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
@@ -132,3 +135,25 @@ def test_ranking_jobs_never_load_a_whole_tile_of_queries(spark, awkward_data, jo
         plans.append(job(spark, awkward_data)._jdf.queryExecution().executedPlan().toString())
     assert "MapInArrow" in "".join(plans)
     assert "FlatMapCoGroups" not in "".join(plans)
+
+
+def test_more_tiles_make_more_tasks(spark):
+    def note_task(queries, candidates, masks):
+        return [np.array([TaskContext.get().partitionId()])]
+
+    with session_settings(spark, NO_BROADCAST | {TILE_ROWS: 50}):
+        sides = (points(spark, "query", 250), store(points(spark, "item", 250)))
+        tasks = rows_of(scan_all(*sides, note_task, spark.range(0).schema))
+    assert len(set(tasks)) == len(tasks) >= 25
+
+
+@pytest.mark.parametrize("scale", [0.0, 1e-3, 1.0, 1e3])
+def test_full_ranks_are_exact_where_single_precision_cannot_tell(scale):
+    random = np.random.default_rng(5)
+    asking, offered = random.normal(size=(30, 32)) * scale, random.normal(size=(5000, 32))
+    offered[2500:] = offered[:2500] * (1 + 1e-8 * random.integers(-1, 2, (2500, 1)))
+    owners, columns = np.repeat(np.arange(30), 5), random.integers(0, 5000, 150)
+    scores = asking @ offered.T
+    places = np.argsort(np.argsort(-to_ticks(scores), axis=1, kind="stable"), axis=1)
+    targets = Targets(owners, scores[owners, columns], columns, np.ones(150, bool))
+    assert count_ahead(asking, offered, targets, []).tolist() == places[owners, columns].tolist()
