@@ -15,7 +15,7 @@ from tastegrid.operators.retrieval import exact_search, top_k
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
-from tastegrid.plans import evaluation, training
+from tastegrid.plans import evaluation, maintenance, training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
@@ -126,6 +126,7 @@ def test_long_lists_are_built_for_a_few_queries_at_a_time(spark, settings):
 RANKING_JOBS = [
     evaluation.metrics_by_k,
     evaluation.rolling_backtest,
+    maintenance.publish_catalog_update,
 ]
 
 
