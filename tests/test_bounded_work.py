@@ -127,6 +127,7 @@ RANKING_JOBS = [
     evaluation.metrics_by_k,
     evaluation.rolling_backtest,
     maintenance.publish_catalog_update,
+    evaluation.metrics_by_segment,
 ]
 
 
