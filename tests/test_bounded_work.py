@@ -159,3 +159,32 @@ def test_full_ranks_are_exact_where_single_precision_cannot_tell(scale):
     places = np.argsort(np.argsort(-to_ticks(scores), axis=1, kind="stable"), axis=1)
     targets = Targets(owners, scores[owners, columns], columns, np.ones(150, bool))
     assert count_ahead(asking, offered, targets, []).tolist() == places[owners, columns].tolist()
+
+
+@pytest.fixture
+def fetches(spark, monkeypatch) -> list[list[str]]:
+    """The columns of every table with binary values, such as weights, that the application has fetched."""
+    kind, fetched = type(spark.range(0)), []
+
+    def noting(fetch):
+        def noted(frame):
+            if "binary" in dict(frame.dtypes).values():
+                fetched.append(frame.columns)
+            return fetch(frame)
+
+        return noted
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(kind, name, noting(getattr(kind, name)))
+    return fetched
+
+
+def test_the_application_receives_the_weights_once_per_epoch(spark, prepared, fetches, tmp_path):
+    settings = replace(SMALL, epochs=1, steps_per_sync=3, batch_size=16)
+    triples, start = prepared.triples(settings), Progress.random(prepared.inputs.scaler, settings)
+    assert triples.shards(1).layout.rounds > 1
+    fetches.clear()
+    with stored_plans(spark) as plans:
+        next(train_epochs(triples, start, settings, RunLog(spark, tmp_path, "run")))
+    assert len(fetches) == 1
+    assert "Broadcast" not in "".join(plans)
