@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.ordering import shuffled_positions, sorted_positions, with_draw
-from tastegrid.session import block_rows
+from tastegrid.operators.skew import hot_groups
+from tastegrid.session import block_rows, split_hot_joins
 from tastegrid.sources.workspace import Sized, store
 
+MOST_LISTED_ITEMS = 4096
+
 
 def index_items(items: DataFrame) -> DataFrame:
     """Each distinct ``business_id`` with ``item_index``, its place from 0 in id order."""
@@ -20,19 +23,33 @@ class NegativeSampler:
     """Draws uniformly from the items that a user has not liked, with one equi-join and no retries.
 
     A user's allowed items are numbered as slots 0, 1, ... in index order. Between two liked items lies a *gap* of
-    slots that are all a fixed ``shift`` below their item index. A draw picks a slot and joins to its gap. Slots are
-    grouped into as many zones as the user has liked items and the join is on user and zone, so a draw meets about two
-    gaps, and the draws of a very active user spread over many keys.
+    slots that are all a fixed ``shift`` below their item index. A draw picks a slot and looks up its gap.
+
+    Most users' gaps are one short row of ``lists``. It is joined before rows are repeated for the epochs, so the
+    shuffle does not grow with those. A user with too many liked items for that has rows in ``gaps``. Their slots are
+    grouped into as many zones as they have liked items and the join is on user and zone, so a draw meets about two
+    gaps, and their draws spread over many keys.
     """
 
     index: Sized
-    gaps: Sized
+    lists: Sized
+    gaps: Sized | None
 
     @classmethod
     def build(cls, history: DataFrame, index: Sized) -> "NegativeSampler":
         """A sampler for the users with a positive in ``history``, over the catalogue numbered by ``index_items``."""
-        liked = history.where("positives > 0").join(index.lookup, "business_id").select("user_id", "item_index")
-        return cls(index, store(_gaps(liked, index.rows)))
+        positives = history.where("positives > 0")
+        liked = positives.join(index.lookup, "business_id").select("user_id", "item_index")
+        hot = hot_groups(positives, ["user_id"], min(block_rows(history.sparkSession), MOST_LISTED_ITEMS))
+        if not hot.rows:
+            return cls(index, store(_lists(liked, index.rows)), None)
+        few, many = (liked.join(hot.lookup, "user_id", how) for how in ("left_anti", "left_semi"))
+        return cls(index, store(_lists(few, index.rows)), store(_gaps(store(many).frame, index.rows)))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no user has both a liked item and one to draw."""
+        return not any(table and table.rows for table in (self.lists, self.gaps))
 
     def sample(self, drawn: DataFrame, epochs: range) -> DataFrame:
         """Each row once per epoch, with ``epoch`` and a fresh ``negative_id`` in place of its ``draw``.
@@ -44,6 +61,22 @@ class NegativeSampler:
 
     def sample_indexes(self, drawn: DataFrame, epochs: range) -> DataFrame:
         """As ``sample``, with ``negative_index`` for ``negative_id``."""
+        listed = self._draw_from_lists(drawn, epochs)
+        return listed.unionByName(self._draw_from_zones(drawn, epochs)) if self.gaps else listed
+
+    def _draw_from_lists(self, drawn: DataFrame, epochs: range) -> DataFrame:
+        slots = f"transform(sequence({epochs[0]}, {epochs[-1]}), epoch -> pmod(xxhash64(draw, epoch), allowed))"
+        bisect = "(shift, stride) -> if(get(gap_starts, shift + stride - 1) <= slot, shift + stride, shift)"
+        negatives = f"transform({slots}, slot -> slot + aggregate(strides, 0, {bisect}))"
+        kept = [name for name in drawn.columns if name != "draw"]
+        split_hot_joins(drawn.sparkSession)
+        return (
+            drawn.join(self.lists.frame.hint("merge"), "user_id")
+            .selectExpr(*kept, f"posexplode({negatives}) as (epoch_no, negative_index)")
+            .selectExpr(f"epoch_no + {epochs[0]} as epoch", *kept, "negative_index")
+        )
+
+    def _draw_from_zones(self, drawn: DataFrame, epochs: range) -> DataFrame:
         users = replace(self.gaps, frame=self.gaps.frame.where("first_slot = 0 and zone = 0"))
         slots = (
             drawn.join(users.lookup.select("user_id", "allowed", "zone_width"), "user_id")
@@ -72,6 +105,21 @@ def each_epoch(epochs: range) -> str:
     return f"explode(sequence({epochs[0]}, {epochs[-1]})) as epoch"
 
 
+def _lists(liked: DataFrame, items: int) -> DataFrame:
+    """One row per user: the first slot of the gap after each liked item, and the strides of a binary search in them."""
+    return (
+        liked.groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(item_index)) as liked"))
+        .selectExpr(
+            "user_id",
+            f"{items}L - size(liked) as allowed",
+            "transform(liked, (item_index, earlier) -> item_index - earlier) as gap_starts",
+            "transform(sequence(length(bin(size(liked))) - 1, 0), bit -> shiftleft(1, bit)) as strides",
+        )
+        .where("allowed > 0")
+    )
+
+
 def _gaps(liked: DataFrame, items: int) -> DataFrame:
     """One row per gap and zone that it overlaps. Liked items are ordered within bounded pages of the index."""
     paged = liked.selectExpr("*", f"item_index div {block_rows(liked.sparkSession)} as page")

@@ -94,7 +94,7 @@ def stream_model_updates(
         theirs = salted_join(changes.current, store(positives.select("user_id").distinct()), ["user_id"], "left_semi")
         history = materialize(to_history(with_label(theirs, inputs.rules.positive_threshold)))
         sampler = NegativeSampler.build(history, index)
-        if not sampler.gaps.rows:
+        if sampler.is_empty:
             return
         progress = latest.progress if latest else Progress.of(start.model)
         passes = replace(settings, epochs=progress.epoch + settings.epochs)

@@ -11,17 +11,19 @@ from pyspark import TaskContext
 from tastegrid.kernels.ranking import Targets, count_ahead, to_ticks
 from tastegrid.model import Progress
 from tastegrid.operators.block_scan import scan_all
+from tastegrid.operators.ordering import with_draw
 from tastegrid.operators.retrieval import exact_search, top_k
+from tastegrid.operators.sampling import NegativeSampler
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
 from tastegrid.plans import evaluation, maintenance, training
 from tastegrid.plans.inputs import Inputs
-from tastegrid.session import BROADCAST_BYTES, TILE_ROWS
+from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
 from tastegrid.sources.workspace import store
-from tests.helpers import rows_of, session_settings, stored_plans
+from tests.helpers import final_plan, rows_of, session_settings, stored_plans
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64)
 NO_BROADCAST = {BROADCAST_BYTES: 0}
@@ -189,3 +191,14 @@ def test_the_application_receives_the_weights_once_per_epoch(spark, prepared, fe
         next(train_epochs(triples, start, settings, RunLog(spark, tmp_path, "run")))
     assert len(fetches) == 1
     assert "Broadcast" not in "".join(plans)
+
+
+def test_rows_are_repeated_for_the_epochs_only_after_the_last_shuffle(spark, prepared):
+    drawn = store(with_draw(prepared.split.positives(), seed=1)).frame
+    with session_settings(spark, NO_BROADCAST):
+        triples = prepared.sampler.sample_indexes(drawn, range(3, 9))
+        plan = final_plan(triples)
+    assert plan.rindex("Generate") < plan.index("Exchange")
+    with session_settings(spark, {BLOCK_ROWS: 1}):
+        by_zones = NegativeSampler.build(prepared.split.train, prepared.sampler.index)
+    assert rows_of(triples) == rows_of(by_zones.sample_indexes(drawn, range(3, 9)))
