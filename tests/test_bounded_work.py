@@ -17,7 +17,7 @@ from tastegrid.operators.sampling import NegativeSampler
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
-from tastegrid.plans import evaluation, maintenance, training
+from tastegrid.plans import evaluation, maintenance, serving, training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
@@ -132,6 +132,7 @@ RANKING_JOBS = [
     evaluation.metrics_by_segment,
     evaluation.evaluate_ranking,
     evaluation.catalog_exposure,
+    serving.recommend_all_users,
 ]
 
 
