@@ -23,6 +23,7 @@ from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
 from tastegrid.sources.workspace import store
+from tastegrid.streaming.serving import stream_model_updates
 from tests.helpers import final_plan, rows_of, session_settings, stored_plans
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64)
@@ -204,3 +205,10 @@ def test_rows_are_repeated_for_the_epochs_only_after_the_last_shuffle(spark, pre
     with session_settings(spark, {BLOCK_ROWS: 1}):
         by_zones = NegativeSampler.build(prepared.split.train, prepared.sampler.index)
     assert rows_of(triples) == rows_of(by_zones.sample_indexes(drawn, range(3, 9)))
+
+
+def test_a_stream_of_updates_receives_the_weights_once_per_pass(spark, awkward_data, fetches):
+    settings = TrainingSettings(epochs=1, batch_size=4, steps_per_sync=1, workers=2)
+    versions = stream_model_updates(spark, awkward_data, settings=settings).collect()
+    weights = [columns for columns in fetches if "vector" not in columns]
+    assert len(weights) == len(versions) < max(version.steps for version in versions)
