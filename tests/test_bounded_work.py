@@ -134,6 +134,7 @@ RANKING_JOBS = [
     evaluation.evaluate_ranking,
     evaluation.catalog_exposure,
     serving.recommend_all_users,
+    evaluation.compare_baselines,
 ]
 
 
