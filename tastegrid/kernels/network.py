@@ -24,11 +24,15 @@ class Tower(NamedTuple):
     output_weights: np.ndarray
     output_bias: np.ndarray
 
-    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden activations and the embeddings."""
+    def activate(self, inputs: np.ndarray) -> np.ndarray:
+        """The hidden activations."""
         hidden = inputs @ self.hidden_weights.T
         hidden += self.hidden_bias
-        np.maximum(hidden, 0, out=hidden)
+        return np.maximum(hidden, 0, out=hidden)
+
+    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden activations and the embeddings."""
+        hidden = self.activate(inputs)
         embeddings = hidden @ self.output_weights.T
         embeddings += self.output_bias
         return hidden, embeddings

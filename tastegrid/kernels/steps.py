@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tastegrid.kernels.arrays import sum_rows
+from tastegrid.kernels.arrays import slices, sum_rows
 from tastegrid.kernels.network import ITEM, USER, Tower, adam_step, cross_entropy, pairwise_loss
 
 USER_VECTOR_SPREAD = 0.01
+FOLDED_ROWS = 128
 
 
 class Objective(NamedTuple):
@@ -60,6 +61,42 @@ class BatchPass:
         return at_embeddings[USER]
 
 
+def pass_by_item(
+    towers: list[Tower], users: np.ndarray, items: np.ndarray, batch: np.ndarray, gradients: list[Tower]
+) -> np.ndarray:
+    """The scores of labelled examples that come in item order. Fills in the gradients of their summed cross-entropy.
+
+    The user tower's second layer is linear, so it is folded into each item's embedding. An example then costs only the
+    user tower's first layer, and all else is done once per item.
+    """
+    user_tower, user_gradient = towers[USER], gradients[USER]
+    item_rows, item_at = np.unique(batch[:, 1], return_inverse=True)
+    item_hidden, embeddings = towers[ITEM].forward(items[item_rows])
+    folded = embeddings @ user_tower.output_weights
+    scores, slopes = (embeddings @ user_tower.output_bias)[item_at], np.empty(len(batch))
+    at_folded = np.zeros_like(folded)
+    user_gradient.hidden_weights[:] = user_gradient.hidden_bias[:] = 0
+    for rows in slices(len(batch), FOLDED_ROWS):
+        inputs = users[batch[rows, 0]]
+        hidden = user_tower.activate(inputs)
+        theirs = slice(item_at[rows.start], item_at[rows.stop - 1] + 1)
+        is_own = item_at[rows, None] == np.arange(theirs.start, theirs.stop)
+        scores[rows] += (hidden @ folded[theirs].T)[is_own]
+        _, slopes[rows] = cross_entropy(scores[rows], *batch[rows, 2:].T)
+        at_products = is_own * slopes[rows, None]
+        at_folded[theirs] += at_products.T @ hidden
+        at_hidden = np.dot(at_products, folded[theirs])
+        at_hidden *= hidden > 0
+        user_gradient.hidden_weights[:] += at_hidden.T @ inputs
+        user_gradient.hidden_bias[:] += at_hidden.sum(axis=0)
+    item_slopes = np.bincount(item_at, slopes)
+    user_gradient.output_weights[:] = embeddings.T @ at_folded
+    user_gradient.output_bias[:] = item_slopes @ embeddings
+    at_embeddings = at_folded @ user_tower.output_weights.T + np.outer(item_slopes, user_tower.output_bias)
+    towers[ITEM].backward(items[item_rows], item_hidden, at_embeddings, gradients[ITEM])
+    return scores
+
+
 class UserVectors(NamedTuple):
     """A shard's freely learnt user vectors stacked on their two moments, and how often each was updated."""
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from tastegrid.kernels.arrays import slices
 from tastegrid.kernels.network import adam_step, cross_entropy
-from tastegrid.kernels.steps import CROSS_ENTROPY, BatchPass
+from tastegrid.kernels.steps import pass_by_item
 from tastegrid.model import Model, Progress, share
 from tastegrid.operators.recommender import Recommender
 from tastegrid.operators.shards import Placement, Shard, Shards
@@ -34,6 +34,7 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
     """Adam steps on the mean cross-entropy of the train rows of users with a profile, beginning with step 0.
 
     Rows of one pair are one weighted example. Each step is one scan, which yields the gradient and both losses.
+    An item's examples share a shard, so that it is embedded about once per step however large the catalogue is.
     """
     counts = [
         term
@@ -41,7 +42,7 @@ def full_batch_steps(start: Recommender, split: TimeSplit, steps: int, settings:
         for term in (f"{side}_positives", f"{side}_reviews - {side}_positives as {side}_negatives")
     ]
     pairs = split.of_profiled_users(split.pairs).selectExpr("user_id", "business_id", *counts)
-    placement = Placement.shuffled(pairs.selectExpr("*", "xxhash64(user_id, business_id) as draw"), settings)
+    placement = Placement.shuffled(pairs.selectExpr("*", "xxhash64(user_id, business_id) as draw"), settings).by_item()
     examples = placement.examples.frame.selectExpr("* except (draw)", "0 as epoch")
     vectors = (compact(table, np.float64) for table in (store(start.inputs.users(split.train)), start.inputs.items))
     shards = placement.pack(examples, ["business_id"], *vectors, range(1), np.float64)
@@ -66,13 +67,13 @@ def _scan(shards: Shards, model: Model) -> list[np.ndarray]:
         towers, part_towers = ([shape.tower(flat) for flat in rows] for rows in (weights, part))
         for shard, _ in Shard.each(batches):
             gradient, totals = np.zeros_like(weights), np.zeros(4)
-            for rows in slices(len(shard.examples[0]), SCORING_ROWS):
-                train, test_counts = np.hsplit(shard.examples[0][rows], [4])
-                forward = BatchPass(towers, shard.users, shard.items, train, CROSS_ENTROPY)
-                forward.backward(1.0, part_towers)
+            examples = shard.examples[0][np.argsort(shard.examples[0][:, 1], kind="stable")]
+            for rows in slices(len(examples), SCORING_ROWS):
+                train, test_counts = np.hsplit(examples[rows], [4])
+                scores = pass_by_item(towers, shard.users, shard.items, train, part_towers)
                 gradient += part
-                test_losses, _ = cross_entropy(forward.scores, *test_counts.T)
-                totals += forward.loss, train[:, 2:].sum(), test_losses.sum(), test_counts.sum()
+                for period, counts in zip(totals.reshape(2, 2), (train[:, 2:], test_counts)):
+                    period += cross_entropy(scores, *counts.T)[0].sum(), counts.sum()
             yield part_row(shard.number, [gradient, totals])
 
     sums = add_up(shards.frame.select("shard", "arrays").mapInArrow(run, PART_SCHEMA), shards.layout.shards)

@@ -27,8 +27,8 @@ from tastegrid.sources.workspace import ScratchTable, Sized, materialize, store
 
 # Only shards whose user vectors are to be learnt name their users.
 SHARD_SCHEMA = "shard int, user_ids array<string>, arrays binary"
-# A user whose examples are kept together may fill this share of a shard.
-LARGEST_USER_SHARE = 1 / 8
+# A user or an item whose examples are kept together may fill this share of a shard.
+LARGEST_GROUP_SHARE = 1 / 8
 
 
 class Layout(NamedTuple):
@@ -114,12 +114,21 @@ class Placement:
 
     def by_user(self) -> "Placement":
         """Keep each user's examples in one shard for good, except for users who would take up too much of it."""
+        examples, hot = self._together("user_id")
+        return Placement(examples, self.layout, hot)
+
+    def by_item(self) -> "Placement":
+        """Keep each item's examples of an epoch in one shard, except for items that would take up too much of it."""
+        return Placement(self._together("business_id")[0], self.layout)
+
+    def _together(self, key: str) -> tuple[Sized, Sized]:
+        """The examples with one ticket per value of ``key``, and the hot values, whose examples keep their own."""
         layout, rows = self.layout, self.examples.frame
         shard_rows = min(layout.examples, layout.batch_size * layout.steps_per_sync) / layout.workers
-        hot = hot_groups(rows, ["user_id"], math.ceil(LARGEST_USER_SHARE * shard_rows))
-        ticket = F.expr("if(pieces is null, xxhash64(user_id), ticket)")
-        placed = rows.join(hot.lookup, "user_id", "left").withColumn("ticket", ticket).select(*rows.columns)
-        return Placement(replace(self.examples, frame=placed), layout, hot)
+        hot = hot_groups(rows, [key], math.ceil(LARGEST_GROUP_SHARE * shard_rows))
+        ticket = F.expr(f"if(pieces is null, xxhash64({key}), ticket)")
+        placed = rows.join(hot.lookup, key, "left").withColumn("ticket", ticket).select(*rows.columns)
+        return replace(self.examples, frame=placed), hot
 
     def pack(
         self,

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from tastegrid.kernels.network import TowerShape
 from tastegrid.kernels.ranking import Targets, count_ahead, to_ticks
+from tastegrid.kernels.steps import CROSS_ENTROPY, BatchPass, pass_by_item
 from tastegrid.model import Progress
 from tastegrid.operators.block_scan import scan_all
 from tastegrid.operators.ordering import with_draw
@@ -213,3 +215,24 @@ def test_a_stream_of_updates_receives_the_weights_once_per_pass(spark, awkward_d
     versions = stream_model_updates(spark, awkward_data, settings=settings).collect()
     weights = [columns for columns in fetches if "vector" not in columns]
     assert len(weights) == len(versions) < max(version.steps for version in versions)
+
+
+def test_an_items_examples_share_a_shard_unless_they_would_crowd_it(spark):
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id % 400) as business_id", "id as draw")
+    placed = Placement.shuffled(rows, SMALL).by_item().examples.frame
+    tickets = dict(placed.select("business_id", "ticket").distinct().groupBy("business_id").count().collect())
+    assert tickets == {-1: 1000} | dict.fromkeys(range(400), 1)
+
+
+@pytest.mark.parametrize("catalogue", [1, 7, 500])
+def test_a_pass_by_item_has_the_scores_and_gradients_of_a_plain_one(catalogue):
+    random, shape = np.random.default_rng(6), TowerShape(inputs=3, hidden=5, embed=4)
+    weights, users, items = shape.random_weights(2, 0), random.normal(size=(9, 3)), random.normal(size=(catalogue, 3))
+    batch = random.integers(0, [9, catalogue, 3, 3], (300, 4))
+    batch[:, 1].sort()
+    plain, folded = np.ones((2, *weights.shape))
+    towers, plain_towers, folded_towers = ([shape.tower(flat) for flat in rows] for rows in (weights, plain, folded))
+    forward = BatchPass(towers, users, items, batch, CROSS_ENTROPY)
+    forward.backward(1.0, plain_towers)
+    np.testing.assert_allclose(pass_by_item(towers, users, items, batch, folded_towers), forward.scores, atol=1e-12)
+    np.testing.assert_allclose(folded, plain, atol=1e-10)
