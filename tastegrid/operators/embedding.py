@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastegrid.kernels.arrays import positions, to_matrix, to_vectors
-from tastegrid.kernels.network import Tower
+from tastegrid.kernels.network import ITEM, USER, Tower
 from tastegrid.model import Model, share
+from tastegrid.operators.vector_lookup import attach_vectors
 from tastegrid.sources.workspace import Sized
 
 
@@ -65,6 +66,26 @@ def score_with_model(pairs: DataFrame, users: Sized, items: Sized, model: Model)
     return score_with_models(pairs, users, items, [model]).selectExpr(*pairs.columns, "scores[0] as score")
 
 
+def with_margins(triples: DataFrame, users: Sized, items: Sized, model: Model) -> DataFrame:
+    """Add ``margin``: the score of ``business_id`` less that of ``negative_id``, for the row's ``user_id``."""
+    weights, shape, columns = share(triples.sparkSession, *model.weights), model.shape, triples.columns
+    joined = attach_vectors(triples, users, items, {"business_id": "item_vector", "negative_id": "negative_vector"})
+    dtype = model.user_tower.output_bias.dtype
+
+    def embedded(batch: pa.RecordBatch, side: int, key: str, name: str) -> np.ndarray:
+        inputs, place = _distinct(batch[key], batch[name], dtype)
+        return shape.tower(weights.value[side]).embed(inputs)[place]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            user = embedded(batch, USER, "user_id", "user_vector")
+            liked = np.einsum("ij,ij->i", user, embedded(batch, ITEM, "business_id", "item_vector"))
+            other = np.einsum("ij,ij->i", user, embedded(batch, ITEM, "negative_id", "negative_vector"))
+            yield batch.select(columns).append_column("margin", pa.array(liked - other, pa.float64()))
+
+    return joined.mapInArrow(run, StructType([*triples.schema, StructField("margin", DoubleType())]))
+
+
 def _distinct(ids: pa.Array, vectors: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of the distinct ids, and each row's place among them."""
     first, place = np.unique(positions(ids, ids), return_inverse=True)

@@ -1,12 +1,18 @@
 """Brings the vectors of users and items to the rows that name them."""
 
+import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
-from tastegrid.kernels.arrays import to_blobs, to_matrix
+from tastegrid.kernels.arrays import positions, to_blobs, to_matrix, to_vectors
+from tastegrid.operators.block_scan import Block
+from tastegrid.operators.skew import assign_pieces, hot_groups
+from tastegrid.operators.tiling import stream_through_groups
+from tastegrid.session import block_rows, tile_rows
 from tastegrid.sources.workspace import Sized, store
 
 
@@ -26,3 +32,42 @@ def named_vectors(rows: DataFrame, group: str, columns: Sequence[str], vectors:
     key = vectors.columns[0]
     named = rows.selectExpr(group, f"explode(array({', '.join(columns)})) as {key}").distinct()
     return named.join(vectors.hint("merge"), key)
+
+
+def attach_vectors(rows: DataFrame, users: Sized, items: Sized, item_columns: dict[str, str]) -> DataFrame:
+    """Add ``user_vector``, and for each id column among the keys of ``item_columns`` the vector named beside it.
+
+    Rows that name an unknown user or item go.
+    """
+    if not items.fits_broadcast:
+        return _attach_in_blocks(rows, users, items, item_columns)
+    joined = rows.join(users.lookup.selectExpr("user_id", "vector as user_vector"), "user_id")
+    for key, name in item_columns.items():
+        joined = joined.join(items.lookup.selectExpr(f"business_id as {key}", f"vector as {name}"), key)
+    return joined.select(*rows.columns, "user_vector", *item_columns.values())
+
+
+def _attach_in_blocks(rows: DataFrame, users: Sized, items: Sized, item_columns: dict[str, str]) -> DataFrame:
+    """Cut the rows into bounded blocks by user, and send each block one copy of the vectors that it names.
+
+    A chain of joins would shuffle every row again with all the vectors that it has picked up so far.
+    """
+    spark, stored = rows.sparkSession, store(rows.dropna(subset=["user_id", *item_columns]))
+    blocks = max(math.ceil(stored.rows / tile_rows(spark)), 1)
+    pieces = assign_pieces(stored.frame, hot_groups(stored.frame, ["user_id"], block_rows(spark)), rows.columns)
+    placed = pieces.selectExpr(*rows.columns, f"int(pmod(xxhash64(user_id, piece), {blocks})) as block")
+    of_users = named_vectors(placed, "block", ["user_id"], users.frame)
+    of_items = named_vectors(placed, "block", list(item_columns), items.frame)
+    wanted = [("user_id", "user_id", "user_vector"), *(("business_id", *names) for names in item_columns.items())]
+
+    def meet(held: Block, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        places = np.stack([positions(batch[column], held.rows[key]) for key, column, _ in wanted])
+        known = (places >= 0).all(axis=0)
+        batch = batch.filter(known)
+        for (*_, name), found in zip(wanted, places[:, known]):
+            batch = batch.append_column(name, to_vectors(held.matrix[found]))
+        yield batch
+
+    schema = StructType([*rows.schema, *(StructField(name, ArrayType(DoubleType())) for *_, name in wanted)])
+    vectors = of_users.unionByName(of_items, allowMissingColumns=True)
+    return stream_through_groups(vectors, placed, ["block"], Block.gather, meet, schema, blocks)

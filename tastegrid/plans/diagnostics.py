@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.parsing import utc_date
 from tastegrid.functions.scores import cross_entropy, pairwise_loss
 from tastegrid.operators.auc import exact_auc, sketched_auc
-from tastegrid.operators.embedding import score_with_model, score_with_models
+from tastegrid.operators.embedding import score_with_models, with_margins
 from tastegrid.operators.ordering import with_draw
 from tastegrid.operators.reshape import with_every_group
 from tastegrid.operators.run_history import PATIENCE, distinct_batches, metric_series, stopping_points
@@ -58,10 +58,9 @@ def bpr_loss(spark: SparkSession, data: Tables, *, model_dir: str | None = None,
     sampler = NegativeSampler.build(split.train, store(index_items(inputs.items)))
     positives = split.rows.where("label = 1").select("split", "user_id", "business_id")
     scoring = (store(recommender.inputs.users(split.train)), recommender.inputs.items, recommender.model)
-    triples = score_with_model(sampler.sample(with_draw(positives, seed), range(1, 2)), *scoring)
-    negatives = triples.selectExpr("split", "user_id", "negative_id as business_id", "score as positive_score")
-    loss = F.avg(pairwise_loss(F.expr("positive_score - score"))).alias("loss")
-    report = score_with_model(negatives, *scoring).groupBy("split").agg(F.expr("count(*) as triples"), loss)
+    triples = with_margins(sampler.sample(with_draw(positives, seed), range(1, 2)), *scoring)
+    loss = F.avg(pairwise_loss(F.col("margin"))).alias("loss")
+    report = triples.groupBy("split").agg(F.expr("count(*) as triples"), loss)
     return with_every_group(report, "split", PERIODS, counts=["triples"])
 
 

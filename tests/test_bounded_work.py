@@ -19,13 +19,14 @@ from tastegrid.operators.sampling import NegativeSampler
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
-from tastegrid.plans import evaluation, maintenance, serving, training
+from tastegrid.plans import diagnostics, evaluation, maintenance, serving, training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
 from tastegrid.sources.workspace import store
 from tastegrid.streaming.serving import stream_model_updates
+from tests.compare import assert_same_rows
 from tests.helpers import final_plan, rows_of, session_settings, stored_plans
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=3, batch_size=64)
@@ -238,3 +239,17 @@ def test_a_pass_by_item_has_the_scores_and_gradients_of_a_plain_one(catalogue):
     forward.backward(1.0, plain_towers)
     np.testing.assert_allclose(pass_by_item(towers, users, items, batch, folded_towers), forward.scores, atol=1e-12)
     np.testing.assert_allclose(folded, plain, atol=1e-10)
+
+
+TRIPLE_JOBS = [
+    diagnostics.bpr_loss,
+]
+
+
+@pytest.mark.parametrize("job", TRIPLE_JOBS)
+def test_triples_are_not_shuffled_with_their_vectors(spark, awkward_data, job):
+    with session_settings(spark, NO_BROADCAST | {TILE_ROWS: 40, BLOCK_ROWS: 20}), stored_plans(spark) as plans:
+        result = job(spark, awkward_data)
+        plans.append(final_plan(result))
+    assert not any("user_vector" in plan.partition("SortMergeJoin")[2] for plan in plans)
+    assert_same_rows(result, job(spark, awkward_data))
