@@ -141,6 +141,7 @@ RANKING_JOBS = [
     serving.recommend_for_users,
     maintenance.refresh_recommendations,
     stream_recommend_requests,
+    evaluation.user_ranking_metrics,
 ]
 
 
