@@ -19,7 +19,7 @@ from tastegrid.operators.sampling import NegativeSampler, each_epoch, index_item
 from tastegrid.operators.scaling import fit_weighted_scaler
 from tastegrid.operators.shards import Placement, Shards
 from tastegrid.operators.splits import TimeSplit
-from tastegrid.operators.vector_lookup import compact
+from tastegrid.operators.vector_lookup import attach_vectors, compact
 from tastegrid.session import concurrently, tile_rows
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.workspace import Sized, materialize, store
@@ -61,10 +61,7 @@ class TrainingData:
 
     def with_vectors(self, examples: DataFrame, item_columns: dict[str, str]) -> DataFrame:
         """Add ``user_vector``, and for each id column among the keys of ``item_columns`` the vector named beside it."""
-        joined = examples.join(self.users.lookup.selectExpr("user_id", "vector as user_vector"), "user_id")
-        for key, name in item_columns.items():
-            joined = joined.join(self.inputs.items.lookup.selectExpr(f"business_id as {key}", f"vector as {name}"), key)
-        return joined.select(*examples.columns, "user_vector", *item_columns.values())
+        return attach_vectors(examples, self.users, self.inputs.items, item_columns)
 
     def triples(
         self, settings: TrainingSettings, side: str = "train", with_profiles: bool = True, runs: int = 1

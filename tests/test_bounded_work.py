@@ -19,7 +19,7 @@ from tastegrid.operators.sampling import NegativeSampler
 from tastegrid.operators.shards import Placement
 from tastegrid.operators.training import train_epochs
 from tastegrid.operators.vector_lookup import compact
-from tastegrid.plans import diagnostics, evaluation, maintenance, serving, training
+from tastegrid.plans import diagnostics, evaluation, maintenance, preparation, serving, training
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES, TILE_ROWS
 from tastegrid.settings import TrainingSettings
@@ -245,6 +245,7 @@ def test_a_pass_by_item_has_the_scores_and_gradients_of_a_plain_one(catalogue):
 
 TRIPLE_JOBS = [
     diagnostics.bpr_loss,
+    preparation.export_training_triples,
 ]
 
 
