@@ -101,13 +101,14 @@ def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, sett
     for cell, size in placed.frame.groupBy("cluster_no").count().collect():
         sizes[cell] = size
     router = _calibrate(Router(centres, sizes, 1, k), users, placed, model, settings)
-    search = search_through(spark, tower, model.item_tower, router.search)
+    search = search_through(spark, tower, router.search)
     if placed.fits_broadcast:
-        return top_k(users, placed, k, search=search).drop("cluster_no")
+        return top_k(users, placed, k, search=search, tower=model.item_tower).drop("cluster_no")
     tasks = max(math.ceil(items.rows / tile_rows(spark)), spark.sparkContext.defaultParallelism)
     regions = group_centres(centres, tasks, settings.seed)
     in_regions = placed.frame.withColumn("cell", F.expr(f"array({', '.join(map(str, regions))})[cluster_no]"))
-    return top_k_in_cells(_send(users, tower, router, regions), in_regions, k, search=search).drop("cluster_no")
+    sent, offered = _send(users, tower, router, regions), embed(in_regions, model.item_tower)
+    return top_k_in_cells(sent, offered, k, search=search).drop("cluster_no")
 
 
 def _index(items: Sized, model: Model, settings: SearchSettings) -> tuple[np.ndarray, Sized]:
@@ -123,8 +124,8 @@ def _calibrate(router: Router, users: DataFrame, placed: Sized, model: Model, se
     key = users.columns[0]
     sample = materialize(small_sample(users, key, settings.calibration_users, settings.seed))
     asked = sample.toArrow()
-    exactly = search_through(users.sparkSession, model.user_tower, model.item_tower)
-    truth = top_k(sample, placed, router.k, search=exactly).toArrow()
+    exactly = search_through(users.sparkSession, model.user_tower)
+    truth = top_k(sample, placed, router.k, search=exactly, tower=model.item_tower).toArrow()
     if not len(truth):
         return router
     places = np.argsort(router.preference(model.user_tower.embed(to_matrix(asked["vector"]))), axis=1)
