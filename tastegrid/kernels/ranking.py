@@ -139,24 +139,25 @@ def top_matches(
     """The ``k`` best candidates of each query, exactly. Only scores above a rising ``floor`` are ever sorted.
 
     In a large block, cheap upper bounds rule out nearly all pairs after the first patch, and only the rest are scored.
+    Candidates are sketched a patch at a time, so the memory that this takes does not grow with their number.
     """
-    sketches = _bounding_sketches(queries, candidates) if len(candidates) > 2 * PATCH_COLUMNS else None
+    basis = _main_directions(queries, candidates) if len(candidates) > 2 * PATCH_COLUMNS else None
+    asking = _bounding_sketches(queries, basis)
     floor = np.full(len(queries), NO_FLOOR) if floor is None else floor
-    parts = []
-    for rows in slices(len(queries), PATCH_ROWS):
-        leaders = _Leaders(floor[rows], k)
-        for columns in slices(len(candidates), PATCH_COLUMNS):
-            bounded = sketches and columns.start
-            if bounded and (pairs := _few_reaching(_patch(*sketches, rows, columns, masks), leaders.floor)):
+    groups = [(rows, _Leaders(floor[rows], k)) for rows in slices(len(queries), PATCH_ROWS)]
+    for columns in slices(len(candidates), PATCH_COLUMNS):
+        offered = _bounding_sketches(candidates[columns], basis) if columns.start else None
+        for rows, leaders in groups:
+            bounds = None if offered is None else _masked(asking[rows] @ offered.T, rows, columns, masks)
+            if bounds is not None and (pairs := _few_reaching(bounds, leaders.floor)):
                 scores = np.einsum("ij,ij->i", queries[rows][pairs[0]], candidates[columns][pairs[1]])
             else:
                 patch = _patch(queries, candidates, rows, columns, masks)
                 pairs = leaders.screen(patch)
                 scores = patch[pairs]
             leaders.offer(Matches(pairs[0], pairs[1] + columns.start, scores))
-        best = leaders.settle()
-        parts.append(best._replace(rows=best.rows + rows.start))
-    return Matches.concat(parts)
+    settled = ((rows.start, leaders.settle()) for rows, leaders in groups)
+    return Matches.concat([best._replace(rows=best.rows + first) for first, best in settled])
 
 
 def count_ahead(queries: np.ndarray, candidates: np.ndarray, targets: Targets, masks: Sequence[Mask]) -> np.ndarray:
@@ -221,30 +222,39 @@ def list_mask(
 def _patch(
     queries: np.ndarray, candidates: np.ndarray, rows: slice, columns: slice, masks: Sequence[Mask]
 ) -> np.ndarray:
-    scores = queries[rows] @ candidates[columns].T
+    return _masked(queries[rows] @ candidates[columns].T, rows, columns, masks)
+
+
+def _masked(scores: np.ndarray, rows: slice, columns: slice, masks: Sequence[Mask]) -> np.ndarray:
     for mask in masks:
         mask(scores, rows, columns)
     return scores
 
 
-def _bounding_sketches(queries: np.ndarray, candidates: np.ndarray) -> list[np.ndarray] | None:
+def _main_directions(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray | None:
+    """The main principal directions of both sides' first vectors, or None if those or a query cannot be sketched."""
+    if not (_fits_sketch(queries) and _fits_sketch(candidates[:PATCH_COLUMNS])):
+        return None
+    grams = [side[:PATCH_COLUMNS].T @ side[:PATCH_COLUMNS] for side in (queries, candidates)]
+    energy, directions = np.linalg.eigh(sum(gram / (np.trace(gram) or 1) for gram in grams))
+    return directions[:, np.cumsum(energy) > (1 - SKETCH_ENERGY) * energy.sum()]
+
+
+def _bounding_sketches(vectors: np.ndarray, basis: np.ndarray | None) -> np.ndarray | None:
     """Short single-precision vectors whose inner products are never below the true ones (after Li et al., 2017).
 
     A sketch is a vector's main principal components and the length of its remainder. By Cauchy-Schwarz, the product of
     two such lengths bounds what the remainders add.
     """
-    squares = [np.einsum("ij,ij->i", side, side) for side in (queries, candidates)]
-    if not all(0 < square.max(initial=0) < LARGEST_SKETCHED_VALUE**2 for square in squares):
+    if basis is None or not _fits_sketch(vectors):
         return None
-    grams = [side[:PATCH_COLUMNS].T @ side[:PATCH_COLUMNS] for side in (queries, candidates)]
-    energy, directions = np.linalg.eigh(sum(gram / (np.trace(gram) or 1) for gram in grams))
-    basis = directions[:, np.cumsum(energy) > (1 - SKETCH_ENERGY) * energy.sum()]
-    sketches = []
-    for side, square in zip((queries, candidates), squares):
-        head = side @ basis
-        remainder = (1 + SKETCH_SLACK * (basis.shape[1] + 1)) * square - np.einsum("ij,ij->i", head, head)
-        sketches.append(np.column_stack([head, np.sqrt(np.maximum(remainder, 0))]).astype(np.float32))
-    return sketches
+    head, square = vectors @ basis, np.einsum("ij,ij->i", vectors, vectors)
+    remainder = (1 + SKETCH_SLACK * (basis.shape[1] + 1)) * square - np.einsum("ij,ij->i", head, head)
+    return np.column_stack([head, np.sqrt(np.maximum(remainder, 0))]).astype(np.float32)
+
+
+def _fits_sketch(vectors: np.ndarray) -> bool:
+    return 0 < np.einsum("ij,ij->i", vectors, vectors).max(initial=0) < LARGEST_SKETCHED_VALUE**2
 
 
 def _few_reaching(bounds: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:

@@ -9,6 +9,7 @@ import pytest
 
 from tastegrid.kernels.arrays import slices, to_vectors
 from tastegrid.kernels.network import TowerShape
+from tastegrid.kernels.ranking import to_ticks, top_matches
 from tastegrid.operators.block_scan import Block
 
 SHAPE = TowerShape(inputs=64, hidden=16, embed=128)
@@ -41,3 +42,16 @@ def test_candidates_are_gathered_without_a_second_copy(tower):
     assert block.rows["item"].to_pylist() == list(range(20_000))
     np.testing.assert_allclose(block.matrix[ids], tower.embed(vectors) if tower else vectors, atol=1e-12)
     assert peak < 1.4 * block.matrix.nbytes
+
+
+def best_columns(queries: np.ndarray, candidates: np.ndarray, k: int) -> list[int]:
+    return np.argsort(-to_ticks(queries @ candidates.T), axis=1, kind="stable")[:, :k].ravel().tolist()
+
+
+def test_a_search_takes_no_more_memory_for_more_candidates():
+    random, spread = np.random.default_rng(1), 0.95 ** np.arange(64)
+    queries, candidates = (random.normal(size=(rows, 64)) * spread for rows in (20, 100_000))
+    _, few = with_peak(lambda: top_matches(queries, candidates[:10_000], 10))
+    found, many = with_peak(lambda: top_matches(queries, candidates, 10))
+    assert found.columns.tolist() == best_columns(queries, candidates, 10)
+    assert many < 1.2 * few
