@@ -18,6 +18,7 @@ PATCH_ROWS, PATCH_COLUMNS = 240, 2048
 # With more targets than this, sorting a query's scores once is cheaper than comparing them with each.
 MOST_COMPARED_TARGETS = 64
 COMPARED_ROWS = 128
+SCORED_PAIRS = 256
 # A sketch keeps the directions that hold this share of the vectors' energy. Its slack covers single-precision error,
 # and it is given up for a patch in which too many pairs pass, or for vectors that single precision cannot hold.
 SKETCH_ENERGY = 0.97
@@ -150,7 +151,7 @@ def top_matches(
         for rows, leaders in groups:
             bounds = None if offered is None else _masked(asking[rows] @ offered.T, rows, columns, masks)
             if bounds is not None and (pairs := _few_reaching(bounds, leaders.floor)):
-                scores = np.einsum("ij,ij->i", queries[rows][pairs[0]], candidates[columns][pairs[1]])
+                scores = _pair_scores(queries[rows], candidates[columns], *pairs)
             else:
                 patch = _patch(queries, candidates, rows, columns, masks)
                 pairs = leaders.screen(patch)
@@ -231,6 +232,14 @@ def _masked(scores: np.ndarray, rows: slice, columns: slice, masks: Sequence[Mas
     return scores
 
 
+def _pair_scores(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The scores of single pairs. Each takes a copy of both its vectors, so only a few are scored at a time."""
+    scores = np.empty(len(rows))
+    for some in slices(len(rows), SCORED_PAIRS):
+        scores[some] = np.einsum("ij,ij->i", queries[rows[some]], candidates[columns[some]])
+    return scores
+
+
 def _main_directions(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray | None:
     """The main principal directions of both sides' first vectors, or None if those or a query cannot be sketched."""
     if not (_fits_sketch(queries) and _fits_sketch(candidates[:PATCH_COLUMNS])):

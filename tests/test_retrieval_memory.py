@@ -55,3 +55,12 @@ def test_a_search_takes_no_more_memory_for_more_candidates():
     found, many = with_peak(lambda: top_matches(queries, candidates, 10))
     assert found.columns.tolist() == best_columns(queries, candidates, 10)
     assert many < 1.2 * few
+
+
+def test_many_close_rivals_are_scored_without_copying_all_their_vectors():
+    random = np.random.default_rng(2)
+    queries, candidates = 1 + random.normal(0, 0.01, (240, 128)), random.normal(0, 0.01, (8192, 128))
+    candidates[::60] += 1
+    found, peak = with_peak(lambda: top_matches(queries, candidates, 30))
+    assert found.columns.tolist() == best_columns(queries, candidates, 30)
+    assert peak < 14 << 20
