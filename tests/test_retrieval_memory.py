@@ -2,6 +2,7 @@
 
 import tracemalloc
 from collections.abc import Callable, Iterator
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ import pytest
 from tastegrid.kernels.arrays import slices, to_vectors
 from tastegrid.kernels.network import TowerShape
 from tastegrid.kernels.ranking import to_ticks, top_matches
-from tastegrid.operators.block_scan import Block
+from tastegrid.operators import retrieval
+from tastegrid.operators.block_scan import Block, scan_all
+from tastegrid.plans import evaluation
 
 SHAPE = TowerShape(inputs=64, hidden=16, embed=128)
 TOWER = SHAPE.tower(SHAPE.random_weights(1, seed=0)[0])
@@ -64,3 +67,15 @@ def test_many_close_rivals_are_scored_without_copying_all_their_vectors():
     found, peak = with_peak(lambda: top_matches(queries, candidates, 30))
     assert found.columns.tolist() == best_columns(queries, candidates, 30)
     assert peak < 14 << 20
+
+
+MODEL_JOBS = [
+    evaluation.catalog_exposure,
+]
+
+
+@pytest.mark.parametrize("job", MODEL_JOBS)
+def test_jobs_have_their_candidates_embedded_on_arrival(spark, awkward_data, job):
+    with patch.object(retrieval, "scan_all", wraps=scan_all) as scans:
+        job(spark, awkward_data)
+    assert any(scan.kwargs.get("tower") for scan in scans.call_args_list)
