@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ def compact(vectors: Sized, dtype: type) -> Sized:
             yield batch.drop_columns("vector").append_column("vector", to_blobs(to_matrix(batch["vector"], dtype)))
 
     schema = StructType([*vectors.frame.drop("vector").schema, StructField("vector", BinaryType())])
-    return store(vectors.frame.mapInArrow(run, schema))
+    return replace(store(vectors.frame.mapInArrow(run, schema)), briefly_used=vectors.briefly_used)
 
 
 def named_vectors(rows: DataFrame, group: str, columns: Sequence[str], vectors: DataFrame) -> DataFrame:

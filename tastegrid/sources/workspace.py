@@ -4,7 +4,7 @@ import atexit
 import math
 import shutil
 import tempfile
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark import Broadcast
@@ -75,10 +75,16 @@ class Sized:
     frame: DataFrame
     rows: int
     bytes: int
+    briefly_used: bool = False
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= broadcast_bytes(self.frame.sparkSession)
+        spark = self.frame.sparkSession
+        return self.bytes <= broadcast_bytes(spark) and not (self.briefly_used and self.rows > block_rows(spark))
+
+    def for_brief_use(self) -> "Sized":
+        """The table for work that needs little of it, such as a micro-batch. Beyond one block it is not broadcast."""
+        return replace(self, briefly_used=True)
 
     @property
     def lookup(self) -> DataFrame:

@@ -12,7 +12,7 @@ from tastegrid.operators.changes import ReviewChanges, ReviewStore
 from tastegrid.operators.examples import place_rows, sampled_triples
 from tastegrid.operators.interactions import of_known_items, positive_rows, to_history, with_label
 from tastegrid.operators.profiles import profiles_as_of
-from tastegrid.operators.recommender import Recommender
+from tastegrid.operators.recommender import FeatureSpace, Recommender
 from tastegrid.operators.sampling import NegativeSampler, index_items
 from tastegrid.operators.skew import salted_join
 from tastegrid.operators.training import train_epochs
@@ -80,7 +80,9 @@ def stream_model_updates(
     folder = output_folder(spark, output_dir, "model-updates")
     inputs = Inputs(spark, data)
     start = inputs.recommender(model_dir)
-    index = store(index_items(inputs.items))
+    # A broadcast would take the whole catalogue through the application again for every batch.
+    space = FeatureSpace(replace(start.catalog, items=start.catalog.items.for_brief_use()), start.model.scaler)
+    index = store(index_items(inputs.items)).for_brief_use()
     versions = SavedRun(spark, f"{folder}/versions")
     reviews = ReviewStore(folder, inputs.interactions)
 
@@ -91,15 +93,16 @@ def stream_model_updates(
         substance = ["review_id", "user_id", "business_id", "centered_rating"]
         news = changes.changed.frame.join(changes.replaced, substance, "left_anti")
         positives = materialize(of_known_items(positive_rows(news, inputs.rules.positive_threshold), inputs.items))
-        theirs = salted_join(changes.current, store(positives.select("user_id").distinct()), ["user_id"], "left_semi")
+        active = store(positives.select("user_id").distinct()).for_brief_use()
+        theirs = salted_join(changes.current, active, ["user_id"], "left_semi")
         history = materialize(to_history(with_label(theirs, inputs.rules.positive_threshold)))
         sampler = NegativeSampler.build(history, index)
         if sampler.is_empty:
             return
         progress = latest.progress if latest else Progress.of(start.model)
         passes = replace(settings, epochs=progress.epoch + settings.epochs)
-        users = store(start.inputs.users(history))
-        triples = sampled_triples(place_rows(positives, passes), sampler, users, start.inputs.items, passes)
+        users = store(space.users(history)).for_brief_use()
+        triples = sampled_triples(place_rows(positives, passes), sampler, users, space.items, passes)
         with closing(triples), RunLog(spark, folder, new_run_id(f"batch-{batch_id}")) as log:
             epochs = list(train_epochs(triples, progress, passes, log))
         first, last = epochs[0], epochs[-1]

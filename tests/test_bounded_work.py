@@ -222,6 +222,16 @@ def test_a_stream_of_updates_receives_the_weights_once_per_pass(spark, awkward_d
     assert len(weights) == len(versions) < max(version.steps for version in versions)
 
 
+def test_a_stream_of_updates_fetches_no_vector_table_of_more_than_a_block(spark, awkward_data, fetches):
+    settings = TrainingSettings(epochs=1, batch_size=16, workers=2)
+    expected = stream_model_updates(spark, awkward_data, settings=settings)
+    fetches.clear()
+    with session_settings(spark, {BLOCK_ROWS: 2}):
+        versions = stream_model_updates(spark, awkward_data, settings=settings)
+    assert fetches and not any("vector" in columns for columns in fetches)
+    assert_same_rows(versions, expected)
+
+
 def test_an_items_examples_share_a_shard_unless_they_would_crowd_it(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, -1, id % 400) as business_id", "id as draw")
     placed = Placement.shuffled(rows, SMALL).by_item().examples.frame
