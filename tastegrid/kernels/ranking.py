@@ -77,10 +77,12 @@ class _Leaders:
         self._waiting: list[Matches] = []
 
     def screen(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns of a patch of scores that may count."""
-        if self.floor.min() == NO_FLOOR:
+        """The rows and columns of a patch of scores that may count. A floor that lets too many pass is raised."""
+        passing = None if self.floor.min() == NO_FLOOR else scores >= self.floor[:, None]
+        if passing is None or np.count_nonzero(passing) > 2 * self._k * len(scores):
             np.maximum(self.floor, _reached_k_times(scores, self._k) - 2 / TICKS_PER_UNIT, out=self.floor)
-        return np.divmod(np.flatnonzero(scores >= self.floor[:, None]), scores.shape[1])
+            passing = scores >= self.floor[:, None]
+        return np.divmod(np.flatnonzero(passing), scores.shape[1])
 
     def offer(self, pairs: Matches) -> None:
         self._waiting.append(pairs.take(pairs.scores >= self.floor[pairs.rows]))
@@ -135,19 +137,26 @@ def to_ticks(scores: np.ndarray) -> np.ndarray:
 
 
 def top_matches(
-    queries: np.ndarray, candidates: np.ndarray, k: int, masks: Sequence[Mask] = (), floor: np.ndarray | None = None
+    queries: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    masks: Sequence[Mask] = (),
+    floor: np.ndarray | None = None,
+    basis: np.ndarray | None = None,
 ) -> Matches:
     """The ``k`` best candidates of each query, exactly. Only scores above a rising ``floor`` are ever sorted.
 
     In a large block, cheap upper bounds rule out nearly all pairs after the first patch, and only the rest are scored.
     Candidates are sketched a patch at a time, so the memory that this takes does not grow with their number.
+    With a ``floor`` and a ``basis`` of ``main_directions``, bounds are used from the first patch of any block.
     """
-    basis = _main_directions(queries, candidates) if len(candidates) > 2 * PATCH_COLUMNS else None
-    asking = _bounding_sketches(queries, basis)
+    if basis is None and len(candidates) > 2 * PATCH_COLUMNS:
+        basis = main_directions(queries, candidates)
     floor = np.full(len(queries), NO_FLOOR) if floor is None else floor
+    asking, has_floor = _bounding_sketches(queries, basis), (floor > NO_FLOOR).all()
     groups = [(rows, _Leaders(floor[rows], k)) for rows in slices(len(queries), PATCH_ROWS)]
     for columns in slices(len(candidates), PATCH_COLUMNS):
-        offered = _bounding_sketches(candidates[columns], basis) if columns.start else None
+        offered = _bounding_sketches(candidates[columns], basis) if has_floor or columns.start else None
         for rows, leaders in groups:
             bounds = None if offered is None else _masked(asking[rows] @ offered.T, rows, columns, masks)
             if bounds is not None and (pairs := _few_reaching(bounds, leaders.floor)):
@@ -240,7 +249,7 @@ def _pair_scores(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray,
     return scores
 
 
-def _main_directions(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray | None:
+def main_directions(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray | None:
     """The main principal directions of both sides' first vectors, or None if those or a query cannot be sketched."""
     if not (_fits_sketch(queries) and _fits_sketch(candidates[:PATCH_COLUMNS])):
         return None

@@ -3,8 +3,9 @@
 How many cells that takes depends on the embeddings, so it is measured: a sample of the queries is ranked exactly, and
 the number of probes is the least that finds ``recall`` of those true results.
 
-Candidates too many to broadcast are shuffled by *region*, a task-sized group of neighbouring cells, and a query is sent
-once to each region in which it probes.
+Candidates too many to broadcast are stored once, in *regions* of a few cells, and the queries once, in blocks. A task
+holds a block of queries and their best matches so far while a bounded share of the regions passes by. What is shuffled
+and written thus grows with the two tables, and not with the number of cells that a query probes.
 """
 
 import math
@@ -14,25 +15,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tastegrid.kernels.arrays import positions, slices, to_matrix
-from tastegrid.kernels.network import Tower
-from tastegrid.kernels.ranking import NO_FLOOR, Mask, Matches, top_matches
+from tastegrid.kernels.network import ITEM, USER, Tower
+from tastegrid.kernels.ranking import NO_FLOOR, TICKS_PER_UNIT, Mask, Matches, main_directions, top_matches
 from tastegrid.model import Model, share
 from tastegrid.operators.block_scan import Block
-from tastegrid.operators.clustering import Clusters, assign_clusters, distinct_sample, group_centres, rough_centres
+from tastegrid.operators.clustering import Clusters, assign_clusters, distinct_sample, rough_centres
 from tastegrid.operators.embedding import embed
 from tastegrid.operators.ordering import small_sample
-from tastegrid.operators.retrieval import search_through, top_k, top_k_in_cells
-from tastegrid.session import concurrently, tile_rows
-from tastegrid.settings import SEED
-from tastegrid.sources.workspace import Sized, materialize
+from tastegrid.operators.retrieval import LISTED_ROWS, keep_best, search_through, top_k
+from tastegrid.operators.tiling import stored_blocks, stream_past_blocks
+from tastegrid.session import block_rows, concurrently, tile_rows
+from tastegrid.settings import SEED, K
+from tastegrid.sources.workspace import Sized, materialize, store
 
 # How many scores of queries against cell centres a task holds at a time.
 ROUTED_SCORES = 1 << 22
+# How many tiles of candidates pass one task. A larger catalogue makes more tasks and not longer ones.
+TILES_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -64,51 +70,56 @@ class Router(NamedTuple):
 
     def search(self, queries: Block, candidates: Block, k: int, _: list[Mask]) -> Matches:
         """Search those cells of a block that each query probes. Its best cell sets the floor for the others."""
-        cells = candidates.rows["cluster_no"].to_numpy()
-        lists = []
-        members = _group(np.arange(len(cells)), cells)
-        floor = np.full(len(queries.matrix), NO_FLOOR)
+        members, lists = _members(candidates), []
         for some in slices(len(queries.matrix), math.ceil(ROUTED_SCORES / len(self.centres))):
-            rows, probed = self.route(queries.matrix[some])
-            present = np.isin(probed, list(members))
-            rows = rows[present] + some.start
-            probed = probed[present]
-            best = Matches.concat([])
-            first = np.diff(rows, prepend=-1) > 0
-            for visits in (first, ~first):
-                parts = [best]
-                for cell, asking in _group(rows[visits], probed[visits]).items():
-                    columns = members[cell]
-                    found = top_matches(queries.matrix[asking], candidates.matrix[columns], k, floor=floor[asking])
-                    parts.append(Matches(asking[found.rows], columns[found.columns], found.scores))
-                best = Matches.concat(parts).best(k)
-                last = best.take(best.ranks() == k)
-                floor[last.rows] = last.scores
-            lists.append(best)
+            asking = queries.matrix[some]
+            best = _probe(asking, *self.route(asking), candidates.matrix, members, k, np.full(len(asking), NO_FLOOR))
+            lists.append(best._replace(rows=best.rows + some.start))
         return Matches.concat(lists)
 
 
+class _Seekers:
+    """Some queries, the cells that they probe, and their best matches in the regions that they have visited."""
+
+    def __init__(self, inputs: pa.Table, tower: Tower, router: Router):
+        self._rows, self._matrix = Block.gather(inputs.to_batches(), tower)
+        self._visits = [side.astype(np.min_scalar_type(side.max())) for side in router.route(self._matrix)]
+        self._floor, self._k = np.full(len(inputs), NO_FLOOR), router.k
+        self._owners, self._scores, self._items = np.empty(0, np.int64), np.empty(0), []
+
+    def visit(self, region: Block, members: dict[int, np.ndarray]) -> None:
+        found = _probe(self._matrix, *self._visits, region.matrix, members, self._k, self._floor.copy())
+        items = pa.concat_tables([*self._items, region.rows.take(found.columns)])
+        by_id = pc.sort_indices(items[0]).to_numpy()
+        owners, scores = np.concatenate([self._owners, found.rows]), np.concatenate([self._scores, found.scores])
+        best = Matches(owners, np.argsort(by_id), scores).best(self._k)
+        self._owners, self._scores, self._items = best.rows, best.scores, [items.take(by_id[best.columns])]
+        last = best.take(best.ranks() == self._k)
+        # A later region may have a lower id, which wins a tie.
+        self._floor[last.rows] = last.scores - 2 / TICKS_PER_UNIT
+
+    def lists(self) -> list:
+        """The columns of the queries, those of their matches, and the scores."""
+        return [*self._rows.take(self._owners).columns, *self._items[0].columns, self._scores]
+
+
 def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, settings: SearchSettings) -> DataFrame:
     """As ``top_k`` for the inputs of both towers. Scores are exact, but some of the best items are missed.
 
     There are half as many cells as the root of the number of items. Both sides are embedded where they are searched.
     """
-    spark, tower = users.sparkSession, model.user_tower
+    spark = users.sparkSession
     if not items.rows:
         return top_k(users, items, k)
-    users, (centres, placed) = concurrently(spark, lambda: materialize(users), lambda: _index(items, model, settings))
+    asking, (centres, placed) = concurrently(spark, lambda: store(users), lambda: _index(items, model, settings))
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in placed.frame.groupBy("cluster_no").count().collect():
         sizes[cell] = size
-    router = _calibrate(Router(centres, sizes, 1, k), users, placed, model, settings)
-    search = search_through(spark, tower, router.search)
-    if placed.fits_broadcast:
-        return top_k(users, placed, k, search=search, tower=model.item_tower).drop("cluster_no")
-    tasks = max(math.ceil(items.rows / tile_rows(spark)), spark.sparkContext.defaultParallelism)
-    regions = group_centres(centres, tasks, settings.seed)
-    in_regions = placed.frame.withColumn("cell", F.expr(f"array({', '.join(map(str, regions))})[cluster_no]"))
-    sent, offered = _send(users, tower, router, regions), embed(in_regions, model.item_tower)
-    return top_k_in_cells(sent, offered, k, search=search).drop("cluster_no")
+    router = _calibrate(Router(centres, sizes, 1, k), asking.frame, placed, model, settings)
+    if not placed.fits_broadcast:
+        return _search_regions(asking, placed, model, router).drop("cluster_no")
+    search = search_through(spark, model.user_tower, router.search)
+    return top_k(asking.frame, placed, k, search=search, tower=model.item_tower).drop("cluster_no")
 
 
 def _index(items: Sized, model: Model, settings: SearchSettings) -> tuple[np.ndarray, Sized]:
@@ -133,19 +144,80 @@ def _calibrate(router: Router, users: DataFrame, placed: Sized, model: Model, se
     return router._replace(probes=int(np.quantile(needed, settings.recall, method="higher")) + 1)
 
 
-def _send(queries: DataFrame, tower: Tower, router: Router, regions: np.ndarray) -> DataFrame:
-    """Each query once per region that it probes, with that region as its ``cell``."""
-    layers = share(queries.sparkSession, *tower)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, cells = router.route(Tower(*layers.value).embed(to_matrix(batch["vector"])))
-            rows, visited = np.divmod(np.unique(rows * len(regions) + regions[cells]), len(regions))
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, visited.astype(np.int32)))
-
-    routed = queries.mapInArrow(run, StructType([*queries.schema, StructField("cells", ArrayType(IntegerType()))]))
-    return routed.selectExpr(*queries.columns, "explode(cells) as cell")
+def _search_regions(users: Sized, placed: Sized, model: Model, router: Router) -> DataFrame:
+    """The rows of ``top_k`` among the cells that each user probes, for items that are not broadcast."""
+    spark, shape = users.frame.sparkSession, model.shape
+    asking, offered = (table.frame.drop("vector") for table in (users, placed))
+    schema = StructType([*asking.schema, *offered.schema, StructField("score", DoubleType())])
+    arrow_schema, weights = to_arrow_schema(schema), share(spark, *model.weights)
+    portion = min(math.ceil(ROUTED_SCORES / len(router.centres)), math.ceil(LISTED_ROWS / router.k))
+
+    def hold(queries: pa.Table) -> list[_Seekers]:
+        tower = shape.tower(weights.value[USER])
+        return [_Seekers(queries[some], tower, router) for some in slices(len(queries), portion)]
+
+    def search(groups: list[_Seekers], regions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        for rows in regions:
+            region = Block.gather(rows.to_batches(), shape.tower(weights.value[ITEM]))
+            members = _members(region)
+            for seekers in groups:
+                seekers.visit(region, members)
+            del region
+        for seekers in groups:
+            yield from pa.table(seekers.lists(), arrow_schema).to_batches()
+
+    sides = concurrently(spark, lambda: _query_blocks(users, router.k), lambda: _regions(placed, router.sizes))
+    shares = math.ceil(placed.rows / (TILES_PER_SHARE * tile_rows(spark)))
+    found = stream_past_blocks(*sides, shares, hold, search, schema)
+    best = keep_best(found, asking.columns, offered.columns[0], router.k)
+    return best.select(*asking.columns, "rank", *offered.columns, "score")
+
+
+def _query_blocks(users: Sized, k: int) -> DataFrame:
+    """Blocks of about half a tile of users at most, fewer if their lists are long, and equally many per core."""
+    spark = users.frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    blocks = cores * max(math.ceil(2 * users.rows * max(k / K, 1) / (cores * tile_rows(spark))), 1)
+    return stored_blocks(users.frame, f"pmod(xxhash64({users.frame.columns[0]}), {blocks})", blocks)
+
+
+def _regions(placed: Sized, sizes: np.ndarray) -> DataFrame:
+    """The cells laid end to end and cut into blocks. A crowded cell spreads over several, by a hash of the ids."""
+    rows = block_rows(placed.frame.sparkSession)
+    starts = np.cumsum(sizes) - sizes
+    start, size = (f"array({', '.join(map(str, values))})[cluster_no]" for values in (starts, sizes))
+    place = f"{start} + pmod(xxhash64({placed.frame.columns[0]}), {size})"
+    return stored_blocks(placed.frame, f"({place}) div {rows}", math.ceil(placed.rows / rows))
+
+
+def _probe(
+    queries: np.ndarray,
+    rows: np.ndarray,
+    probed: np.ndarray,
+    candidates: np.ndarray,
+    members: dict[int, np.ndarray],
+    k: int,
+    floor: np.ndarray,
+) -> Matches:
+    """The best matches in those ``probed`` cells that have ``members`` here, from ``floor`` up. That rises in place."""
+    present = np.isin(probed, list(members))
+    rows, probed = rows[present].astype(np.int64), probed[present]
+    best, basis = Matches.concat([]), main_directions(queries, candidates)
+    first = np.diff(rows, prepend=-1) > 0
+    for visits in (first, ~first):
+        parts = [best]
+        for cell, asking in _group(rows[visits], probed[visits]).items():
+            columns = members[cell]
+            found = top_matches(queries[asking], candidates[columns], k, floor=floor[asking], basis=basis)
+            parts.append(Matches(asking[found.rows], columns[found.columns], found.scores))
+        best = Matches.concat(parts).best(k)
+        last = best.take(best.ranks() == k)
+        floor[last.rows] = last.scores
+    return best
+
+
+def _members(candidates: Block) -> dict[int, np.ndarray]:
+    return _group(np.arange(len(candidates.rows)), candidates.rows["cluster_no"].to_numpy())
 
 
 def _group(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:

@@ -55,11 +55,6 @@ def rough_centres(sample: DataFrame, k: int, seed: int) -> np.ndarray:
     return centres
 
 
-def group_centres(centres: np.ndarray, groups: int, seed: int) -> np.ndarray:
-    """A group number for each centre, with neighbouring centres together."""
-    return _nearest(centres, _fit_sample(centres, groups, seed))
-
-
 def k_means(vectors: DataFrame, k: int, seed: int) -> Clusters:
     """Run Lloyd's passes over a materialized table until hardly any vector is nearer to another cluster's centre.
 

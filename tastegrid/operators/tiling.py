@@ -1,7 +1,8 @@
 """Cuts work that pairs two sets of rows into tiles of bounded size."""
 
+import io
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.sources.workspace import store
+from tastegrid.kernels.arrays import to_blobs
+from tastegrid.sources.workspace import materialize, store
 
 TILE = ("left_block", "right_block")
 
@@ -94,6 +96,52 @@ def stream_through_groups(
     return dealt.sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
+def stream_past_blocks(
+    held: DataFrame,
+    passing: DataFrame,
+    shares: int,
+    hold: Callable[[pa.Table], Any],
+    meet: Callable[[Any, Iterator[pa.Table]], Iterator[pa.RecordBatch]],
+    schema: StructType,
+) -> DataFrame:
+    """``hold`` each block of one side and let it ``meet`` those of the other in turn, cut into ``shares`` tasks.
+
+    Both sides are ``stored_blocks``. Tasks read them where they lie, so no row is shuffled or written once per partner.
+    """
+    # The lower 33 bits of the id count a partition's rows.
+    opens = f"monotonically_increasing_id() % {1 << 33} = 0 as opens"
+    in_shares = passing.coalesce(shares).selectExpr("rows as passing", opens)
+    pairs = in_shares.crossJoin(held.selectExpr("rows as held").hint("shuffle_replicate_nl"))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for block in chain(batch["held"], batch["passing"]):
+                if block.is_valid:
+                    yield pa.ipc.open_stream(block.as_buffer()).read_all()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = unpacked(batches)
+        for kept in map(hold, blocks):
+            yield from meet(kept, blocks)
+
+    return pairs.selectExpr("if(opens, held, null) as held", "passing").mapInArrow(run, schema)
+
+
+def stored_blocks(frame: DataFrame, block: str, blocks: int) -> DataFrame:
+    """The table as one binary value per partition. The SQL ``block`` gives a row's, a number below ``blocks``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        sink = io.BytesIO()
+        with pa.ipc.new_stream(sink, first.schema) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        yield pa.record_batch({"rows": to_blobs(np.frombuffer(sink.getbuffer(), np.uint8)[None])})
+
+    return materialize(frame.repartitionById(blocks, F.expr(f"int({block})")).mapInArrow(pack, "rows binary"))
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     """The stretches of each batch in which ``keys`` stay the same, with their values."""
     for batch in filter(len, batches):
