@@ -36,3 +36,14 @@ def test_a_large_broadcast_catalogue_is_not_copied_into_the_shards(spark, prepar
     start, log = Progress.random(prepared.inputs.scaler, SMALL), RunLog(spark, tmp_path, "run")
     assert len({mean_loss(triples.shards(1), triples.objective, start.model) for triples in (copying, referring)}) == 1
     np.testing.assert_array_equal(*(train(triples, start, SMALL, log).weights for triples in (copying, referring)))
+
+
+def test_labelled_rows_train_the_same_model_without_copies_of_the_items(spark, prepared, tmp_path):
+    copying = prepared.labelled_rows(SMALL)
+    referring = replace(copying)
+    with session_settings(spark, MANY_ITEMS):
+        referring.shards(1)
+    assert packed_bytes(referring) < packed_bytes(copying)
+
+    start, log = Progress.random(prepared.inputs.scaler, SMALL), RunLog(spark, tmp_path, "run")
+    np.testing.assert_array_equal(*(train(rows, start, SMALL, log).weights for rows in (copying, referring)))
