@@ -7,11 +7,12 @@ import pytest
 
 from tastegrid.model import Progress
 from tastegrid.operators.training import mean_loss, train
+from tastegrid.operators.user_table import UserTable
 from tastegrid.plans.inputs import Inputs
 from tastegrid.session import BLOCK_ROWS
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
-from tests.helpers import session_settings
+from tests.helpers import rows_of, session_settings
 
 SMALL = TrainingSettings(hidden_dim=16, embed_dim=8, epochs=2, batch_size=64, workers=2)
 MANY_ITEMS = {BLOCK_ROWS: 4}
@@ -47,3 +48,18 @@ def test_labelled_rows_train_the_same_model_without_copies_of_the_items(spark, p
 
     start, log = Progress.random(prepared.inputs.scaler, SMALL), RunLog(spark, tmp_path, "run")
     np.testing.assert_array_equal(*(train(rows, start, SMALL, log).weights for rows in (copying, referring)))
+
+
+def test_the_same_user_vectors_are_learnt_without_copies_of_the_items(spark, prepared, tmp_path):
+    copying = prepared.triples(SMALL, with_profiles=False)
+    referring = replace(copying)
+    with session_settings(spark, MANY_ITEMS):
+        referring.shards(1)
+    assert packed_bytes(referring) < packed_bytes(copying)
+
+    start, learnt = Progress.random(prepared.inputs.scaler, SMALL, user_tower=False), []
+    for triples in (copying, referring):
+        users = UserTable(triples.placement.split_users, SMALL)
+        train(triples, start, SMALL, RunLog(spark, tmp_path, "run"), users)
+        learnt.append(rows_of(users.vectors()))
+    assert learnt[0] == learnt[1]
