@@ -15,21 +15,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tastegrid.kernels.arrays import positions, slices, to_matrix
 from tastegrid.kernels.network import ITEM, USER, Tower
-from tastegrid.kernels.ranking import NO_FLOOR, TICKS_PER_UNIT, Mask, Matches, main_directions, top_matches
+from tastegrid.kernels.ranking import NO_FLOOR, Mask, Matches, main_directions, top_matches
 from tastegrid.model import Model, share
 from tastegrid.operators.block_scan import Block
 from tastegrid.operators.clustering import Clusters, assign_clusters, distinct_sample, rough_centres
 from tastegrid.operators.embedding import embed
 from tastegrid.operators.ordering import small_sample
-from tastegrid.operators.retrieval import LISTED_ROWS, keep_best, search_through, top_k
+from tastegrid.operators.retrieval import (
+    LISTED_ROWS,
+    RunningLists,
+    keep_best,
+    list_schema,
+    search_through,
+    top_k,
+    top_k_in_broadcast,
+)
 from tastegrid.operators.tiling import stored_blocks, stream_past_blocks
 from tastegrid.session import block_rows, concurrently, tile_rows
 from tastegrid.settings import SEED, K
@@ -82,25 +88,16 @@ class _Seekers:
     """Some queries, the cells that they probe, and their best matches in the regions that they have visited."""
 
     def __init__(self, inputs: pa.Table, tower: Tower, router: Router):
-        self._rows, self._matrix = Block.gather(inputs.to_batches(), tower)
+        queries = Block.gather(inputs.to_batches(), tower)
+        self._matrix, self._k, self._lists = queries.matrix, router.k, RunningLists(queries, router.k)
         self._visits = [side.astype(np.min_scalar_type(side.max())) for side in router.route(self._matrix)]
-        self._floor, self._k = np.full(len(inputs), NO_FLOOR), router.k
-        self._owners, self._scores, self._items = np.empty(0, np.int64), np.empty(0), []
 
     def visit(self, region: Block, members: dict[int, np.ndarray]) -> None:
-        found = _probe(self._matrix, *self._visits, region.matrix, members, self._k, self._floor.copy())
-        items = pa.concat_tables([*self._items, region.rows.take(found.columns)])
-        by_id = pc.sort_indices(items[0]).to_numpy()
-        owners, scores = np.concatenate([self._owners, found.rows]), np.concatenate([self._scores, found.scores])
-        best = Matches(owners, np.argsort(by_id), scores).best(self._k)
-        self._owners, self._scores, self._items = best.rows, best.scores, [items.take(by_id[best.columns])]
-        last = best.take(best.ranks() == self._k)
-        # A later region may have a lower id, which wins a tie.
-        self._floor[last.rows] = last.scores - 2 / TICKS_PER_UNIT
+        found = _probe(self._matrix, *self._visits, region.matrix, members, self._k, self._lists.floor.copy())
+        self._lists.add(found, region)
 
     def lists(self) -> list:
-        """The columns of the queries, those of their matches, and the scores."""
-        return [*self._rows.take(self._owners).columns, *self._items[0].columns, self._scores]
+        return self._lists.columns()
 
 
 def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, settings: SearchSettings) -> DataFrame:
@@ -119,7 +116,7 @@ def approximate_top_k(users: DataFrame, items: Sized, model: Model, k: int, sett
     if not placed.fits_broadcast:
         return _search_regions(asking, placed, model, router).drop("cluster_no")
     search = search_through(spark, model.user_tower, router.search)
-    return top_k(asking.frame, placed, k, search=search, tower=model.item_tower).drop("cluster_no")
+    return top_k_in_broadcast(asking.frame, placed, k, search=search, tower=model.item_tower).drop("cluster_no")
 
 
 def _index(items: Sized, model: Model, settings: SearchSettings) -> tuple[np.ndarray, Sized]:
@@ -148,7 +145,7 @@ def _search_regions(users: Sized, placed: Sized, model: Model, router: Router) -
     """The rows of ``top_k`` among the cells that each user probes, for items that are not broadcast."""
     spark, shape = users.frame.sparkSession, model.shape
     asking, offered = (table.frame.drop("vector") for table in (users, placed))
-    schema = StructType([*asking.schema, *offered.schema, StructField("score", DoubleType())])
+    schema = list_schema(asking, offered)
     arrow_schema, weights = to_arrow_schema(schema), share(spark, *model.weights)
     portion = min(math.ceil(ROUTED_SCORES / len(router.centres)), math.ceil(LISTED_ROWS / router.k))
 
@@ -169,8 +166,7 @@ def _search_regions(users: Sized, placed: Sized, model: Model, router: Router) -
     sides = concurrently(spark, lambda: _query_blocks(users, router.k), lambda: _regions(placed, router.sizes))
     shares = math.ceil(placed.rows / (TILES_PER_SHARE * tile_rows(spark)))
     found = stream_past_blocks(*sides, shares, hold, search, schema)
-    best = keep_best(found, asking.columns, offered.columns[0], router.k)
-    return best.select(*asking.columns, "rank", *offered.columns, "score")
+    return keep_best(found, asking.columns, offered.columns[0], router.k)
 
 
 def _query_blocks(users: Sized, k: int) -> DataFrame:
