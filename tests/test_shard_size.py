@@ -1,15 +1,17 @@
 """Shards repeat as little as they can, and train the same model."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tastegrid.model import Progress
+from tastegrid.operators import shards
 from tastegrid.operators.training import mean_loss, train
 from tastegrid.operators.user_table import UserTable
 from tastegrid.plans.inputs import Inputs
-from tastegrid.session import BLOCK_ROWS
+from tastegrid.session import BLOCK_ROWS, BROADCAST_BYTES
 from tastegrid.settings import TrainingSettings
 from tastegrid.sources.run_log import RunLog
 from tests.helpers import rows_of, session_settings
@@ -63,3 +65,13 @@ def test_the_same_user_vectors_are_learnt_without_copies_of_the_items(spark, pre
         train(triples, start, SMALL, RunLog(spark, tmp_path, "run"), users)
         learnt.append(rows_of(users.vectors()))
     assert learnt[0] == learnt[1]
+
+
+def test_labelled_rows_are_not_joined_to_their_users_again_in_every_epoch(spark, prepared):
+    rows = prepared.labelled_rows(SMALL)
+    with session_settings(spark, {BROADCAST_BYTES: 0}):
+        with patch.object(shards, "named_vectors", wraps=shards.named_vectors) as joins:
+            packed = [sorted(rows.shards(epoch).frame.collect()) for epoch in (1, 2)]
+        assert [join.args[2] for join in joins.call_args_list] == [["business_id"], ["business_id"]]
+        joining = replace(rows, fixed_rows=None)
+        assert packed == [sorted(joining.shards(epoch).frame.collect()) for epoch in (1, 2)]
