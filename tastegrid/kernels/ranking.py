@@ -67,6 +67,38 @@ class Targets(NamedTuple):
     present: np.ndarray
 
 
+class ListMask(NamedTuple):
+    """The mask that ``list_mask`` makes. It also answers for single pairs."""
+
+    owners: np.ndarray
+    entry_owners: np.ndarray
+    entry_columns: np.ndarray
+    first_query: np.ndarray
+    end_query: np.ndarray
+    applies: Callable[[np.ndarray, np.ndarray], np.ndarray] | None
+
+    def __call__(self, scores: np.ndarray, rows: slice, columns: slice) -> None:
+        start, stop = np.searchsorted(self.entry_owners, [self.owners[rows.start], self.owners[rows.stop - 1] + 1])
+        listed = self.entry_columns[start:stop]
+        entry = start + np.flatnonzero((listed >= columns.start) & (listed < columns.stop))
+        first = np.maximum(self.first_query[entry], rows.start)
+        counts = np.minimum(self.end_query[entry], rows.stop) - first
+        query, entry = _ranges(first, counts), np.repeat(entry, counts)
+        if self.applies:
+            holds = self.applies(query, entry)
+            query, entry = query[holds], entry[holds]
+        scores[query - rows.start, self.entry_columns[entry] - columns.start] = -np.inf
+
+    def hides(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Whether each pair of a query and a candidate is ruled out."""
+        listed = (self.entry_owners.astype(np.int64) << 32) + self.entry_columns
+        sought, order = (self.owners[rows].astype(np.int64) << 32) + columns, np.argsort(listed)
+        first, end = (np.searchsorted(listed[order], sought, side) for side in ("left", "right"))
+        pair, entry = np.repeat(np.arange(len(rows)), end - first), order[_ranges(first, end - first)]
+        hidden = pair[self.applies(rows[pair], entry)] if self.applies else pair
+        return np.bincount(hidden, minlength=len(rows)) > 0
+
+
 class _Leaders:
     """The best pairs so far for some queries, and for each query a ``floor`` below which a later pair cannot count."""
 
@@ -160,7 +192,7 @@ def top_matches(
         for rows, leaders in groups:
             bounds = None if offered is None else _masked(asking[rows] @ offered.T, rows, columns, masks)
             if bounds is not None and (pairs := _few_reaching(bounds, leaders.floor)):
-                scores = _pair_scores(queries[rows], candidates[columns], *pairs)
+                scores = pair_scores(queries[rows], candidates[columns], *pairs)
             else:
                 patch = _patch(queries, candidates, rows, columns, masks)
                 pairs = leaders.screen(patch)
@@ -205,28 +237,18 @@ def list_mask(
     entry_owners: np.ndarray,
     entry_columns: np.ndarray,
     applies: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
-) -> Mask:
+) -> ListMask:
     """Hides from each query the columns listed for its owner. Queries and entries both come in owner order.
 
     ``applies(query, entry)`` can limit an entry to some of its owner's queries.
     """
-    first_query = np.searchsorted(owners, entry_owners)
-    end_query = np.searchsorted(owners, entry_owners, "right")
+    reach = (np.searchsorted(owners, entry_owners, side) for side in ("left", "right"))
+    return ListMask(owners, entry_owners, entry_columns, *reach, applies)
 
-    def mask(scores: np.ndarray, rows: slice, columns: slice) -> None:
-        start, stop = np.searchsorted(entry_owners, [owners[rows.start], owners[rows.stop - 1] + 1])
-        listed = entry_columns[start:stop]
-        entry = start + np.flatnonzero((listed >= columns.start) & (listed < columns.stop))
-        first = np.maximum(first_query[entry], rows.start)
-        counts = np.minimum(end_query[entry], rows.stop) - first
-        query = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        entry = np.repeat(entry, counts)
-        if applies:
-            holds = applies(query, entry)
-            query, entry = query[holds], entry[holds]
-        scores[query - rows.start, entry_columns[entry] - columns.start] = -np.inf
 
-    return mask
+def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Runs of consecutive numbers, one after the other."""
+    return np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
 def _patch(
@@ -241,7 +263,7 @@ def _masked(scores: np.ndarray, rows: slice, columns: slice, masks: Sequence[Mas
     return scores
 
 
-def _pair_scores(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def pair_scores(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The scores of single pairs. Each takes a copy of both its vectors, so only a few are scored at a time."""
     scores = np.empty(len(rows))
     for some in slices(len(rows), SCORED_PAIRS):
@@ -251,7 +273,7 @@ def _pair_scores(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray,
 
 def main_directions(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray | None:
     """The main principal directions of both sides' first vectors, or None if those or a query cannot be sketched."""
-    if not (_fits_sketch(queries) and _fits_sketch(candidates[:PATCH_COLUMNS])):
+    if not (fits_sketch(queries) and fits_sketch(candidates[:PATCH_COLUMNS])):
         return None
     grams = [side[:PATCH_COLUMNS].T @ side[:PATCH_COLUMNS] for side in (queries, candidates)]
     energy, directions = np.linalg.eigh(sum(gram / (np.trace(gram) or 1) for gram in grams))
@@ -264,14 +286,14 @@ def _bounding_sketches(vectors: np.ndarray, basis: np.ndarray | None) -> np.ndar
     A sketch is a vector's main principal components and the length of its remainder. By Cauchy-Schwarz, the product of
     two such lengths bounds what the remainders add.
     """
-    if basis is None or not _fits_sketch(vectors):
+    if basis is None or not fits_sketch(vectors):
         return None
     head, square = vectors @ basis, np.einsum("ij,ij->i", vectors, vectors)
     remainder = (1 + SKETCH_SLACK * (basis.shape[1] + 1)) * square - np.einsum("ij,ij->i", head, head)
     return np.column_stack([head, np.sqrt(np.maximum(remainder, 0))]).astype(np.float32)
 
 
-def _fits_sketch(vectors: np.ndarray) -> bool:
+def fits_sketch(vectors: np.ndarray) -> bool:
     return 0 < np.einsum("ij,ij->i", vectors, vectors).max(initial=0) < LARGEST_SKETCHED_VALUE**2
 
 

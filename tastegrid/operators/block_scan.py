@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.kernels.arrays import positions, slices, to_matrix
 from tastegrid.kernels.network import EMBED_ROWS, Tower
-from tastegrid.kernels.ranking import Mask, list_mask
+from tastegrid.kernels.ranking import ListMask, Mask, list_mask
 from tastegrid.model import share
 from tastegrid.operators.skew import assign_pieces, hot_groups, repeat_for_pieces
 from tastegrid.operators.tiling import TILE, stream_through_groups, tile, tile_cells
@@ -85,7 +85,7 @@ class Block(NamedTuple):
 class Tally(Protocol):
     """What a portion of queries keeps of the candidates that it has met."""
 
-    def visit(self, candidates: Block, masks: list[Mask]) -> None:
+    def visit(self, candidates: Block, masks: list[ListMask]) -> None:
         """Take in a block of candidates. Each block is in id order, but blocks come in any order."""
 
     def columns(self) -> list:
@@ -96,7 +96,7 @@ class Tally(Protocol):
 Kernel = Callable[[Block, Block, list[Mask]], list]
 _Holding = Callable[[Iterable[pa.RecordBatch]], Block]
 _Meeting = Callable[[Block, pa.RecordBatch], Iterator[pa.RecordBatch]]
-_Masking = Callable[[pa.ChunkedArray], list[Mask]]
+_Masking = Callable[[pa.ChunkedArray], list[ListMask]]
 
 
 def scan_all(
@@ -287,7 +287,7 @@ def _unpack(table: pa.Table) -> tuple[Block, _Masking]:
     entry_owners, entries = flatten(detached(table.select(["hidden"]))["hidden"])
     as_of = queries["as_of"].to_numpy().copy() if "since" in entries.column_names else None
 
-    def masking(candidate_ids: pa.ChunkedArray) -> list[Mask]:
+    def masking(candidate_ids: pa.ChunkedArray) -> list[ListMask]:
         columns = positions(entries["id"], candidate_ids)
         present = columns >= 0
         listed = (owners, entry_owners[present], columns[present])

@@ -22,7 +22,9 @@ from tastegrid.kernels.arrays import positions
 from tastegrid.kernels.network import Tower
 from tastegrid.kernels.ranking import (
     NO_FLOOR,
+    PATCH_COLUMNS,
     TICKS_PER_UNIT,
+    ListMask,
     Mask,
     Matches,
     Targets,
@@ -31,6 +33,7 @@ from tastegrid.kernels.ranking import (
     to_ticks,
     top_matches,
 )
+from tastegrid.kernels.screening import Screen
 from tastegrid.model import Model, share
 from tastegrid.operators.block_scan import (
     PORTION_QUERIES,
@@ -50,6 +53,8 @@ from tastegrid.sources.workspace import Sized, materialize
 
 # How many rows of lists a task builds at a time.
 LISTED_ROWS = 1 << 17
+# Screening a batch is given up once it has found this many times the rows of the lists, as happens among copies.
+MOST_ENTERING = 3
 # No bound spares a full ranking any pair, so its tiles get fewer queries.
 FULL_RANKING_TILE_SHARE = 0.5
 
@@ -67,12 +72,14 @@ class RunningLists:
         self.floor = np.full(len(queries.matrix), NO_FLOOR)
         self._queries, self._k, self._search = queries, k, search
         self._best, self._listed = Matches.concat([]), []
+        self._screen, self._met, self._screened_from = None, 0, PATCH_COLUMNS
 
-    def visit(self, candidates: Block, masks: list[Mask]) -> None:
+    def visit(self, candidates: Block, masks: list[ListMask]) -> None:
         if self._search:
             found = self._search(self._queries, candidates, self._k, masks)
-        else:
+        elif (found := self._screened(candidates.matrix, masks)) is None:
             found = top_matches(self._queries.matrix, candidates.matrix, self._k, masks, self.floor)
+        self._met += len(candidates.matrix)
         self.add(found, candidates)
 
     def add(self, found: Matches, candidates: Block) -> None:
@@ -81,8 +88,12 @@ class RunningLists:
         listed = pa.concat_tables([*self._listed, candidates.rows.take(entering)])
         by_id = pc.sort_indices(listed[0]).to_numpy()
         pairs = Matches.concat([self._best, found._replace(columns=places + len(listed) - len(entering))])
-        best = pairs._replace(columns=np.argsort(by_id)[pairs.columns]).best(self._k)
-        kept, places = np.unique(best.columns, return_inverse=True)
+        pairs = pairs._replace(columns=np.argsort(by_id)[pairs.columns])
+        contested = np.bincount(found.rows, minlength=len(self.floor))[pairs.rows] > 0
+        best = Matches.concat([pairs.take(~contested), pairs.take(contested).best(self._k)])
+        best = best.take(np.argsort(best.rows, kind="stable"))
+        kept = np.bincount(best.columns, minlength=len(listed)) > 0
+        places = (np.cumsum(kept) - 1)[best.columns]
         self._best = Matches(best.rows.astype(np.int32), places.astype(np.int32), best.scores)
         self._listed = [listed.take(by_id[kept])]
         last = best.take(best.ranks() == self._k)
@@ -94,6 +105,17 @@ class RunningLists:
         asking, offered = self._queries.rows.take(self._best.rows), self._listed[0].take(self._best.columns)
         return [*asking.columns, self._best.ranks().astype(np.int32), *offered.columns, self._best.scores]
 
+    def _screened(self, candidates: np.ndarray, masks: list[ListMask]) -> Matches | None:
+        """The pairs that reach the floors, if those are high enough by now for a screen to find them cheaply."""
+        if self._met < max(self._screened_from, len(candidates)) or len(candidates) < PATCH_COLUMNS:
+            return None
+        self._screen = self._screen or Screen.fit(self._queries.matrix, candidates, self.floor)
+        most = MOST_ENTERING * self._k * len(self.floor)
+        found = self._screen and self._screen.reaching(candidates, self.floor, masks, most)
+        if found is None:
+            self._screen, self._screened_from = None, 2 * self._met
+        return found
+
 
 def exact_search(queries: Block, candidates: Block, k: int, masks: list[Mask]) -> Matches:
     return top_matches(queries.matrix, candidates.matrix, k, masks)
