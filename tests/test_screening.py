@@ -55,3 +55,8 @@ def test_late_candidates_unlike_the_sample_are_found():
     queries, candidates = vectors(2)
     candidates[:3, -1] += 100
     assert full_searches(queries, candidates) == 1
+
+
+def test_a_later_copy_with_a_lower_id_wins_the_tie():
+    queries, candidates = vectors(3)
+    assert full_searches(queries, np.tile(candidates[:PATCH_COLUMNS], (BATCHES, 1))) == 1
