@@ -60,3 +60,9 @@ def test_late_candidates_unlike_the_sample_are_found():
 def test_a_later_copy_with_a_lower_id_wins_the_tie():
     queries, candidates = vectors(3)
     assert full_searches(queries, np.tile(candidates[:PATCH_COLUMNS], (BATCHES, 1))) == 1
+
+
+@pytest.mark.parametrize("requested", [1, 2, 65])
+def test_a_list_does_not_depend_on_who_shares_its_group(requested):
+    queries, candidates = vectors(5)
+    assert full_searches(queries[:requested], candidates) == 1
