@@ -66,3 +66,14 @@ def test_a_later_copy_with_a_lower_id_wins_the_tie():
 def test_a_list_does_not_depend_on_who_shares_its_group(requested):
     queries, candidates = vectors(5)
     assert full_searches(queries[:requested], candidates) == 1
+
+
+def test_seen_items_stay_out_of_screened_lists_even_if_too_few_remain():
+    queries, candidates = vectors(8)
+    seen = np.random.default_rng(8).random((QUERIES, len(candidates))) < 0.1
+    seen[0, 4:] = True
+    assert full_searches(queries, candidates, seen, lambda ids: [seen_mask(seen[:, ids])]) == 1
+
+
+def seen_mask(seen: np.ndarray):
+    return list_mask(np.arange(len(seen)), *np.nonzero(seen))
