@@ -77,3 +77,15 @@ def test_seen_items_stay_out_of_screened_lists_even_if_too_few_remain():
 
 def seen_mask(seen: np.ndarray):
     return list_mask(np.arange(len(seen)), *np.nonzero(seen))
+
+
+def test_a_screened_candidate_is_hidden_only_from_requests_after_its_review():
+    queries, candidates = vectors(7)
+    random, owners = np.random.default_rng(7), np.arange(QUERIES) // 5
+    as_of, since = random.integers(0, 10, QUERIES), random.integers(0, 20, (owners[-1] + 1, len(candidates)))
+
+    def masks(ids):
+        entries = np.nonzero(since[:, ids] < 10)
+        return [list_mask(owners, *entries, lambda row, entry: since[:, ids][entries][entry] < as_of[row])]
+
+    assert full_searches(queries, candidates, since[owners] < as_of[:, None], masks) == 1
