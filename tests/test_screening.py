@@ -89,3 +89,8 @@ def test_a_screened_candidate_is_hidden_only_from_requests_after_its_review():
         return [list_mask(owners, *entries, lambda row, entry: since[:, ids][entries][entry] < as_of[row])]
 
     assert full_searches(queries, candidates, since[owners] < as_of[:, None], masks) == 1
+
+
+def test_scaled_features_with_constant_and_repeated_columns_are_screened():
+    queries, candidates = (np.hstack([side, side[:, :2], np.zeros((len(side), 4))]) for side in vectors(4))
+    assert full_searches(queries, candidates) == 1
