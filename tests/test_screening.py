@@ -94,3 +94,9 @@ def test_a_screened_candidate_is_hidden_only_from_requests_after_its_review():
 def test_scaled_features_with_constant_and_repeated_columns_are_screened():
     queries, candidates = (np.hstack([side, side[:, :2], np.zeros((len(side), 4))]) for side in vectors(4))
     assert full_searches(queries, candidates) == 1
+
+
+def test_many_users_with_one_profile_are_screened():
+    queries, candidates = vectors(6)
+    queries[10:] = queries[0]
+    assert full_searches(queries, candidates) == 1
